@@ -1,6 +1,6 @@
 """Distances, speeds and directions on a spherical Earth. Coordinates are in degrees."""
 
-from moorline.functions.times import hours_between
+from moorline.functions.times import in_hours
 
 EARTH_RADIUS_KM = 6371.0
 KM_PER_NAUTICAL_MILE = 1.852
@@ -25,9 +25,9 @@ def km_from(other: str) -> str:
     return haversine_km(f"{other}.lat", f"{other}.lon", "lat", "lon")
 
 
-def knots(km: str, start: str, end: str) -> str:
-    """Speed needed to cover ``km`` between two times; null if no time passes."""
-    return f"try_divide(({km}) / {KM_PER_NAUTICAL_MILE}D, {hours_between(start, end)})"
+def knots(km: str, elapsed_micros: str) -> str:
+    """Speed needed to cover a distance in a time; null if no time passes."""
+    return f"try_divide(({km}) / {KM_PER_NAUTICAL_MILE}D, {in_hours(elapsed_micros)})"
 
 
 def wrap_degrees(angle: str) -> str:

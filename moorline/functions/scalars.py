@@ -26,8 +26,12 @@ def round_scaled(value: str, decimals: int) -> str:
 
 
 def strip_spaces(text: str) -> str:
-    """The text without leading and trailing Unicode space separators."""
-    return f"btrim({text}, '{SPACE_SEPARATORS}')"
+    """The text without leading and trailing Unicode space separators.
+
+    Nearly all text is ASCII, for which the plain ``trim`` is enough and several times as fast.
+    """
+    is_ascii = f"length({text}) = octet_length({text})"
+    return f"IF({is_ascii}, trim({text}), btrim({text}, '{SPACE_SEPARATORS}'))"
 
 
 def non_blank(text: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from moorline.functions.geo import bearing_deg, cartesian_km, km_from, wrap_degrees
 from moorline.functions.scalars import exprs
-from moorline.functions.times import hours_between, micros, period_number
+from moorline.functions.times import interval, micros, period_number
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
 from moorline.rules import DEFAULT_RULES, Rules
@@ -26,8 +26,8 @@ def voyage_waypoints(
     """Where each voyage was after equal shares of its distance, as ``waypoint`` 0 to ``sections``.
 
     Going by distance lines voyages up whatever their speeds and waits. Returns to the same port
-    follow no lane, and voyages with a silence longer than the visit gap followed an unknown one;
-    both are left out. Pings are averaged over ``resolution``, which bounds a voyage's window.
+    follow no lane, and no waypoint is guessed within a silence longer than the visit gap. Pings
+    are averaged over ``resolution``, which bounds a voyage's window however often it reports.
     """
     voyage = ["from_call_id", *_ROUTE]
     pings = timeline.join_periods(
@@ -41,17 +41,15 @@ def voyage_waypoints(
     ).agg(*exprs("min(observed_at) AS observed_at", *_centre("avg({})")))
 
     whole, so_far = "PARTITION BY from_call_id", "PARTITION BY from_call_id ORDER BY period"
-    gap = hours_between("prev.observed_at", "observed_at")
+    heard = f"observed_at <= prev.observed_at + {interval(rules.visit_gap)}"
     steps = (
         fixes.selectExpr("*", f"lag(struct({', '.join(FIX)})) OVER ({so_far}) AS prev")
         .selectExpr("*", f"sum(coalesce({km_from('prev')}, 0)) OVER ({so_far}) AS sailed_km")
         .selectExpr(
-            "*",
-            f"try_divide(sailed_km, max(sailed_km) OVER ({whole})) * {sections} AS reached",
-            f"max({gap}) OVER ({whole}) AS longest_gap",
+            "*", f"try_divide(sailed_km, max(sailed_km) OVER ({whole})) * {sections} AS reached"
         )
         .selectExpr("*", f"lag(reached) OVER ({so_far}) AS started")
-        .where(f"reached > started AND longest_gap <= {rules.visit_gap / timedelta(hours=1)}")
+        .where(f"reached > started AND {heard}")
     )
     progress = "(waypoint - started) / (reached - started)"
     return (

@@ -168,19 +168,16 @@ def state_changes(
     """Each vessel's first report, and those at which it stopped, set off or changed its status."""
     ties = ["sog", "status", "lat", "lon"]
     track = extract_coordinates(identified(reports)).selectExpr("mmsi", "observed_at", *ties)
-    resting = at_rest(rules, "sog")
+    states = timeline.fold_copies(track).selectExpr(
+        "*", f"IF({at_rest(rules, 'sog')}, 'at rest', 'moving') AS state"
+    )
     return (
-        timeline.with_neighbours(
-            timeline.fold_copies(track), previous=["sog", "status"], then_by=ties
-        )
-        .where(
-            f"prev IS NULL OR {resting} != {at_rest(rules, 'prev.sog')} "
-            "OR status IS DISTINCT FROM prev.status"
-        )
+        timeline.with_neighbours(states, previous=["state", "status"], then_by=ties)
+        .where("state IS DISTINCT FROM prev.state OR status IS DISTINCT FROM prev.status")
         .selectExpr(
             "mmsi",
             "observed_at",
-            f"IF({resting}, 'at rest', 'moving') AS state",
+            "state",
             "status",
             "sog",
             f"{round_scaled('lat', 4)} AS lat",

@@ -10,8 +10,9 @@ Slicing changes where work happens, never a result: any timeline is correct for
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,11 @@ from moorline.sources.scratch import materialize
 HEAVY_ROWS_SETTING = "spark.moorline.heavyVesselRows"
 DEFAULT_HEAVY_ROWS = 50_000
 
-# Only the heaviest ids are sliced, which bounds the list that goes into a plan. Any other id
-# holds less than a ten-thousandth of the rows and is processed whole.
-MAX_HEAVY_VESSELS = 10_000
-
 SLICE = "_slice"
 
+# Slice widths that are tried, as powers of two in microseconds: from a minute to two years.
+_NARROWEST_BITS, _WIDEST_BITS = 26, 46
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -39,44 +39,43 @@ class Timeline:
     Attributes:
         slice_bits: For each heavy id, the width of its slices, as a power of two in microseconds.
         shares: For each heavy id, the number of tasks over which a join spreads its rows.
+        repeaters: The ids that send so many rows for single instants that slicing can't help.
     """
 
     slice_bits: Mapping[int, int] = field(default_factory=dict)
     shares: Mapping[int, int] = field(default_factory=dict)
+    repeaters: Collection[int] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, time: str = "observed_at") -> "Timeline":
-        """Find the heavy ids of ``rows``, and size their slices by their busiest minute.
+        """Find the heavy ids of ``rows``, and give each the widest slices that are small enough.
 
-        A track of n rows gets at most about sqrt(n) slices of sqrt(n) rows, so neither the
-        windows inside the slices nor the window over their summaries grows large.
+        An id is heavy if it has more rows than the session's ``spark.moorline.heavyVesselRows``,
+        and would fill over a quarter of an average shuffle partition. So there are at most four
+        per partition, however large the data. A huge track gets about as many slices as its
+        fullest slice has rows, which keeps the window over the summaries small as well.
         """
         settings = rows.sparkSession.conf
         heavy_rows = int(settings.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+        quarters = 4 * int(settings.get("spark.sql.shuffle.partitions"))
         census = rows.where("mmsi IS NOT NULL").groupBy("mmsi").count()
-        heaviest = census.where(f"count > {heavy_rows}").orderBy("count", ascending=False)
-        row_counts = dict(heaviest.limit(MAX_HEAVY_VESSELS).collect())
-        if not row_counts:
+        largest = census.where(f"count > {heavy_rows}").orderBy(F.expr("-count")).take(quarters)
+        quarter_rows = rows.count() / quarters if largest else 0
+        loads = {mmsi: count / quarter_rows for mmsi, count in largest if count > quarter_rows}
+        if not loads:
             return cls()
 
-        density = (
-            rows.where(f"{_is_one_of(row_counts)} AND {time} IS NOT NULL")
-            .groupBy(*exprs("mmsi", period_number(time, MINUTE)))
-            .agg(F.expr(f"approx_count_distinct({time}, 0.2) AS instants"))
-            .groupBy("mmsi")
-            .agg(*exprs("max(instants) AS peak", "count(*) AS minutes"))
-        )
-        slice_bits = dict.fromkeys(row_counts, 62)
-        for mmsi, peak, minutes in density.collect():
-            slice_rows = max(heavy_rows / 4, math.sqrt(peak * minutes))
-            slice_bits[mmsi] = int(math.log2(MINUTE * slice_rows / peak))
-
-        tasks_per_row = int(settings.get("spark.sql.shuffle.partitions")) / sum(row_counts.values())
-        shares = {
-            mmsi: 2 ** math.ceil(count * tasks_per_row).bit_length()
-            for mmsi, count in row_counts.items()
-        }
-        return cls(slice_bits, shares)
+        slice_bits, shares, repeaters = {}, {}, []
+        for cut in _best_cuts(rows.where(_is_one_of(loads)), time, heavy_rows / 4).collect():
+            if cut.most_rows > max(heavy_rows, 4 * cut.most_instants):
+                repeaters.append(cut.mmsi)
+            if cut.instants > heavy_rows:
+                # A burst can overfill even the narrowest slice tried, and is taken to be even.
+                room = max(heavy_rows / 4, cut.slices, math.sqrt(cut.instants))
+                halvings = max(math.ceil(math.log2(cut.most_instants / room)), 0)
+                slice_bits[cut.mmsi] = cut.bits - halvings
+                shares[cut.mmsi] = 2 ** math.ceil(math.log2(loads[cut.mmsi]))
+        return cls(slice_bits, shares, repeaters)
 
     def keys(self, *within: str) -> list[str]:
         """The columns of :meth:`sliced` rows that name a group small enough for one task."""
@@ -103,13 +102,13 @@ class Timeline:
 
     def first_per_instant(self, rows: DataFrame, preference: Sequence[str]) -> DataFrame:
         """Keep one row per vessel and time: the first by ``preference``, ascending, nulls last."""
-        if self.slice_bits:
-            # Copies of one report can't be sliced apart. A rank filter thins them out before
-            # the shuffle, since Spark applies it to each input partition first.
-            order = ", ".join(f"{name} NULLS LAST" for name in preference) or "observed_at"
+        if self.repeaters:
+            # Spark applies a rank filter to each input partition first, before the shuffle.
+            order = ", ".join(f"{name} NULLS LAST" for name in preference)
             rank = f"row_number() OVER (PARTITION BY mmsi, observed_at ORDER BY {order})"
-            thinned = self._heavy(rows).selectExpr("*", f"{rank} AS _rank").where("_rank = 1")
-            rows = self._light(rows).unionByName(thinned.drop("_rank"))
+            repeated, others = self._split_off_repeaters(rows)
+            thinned = repeated.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+            rows = others.unionByName(self.settle(thinned, "thinned"))
         earlier = f"lag(observed_at) OVER ({self.window(then_by=preference)})"
         marked = self.sliced(rows).selectExpr("*", f"{earlier} AS _earlier")
         kept = marked.where("_earlier IS DISTINCT FROM observed_at")
@@ -118,12 +117,13 @@ class Timeline:
     def fold_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``, the number of rows that each row stands for.
 
-        Identical rows of a heavy id become one before any shuffle; other rows stay as they are.
+        Identical rows of a repeater become one before any shuffle; other rows stay as they are.
         """
-        if not self.slice_bits:
+        if not self.repeaters:
             return rows.selectExpr("*", "1L AS copies")
-        folded = self._heavy(rows).groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
-        return self._light(rows).selectExpr("*", "1L AS copies").unionByName(folded)
+        repeated, others = self._split_off_repeaters(rows)
+        folded = repeated.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+        return others.selectExpr("*", "1L AS copies").unionByName(self.settle(folded, "folded"))
 
     def settle(self, rows: DataFrame, label: str) -> DataFrame:
         """Store costly ``rows`` if the other methods are going to read them more than once."""
@@ -138,7 +138,7 @@ class Timeline:
         within: Sequence[str] = (),
         then_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Add the structs ``prev`` and ``next``, which are null at the ends of a track.
+        """Add the structs ``prev`` and ``next``, whose fields are null at the ends of a track.
 
         Args:
             rows: Read a second time, for the heavy ids only.
@@ -147,37 +147,34 @@ class Timeline:
             within: Non-null columns that split a vessel's rows into separate sequences.
             then_by: Columns that order rows of the same time.
         """
-        sides = [
-            _Side(name, f"struct({', '.join(columns)})", shift, edge)
-            for name, columns, shift, edge in (
-                ("prev", previous, "lag", "max_by"),
-                ("next", following, "lead", "min_by"),
-            )
-            if columns
-        ]
+        wanted = [_Neighbour("prev", name, "lag", "max_by") for name in previous]
+        wanted += [_Neighbour("next", name, "lead", "min_by") for name in following]
         sliced = self.sliced(rows)
         window = self.window(*within, then_by=then_by)
-        local = sliced.selectExpr(
-            "*", *(f"{side.shift}({side.value}) OVER ({window}) AS {side.name}" for side in sides)
-        )
-        if not self.slice_bits:
-            return local
+        shifted = [f"{one.shift}({one.column}) OVER ({window}) AS {one.near}" for one in wanted]
+        values = {one: one.near for one in wanted}
 
-        order = ", ".join(["observed_at", *(f"{name} IS NULL, {name}" for name in then_by)])
-        across = _across_slices(within)
-        carried = self._per_slice(
-            sliced,
-            within,
-            [
-                f"{side.shift}({side.edge}({side.value}, struct({order}))) OVER ({across}) "
-                f"AS _{side.name}"
-                for side in sides
-            ],
-        )
-        stitched = local.join(carried, self.keys(*within), "left").withColumns(
-            {side.name: F.coalesce(side.name, f"_{side.name}") for side in sides}
-        )
-        return stitched.drop(*(f"_{side.name}" for side in sides), *self._added_keys(rows))
+        if self.slice_bits:
+            shifts = sorted({one.shift for one in wanted})
+            in_slice = [f"{shift}(true) OVER ({window}) AS _has_{shift}" for shift in shifts]
+            ties = "".join(f", {name} IS NULL, {name}" for name in then_by)
+            edges = [
+                f"{one.shift}({one.edge}({one.column}, (observed_at{ties}))) "
+                f"OVER ({_across_slices(within)}) AS {one.far}"
+                for one in wanted
+            ]
+            found = sliced.selectExpr("*", *shifted, *in_slice).join(
+                self._per_slice(sliced, within, edges), self.keys(*within), "left"
+            )
+            values = {one: f"IF(_has_{one.shift}, {one.near}, {one.far})" for one in wanted}
+        else:
+            found = sliced.selectExpr("*", *shifted)
+
+        structs = []
+        for side, columns in groupby(wanted, key=lambda one: one.side):
+            fields = ", ".join(f"{values[one]} AS {one.column}" for one in columns)
+            structs.append(f"struct({fields}) AS {side}")
+        return found.selectExpr(*rows.columns, *structs)
 
     def with_running_counts(
         self,
@@ -235,38 +232,78 @@ class Timeline:
         paired = self.join(daily_rows, daily_periods, *also_on, "_day")
         return paired.where(f"observed_at BETWEEN {start} AND {end}").drop("_day")
 
-    def _heavy(self, rows: DataFrame) -> DataFrame:
-        return rows.where(_is_one_of(self.slice_bits))
-
-    def _light(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {_is_one_of(self.slice_bits)}")
+    def _split_off_repeaters(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        repeats = _is_one_of(self.repeaters)
+        return rows.where(repeats), rows.where(f"NOT {repeats}")
 
     def _per_slice(self, sliced: DataFrame, within: Sequence[str], values: list[str]) -> DataFrame:
         """One row per slice of a heavy id.
 
         The hint lets the join back reuse the partitioning and order of the window before it.
         """
-        return self._heavy(sliced).groupBy(*self.keys(*within)).agg(*exprs(*values)).hint("merge")
+        heavy = sliced.where(_is_one_of(self.slice_bits))
+        return heavy.groupBy(*self.keys(*within)).agg(*exprs(*values)).hint("merge")
 
     def _added_keys(self, rows: DataFrame) -> list[str]:
         return [SLICE] if self.slice_bits and SLICE not in rows.columns else []
 
 
 @dataclass(frozen=True)
-class _Side:
-    """One neighbour: its column, its content, and how to find it inside and across slices."""
+class _Neighbour:
+    """One column of the row before or after, and the functions that fetch it.
 
-    name: str
-    value: str
+    ``shift`` finds it in the same slice, into the column ``near``. ``edge`` finds it at the facing
+    end of the adjacent slice, into the column ``far``.
+    """
+
+    side: str
+    column: str
     shift: str
     edge: str
 
+    @property
+    def near(self) -> str:
+        return f"_{self.side}_{self.column}"
+
+    @property
+    def far(self) -> str:
+        return f"{self.near}_across"
+
+
+def _best_cuts(rows: DataFrame, time: str, slice_rows: float) -> DataFrame:
+    """For each vessel, the widest slicing that is fine enough, or else the narrowest.
+
+    All widths are judged from one histogram over the narrowest.
+    """
+    too_full = f"most_instants > greatest({slice_rows}, slices)"
+    return (
+        rows.where(f"{time} IS NOT NULL")
+        .groupBy(*exprs("mmsi", f"shiftright({epoch_micros(time)}, {_NARROWEST_BITS}) AS bin"))
+        .agg(*exprs("count(*) AS row_count", f"approx_count_distinct({time}, 0.2) AS instants"))
+        .selectExpr("*", f"explode(sequence({_NARROWEST_BITS}, {_WIDEST_BITS})) AS bits")
+        .groupBy(*exprs("mmsi", "bits", f"shiftright(bin, bits - {_NARROWEST_BITS})"))
+        .agg(*exprs("sum(row_count) AS row_count", "sum(instants) AS instants"))
+        .groupBy("mmsi", "bits")
+        .agg(
+            *exprs(
+                "count(*) AS slices",
+                "sum(instants) AS instants",
+                "max(instants) AS most_instants",
+                "max(row_count) AS most_rows",
+            )
+        )
+        .selectExpr(
+            "*", f"rank() OVER (PARTITION BY mmsi ORDER BY IF({too_full}, bits, -bits)) AS choice"
+        )
+        .where("choice = 1")
+    )
+
 
 def _across_slices(within: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(['mmsi', *within])} ORDER BY {SLICE}"
 
 
-def _is_one_of(vessels: Mapping[int, object] | Sequence[int]) -> str:
+def _is_one_of(vessels: Collection[int]) -> str:
     return f"(mmsi IN ({', '.join(f'{mmsi}L' for mmsi in sorted(vessels))}))"
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from moorline.functions.ais import is_jump
 from moorline.functions.geo import km_from, knots
 from moorline.functions.scalars import exprs
-from moorline.functions.times import day_of
+from moorline.functions.times import day_of, epoch_micros
 from moorline.operators.timeline import Timeline
 from moorline.rules import DEFAULT_RULES, Rules
 
@@ -25,10 +25,12 @@ def in_scope_positions(
 
 def implied_speeds(positions: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the speeds needed to come from the previous ping and to reach the next one."""
-    return timeline.with_neighbours(positions, previous=FIX, following=FIX).selectExpr(
-        "* EXCEPT (prev, next)",
-        f"{knots(km_from('prev'), 'prev.observed_at', 'observed_at')} AS knots_from_prev",
-        f"{knots(km_from('next'), 'observed_at', 'next.observed_at')} AS knots_to_next",
+    timed = positions.selectExpr("*", f"{epoch_micros('observed_at')} AS instant")
+    fix = ["instant", "lat", "lon"]
+    return timeline.with_neighbours(timed, previous=fix, following=fix).selectExpr(
+        "* EXCEPT (instant, prev, next)",
+        f"{knots(km_from('prev'), 'instant - prev.instant')} AS knots_from_prev",
+        f"{knots(km_from('next'), 'next.instant - instant')} AS knots_to_next",
     )
 
 

@@ -38,7 +38,7 @@ def vessel_daily_activity(
                 "count_if(is_position_spike) AS spike_count",
                 f"count_if({is_jump(rules)}) AS impossible_jumps",
                 f"count_if(sog_knots > {rules.max_reported_knots}) AS implausible_speeds",
-                f"sum(IF(prev IS NULL OR {is_jump(rules)}, 0, {km_from('prev')})) AS sailed_km",
+                f"sum(IF(prev.lat IS NULL OR {is_jump(rules)}, 0, {km_from('prev')})) AS sailed_km",
                 f"{at_rest(rules, 'max(sog_knots)')} AS is_stationary",
             )
         )
@@ -54,7 +54,7 @@ def resample_tracks(
     """Positions on a regular clock, interpolated wherever two pings are plausibly connected."""
     width = micros(every)
     gap = micros_between("observed_at", "next.observed_at")
-    speed = knots(km_from("next"), "observed_at", "next.observed_at")
+    speed = knots(km_from("next"), gap)
     connected = f"{gap} <= {micros(rules.visit_gap)} AND {speed} <= {rules.max_implied_knots}"
     first = period_number("observed_at", width)
     last = period_number(f"IF({connected}, next.observed_at, observed_at)", width)

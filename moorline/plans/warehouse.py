@@ -147,3 +147,7 @@ class Warehouse:
         ports = self.load_ports(ports_csv)
         self.land(feed, start, end)
         return run_checks({"ports": ports, **self.build()}, self.store)
+
+    def update(self, feed: DailyFeed, start: date, end: date | None = None) -> DataFrame:
+        """The daily job: land new or reissued days, refresh the live calls, return the changes."""
+        return self.live_calls().refresh(self.landed, self.land(feed, start, end))
