@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
             help="default: %(default)s",
         )
     port_list.add_argument("--ports", required=True, help="CSV file of the port circles")
-    days.add_argument("--source", required=True, help="path of a day's file, with {year} and {date}")
+    days.add_argument("--source", required=True, help="path of a day's file, using {year}, {date}")
     days.add_argument("--start", required=True, type=date.fromisoformat, help="first day")
     days.add_argument("--end", type=date.fromisoformat, help="last day, if there are several")
     shown.add_argument("--rows", type=int, default=20, help="rows to show")

@@ -27,8 +27,7 @@ def map_groups_in_order(
 
     Unlike ``applyInPandas``, this never loads a group at once, and many small groups share a batch.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = rows.repartition(tasks, *keys).sortWithinPartitions(*keys, order)
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, order)
     return map_batches(in_order, step, schema)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moorline import schemas
 from moorline.functions import wkb
 from moorline.functions.geo import on_globe
-from moorline.functions.scalars import exprs, non_blank
+from moorline.functions.scalars import non_blank
 from moorline.operators.timeline import Timeline
 from moorline.rules import DEFAULT_RULES, Rules
 
@@ -124,49 +124,18 @@ def clean_positions(
     return flag_implausible_speed(pings, rules).selectExpr(*columns)
 
 
-def rejected_reports(reports: DataFrame) -> DataFrame:
-    """Every raw row that cleaning drops, with its ``lat``, ``lon`` and the ``reason``.
-
-    Identical rows are counted before any shuffle, and only the few keys that repeat meet their
-    winner in a join. However many copies of one report there are, no task receives them all.
-    """
-    located = extract_coordinates(reports).selectExpr(
+def rejected_reports(reports: DataFrame, timeline: Timeline) -> DataFrame:
+    """Every raw row that cleaning drops, with its ``lat``, ``lon`` and the ``reason``."""
+    judged = standardize_columns(extract_coordinates(reports)).selectExpr(
         "*",
         f"""CASE WHEN mmsi IS NULL THEN 'no_mmsi'
-                 WHEN base_date_time IS NULL THEN 'no_time'
+                 WHEN observed_at IS NULL THEN 'no_time'
                  WHEN geometry IS NULL THEN 'no_geometry'
                  WHEN lat IS NULL THEN 'unreadable_geometry'
                  WHEN NOT {on_globe()} THEN 'out_of_range'
                  ELSE 'duplicate' END AS reason""",
     )
-    key = ["mmsi", "base_date_time"]
-    repeated_keys = reports.groupBy(*key).count().where("count > 1")
-    contested = located.where("reason = 'duplicate'").join(repeated_keys, key, "left_semi")
-    versions = contested.groupBy(*located.columns).agg(F.expr("count(*) AS copies"))
-    ranked = versions.selectExpr("*", f"{_raw_preference()} AS preference")
-    winners = ranked.groupBy(*key).agg(*exprs("min(preference) AS winner"))
-    losers = ranked.join(winners, key).selectExpr(
-        *located.columns, "copies - IF(preference <=> winner, 1, 0) AS copies"
-    )
-    return located.where("reason != 'duplicate'").unionByName(_repeat_rows(losers, "copies"))
-
-
-def _raw_preference() -> str:
-    """A struct that sorts raw rows by :data:`PREFERENCE`, and differs for rows that differ."""
-    source_names = {ping: source for source, ping in PING_NAMES.items()}
-    cleaned = [
-        non_blank(name) if name in TEXT_COLUMNS else source_names.get(name, name)
-        for name in PREFERENCE
-    ]
-    order = [f"{value} IS NULL, {value}" for value in cleaned]
-    return f"struct({', '.join([*order, 'geometry', *TEXT_COLUMNS])})"
-
-
-def _repeat_rows(rows: DataFrame, copies: str, run: int = 10_000) -> DataFrame:
-    """Each row as often as its column ``copies`` says, written out by many tasks in short runs."""
-    runs = rows.where(f"{copies} > 0").selectExpr(
-        "*", f"explode(sequence(1, {copies}, {run})) AS _first"
-    )
-    spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    each = f"explode(sequence(_first, least(_first + {run - 1}, {copies}))) AS _copy"
-    return spread.selectExpr("*", each).drop(copies, "_first", "_copy")
+    as_cleaned = [non_blank(name) if name in TEXT_COLUMNS else name for name in PREFERENCE]
+    losers = timeline.all_but_first_per_instant(judged.where("reason = 'duplicate'"), as_cleaned)
+    rejected = judged.where("reason != 'duplicate'").unionByName(losers)
+    return rejected.withColumnsRenamed({ping: source for source, ping in PING_NAMES.items()})

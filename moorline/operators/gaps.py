@@ -6,7 +6,7 @@ from moorline.functions.ais import vessel_group
 from moorline.functions.scalars import exprs
 from moorline.functions.times import in_seconds, micros_between
 from moorline.operators.profiling import identified
-from moorline.operators.quantiles import exact_quantiles
+from moorline.operators.quantiles import exact_quantiles, small_group_quantiles
 from moorline.operators.timeline import Timeline
 from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.scratch import materialize
@@ -27,13 +27,14 @@ def ping_gap_stats(reports: DataFrame, timeline: Timeline) -> DataFrame:
     A repeated time is a gap of zero. The two quantiles are rounded to whole seconds, and within a
     microsecond of a half counts as a half, so that interpolation error can't tip them.
     """
-    times = timeline.fold_copies(identified(reports).selectExpr("mmsi", "observed_at"))
-    gaps = with_gaps(times, timeline).selectExpr(
+    heavy, light = timeline.split_off_heavy(identified(reports).selectExpr("mmsi", "observed_at"))
+    heavy_gaps = with_gaps(timeline.fold_copies(heavy), timeline).selectExpr(
         "mmsi", "stack(2, gap, 1L, 0D, copies - 1) AS (gap, occurrences)"
     )
     wanted = {"median_gap": 0.5, "p95_gap": 0.95, "max_gap": 1.0}
-    stats = exact_quantiles(gaps.where("occurrences > 0"), ["mmsi"], "gap", wanted, "occurrences")
-    return stats.selectExpr(
+    light_stats = small_group_quantiles(with_gaps(light, Timeline()), ["mmsi"], "gap", wanted)
+    heavy_stats = exact_quantiles(heavy_gaps, ["mmsi"], "gap", wanted, "occurrences")
+    return light_stats.unionByName(heavy_stats).selectExpr(
         "mmsi",
         "value_count AS gap_count",
         *(f"double(floor({name} + 0.500001D)) AS {name}" for name in ("median_gap", "p95_gap")),

@@ -25,26 +25,34 @@ _TIE_KM = 1e-6
 
 
 def vessel_name_history(positions: DataFrame, timeline: Timeline) -> DataFrame:
-    """The periods for which each vessel's reported name, hull number and call sign held."""
+    """The periods for which each vessel's reported name, hull number and call sign held.
+
+    Runs of one value are first folded inside each slice, which needs no shuffle after cleaning.
+    Only those runs, far fewer than the pings, are then joined up and numbered across the slices.
+    """
+    local = timeline.window("attribute")
+    runs = (
+        timeline.sliced(positions)
+        .unpivot(timeline.keys("observed_at"), list(TEXT_COLUMNS), "attribute", "value")
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"value != lag(value) OVER ({local}) AS changed")
+        .selectExpr("*", f"count_if(changed) OVER ({local} ROWS UNBOUNDED PRECEDING) AS run")
+        .groupBy(*timeline.keys("attribute", "run", "value"))
+        .agg(*exprs("min(observed_at) AS observed_at", "count(*) AS pings"))
+    )
     within = ["attribute"]
-    reported = positions.unpivot(
-        ["mmsi", "observed_at"], list(TEXT_COLUMNS), "attribute", "attribute_value"
-    ).where("attribute_value IS NOT NULL")
     sequenced = timeline.with_neighbours(
-        timeline.sliced(timeline.settle(reported, "attributes")),
-        previous=["attribute_value"],
-        following=["observed_at"],
-        within=within,
+        timeline.settle(runs, "runs"), previous=["value"], following=["observed_at"], within=within
     )
-    changes = {"version": "attribute_value IS DISTINCT FROM prev.attribute_value"}
+    changes = {"version": "value IS DISTINCT FROM prev.value"}
     return (
         timeline.with_running_counts(sequenced, changes, within=within)
-        .groupBy("mmsi", "attribute", "version", "attribute_value")
+        .groupBy(*exprs("mmsi", "attribute", "version", "value AS attribute_value"))
         .agg(
             *exprs(
                 "min(observed_at) AS valid_from",
                 "max_by(next.observed_at, observed_at) AS valid_to",
-                "count(*) AS ping_count",
+                "sum(pings) AS ping_count",
             )
         )
     )

@@ -177,8 +177,8 @@ def explain_silences(
             *exprs(
                 "min(port_code) FILTER (WHERE is_start) AS from_port",
                 "min(port_code) FILTER (WHERE NOT is_start) AS to_port",
-                "bool_or(IF(is_start, next_outage_start < silent_to, last_outage_end > silent_from))"
-                " AS during_outage",
+                "bool_or(IF(is_start, next_outage_start < silent_to, "
+                "last_outage_end > silent_from)) AS during_outage",
             )
         )
     )

@@ -210,11 +210,16 @@ def close_pings(pings: DataFrame, max_km: float, max_delay: timedelta) -> DataFr
     period = period_number("observed_at", micros(max_delay))
     spot = ["cell", "period"]
     homes = spatial.with_home_cell(pings, [level]).selectExpr(
-        "cell", f"{period} AS period", "mmsi AS other_mmsi", f"struct(mmsi, {', '.join(FIX)}) AS other"
+        "cell",
+        f"{period} AS period",
+        "mmsi AS other_mmsi",
+        f"struct(mmsi, {', '.join(FIX)}) AS other",
     )
-    block = f"row_number() OVER (PARTITION BY cell, period ORDER BY other_mmsi) div {_VESSELS_PER_BLOCK}"
+    seat = "row_number() OVER (PARTITION BY cell, period ORDER BY other_mmsi)"
     residents = materialize(
-        homes.select(*spot, "other_mmsi").distinct().selectExpr("*", f"{block} AS block"),
+        homes.select(*spot, "other_mmsi")
+        .distinct()
+        .selectExpr("*", f"{seat} div {_VESSELS_PER_BLOCK} AS block"),
         "residents",
     )
     probes = spatial.with_cells_in_reach(pings, f"{float(max_km)}D", str(level)).selectExpr(

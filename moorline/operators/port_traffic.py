@@ -53,7 +53,7 @@ def port_dwell_stats(calls: DataFrame) -> DataFrame:
 
 
 def daily_port_traffic(calls: DataFrame) -> DataFrame:
-    """Each port's arrivals, departures and vessel-hours by day, with a trailing week of arrivals."""
+    """Each port's daily arrivals, departures and vessel-hours, and its arrivals over a week."""
     days = (
         _cut_into_periods(calls, DAY)
         .selectExpr("*", f"{day_of(period_start('period', DAY))} AS traffic_date")

@@ -32,10 +32,9 @@ def exact_quantiles(
         .agg(F.expr(f"sum(IF({value} IS NULL, 0, {weight})) AS _count"))
         .selectExpr(group, "_value", "_count", f"floor(asinh(_value) * {_BANDS_PER_UNIT}) AS _band")
     )
-    positions = {name: f"({q}D * (value_count - 1))" for name, q in quantiles.items()}
     holds_a_position = " OR ".join(
         f"({position} > _band_end - _size - 1 AND {position} < _band_end)"
-        for position in positions.values()
+        for position in map(_position, quantiles.values())
     )
     wanted_bands = (
         counts.groupBy("_group", "_band")
@@ -55,6 +54,36 @@ def exact_quantiles(
         "*",
         "_band_end - _size + sum(_count) OVER (PARTITION BY _group, _band ORDER BY _value) AS _end",
     )
+    return _read_off(ranked, ["_group"], quantiles).selectExpr("_group.*", "* EXCEPT (_group)")
+
+
+def small_group_quantiles(
+    rows: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    weight: str = "1",
+) -> DataFrame:
+    """:func:`exact_quantiles` by one sort, for groups that are known to fit into a task."""
+    group = f"PARTITION BY {', '.join(groups)}"
+    ranked = rows.selectExpr(
+        *groups, f"{value} AS _value", f"IF({value} IS NULL, 0, {weight}) AS _count"
+    ).selectExpr(
+        "*",
+        f"sum(_count) OVER ({group} ORDER BY _value) AS _end",
+        f"sum(_count) OVER ({group}) AS value_count",
+    )
+    return _read_off(ranked, groups, quantiles)
+
+
+def _position(q: float) -> str:
+    return f"({q}D * (value_count - 1))"
+
+
+def _read_off(
+    ranked: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Interpolate quantiles from values that know ``_end``, the position just after their own."""
 
     def value_at(position: str) -> str:
         return f"min(_value) FILTER (WHERE _count > 0 AND _end > {position})"
@@ -63,8 +92,6 @@ def exact_quantiles(
         below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
         return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
 
-    return (
-        ranked.groupBy("_group", "value_count")
-        .agg(*exprs(*(f"{interpolated(at)} AS {name}" for name, at in positions.items())))
-        .selectExpr("_group.*", "value_count", *quantiles)
+    return ranked.groupBy(*groups, "value_count").agg(
+        *exprs(*(f"{interpolated(_position(q))} AS {name}" for name, q in quantiles.items()))
     )

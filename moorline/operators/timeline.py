@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorline.functions.scalars import exprs
-from moorline.functions.times import MINUTE, day_of, days_touched, epoch_micros, period_number
+from moorline.functions.times import day_of, days_touched, epoch_micros
 from moorline.sources.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.moorline.heavyVesselRows"
@@ -104,16 +104,28 @@ class Timeline:
         """Keep one row per vessel and time: the first by ``preference``, ascending, nulls last."""
         if self.repeaters:
             # Spark applies a rank filter to each input partition first, before the shuffle.
-            order = ", ".join(f"{name} NULLS LAST" for name in preference)
-            rank = f"row_number() OVER (PARTITION BY mmsi, observed_at ORDER BY {order})"
-            repeated, others = self._split_off_repeaters(rows)
-            thinned = repeated.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+            repeated, others = _split(rows, self.repeaters)
+            thinned = _ranked_per_instant(repeated, preference, "= 1")
             rows = others.unionByName(self.settle(thinned, "thinned"))
         earlier = f"lag(observed_at) OVER ({self.window(then_by=preference)})"
         marked = self.sliced(rows).selectExpr("*", f"{earlier} AS _earlier")
         kept = marked.where("_earlier IS DISTINCT FROM observed_at")
         return kept.drop("_earlier", *self._added_keys(rows))
 
+    def all_but_first_per_instant(self, rows: DataFrame, preference: Sequence[str]) -> DataFrame:
+        """The rows that :meth:`first_per_instant` drops, each as often as it is dropped."""
+        if not self.repeaters:
+            return _ranked_per_instant(rows, preference, "> 1")
+        repeated, others = _split(rows, self.repeaters)
+        firsts = _ranked_per_instant(repeated, preference, "= 1")
+        surplus = (
+            repeated.selectExpr("*", "1 AS copies")
+            .unionByName(firsts.selectExpr("*", "-1 AS copies"))
+            .groupBy(*rows.columns)
+            .agg(F.expr("sum(copies) AS copies"))
+        )
+        return _ranked_per_instant(others, preference, "> 1").unionByName(_unfold_copies(surplus))
+
     def fold_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``, the number of rows that each row stands for.
 
@@ -121,10 +133,14 @@ class Timeline:
         """
         if not self.repeaters:
             return rows.selectExpr("*", "1L AS copies")
-        repeated, others = self._split_off_repeaters(rows)
+        repeated, others = _split(rows, self.repeaters)
         folded = repeated.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
         return others.selectExpr("*", "1L AS copies").unionByName(self.settle(folded, "folded"))
 
+    def split_off_heavy(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the heavy ids, and the others, of which each vessel's fit into one task."""
+        return _split(rows, {*self.slice_bits, *self.repeaters})
+
     def settle(self, rows: DataFrame, label: str) -> DataFrame:
         """Store costly ``rows`` if the other methods are going to read them more than once."""
         return materialize(rows, label) if self.slice_bits else rows
@@ -232,10 +248,6 @@ class Timeline:
         paired = self.join(daily_rows, daily_periods, *also_on, "_day")
         return paired.where(f"observed_at BETWEEN {start} AND {end}").drop("_day")
 
-    def _split_off_repeaters(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        repeats = _is_one_of(self.repeaters)
-        return rows.where(repeats), rows.where(f"NOT {repeats}")
-
     def _per_slice(self, sliced: DataFrame, within: Sequence[str], values: list[str]) -> DataFrame:
         """One row per slice of a heavy id.
 
@@ -299,12 +311,31 @@ def _best_cuts(rows: DataFrame, time: str, slice_rows: float) -> DataFrame:
     )
 
 
+def _ranked_per_instant(rows: DataFrame, preference: Sequence[str], test: str) -> DataFrame:
+    order = ", ".join(f"{name} NULLS LAST" for name in preference)
+    rank = f"row_number() OVER (PARTITION BY mmsi, observed_at ORDER BY {order})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where(f"_rank {test}").drop("_rank")
+
+
+def _unfold_copies(rows: DataFrame, run: int = 10_000) -> DataFrame:
+    """Each row as often as its ``copies`` say, written out by many tasks in short runs."""
+    runs = rows.where("copies > 0").selectExpr("*", f"explode(sequence(1, copies, {run})) AS _from")
+    spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    each = f"explode(sequence(_from, least(_from + {run - 1}, copies))) AS _copy"
+    return spread.selectExpr("*", each).drop("copies", "_from", "_copy")
+
+
+def _split(rows: DataFrame, vessels: Collection[int]) -> tuple[DataFrame, DataFrame]:
+    return rows.where(_is_one_of(vessels)), rows.where(f"NOT {_is_one_of(vessels)}")
+
+
 def _across_slices(within: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(['mmsi', *within])} ORDER BY {SLICE}"
 
 
 def _is_one_of(vessels: Collection[int]) -> str:
-    return f"(mmsi IN ({', '.join(f'{mmsi}L' for mmsi in sorted(vessels))}))"
+    listed = ", ".join(f"{mmsi}L" for mmsi in sorted(vessels))
+    return f"(mmsi IN ({listed}))" if listed else "false"
 
 
 def _per_vessel(values: Mapping[int, object], default: object) -> str:

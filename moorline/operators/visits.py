@@ -212,7 +212,7 @@ def port_visits(
     timeline: Timeline,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """All visits, flagged where the data's edges cut them off or a shared id makes them doubtful."""
+    """All visits, flagged where the data's edges cut them off or a shared id casts doubt."""
     visits = flag_window_edges(summarize_visits(port_positions, timeline, rules), bounds, rules)
     return flag_conflicted_visits(visits, conflicts).selectExpr(
         f"{visit_id()} AS visit_id",

@@ -102,7 +102,9 @@ class CheckReport:
     passed: bool
 
 
-def run_checks(tables: Tables, store: TableStore, checks: Sequence[Check] = ALL_CHECKS) -> CheckReport:
+def run_checks(
+    tables: Tables, store: TableStore, checks: Sequence[Check] = ALL_CHECKS
+) -> CheckReport:
     """Run all checks in one job, and store ``check_results`` and ``check_violations``.
 
     A failure stops nothing. A check that can't even be planned, say for a missing column, fails
@@ -113,7 +115,8 @@ def run_checks(tables: Tables, store: TableStore, checks: Sequence[Check] = ALL_
     roster = []
     for check in checks:
         try:
-            found.append(check.find(tables).selectExpr(*check.labels(), "to_json(struct(*)) AS row"))
+            offenders = check.find(tables)
+            found.append(offenders.selectExpr(*check.labels(), "to_json(struct(*)) AS row"))
             ran = True
         except (AnalysisException, KeyError):
             log.exception("check %s of %s could not run", check.name, check.table)
@@ -138,8 +141,10 @@ def run_checks(tables: Tables, store: TableStore, checks: Sequence[Check] = ALL_
     return CheckReport(results, violations, passed=not failures)
 
 
-def publish_checked(store: TableStore, name: str, rows: DataFrame, **parents: DataFrame) -> DataFrame:
-    """Store one table and return it, raising :class:`DataQualityError` if it breaks an invariant."""
+def publish_checked(
+    store: TableStore, name: str, rows: DataFrame, **parents: DataFrame
+) -> DataFrame:
+    """Store and return one table; raises :class:`DataQualityError` if it breaks an invariant."""
     tables = {name: store.write(name, rows), **parents}
     found = [
         check.find(tables).selectExpr(f"'{check.name}({check.column})' AS check")

@@ -122,7 +122,9 @@ def reland_reissued_days(
         .groupBy(*schemas.REPORTS.names)
         .agg(F.expr("sum(sign) AS net"))
         .groupBy("file_date")
-        .agg(*exprs("sum(greatest(net, 0)) AS rows_added", "sum(greatest(-net, 0)) AS rows_removed"))
+        .agg(
+            *exprs("sum(greatest(net, 0)) AS rows_added", "sum(greatest(-net, 0)) AS rows_removed")
+        )
     )
     before = materialize(
         _rows_per_day(landed, "rows_before").join(balance, "file_date", "full"), "balance"

@@ -48,6 +48,7 @@ class CallTable:
         self._calls = DayTable(spark, f"{root}/calls", _STORED_CALLS, "entry_date")
         self._ledger = DayTable(spark, f"{root}/ledger", _LEDGER, "source_date")
         self._staging = TableStore(spark, root)
+        self._pending = Location(spark, f"{root}/pending_days")
 
     def read(self) -> DataFrame:
         """The published calls."""
@@ -81,7 +82,7 @@ class CallTable:
         """Apply changes to the days that they touch. Merging the same ones again alters nothing.
 
         A rewritten day also holds calls that the changes know nothing of, and swapping a folder
-        takes two steps. The new days are therefore saved aside first, and marked once they are in.
+        takes two steps. The new days are therefore saved aside, and pending until they are in.
         """
         self._finish_interrupted_merge()
         entry_date = day_of("entered_at")
@@ -92,7 +93,7 @@ class CallTable:
             self._calls.replace_days(merged.hint("rebalance", "entry_date"), days)
         else:
             staged = self._staging.write("staged", merged.hint("rebalance", "entry_date"))
-            self._marker("_COMPLETE").touch()
+            self._pending.write_text(" ".join(map(str, days)))
             self._swap_in(staged, days)
 
     def _revise(
@@ -112,16 +113,12 @@ class CallTable:
         return recomputed.call_facts.unionByName(rejudged.selectExpr(*schemas.PORT_CALLS.names))
 
     def _finish_interrupted_merge(self) -> None:
-        if self._marker("_COMPLETE").exists() and not self._marker("_APPLIED").exists():
-            staged = self._staging.read("staged")
-            self._swap_in(staged, distinct_days(staged, "entry_date"))
+        if days := [date.fromisoformat(day) for day in self._pending.read_text().split()]:
+            self._swap_in(self._staging.read("staged"), days)
 
     def _swap_in(self, staged: DataFrame, days: Collection[date]) -> None:
         self._calls.replace_days(staged, days)
-        self._marker("_APPLIED").touch()
-
-    def _marker(self, name: str) -> Location:
-        return Location(self._spark, f"{self._staging.path('staged')}/{name}")
+        self._pending.write_text("")
 
 
 class _SomeVessels(TrafficModel):

@@ -51,7 +51,8 @@ def build_tables(
     positions = keep("clean_positions", cleaning.clean_positions(reports, timeline, rules))
     profiles = keep("vessel_profiles", vessels.vessel_profiles(positions))
 
-    spikes = tracks.flag_position_spikes(tracks.implied_speeds(in_scope(positions), timeline), rules)
+    speeds = tracks.implied_speeds(in_scope(positions), timeline)
+    spikes = tracks.flag_position_spikes(speeds, rules)
     flagged = keep("flag_position_spikes", spikes.selectExpr(*TRACK_COLUMNS))
     conflicts = keep("identity_conflicts", tracks.identity_conflicts(flagged, rules))
 

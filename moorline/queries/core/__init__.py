@@ -7,8 +7,7 @@ from moorline.operators import cleaning, vessels
 from moorline.plans.checks import publish_checked
 from moorline.plans.model import TrafficModel
 from moorline.plans.warehouse import PORT_POSITION_COLUMNS, TRACK_COLUMNS
-from moorline.queries.support import output_store, unstored_pings
-from moorline.sources.archive import Archive
+from moorline.queries.support import output_store, raw_reports, unstored_pings
 
 
 def clean_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -19,7 +18,7 @@ def clean_positions(spark: SparkSession, folder: str, output: str | None = None)
 
 def quarantine_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every report that cleaning drops, and why. The stored table has all raw columns."""
-    rejected = cleaning.rejected_reports(Archive(spark, folder).reports)
+    rejected = cleaning.rejected_reports(*raw_reports(spark, folder))
     stored = output_store(spark, output).write("quarantine_reports", rejected)
     return stored.selectExpr(
         "mmsi", "base_date_time", "lat", "lon", "sog", "status", "file_date", "reason"

@@ -6,7 +6,8 @@ WITH digits AS (
            list_transform([wkb[11:26], wkb[27:42]], lambda word: unhex(
                CASE wkb[1:10]
                    WHEN '0000000001' THEN word
-                   WHEN '0101000000' THEN array_to_string(list_reverse(regexp_extract_all(word, '..')), '')
+                   WHEN '0101000000'
+                       THEN array_to_string(list_reverse(regexp_extract_all(word, '..')), '')
                END)::BIT::DOUBLE) AS xy
     FROM digits
 )

@@ -1,4 +1,4 @@
-"""Learned models. The predictive ones answer for the fifth of the vessels they weren't taught on."""
+"""Learned models. The predictive ones answer for the fifth of the vessels that was held out."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs return, for checking them on small data.
 
-Each ``.sql`` file holds one ``SELECT`` that favours obviousness over speed. It may read the archive's
-tables, any other file by its name, and ``km(lat1, lon1, lat2, lon2)`` for a great-circle distance.
+Each ``.sql`` file holds one ``SELECT`` that favours obviousness over speed. It may use the tables
+of an archive, any other file by its name, and ``km(lat1, lon1, lat2, lon2)`` for a distance.
 """
 
 import re

@@ -28,8 +28,8 @@ def simplify_tracks(spark: SparkSession, folder: str) -> DataFrame:
 def vessel_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods for which each vessel's name, hull number and call sign held."""
     reports, timeline = raw_reports(spark, folder)
-    columns = ["mmsi", "observed_at", *cleaning.TEXT_COLUMNS]
-    pings = cleaning.clean_positions(reports, timeline, columns=columns)
+    candidates = timeline.sliced(cleaning.valid_reports(reports))
+    pings = cleaning.deduplicate_pings(candidates, timeline, cleaning.TEXT_COLUMNS)
     return identities.vessel_name_history(pings, timeline)
 
 

@@ -3,7 +3,8 @@ WITH bridged AS (
     FROM trusted_pings
     WHERE gap <= 21600e6 AND km(ahead.lat, ahead.lon, lat, lon) / 1.852 / (gap / 1e6 / 3600) <= 60
 ), ticks AS (
-    SELECT *, unnest(range(date_trunc('hour', observed_at), ahead.time, INTERVAL 30 MINUTES)) AS tick_at
+    SELECT *,
+           tick_at: unnest(range(date_trunc('hour', observed_at), ahead.time, INTERVAL 30 MINUTES))
     FROM bridged
 ), unwrapped AS (
     SELECT *, date_diff('us', observed_at, tick_at) / gap AS progress,

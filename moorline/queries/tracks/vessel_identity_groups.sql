@@ -1,5 +1,6 @@
 WITH RECURSIVE claims AS MATERIALIZED (
-    SELECT DISTINCT mmsi, unnest(['hull ' || nullif(imo, 'IMO0000000'), 'sign ' || call_sign]) AS claim
+    SELECT DISTINCT mmsi,
+           claim: unnest(['hull ' || nullif(imo, 'IMO0000000'), 'sign ' || call_sign])
     FROM clean_positions
 ), linked AS MATERIALIZED (
     SELECT DISTINCT one.mmsi, other.mmsi AS partner FROM claims one JOIN claims other USING (claim)

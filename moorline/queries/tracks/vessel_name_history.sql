@@ -2,7 +2,7 @@ WITH reported AS (
     UNPIVOT (SELECT mmsi, observed_at, vessel_name, imo, call_sign FROM clean_positions)
     ON vessel_name, imo, call_sign INTO NAME attribute VALUE attribute_value
 ), changes AS (
-    SELECT *, row_number() OVER history AS place, count(*) OVER (PARTITION BY mmsi, attribute) AS total
+    SELECT *, place: row_number() OVER history, total: count(*) OVER (PARTITION BY mmsi, attribute)
     FROM reported
     WINDOW history AS (PARTITION BY mmsi, attribute ORDER BY observed_at)
     QUALIFY attribute_value IS DISTINCT FROM lag(attribute_value) OVER history

@@ -1,5 +1,5 @@
 WITH hours AS (
-    SELECT *, unnest(range(date_trunc('hour', entered_at), exited_at, INTERVAL 1 HOUR)) AS hour_start
+    SELECT *, hour_start: unnest(range(date_trunc('hour', entered_at), exited_at, INTERVAL 1 HOUR))
     FROM port_call_facts
 ), parts AS (
     SELECT port_code, hour_start,

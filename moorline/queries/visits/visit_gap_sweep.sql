@@ -1,6 +1,6 @@
 WITH labelled AS (
-    SELECT *, max(IF(since <= gap_minutes * 60e6, NULL, observed_at))
-                  OVER (PARTITION BY gap_minutes, mmsi, port_code ORDER BY observed_at) AS entered_at
+    SELECT *, entered_at: max(IF(since <= gap_minutes * 60e6, NULL, observed_at))
+                  OVER (PARTITION BY gap_minutes, mmsi, port_code ORDER BY observed_at)
     FROM port_steps, unnest([30, 60, 120, 180, 360, 720, 1440]) choices(gap_minutes)
 ), visits AS (
     SELECT gap_minutes, mmsi, port_code, entered_at,

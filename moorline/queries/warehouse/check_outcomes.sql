@@ -4,13 +4,14 @@ WITH counted (check_name, table_name, column_name, violations) AS (
         FROM clean_positions) ON COLUMNS(*))
     UNION ALL
     SELECT 'not_null', 'port_call_facts', * FROM (UNPIVOT (
-        SELECT count(*)
-               - count(COLUMNS(['port_call_id', 'port_code', 'vessel_group', 'is_complete'])) AS '\0'
+        SELECT count(*) - count(COLUMNS(
+            ['port_call_id', 'port_code', 'vessel_group', 'is_complete'])) AS '\0'
         FROM port_call_facts) ON COLUMNS(*))
     UNION ALL
     SELECT 'not_null', 'vessel_profiles', 'mmsi', count(*) - count(mmsi) FROM vessel_profiles
     UNION ALL
-    SELECT 'not_null', 'port_positions', 'port_code', count(*) - count(port_code) FROM port_positions
+    SELECT 'not_null', 'port_positions', 'port_code', count(*) - count(port_code)
+    FROM port_positions
     UNION ALL
     SELECT 'unique', 'vessel_profiles', 'mmsi', count(mmsi)
     FROM (SELECT mmsi FROM vessel_profiles GROUP BY ALL HAVING count(*) > 1)

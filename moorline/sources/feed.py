@@ -11,7 +11,7 @@ from moorline import schemas
 from moorline.sources.files import Location
 from moorline.sources.tables import DayTable, empty_table
 
-_ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_DATE = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
 def calendar(start: date, end: date) -> list[date]:
@@ -27,7 +27,7 @@ def read_daily_file(spark: SparkSession, path: str, day: date) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailyFeed:
-    """One file or folder per day, found by a template such as ``/feed/{year}/ais-{date}.parquet``."""
+    """One file or folder per day, found by a template such as ``/feed/{year}/{date}.parquet``."""
 
     spark: SparkSession
     template: str
@@ -62,12 +62,19 @@ class DailyFeed:
             return empty_table(self.spark, schemas.REPORTS)
         if len(days) == 1:
             return read_daily_file(self.spark, self.path(days[0]), days[0])
-        lead_in = _fill(self.template.partition("{date}")[0], days[0]) or "."
-        earlier_dates = len(re.findall(_ISO_DATE, Location(self.spark, lead_in).qualified()))
-        day = f"regexp_extract_all(_metadata.file_path, '{_ISO_DATE}', 0)[{earlier_dates}]"
         rows = self.spark.read.schema(schemas.DAILY_FILE).parquet(*map(self.path, days))
+        example = rows.selectExpr("_metadata.file_path").first()
+        if example is None:
+            return empty_table(self.spark, schemas.REPORTS)
+        day = f"substring(_metadata.file_path, {self._date_offset(example[0]) + 1}, 10)"
         return rows.selectExpr(*schemas.DAILY_FILE.names, f"CAST({day} AS DATE) AS file_date")
 
+    def _date_offset(self, file_uri: str) -> int:
+        """Where the day stands in a file's URI. It is the same for all, as dates have one width."""
+        lead_in = _fill(self.template.partition("{date}")[0], date.max) or "."
+        earlier_dates = len(_ISO_DATE.findall(Location(self.spark, lead_in).qualified()))
+        return list(_ISO_DATE.finditer(file_uri))[earlier_dates].start()
+
 
 def _fill(template: str, day: date) -> str:
     return template.replace("{year}", f"{day.year:04d}").replace("{date}", day.isoformat())

@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -32,9 +34,17 @@ class Location:
         visible = (path for path in paths if not path.getName().startswith(("_", ".")))
         return next((path.toString() for path in visible), None)
 
-    def touch(self) -> None:
-        """Create an empty marker file."""
-        self._files.createNewFile(self._path)
+    def read_text(self) -> str:
+        """The content of a small file; empty if it is missing."""
+        if not self.exists():
+            return ""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Set the content of a small file."""
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(bytearray(text.encode()))
 
 
 class OwnFolder(Location):

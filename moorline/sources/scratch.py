@@ -16,7 +16,7 @@ from moorline.sources.files import OwnFolder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, OwnFolder] = {}
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -62,10 +62,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = _new_folder(spark)
-    return _application_folders[application]
+    owner = (spark.sparkContext.applicationId, shared_root(spark))
+    if owner not in _application_folders:
+        _application_folders[owner] = _new_folder(spark)
+    return _application_folders[owner]
 
 
 def _new_folder(spark: SparkSession) -> OwnFolder:

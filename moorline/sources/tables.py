@@ -107,6 +107,11 @@ class DayTable:
                 nothing = empty_table(self.spark, self.schema).drop(self.day_column)
                 nothing.write.parquet(self._folder(day), mode="overwrite", compression=COMPRESSION)
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. The old days are gone even if the write then fails."""
+        writer = rows.selectExpr(*self.schema.names).write.options(partitionOverwriteMode="static")
+        writer.parquet(self.path, "overwrite", self.day_column, COMPRESSION)
+
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream batch's rows to their days. Adding the same batch again changes nothing."""
         self._overwrite_partitions(rows.selectExpr("*", f"{batch_id} AS batch"), "batch")

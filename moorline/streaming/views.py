@@ -127,5 +127,4 @@ class RunningView(PingView):
             first_open = max(first_open, min(horizon, latest))
         settled = pings.where(f"{day_of('observed_at')} < DATE '{first_open}'")
         remembered = self.remember(settled, memory, timeline, first_open)
-        filed = remembered.selectExpr(*self.memory_schema.names, f"DATE '{first_open}' AS day")
-        filed.write.partitionBy("day").parquet(after.path, mode="overwrite")
+        after.replace_all(remembered.selectExpr("*", f"DATE '{first_open}' AS day"))

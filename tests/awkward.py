@@ -1,4 +1,4 @@
-"""An archive of awkward rows. Everything in it, the garbled text included, is made up for the tests.
+"""An archive of awkward rows. All of it, the garbled text included, is made up for the tests.
 
 Times mostly fall on the half hour, so gaps and rests often equal a threshold exactly.
 """
@@ -54,7 +54,17 @@ _GARBLED = {
     "sog": [None, 0.5, 0.25, 2.0, 50.0, 50.05, 102.3, -1.0, math.nan, math.inf],
     "cog": [None, 360.0, math.nan, -math.inf],
     "heading": [None, 511, 360, -1],
-    "vessel_name": [None, "", "  ", "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}", "\tTAB", " ship ", "ÅLESUND", "\U0001f6a2", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"],
+    "vessel_name": [
+        None,
+        "",
+        "  ",
+        "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}",
+        "\tTAB",
+        " ship ",
+        "ÅLESUND",
+        "\N{SHIP}",
+        "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
+    ],
     "imo": [None, "", " ", "IMO0000000", " IMO9000003\N{EM SPACE}"],
     "call_sign": [None, "", "\N{THIN SPACE}", "IMO9000003"],
     "vessel_type": [None, 37, 80, 100, -3],

@@ -73,7 +73,7 @@ def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) ->
 
 
 def km(lat1, lon1, lat2, lon2):
-    """Great-circle distance by the angle between unit vectors, a formula the library doesn't use."""
+    """Great-circle distance from the angle between unit vectors, unlike the library's formula."""
 
     def unit(lat, lon):
         lat, lon = np.radians(lat), np.radians(lon)

@@ -10,7 +10,7 @@ import pytest
 from moorline.operators import spatial
 from moorline.operators.components import label_components
 from moorline.operators.places import close_pings
-from moorline.operators.quantiles import exact_quantiles
+from moorline.operators.quantiles import exact_quantiles, small_group_quantiles
 from tests.rows import at, km, table, values
 
 CIRCLES = "id long, lat double, lon double, radius_km double"
@@ -106,10 +106,12 @@ def test_close_pings_are_paired_once_even_in_a_crowd_on_the_date_line(spark):
     ]
     rows = table(spark, pings, "mmsi long, observed_at timestamp_ntz, lat double, lon double")
     found = close_pings(rows, 0.5, timedelta(minutes=10))
-    assert values(found, "mmsi", "observed_at", "other.mmsi", "other.observed_at") == sorted(expected)
+    pairs = values(found, "mmsi", "observed_at", "other.mmsi", "other.observed_at")
+    assert pairs == sorted(expected)
 
 
-def test_quantiles_are_exact_for_weighted_and_crowded_values(spark):
+@pytest.mark.parametrize("quantiles", [exact_quantiles, small_group_quantiles])
+def test_quantiles_are_exact_for_weighted_and_crowded_values(spark, quantiles):
     dice = random.Random(8)
     draws = {
         "wide": lambda: dice.uniform(-1e6, 1e6),
@@ -124,7 +126,8 @@ def test_quantiles_are_exact_for_weighted_and_crowded_values(spark):
     rows += [{"kind": "single", "x": 4.0, "times": 1}, {"kind": "none", "x": None, "times": 5}]
     wanted = {"least": 0.0, "middle": 0.5, "high": 0.987, "most": 1.0}
     samples = table(spark, rows, "kind string, x double, times int")
-    found = {row[0]: row[1:] for row in exact_quantiles(samples, ["kind"], "x", wanted, "times").collect()}
+    results = quantiles(samples, ["kind"], "x", wanted, "times")
+    found = {row.kind: row[1:] for row in results.collect()}
     assert found.pop("none") == (0, None, None, None, None)
     assert found.keys() == {*draws, "single"}
     for kind, stats in found.items():

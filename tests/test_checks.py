@@ -87,7 +87,8 @@ def test_publishing_a_broken_table_raises(sound, store):
 
 def test_rest_may_outlast_a_visit_by_36_seconds(spark):
     rows = (visit(str(rest), 0, 1, at_rest_hours=rest / 3600) for rest in (3636, 3636.000001))
-    assert values(quality.check_visit_times(table(spark, rows, VISITS)), "visit_id") == ["3636.000001"]
+    failing = quality.check_visit_times(table(spark, rows, VISITS))
+    assert values(failing, "visit_id") == ["3636.000001"]
 
 
 def test_only_strict_overlaps_of_trusted_visits_count(spark):

@@ -22,7 +22,8 @@ def evaluate(spark, expression: str, kind: str, inputs: list) -> list:
 
 def decode(spark, geometries: list[bytes | None]) -> list[tuple]:
     rows = ({"n": n, "geometry": geometry} for n, geometry in enumerate(geometries))
-    return values(extract_coordinates(table(spark, rows, "n int, geometry binary")), "lat", "lon", by="n")
+    located = extract_coordinates(table(spark, rows, "n int, geometry binary"))
+    return values(located, "lat", "lon", by="n")
 
 
 @pytest.mark.parametrize("byte_order", "<>")
@@ -72,7 +73,8 @@ def test_rounding_follows_the_binary_value(spark):
 
 def test_only_space_separators_are_stripped(spark):
     texts = ["", "  ", " A B ", "\N{NO-BREAK SPACE}A\N{IDEOGRAPHIC SPACE}", "\tA\n", None]
-    assert evaluate(spark, non_blank("x"), "string", texts) == [None, None, "A B", "A", "\tA\n", None]
+    stripped = evaluate(spark, non_blank("x"), "string", texts)
+    assert stripped == [None, None, "A B", "A", "\tA\n", None]
 
 
 def test_periods_round_down_before_1970_too(spark):

@@ -53,7 +53,8 @@ def test_a_box_reaches_the_margin_beyond_the_circle(spark):
 
 def test_bounds_are_included_and_two_boxes_dont_double_a_row(spark):
     twins = [{**HOME, "port_code": code, "lat": 60.0, "radius_km": 1.1} for code in "AB"]
-    rows = (report(at(), mmsi=n, geometry=point(lat, -122)) for n, lat in enumerate([60.1, 60.100001]))
+    latitudes = [60.1, 60.100001]
+    rows = (report(at(), mmsi=n, geometry=point(lat, -122)) for n, lat in enumerate(latitudes))
     near = filter_near_ports(reports(spark, *rows), PortAreas.around(ports(spark, *twins)))
     assert values(near, "mmsi") == [0]
 
@@ -134,7 +135,8 @@ def test_reissues_replace_days_once(spark, landed, areas):
         schemas.REISSUES,
     )
     finished = [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 1)]
-    listed = table(spark, ({"file_date": d, "revision": n} for d, n in finished), schemas.FEED_FILES)
+    editions = ({"file_date": day, "revision": number} for day, number in finished)
+    listed = table(spark, editions, schemas.FEED_FILES)
 
     def reland() -> list:
         return sorted(landing.reland_reissued_days(landed, reissues, listed, areas).collect())
@@ -155,4 +157,5 @@ def test_a_malformed_port_list_leaves_the_stored_one(spark, tmp_path):
         csv.write_text(broken)
         with pytest.raises(JOB_FAILURE):
             warehouse.load_ports(str(csv))
-    assert warehouse.store.read("ports").collect() == [("XHOME", ' Baía "Old", East', 47.5, -122, 5)]
+    stored = warehouse.store.read("ports")
+    assert stored.collect() == [("XHOME", ' Baía "Old", East', 47.5, -122, 5)]

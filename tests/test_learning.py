@@ -107,7 +107,8 @@ def test_clusters_are_tight_and_settled(learned):
 def test_broken_inputs_still_get_sensible_answers(strained, awkward):
     results = run_all(strained, awkward, PREDICTIVE + DESCRIPTIVE)
     assert all(len(rows) for rows in results.values())
-    for name, answer in [("learn_vessel_group", "predicted_group"), ("learn_next_port", "predicted_port")]:
+    answers = {"learn_vessel_group": "predicted_group", "learn_next_port": "predicted_port"}
+    for name, answer in answers.items():
         assert results[name][answer].notna().all() and results[name].confidence.between(0, 1).all()
     for name in ("learn_call_duration", "learn_arrival_time"):
         assert results[name].predicted_hours.between(0, math.inf, "neither").all()
@@ -169,12 +170,11 @@ def test_a_lane_over_the_date_line_is_recovered_despite_a_detour(spark):
     legs, pings = [], []
     for mmsi, offset in enumerate(offsets):
         hours = dice.randrange(8, 20)
-        times = {"departed_at": at(0), "arrived_at": at(hours)}
-        legs.append({"from_call_id": str(mmsi), "mmsi": mmsi, "from_port": "A", "to_port": "B", **times})
-        pings += [
-            {"mmsi": mmsi, "observed_at": at(n), "lat": offset, "lon": (359 + 2 * n / hours) % 360 - 180}
-            for n in range(hours + 1)
-        ]
+        route = {"from_port": "A", "to_port": "B", "departed_at": at(0), "arrived_at": at(hours)}
+        legs.append({"from_call_id": str(mmsi), "mmsi": mmsi, **route})
+        for hour in range(hours + 1):
+            lon = (359 + 2 * hour / hours) % 360 - 180
+            pings.append({"mmsi": mmsi, "observed_at": at(hour), "lat": offset, "lon": lon})
     trusted = table(spark, pings, "mmsi long, observed_at timestamp_ntz, lat double, lon double")
     waypoints = sea_lanes.voyage_waypoints(table(spark, legs, LEGS), trusted, Timeline())
     lane = sea_lanes.sea_lanes(waypoints).toArrow().to_pandas().sort_values("waypoint")

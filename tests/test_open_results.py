@@ -26,7 +26,8 @@ def grouped(rows: list[dict], *keys: str) -> dict:
 
 def errors_km(pings: list[dict]) -> np.ndarray:
     """How far each ping lies from where the first and the last one put it."""
-    time = np.array([(ping["observed_at"] - pings[0]["observed_at"]).total_seconds() for ping in pings])
+    start = pings[0]["observed_at"]
+    time = np.array([(ping["observed_at"] - start).total_seconds() for ping in pings])
     lat, lon = (np.array([ping[name] for ping in pings]) for name in ("lat", "lon"))
     ends = [0, -1]
     guess_lon = np.interp(time, time[ends], np.unwrap(lon[ends], period=360))
@@ -80,7 +81,8 @@ def test_strands_are_dealt_as_one_by_one(archive):
                 hours = (ping["observed_at"] - tip["observed_at"]).total_seconds() / 3600
                 if distance / 1.852 / hours <= 60:
                     reachable[strand] = distance
-            nearest = (n for n, distance in reachable.items() if distance <= min(reachable.values()) + 1e-6)
+            tie = min(reachable.values(), default=0) + 1e-6
+            nearest = (strand for strand, distance in reachable.items() if distance <= tie)
             ping["strand"] = min(nearest, default=len(tips) + 1)
             tips[ping["strand"]] = ping
     found = tracks.split_shared_identities(*archive).toArrow()
@@ -115,7 +117,8 @@ def test_vessel_estimates_are_within_five_percent(archive):
             seen = {
                 mmsi
                 for other in days
-                if other["port_code"] == row.port_code and 0 <= (today["day"] - other["day"]).days < span
+                if other["port_code"] == row.port_code
+                and 0 <= (today["day"] - other["day"]).days < span
                 for mmsi in other["pings"]
             }
             assert estimate == pytest.approx(len(seen), rel=0.05, abs=2)

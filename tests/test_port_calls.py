@@ -86,7 +86,8 @@ def test_coordinates_on_the_limits_are_kept(spark):
 
 def test_implausible_speeds_are_flagged_but_kept(spark):
     rows = (report(at(n), sog=speed) for n, speed in enumerate([50.0, 50.1, None]))
-    assert values(clean(spark, *rows), "is_implausible_speed", by="observed_at") == [False, True, None]
+    flags = values(clean(spark, *rows), "is_implausible_speed", by="observed_at")
+    assert flags == [False, True, None]
 
 
 def test_the_slowest_of_conflicting_reports_wins(spark):
@@ -99,10 +100,11 @@ def test_names_break_ties_as_cleaned(spark):
     assert values(clean(spark, *rows), "vessel_name") == ["A"]
 
 
-def test_every_dropped_copy_is_quarantined(spark):
+@pytest.mark.parametrize("timeline", [Timeline(), Timeline(repeaters=[1])])
+def test_every_dropped_copy_is_quarantined(spark, timeline):
     rows = [report(at())] * 25_000 + [report(at(), sog=1.0)] * 2 + [report(None, mmsi=None)]
-    rejected = cleaning.rejected_reports(reports(spark, *rows)).groupBy("reason", "sog").count()
-    assert values(rejected, "reason", "sog", "count") == [
+    rejected = cleaning.rejected_reports(reports(spark, *rows), timeline)
+    assert values(rejected.groupBy("reason", "sog").count(), "reason", "sog", "count") == [
         ("duplicate", 0.0, 24_999),
         ("duplicate", 1.0, 2),
         ("no_mmsi", 0.0, 1),

@@ -47,7 +47,8 @@ def test_neighbours_reach_across_slices(rows, timeline):
 
 def test_running_counts_reach_across_slices(rows, timeline):
     rows = rows.distinct()
-    found = timeline.with_running_counts(rows, {"n": "value > 1"}, within=["lane"], then_by=["value"])
+    counts = {"n": "value > 1"}
+    found = timeline.with_running_counts(rows, counts, within=["lane"], then_by=["value"])
     expected = rows.selectExpr("*", f"count_if(value > 1) OVER ({WHOLE_TRACK}) AS n")
     assert_same_table(found.select(expected.columns), expected)
 
