@@ -10,6 +10,7 @@ from moorline.functions.ais import at_rest, is_jump, plausible_speed, vessel_gro
 from moorline.functions.geo import bearing_deg, wrap_degrees
 from moorline.functions.scalars import exprs
 from moorline.functions.times import day_of, hours_between
+from moorline.operators.lookup import Lookup
 from moorline.operators.spatial import CircleIndex
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
@@ -93,7 +94,8 @@ def score_symptoms(symptoms: DataFrame) -> DataFrame:
         for name, unit in SYMPTOMS.items()
     )
     return (
-        symptoms.join(yardsticks, "peer_group")
+        Lookup.store(yardsticks, "yardsticks")
+        .join(symptoms, ["peer_group"])
         .selectExpr(*symptoms.columns, f"array({excesses}) AS excesses")
         .selectExpr(
             *symptoms.columns,

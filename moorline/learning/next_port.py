@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorline.learning import HELD_OUT
+from moorline.operators.lookup import Lookup
 from moorline.sources.scratch import materialize
 
 # Ever longer stretches of a vessel's itinerary, each of which refines the one before.
@@ -34,19 +35,25 @@ def predict_next_ports(
             "to_port",
             f"lag(from_port, 1, '') OVER ({itinerary}) AS one_before",
             f"lag(from_port, 2, '') OVER ({itinerary}) AS two_before",
-            "lag(to_port) OVER (PARTITION BY mmsi, from_port ORDER BY departed_at) AS habit",
+            "lag(to_port, 1, '') OVER (PARTITION BY mmsi, from_port ORDER BY departed_at) AS habit",
         ),
         "itineraries",
     )
-    training = examples.where(f"NOT ({held_out})").withColumnRenamed("to_port", "option")
     asked = examples.where(held_out)
 
+    # Both sides are reduced to distinct situations first, so no join meets a busy port's legs.
+    situation = [*_CONTEXTS[-1], "habit"]
+    situations = asked.select(situation).distinct()
+    trips = materialize(
+        examples.where(f"NOT ({held_out})").groupBy(*_CONTEXTS[-1], "to_port").count(), "trips"
+    ).withColumnRenamed("to_port", "option")
+
     shortest, *longer = _CONTEXTS
-    options = asked.join(_choices(training, shortest), list(shortest)).selectExpr(
+    options = situations.join(_choices(trips, shortest), list(shortest)).selectExpr(
         "* EXCEPT (chosen, departures)", "chosen / departures AS chance"
     )
     for context in longer:
-        choices = _choices(training, context)
+        choices = _choices(trips, context)
         options = (
             options.join(choices.select(*context, "departures").distinct(), list(context), "left")
             .join(choices.drop("departures"), [*context, "option"], "left")
@@ -56,27 +63,27 @@ def predict_next_ports(
                 f"/ (coalesce(departures, 0) + {prior_legs}D) AS chance",
             )
         )
-    blended = f"coalesce(chance + {habit_weight}D * (double(option = habit) - chance), chance)"
-    best = options.groupBy("from_call_id").agg(
-        F.expr(f"min(struct(-{blended} AS rank, option)) AS best")
-    )
-    popular = training.groupBy("option").count().selectExpr("min(struct(-count, option)).option")
+    blended = f"chance + IF(habit = '', 0, {habit_weight}D) * (double(option = habit) - chance)"
+    best = options.groupBy(situation).agg(F.expr(f"min((-({blended}) AS rank, option)) AS best"))
+    arrivals = trips.groupBy("option").agg(F.expr("sum(count) AS chosen"))
+    popular = arrivals.selectExpr("min(struct(-chosen, option)).option")
     return (
-        asked.join(best, "from_call_id", "left")
+        Lookup.store(best, "likeliest-ports")
+        .join(asked, situation, "left")
         .withColumn("popular", popular.scalar())
         .selectExpr(
             "from_call_id",
             "mmsi",
             "from_port",
             "to_port AS actual_port",
-            "coalesce(best.option, habit, popular, from_port) AS predicted_port",
+            "coalesce(best.option, nullif(habit, ''), popular, from_port) AS predicted_port",
             "coalesce(-best.rank, 0) AS confidence",
         )
     )
 
 
-def _choices(training: DataFrame, context: tuple[str, ...]) -> DataFrame:
+def _choices(trips: DataFrame, context: tuple[str, ...]) -> DataFrame:
     """How often each ``option`` was ``chosen`` among all ``departures`` in a context."""
-    chosen = training.groupBy(*context, "option").agg(F.expr("count(*) AS chosen"))
+    chosen = trips.groupBy(*context, "option").agg(F.expr("sum(count) AS chosen"))
     total = f"sum(chosen) OVER (PARTITION BY {', '.join(context)}) AS departures"
     return chosen.selectExpr("*", total)

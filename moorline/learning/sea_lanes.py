@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from moorline.functions.geo import bearing_deg, cartesian_km, km_from, wrap_degrees
 from moorline.functions.scalars import exprs
 from moorline.functions.times import interval, micros, period_number
+from moorline.operators.lookup import Lookup
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
 from moorline.rules import DEFAULT_RULES, Rules
@@ -95,7 +96,8 @@ def sea_lanes(waypoints: DataFrame, min_voyages: int = 3, coverage: float = 0.9)
     direction = bearing_deg("centre.lat", "centre.lon", "lat", "lon")
     off_track = f"abs({km_from('centre')} * sin(radians({direction} - course_deg)))"
     return (
-        waypoints.join(centres, station)
+        Lookup.store(centres, "lane-centres")
+        .join(waypoints, station)
         .groupBy(*centres.columns)
         .agg(*exprs(f"2 * percentile_approx({off_track}, {coverage}) AS width_km"))
         .selectExpr(*station, "centre.*", "along_km", "course_deg", "width_km", "voyage_count")

@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moorline.operators.cleaning import extract_coordinates
-from moorline.operators.spatial import ROW_BYTES, lookup_side
+from moorline.operators.lookup import Lookup
 from moorline.rules import DEFAULT_RULES, Rules
 
 KM_PER_DEGREE = 111.0
@@ -33,7 +32,7 @@ def port_boxes(ports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 class PortAreas:
     """The port boxes, filed under the one-degree squares that they touch."""
 
-    squares: DataFrame
+    squares: Lookup
 
     @classmethod
     def around(cls, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> "PortAreas":
@@ -42,17 +41,18 @@ class PortAreas:
         for axis in ("lat", "lon"):
             degrees = f"sequence({_degree(f'min_{axis}')}, {_degree(f'max_{axis}')})"
             squares = squares.selectExpr("*", f"explode({degrees}) AS square_{axis}")
-        return cls(lookup_side(squares, squares.selectExpr(f"sum({ROW_BYTES})").first()[0]))
+        return cls(Lookup.measure(squares))
 
 
 def filter_near_ports(reports: DataFrame, areas: PortAreas) -> DataFrame:
     """The reports whose point lies in any box, unchanged and once each. Works on streams too."""
-    inside = " AND ".join(
-        f"{_degree(axis)} = square_{axis} AND {axis} BETWEEN min_{axis} AND max_{axis}"
-        for axis in ("lat", "lon")
+    square = {f"square_{axis}": _degree(axis) for axis in ("lat", "lon")}
+    located = extract_coordinates(reports).selectExpr(
+        "*", *(f"{degree} AS {name}" for name, degree in square.items())
     )
-    near = extract_coordinates(reports).join(areas.squares, F.expr(inside), "left_semi")
-    return near.drop("lat", "lon")
+    inside = "lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon"
+    near = areas.squares.join(located, list(square), "left_semi", where=inside)
+    return near.drop("lat", "lon", *square)
 
 
 def _degree(coordinate: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from moorline.functions.scalars import exprs
 from moorline.operators.batches import map_batches
+from moorline.operators.lookup import Lookup
 from moorline.sources.scratch import materialize
 
 
@@ -28,27 +29,30 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     )
     while not _are_stars(links):
         links = _merge_within_tasks(_small_star(materialize(_large_star(links), "links")))
-    sizes = links.groupBy("low").count().selectExpr("low AS component", "count AS _others")
-    return (
-        nodes.join(links, F.expr(f"{node} = high"), "left")
-        .selectExpr("* EXCEPT (high, low)", f"coalesce(low, {node}) AS component")
-        .join(sizes, "component", "left")
-        .selectExpr("* EXCEPT (_others)", "coalesce(_others, 0) + 1 AS component_size")
+    leaves = Lookup.store(links.groupBy("low").count().toDF("component", "_leaves"), "star-sizes")
+    labelled = nodes.join(links, F.expr(f"{node} = high"), "left").selectExpr(
+        "* EXCEPT (high, low)", f"coalesce(low, {node}) AS component"
+    )
+    return leaves.join(labelled, ["component"], "left").selectExpr(
+        "* EXCEPT (_leaves)", "coalesce(_leaves, 0) + 1 AS component_size"
     )
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
-    smallest = links.groupBy("high").agg(F.expr("min(low) AS smallest")).toDF("low", "smallest")
-    return links.join(smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
+    around = _smallest_neighbours(links, "low").join(links, ["low"], "left")
+    return around.selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.expr("min(low) AS smallest"))
-    return links.join(smallest, "high").selectExpr(
-        "IF(low = smallest, high, low) AS high", "smallest AS low"
-    )
+    around = _smallest_neighbours(links, "high").join(links, ["high"])
+    return around.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
+
+
+def _smallest_neighbours(links: DataFrame, key: str) -> Lookup:
+    """The ``smallest`` neighbour of each node that has a smaller one."""
+    return Lookup.store(links.groupBy("high").min("low").toDF(key, "smallest"), "smallest")
 
 
 def _are_stars(links: DataFrame) -> bool:

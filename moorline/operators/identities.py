@@ -15,6 +15,7 @@ from moorline.functions.times import DAY, HOUR, day_of, epoch_micros
 from moorline.operators.batches import arc_km, map_groups_in_order
 from moorline.operators.cleaning import TEXT_COLUMNS
 from moorline.operators.components import label_components
+from moorline.operators.lookup import Lookup
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
 from moorline.rules import DEFAULT_RULES, Rules
@@ -75,7 +76,8 @@ def vessel_identity_groups(positions: DataFrame) -> DataFrame:
         .agg(*exprs("min(mmsi) AS first_claimant", "max(mmsi) AS last_claimant"))
         .where("first_claimant != last_claimant")
     )
-    edges = claims.join(contested, ["kind", "value"]).selectExpr("mmsi", "first_claimant")
+    rivals = Lookup.store(contested, "contested").join(claims, ["kind", "value"])
+    edges = rivals.selectExpr("mmsi", "first_claimant")
     return label_components(seen.select("mmsi").distinct(), "mmsi", edges).selectExpr(
         "mmsi", "component AS group_id", "component_size AS group_size"
     )

@@ -19,6 +19,7 @@ from moorline.functions.times import (
 )
 from moorline.operators import spatial
 from moorline.operators.components import label_components
+from moorline.operators.lookup import Lookup
 from moorline.operators.spatial import CircleIndex, usable_circles
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
@@ -77,8 +78,8 @@ def nearest_zone_to_stops(
     usable = usable_circles(zones)
     resting = positions.where(at_rest(rules)).selectExpr("mmsi", *FIX)
     strays = materialize(CircleIndex.build(usable).outside(resting), "stray-stops")
-    nearest = spatial.nearest_sites(strays, usable, "zone_id", "radius_km")
-    return strays.join(nearest, ["lat", "lon"]).selectExpr(
+    nearest = Lookup.store(spatial.nearest_sites(strays, usable, "zone_id", "radius_km"), "nearest")
+    return nearest.join(strays, ["lat", "lon"]).selectExpr(
         "mmsi", "observed_at", "zone_id", "distance_km", "radius_km"
     )
 

@@ -9,34 +9,20 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moorline.functions.geo import EARTH_RADIUS_KM, cartesian_km, km_from, on_globe
 from moorline.functions.scalars import exprs
-
-BROADCAST_BYTES_SETTING = "spark.moorline.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+from moorline.operators.lookup import ROW_BYTES, Lookup
 
 _FINEST_CUBE_KM = 0.5
 _LEVEL_RATIO = 4
 _DIAMETER_KM = 2 * EARTH_RADIUS_KM
 _CUBES_PER_AXIS = 2**18
 _MAX_CUBES_PER_CIRCLE = 27
+_SAMPLE_BYTES = 56
 _SLACK_KM = 1e-6
 _AXES = ("_x", "_y", "_z")
 
-# An upper estimate of the memory that a row takes in a hash table.
-ROW_BYTES = "(octet_length(to_json(struct(*))) + 32)"
-
-
-def lookup_side(table: DataFrame, size_bytes: int | None) -> DataFrame:
-    """Mark a join side of measured size: broadcast if it is small, and shuffled otherwise.
-
-    A shuffled join on a cell relies on adaptive execution to split the partitions of busy cells.
-    """
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return table.hint("broadcast" if (size_bytes or 0) <= int(limit) else "merge")
-
 
 def usable_circles(circles: DataFrame) -> DataFrame:
     """The circles that have a centre on the globe and a finite, positive radius."""
@@ -82,7 +68,7 @@ def with_cells_in_reach(points: DataFrame, reach_km: str, level: str) -> DataFra
 class CircleIndex:
     """Circles filed under the grid cells that they touch."""
 
-    cells: DataFrame
+    cells: Lookup
     levels: list[int]
 
     @classmethod
@@ -96,13 +82,12 @@ class CircleIndex:
         cells = with_cells_in_reach(entries, "_reach_km", level).selectExpr(
             "* EXCEPT (lat, lon)", "struct(lat, lon) AS _centre"
         )
-        return cls(lookup_side(cells, size), sorted(levels) or [0])
+        return cls(Lookup(cells, size or 0), sorted(levels) or [0])
 
     def match(self, points: DataFrame, distance: str = "distance_km") -> DataFrame:
         """One row per point and circle that holds it, with the ``distance`` from the centre."""
         return (
-            with_home_cell(points, self.levels)
-            .join(self.cells, "cell")
+            self.cells.join(with_home_cell(points, self.levels), ["cell"])
             .selectExpr("*", f"{km_from('_centre')} AS {distance}")
             .where(f"{distance} <= _reach_km")
             .drop("cell", "_centre", "_reach_km")
@@ -111,9 +96,10 @@ class CircleIndex:
     def outside(self, points: DataFrame) -> DataFrame:
         """The points that no circle holds. One anti join per level needs no regrouping."""
         rows = _with_cartesian(points)
+        holds = f"{km_from('_centre')} <= _reach_km"
         for level in reversed(self.levels):
-            holds = f"cell = {_home_cell(level)} AND {km_from('_centre')} <= _reach_km"
-            rows = rows.join(self.cells, F.expr(holds), "left_anti")
+            probes = rows.selectExpr("*", f"{_home_cell(level)} AS cell")
+            rows = self.cells.join(probes, ["cell"], "left_anti", where=holds).drop("cell")
         return rows.drop(*_AXES)
 
 
@@ -151,7 +137,7 @@ def nearest_sites(places: DataFrame, sites: DataFrame, key: str, *columns: str)
     distinct_sites = sites.groupBy("lat", "lon").agg(
         *exprs(f"min(struct({', '.join([key, *columns])})) AS site")
     )
-    size = distinct_sites.selectExpr(f"sum({ROW_BYTES}) * {len(levels)}").first()[0] or 0
+    site_count, site_bytes = distinct_sites.selectExpr("count(*)", f"sum({ROW_BYTES})").first()
 
     # Bounds from the finest levels would be no tighter than one cube, and cost the most rows.
     coarse = levels[2:]
@@ -164,8 +150,8 @@ def nearest_sites(places: DataFrame, sites: DataFrame, key: str, *columns: str)
         .agg(*exprs("min(struct(lat, lon)) AS centre"))
     )
     bounded = (
-        with_home_cell(places.select("lat", "lon"), coarse)
-        .join(lookup_side(samples, size * _MAX_CUBES_PER_CIRCLE // 4), "cell")
+        Lookup(samples, site_count * len(coarse) * _MAX_CUBES_PER_CIRCLE * _SAMPLE_BYTES)
+        .join(with_home_cell(places.select("lat", "lon"), coarse), ["cell"])
         .groupBy("lat", "lon")
         .agg(*exprs(f"min({km_from('centre')}) AS bound_km"))
     )
@@ -173,8 +159,8 @@ def nearest_sites(places: DataFrame, sites: DataFrame, key: str, *columns: str)
         "cell", "site", "struct(lat, lon) AS centre"
     )
     return (
-        with_cells_in_reach(bounded, "bound_km", level_for("bound_km / 2"))
-        .join(lookup_side(filed, size), "cell")
+        Lookup(filed, (site_bytes or 0) * len(levels))
+        .join(with_cells_in_reach(bounded, "bound_km", level_for("bound_km / 2")), ["cell"])
         .selectExpr("lat", "lon", "bound_km", "site", f"{km_from('centre')} AS distance_km")
         .where("distance_km <= bound_km")
         .groupBy("lat", "lon")

@@ -1,5 +1,7 @@
 """Tracks of cargo ships and tankers, with the faults that implied speeds reveal."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from moorline.functions.ais import is_jump
@@ -23,11 +25,16 @@ def in_scope_positions(
     return timeline.join(positions, tracked.selectExpr("mmsi", "vessel_type_code AS vessel_type"))
 
 
-def implied_speeds(positions: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the speeds needed to come from the previous ping and to reach the next one."""
+def implied_speeds(
+    positions: DataFrame, timeline: Timeline, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the speeds needed to come from the previous ping and to reach the next one.
+
+    Pings that differ in a column of ``within`` aren't neighbours.
+    """
     timed = positions.selectExpr("*", f"{epoch_micros('observed_at')} AS instant")
     fix = ["instant", "lat", "lon"]
-    return timeline.with_neighbours(timed, previous=fix, following=fix).selectExpr(
+    return timeline.with_neighbours(timed, previous=fix, following=fix, within=within).selectExpr(
         "* EXCEPT (instant, prev, next)",
         f"{knots(km_from('prev'), 'instant - prev.instant')} AS knots_from_prev",
         f"{knots(km_from('next'), 'next.instant - instant')} AS knots_to_next",
@@ -51,10 +58,18 @@ def trusted_positions(tracks: DataFrame) -> DataFrame:
 
 def identity_conflicts(tracks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Vessel-days with so many impossible jumps that several transmitters must share the id."""
+    jumps = tracks.where(is_jump(rules))
+    return conflict_days(
+        jumps.selectExpr("mmsi", f"{day_of('observed_at')} AS day", "1 AS jumps"), rules
+    )
+
+
+def conflict_days(jumps: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`identity_conflicts` from partial counts of ``jumps`` by vessel and ``day``."""
     return (
-        tracks.where(is_jump(rules))
-        .groupBy(*exprs("mmsi", f"{day_of('observed_at')} AS conflict_date"))
-        .agg(*exprs("count(*) AS impossible_jumps"))
+        jumps.where("jumps > 0")
+        .groupBy(*exprs("mmsi", "day AS conflict_date"))
+        .agg(*exprs("sum(jumps) AS impossible_jumps"))
         .where(f"impossible_jumps > {rules.max_daily_jumps}")
     )
 

@@ -36,7 +36,9 @@ def visit_gap_sweep(
     Pings are read once, for the shortest gap. Every longer gap only joins those stays.
     """
     stays = port_stays(port_positions, timeline, timedelta(minutes=min(gap_minutes)), rules)
-    choices = stays.selectExpr("*", f"explode({_array(gap_minutes)}) AS gap_minutes")
+    choices = stays.repartition("mmsi", "port_code").selectExpr(
+        "*", f"explode({_array(gap_minutes)}) AS gap_minutes"
+    )
     visits = join_stays(choices, ["mmsi", "port_code", "gap_minutes"], f"gap_minutes * {MINUTE}L")
     is_call = f"rest_micros >= {micros(rules.min_call_rest)} AND NOT has_identity_conflict"
     return (

@@ -213,8 +213,14 @@ def port_visits(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """All visits, flagged where the data's edges cut them off or a shared id casts doubt."""
-    visits = flag_window_edges(summarize_visits(port_positions, timeline, rules), bounds, rules)
-    return flag_conflicted_visits(visits, conflicts).selectExpr(
+    return flag_visits(summarize_visits(port_positions, timeline, rules), bounds, conflicts, rules)
+
+
+def flag_visits(
+    visits: DataFrame, bounds: DataFrame, conflicts: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Give summarised visits their id and all their flags, in the layout of the stored table."""
+    return flag_conflicted_visits(flag_window_edges(visits, bounds, rules), conflicts).selectExpr(
         f"{visit_id()} AS visit_id",
         "mmsi",
         "port_code",

@@ -1,8 +1,8 @@
 """Keeping the published call table equal to a full rebuild, without rebuilding it.
 
-A vessel's calls depend on that vessel's reports, and on the time span of the data. So when days
-are landed or replaced, only the vessels in those days are recomputed, and the other vessels' calls
-just have their completeness judged again.
+When days are landed or replaced, only the vessel-days in those files are digested again. Those
+vessels' calls are assembled anew from their digests, and all other calls just have their
+completeness judged against the new time span. The history's reports are never read again.
 """
 
 from collections.abc import Collection
@@ -10,45 +10,47 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, LongType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType
 
 from moorline import schemas
-from moorline.functions.scalars import exprs
 from moorline.functions.times import day_of, on_days
 from moorline.operators.calls import IS_COMPLETE, apply_call_changes, call_changes
 from moorline.operators.cleaning import valid_reports
-from moorline.operators.vessels import PROFILE_COLUMNS
-from moorline.operators.visits import flag_window_edges
-from moorline.plans.model import TrafficModel
+from moorline.operators.digests import DIGESTS, assemble_calls, digest_bounds, digest_vessel_days
+from moorline.operators.spatial import CircleIndex
+from moorline.operators.timeline import Timeline
+from moorline.operators.visits import flag_window_edges, index_ports
 from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.files import Location
 from moorline.sources.scratch import materialize
-from moorline.sources.tables import DayTable, TableStore, distinct_days
+from moorline.sources.tables import DayTable, distinct_days
 
 _STORED_CALLS = schemas.layout(schemas.PORT_CALLS, entry_date=DateType)
-_LEDGER = schemas.layout(
-    mmsi=LongType, first_at=TimestampNTZType, last_at=TimestampNTZType, source_date=DateType
-)
+_LEDGER = schemas.layout(mmsi=LongType, day=DateType, source_date=DateType)
+_VESSEL_DAY = ["mmsi", "day"]
 
 
 class CallTable:
-    """The port calls under ``root``, partitioned by their day of entry.
+    """The port calls under ``root``, by day of entry, and what is needed to keep them current.
 
-    Beside them lies a ledger of the vessels and times in each landed day that the calls reflect.
-    It names the vessels that a withdrawn file used to hold, and gives the data's time span without
-    a scan. It is written last, so a refresh that was stopped is simply run again.
+    That is the digests, and a ledger of the vessel-days in each landed file. The ledger remembers
+    what a withdrawn file used to hold, and tells which other files share a vessel-day with it.
+
+    A refresh first notes down the days that it is about to rework. If it is stopped, the next one
+    finds the note, digests those days for all vessels, and assembles all calls. So nothing is lost
+    even when a stop falls between removing an old folder and moving the new one in.
 
     After a change of ports or rules, refresh all days.
     """
 
     def __init__(self, root: str, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-        self._spark = spark = ports.sparkSession
+        spark = ports.sparkSession
         self._ports = ports
         self._rules = rules
         self._calls = DayTable(spark, f"{root}/calls", _STORED_CALLS, "entry_date")
+        self._digests = DayTable(spark, f"{root}/digests", DIGESTS, "day")
         self._ledger = DayTable(spark, f"{root}/ledger", _LEDGER, "source_date")
-        self._staging = TableStore(spark, root)
-        self._pending = Location(spark, f"{root}/pending_days")
+        self._note = Location(spark, f"{root}/days_in_work")
 
     def read(self) -> DataFrame:
         """The published calls."""
@@ -59,83 +61,65 @@ class CallTable:
 
         ``days`` are those that were replaced or added to. Days never seen are found without help.
         """
-        self._finish_interrupted_merge()
-        known_days = self._ledger.days()
-        days = set(days) | set(landed.days()).difference(known_days)
+        files = {*days, *set(landed.days()).difference(self._ledger.days())}
+        unfinished = [date.fromisoformat(day) for day in self._note.read_text().split()]
         entries = materialize(
-            valid_reports(landed.read(days))
-            .groupBy("source_date", "mmsi")
-            .agg(*exprs("min(observed_at) AS first_at", "max(observed_at) AS last_at")),
-            "ledger-entries",
+            _dated_reports(landed.read(files)).selectExpr(*_LEDGER.names).distinct(), "entries"
+        )
+        ledger = self._ledger.read()
+        stale = (
+            ledger.where(f"{on_days('source_date', files)} OR {on_days('day', unfinished)}")
+            .unionByName(entries)
+            .select(_VESSEL_DAY)
+            .union(self._digests.read(unfinished).select(_VESSEL_DAY))
         )
+        stale_days = {*unfinished, *distinct_days(stale, "day")}
+        sharing = set(distinct_days(ledger.join(stale, _VESSEL_DAY, "left_semi"), "source_date"))
+
+        self._note.write_text(" ".join(map(str, stale_days)))
+        fresh = self._digest(landed.read(files), landed.read(sharing - files), stale)
+        kept = self._digests.read(stale_days).join(stale, _VESSEL_DAY, "left_anti")
+        self._digests.replace_days(kept.unionByName(fresh).hint("rebalance", "day"), stale_days)
+
         old = self.read()
-        if days.issuperset(known_days):
-            new = TrafficModel(landed.read(), self._ports, self._rules, PROFILE_COLUMNS).call_facts
-        else:
-            new = self._revise(old, landed, days, entries)
+        new = self._revise(old, affected=None if unfinished else stale.select("mmsi"))
         changes = materialize(call_changes(old, new), "call-changes")
         self.merge(changes)
-        self._ledger.replace_days(entries, days)
+        self._ledger.replace_days(entries.hint("rebalance", "source_date"), files)
+        self._note.write_text("")
         return changes
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply changes to the days that they touch. Merging the same ones again alters nothing.
-
-        A rewritten day also holds calls that the changes know nothing of, and swapping a folder
-        takes two steps. The new days are therefore saved aside, and pending until they are in.
-        """
-        self._finish_interrupted_merge()
+        """Apply changes to the days that they touch. Merging the same ones again alters nothing."""
         entry_date = day_of("entered_at")
         days = distinct_days(changes, entry_date)
         merged = apply_call_changes(self._calls.read(days).drop("entry_date"), changes)
-        merged = merged.selectExpr("*", f"{entry_date} AS entry_date")
-        if set(days).isdisjoint(self._calls.days()):
-            self._calls.replace_days(merged.hint("rebalance", "entry_date"), days)
-        else:
-            staged = self._staging.write("staged", merged.hint("rebalance", "entry_date"))
-            self._pending.write_text(" ".join(map(str, days)))
-            self._swap_in(staged, days)
-
-    def _revise(
-        self, old: DataFrame, landed: DayTable, days: Collection[date], entries: DataFrame
-    ) -> DataFrame:
-        """All calls as they should be, given the new ledger ``entries`` for ``days``."""
-        affected = self._ledger.read(days).unionByName(entries).select("mmsi").distinct()
-        bounds = (
-            self._ledger.read()
-            .where(f"NOT {on_days('source_date', days)}")
-            .unionByName(entries)
-            .selectExpr("min(first_at) AS data_start", "max(last_at) AS data_end")
-        )
+        dated = merged.selectExpr("*", f"{entry_date} AS entry_date")
+        self._calls.replace_days(dated.hint("rebalance", "entry_date"), days)
+
+    @cached_property
+    def _index(self) -> CircleIndex:
+        return index_ports(self._ports)
+
+    def _digest(self, changed: DataFrame, sharing: DataFrame, stale: DataFrame) -> DataFrame:
+        """Digests of the ``stale`` vessel-days: all in the changed files, and parts of others."""
+        timeline = Timeline.measure(changed.union(sharing), "base_date_time")
+        rest = timeline.join(_dated_reports(sharing), stale, "day", how="left_semi")
+        candidates = _dated_reports(changed).unionByName(rest)
+        return digest_vessel_days(candidates, self._index, timeline, self._rules)
+
+    def _revise(self, old: DataFrame, affected: DataFrame | None) -> DataFrame:
+        """All calls as they should be, if the digests changed for these vessels, or for any."""
+        digests = self._digests.read()
+        bounds = digest_bounds(digests)
+        if affected is None:
+            return assemble_calls(digests, bounds, self._ports, self._index, self._rules)
+        theirs = digests.join(affected, "mmsi", "left_semi")
+        assembled = assemble_calls(theirs, bounds, self._ports, self._index, self._rules)
         others = flag_window_edges(old.join(affected, "mmsi", "left_anti"), bounds, self._rules)
         rejudged = others.selectExpr("* EXCEPT (is_complete)", f"{IS_COMPLETE} AS is_complete")
-        recomputed = _SomeVessels(landed.read(), self._ports, self._rules, affected, bounds)
-        return recomputed.call_facts.unionByName(rejudged.selectExpr(*schemas.PORT_CALLS.names))
-
-    def _finish_interrupted_merge(self) -> None:
-        if days := [date.fromisoformat(day) for day in self._pending.read_text().split()]:
-            self._swap_in(self._staging.read("staged"), days)
+        return assembled.unionByName(rejudged.selectExpr(*schemas.PORT_CALLS.names))
 
-    def _swap_in(self, staged: DataFrame, days: Collection[date]) -> None:
-        self._calls.replace_days(staged, days)
-        self._pending.write_text("")
 
-
-class _SomeVessels(TrafficModel):
-    """The model of some vessels only, within the time span of all."""
-
-    def __init__(
-        self,
-        reports: DataFrame,
-        ports: DataFrame,
-        rules: Rules,
-        chosen: DataFrame,
-        bounds: DataFrame,
-    ) -> None:
-        super().__init__(reports, ports, rules, PROFILE_COLUMNS)
-        self._chosen = chosen
-        self.bounds = bounds
-
-    @cached_property
-    def candidates(self) -> DataFrame:
-        return self.timeline.join(valid_reports(self.reports), self._chosen, how="left_semi")
+def _dated_reports(reports: DataFrame) -> DataFrame:
+    return valid_reports(reports).selectExpr("*", f"{day_of('observed_at')} AS day")

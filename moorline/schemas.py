@@ -82,6 +82,18 @@ POSITIONS = layout(
     source_date=DateType,
 )
 
+# A run of one vessel's pings at a port, which may turn out to be only part of a visit.
+STAY = layout(
+    port_code=StringType,
+    entered_at=TimestampNTZType,
+    exited_at=TimestampNTZType,
+    position_count=LongType,
+    rest_micros=LongType,
+    first_at_rest_at=TimestampNTZType,
+    last_at_rest_at=TimestampNTZType,
+    ends_at_rest=BooleanType,
+)
+
 PORT_CALLS = layout(
     port_call_id=StringType,
     mmsi=LongType,

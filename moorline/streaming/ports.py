@@ -66,26 +66,21 @@ class SessionStream(_PortView, RunningView):
     days, which pings of the open days may yet extend.
     """
 
-    _SPAN = schemas.layout(
+    schema = schemas.layout(
         mmsi=LongType,
         port_code=StringType,
         entered_at=TimestampNTZType,
         exited_at=TimestampNTZType,
         position_count=LongType,
+        at_rest_hours=DoubleType,
+        is_open=BooleanType,
     )
-    schema = schemas.layout(_SPAN, at_rest_hours=DoubleType, is_open=BooleanType)
-    memory_schema = schemas.layout(
-        _SPAN,
-        rest_micros=LongType,
-        first_at_rest_at=TimestampNTZType,
-        last_at_rest_at=TimestampNTZType,
-        ends_at_rest=BooleanType,
-    )
+    memory_schema = schemas.layout(schemas.STAY, mmsi=LongType)
 
     def derive(self, pings: DataFrame, memory: DataFrame, timeline: Timeline) -> DataFrame:
         sessions = self._sessions(pings, memory, timeline)
         return visits.flag_window_edges(sessions, visits.data_bounds(pings), self.rules).selectExpr(
-            *self._SPAN.names,
+            "*",
             f"{in_hours('rest_micros')} AS at_rest_hours",
             "ends_at_window_edge AS is_open",
             f"{day_of('exited_at')} AS day",

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from moorline.operators.spatial import BROADCAST_BYTES_SETTING
+from moorline.operators.lookup import BROADCAST_BYTES_SETTING
 from moorline.operators.timeline import HEAVY_ROWS_SETTING
 from tests.awkward import write_awkward_archive
 

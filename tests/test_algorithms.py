@@ -6,11 +6,14 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moorline.operators import spatial
 from moorline.operators.components import label_components
+from moorline.operators.lookup import Lookup
 from moorline.operators.places import close_pings
 from moorline.operators.quantiles import exact_quantiles, small_group_quantiles
+from tests.comparison import assert_same_table
 from tests.rows import at, km, table, values
 
 CIRCLES = "id long, lat double, lon double, radius_km double"
@@ -52,6 +55,21 @@ def test_points_match_exactly_the_circles_that_hold_them(request, session):
     assert values(index.outside(probes), "id") == sorted(set(range(200)) - dict(expected).keys())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 900, 1)) AS key")
+    entries = session.range(1000).selectExpr("id div 2 AS key", "id AS entry")
+    joined = Lookup(entries, size_bytes=2**40).join(rows, ["key"], how, where="entry < id % 999")
+
+    condition = F.expr("key = other AND entry < id % 999")
+    plain = rows.join(entries.withColumnRenamed("key", "other"), condition, how).drop("other")
+    assert_same_table(joined, plain)
+    tasks = joined.selectExpr("key", "spark_partition_id() AS task").where("key = 0")
+    assert len(set(values(tasks, "task"))) >= 4
+
+
 def test_a_circle_can_cover_the_globe(spark):
     everywhere = table(spark, [{"id": 0, "lat": 3, "lon": 4, "radius_km": 1e9}], CIRCLES)
     index = spatial.CircleIndex.build(everywhere)

@@ -66,18 +66,35 @@ def test_a_new_day_extends_completes_and_renames_calls_and_can_be_withdrawn(spar
     assert published(calls) == as_of_sunday
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_no_calls(monkeypatch, landed, calls):
+@pytest.mark.parametrize("victim", ["digests", "calls", "ledger"])
+def test_a_stop_in_the_middle_of_a_swap_loses_no_calls(monkeypatch, landed, calls, victim):
     replace_days = DayTable.replace_days
 
     def lose_the_days_and_stop(table, rows, days):
-        assert Path(table.path).name == "calls"
-        replace_days(table, rows.limit(0), days)
-        raise InterruptedError
+        if Path(table.path).name == victim:
+            replace_days(table, rows.limit(0), days)
+            raise InterruptedError
+        replace_days(table, rows, days)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DayTable, "replace_days", lose_the_days_and_stop)
         calls.refresh(landed, [MONDAY])
-    assert published(calls) == []
+    assert (published(calls) == []) == (victim == "calls")
 
     calls.refresh(landed)
     assert published(calls) == AFTER_MONDAY
+
+
+def test_untouched_days_are_never_read_again_even_when_a_vessel_changes_type(spark, tmp_path):
+    landed = landed_table(spark, str(tmp_path / "landed"))
+    calls = CallTable(str(tmp_path / "live"), ports(spark))
+    as_a_yacht = (report(at(hours), vessel_type=37) for hours in (-20, -19, -18))
+    landed.replace_days(reports(spark, *as_a_yacht), [SATURDAY])
+    assert calls.refresh(landed).isEmpty()
+
+    for saturdays_file in tmp_path.glob("landed/*/*.parquet"):
+        saturdays_file.write_bytes(b"made-up damage that would fail any read")
+    as_cargo = (report(at(hours), AWAY, sog=9.0) for hours in (40, 41, 42, 43))
+    landed.replace_days(reports(spark, *as_cargo), [MONDAY])
+    calls.refresh(landed)
+    assert published(calls) == [(1, 2.0, False)]
