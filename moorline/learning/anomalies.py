@@ -38,7 +38,10 @@ def daily_symptoms(
     timeline: Timeline,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The :data:`SYMPTOMS` of each vessel-day, from pings with a course and implied speeds."""
+    """The :data:`SYMPTOMS` of each vessel-day, from pings with a course and implied speeds.
+
+    A gap counts for a day at most, or one return from lay-up would outweigh every other symptom.
+    """
     dated = speeds.selectExpr("*", f"{day_of('observed_at')} AS activity_date")
     day = ["mmsi", "activity_date"]
     offshore = (
@@ -67,7 +70,7 @@ def daily_symptoms(
                 f"/ (count_if({sailing}) + 2) AS course_mismatch_deg",
                 f"avg(knots_from_prev) FILTER (WHERE {sailing}) AS cruising_knots",
                 f"count_if({is_jump(rules)}) / count(*) AS jump_share",
-                f"max({gap}) AS longest_gap_hours",
+                f"max(IF({gap} > 24, 24, {gap})) AS longest_gap_hours",
             )
         )
         .join(offshore, day, "left")

@@ -12,8 +12,10 @@ from moorline.functions.times import (
     micros,
     micros_between,
 )
+from moorline.operators.timeline import Timeline
 from moorline.rules import DEFAULT_RULES, Rules
 
+MILESTONES = ("entered_at", "first_at_rest_at", "last_at_rest_at", "exited_at")
 IS_COMPLETE = "NOT (starts_at_window_edge OR ends_at_window_edge)"
 
 
@@ -62,6 +64,12 @@ def port_calls(
     )
 
 
+def pings_of_calls(calls: DataFrame, port_positions: DataFrame, timeline: Timeline) -> DataFrame:
+    """The in-port pings that belong to a call, each with that call's id and milestones."""
+    spans = calls.selectExpr("port_call_id", "mmsi", "port_code", *MILESTONES)
+    return timeline.join_periods(port_positions, spans, "entered_at", "exited_at", "port_code")
+
+
 def call_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one call table into another.
 

@@ -168,7 +168,7 @@ def state_changes(
     """Each vessel's first report, and those at which it stopped, set off or changed its status."""
     ties = ["sog", "status", "lat", "lon"]
     track = extract_coordinates(identified(reports)).selectExpr("mmsi", "observed_at", *ties)
-    states = timeline.fold_copies(track).selectExpr(
+    states = timeline.thin_repeaters(track, ["lat", "lon"], within=["sog", "status"]).selectExpr(
         "*", f"IF({at_rest(rules, 'sog')}, 'at rest', 'moving') AS state"
     )
     return (

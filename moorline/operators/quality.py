@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moorline.functions.scalars import exprs, strip_spaces
 from moorline.functions.times import hours_as_micros, micros, micros_between
-from moorline.operators.calls import qualifying_visits
+from moorline.operators.calls import MILESTONES, qualifying_visits
 from moorline.operators.cleaning import valid_reports
 from moorline.operators.overlaps import overlapping_visits
 from moorline.operators.spatial import overlapping_circles
@@ -24,8 +24,6 @@ ACCEPTED_CODES = {
     "transceiver": "transceiver IN ('A', 'B')",
 }
 
-MILESTONES = ("entered_at", "first_at_rest_at", "last_at_rest_at", "exited_at")
-
 
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:
     """Rows in which ``column`` is null."""

@@ -100,13 +100,22 @@ class Timeline:
         order = ["observed_at", *(f"{name} NULLS LAST" for name in then_by)]
         return f"PARTITION BY {', '.join(self.keys(*within))} ORDER BY {', '.join(order)}"
 
+    def thin_repeaters(
+        self, rows: DataFrame, preference: Sequence[str], within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Of a repeater's rows with one time and equal ``within``, keep only the preferred one.
+
+        Spark applies such a rank filter to each input partition first, before the shuffle.
+        """
+        if not self.repeaters:
+            return rows
+        repeated, others = _split(rows, self.repeaters)
+        thinned = _ranked_per_instant(repeated, preference, "= 1", within)
+        return others.unionByName(self.settle(thinned, "thinned"))
+
     def first_per_instant(self, rows: DataFrame, preference: Sequence[str]) -> DataFrame:
         """Keep one row per vessel and time: the first by ``preference``, ascending, nulls last."""
-        if self.repeaters:
-            # Spark applies a rank filter to each input partition first, before the shuffle.
-            repeated, others = _split(rows, self.repeaters)
-            thinned = _ranked_per_instant(repeated, preference, "= 1")
-            rows = others.unionByName(self.settle(thinned, "thinned"))
+        rows = self.thin_repeaters(rows, preference)
         earlier = f"lag(observed_at) OVER ({self.window(then_by=preference)})"
         marked = self.sliced(rows).selectExpr("*", f"{earlier} AS _earlier")
         kept = marked.where("_earlier IS DISTINCT FROM observed_at")
@@ -311,9 +320,12 @@ def _best_cuts(rows: DataFrame, time: str, slice_rows: float) -> DataFrame:
     )
 
 
-def _ranked_per_instant(rows: DataFrame, preference: Sequence[str], test: str) -> DataFrame:
+def _ranked_per_instant(
+    rows: DataFrame, preference: Sequence[str], test: str, within: Sequence[str] = ()
+) -> DataFrame:
+    instant = ", ".join(["mmsi", "observed_at", *within])
     order = ", ".join(f"{name} NULLS LAST" for name in preference)
-    rank = f"row_number() OVER (PARTITION BY mmsi, observed_at ORDER BY {order})"
+    rank = f"row_number() OVER (PARTITION BY {instant} ORDER BY {order})"
     return rows.selectExpr("*", f"{rank} AS _rank").where(f"_rank {test}").drop("_rank")
 
 

@@ -56,6 +56,11 @@ def trusted_positions(tracks: DataFrame) -> DataFrame:
     return tracks.where("NOT is_position_spike")
 
 
+def steady_positions(tracks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The pings that both neighbours can reach. This also drops bad fixes that come in pairs."""
+    return tracks.where(" AND ".join(f"NOT {is_jump(rules, speed)}" for speed in SPEED_COLUMNS))
+
+
 def identity_conflicts(tracks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Vessel-days with so many impossible jumps that several transmitters must share the id."""
     jumps = tracks.where(is_jump(rules))

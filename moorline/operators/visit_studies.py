@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from moorline.functions.ais import STOPPED_STATUSES, at_rest, visit_id
-from moorline.functions.scalars import exprs
+from moorline.functions.scalars import exprs, round_scaled
 from moorline.functions.times import (
     MINUTE,
     hours_between,
@@ -16,10 +16,10 @@ from moorline.functions.times import (
     micros,
     micros_between,
 )
-from moorline.operators.calls import IS_COMPLETE, rested_enough
+from moorline.operators.calls import IS_COMPLETE, pings_of_calls, rested_enough
 from moorline.operators.spatial import CircleIndex
 from moorline.operators.timeline import Timeline
-from moorline.operators.visits import flag_conflicted_visits, join_stays, port_stays
+from moorline.operators.visits import flag_conflicted_visits, fold_stays, join_stays, port_stays
 from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.scratch import materialize
 
@@ -40,19 +40,34 @@ def visit_gap_sweep(
         "*", f"explode({_array(gap_minutes)}) AS gap_minutes"
     )
     visits = join_stays(choices, ["mmsi", "port_code", "gap_minutes"], f"gap_minutes * {MINUTE}L")
-    is_call = f"rest_micros >= {micros(rules.min_call_rest)} AND NOT has_identity_conflict"
-    return (
-        flag_conflicted_visits(visits, conflicts)
-        .groupBy("gap_minutes", "port_code")
-        .agg(
-            *exprs(
-                "count(*) AS visit_count",
-                "count_if(position_count = 1) AS single_ping_visits",
-                f"count_if({is_call}) AS call_count",
-                f"sum({in_hours('rest_micros')}) AS at_rest_hours",
-            )
-        )
+    return _tally_by_port(visits, "gap_minutes", conflicts, rules)
+
+
+def port_radius_sweep(
+    trusted: DataFrame,
+    ports: DataFrame,
+    conflicts: DataFrame,
+    timeline: Timeline,
+    rules: Rules = DEFAULT_RULES,
+    percentages: Sequence[int] = (25, 50, 100, 150, 200),
+) -> DataFrame:
+    """Visits, calls and rest at each port, if its circle were smaller or larger.
+
+    A sound radius lies on a plateau. Calls that keep growing beyond it mean that berths were left
+    out or that an anchorage begins. Pings are matched and shuffled once, for the largest circles.
+    """
+    widest = CircleIndex.build(
+        ports, "port_code", "radius_km", reach_km=f"radius_km * ({max(percentages)} / 100)"
+    )
+    holding = "percent -> distance_km <= radius_km * (percent / 100)"
+    pings = (
+        timeline.sliced(widest.match(trusted))
+        .repartition(*timeline.keys("port_code"))
+        .selectExpr("*", f"explode(filter({_array(percentages)}, {holding})) AS radius_percent")
     )
+    stays = fold_stays(pings, timeline.keys("port_code", "radius_percent"), rules.visit_gap, rules)
+    visits = join_stays(stays, ["mmsi", "port_code", "radius_percent"], micros(rules.visit_gap))
+    return _tally_by_port(visits, "radius_percent", conflicts, rules)
 
 
 def call_threshold_sweep(
@@ -120,13 +135,7 @@ def status_lag(
 ) -> DataFrame:
     """For each call, how the crew's navigational status compares with the stop that speed shows."""
     call = ["port_call_id", "mmsi", "port_code", "first_at_rest_at"]
-    pings = timeline.join_periods(
-        port_positions,
-        calls.selectExpr(*call, "entered_at", "exited_at"),
-        "entered_at",
-        "exited_at",
-        "port_code",
-    )
+    pings = pings_of_calls(calls, port_positions, timeline)
     declared = f"(nav_status_code IN {STOPPED_STATUSES}) IS TRUE"
     first_declared = f"min(observed_at) FILTER (WHERE {declared})"
     return pings.groupBy(*call).agg(
@@ -139,6 +148,35 @@ def status_lag(
     )
 
 
+def call_draft_changes(
+    calls: DataFrame, port_positions: DataFrame, timeline: Timeline, min_change_m: float = 0.3
+) -> DataFrame:
+    """Whether each call took cargo on or off, going by the first and last draft reported in it.
+
+    Ballast and fuel alone can move the draft a little, so less than ``min_change_m`` counts as
+    ``unchanged``. A call without any draft in the range that AIS can encode is ``unknown``.
+    """
+    known = "FILTER (WHERE draft_m > 0 AND draft_m <= 25.5)"
+    drafts = (
+        pings_of_calls(calls, port_positions, timeline)
+        .groupBy("port_call_id", "mmsi", "port_code")
+        .agg(
+            *exprs(
+                f"min_by(draft_m, observed_at) {known} AS draft_in_m",
+                f"max_by(draft_m, observed_at) {known} AS draft_out_m",
+            )
+        )
+    )
+    return drafts.selectExpr(
+        "*",
+        f"{round_scaled('draft_out_m - draft_in_m', 1)} AS draft_change_m",
+        f"""CASE WHEN draft_change_m IS NULL THEN 'unknown'
+                 WHEN draft_change_m >= {min_change_m} THEN 'loaded'
+                 WHEN draft_change_m <= -{min_change_m} THEN 'discharged'
+                 ELSE 'unchanged' END AS cargo_move""",
+    )
+
+
 def rest_episodes(
     port_positions: DataFrame, timeline: Timeline, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -234,5 +272,21 @@ def waiting_before_calls(
     return every_call.fillna(0, ["waiting_pings", "waiting_hours"])
 
 
+def _tally_by_port(visits: DataFrame, choice: str, conflicts: DataFrame, rules: Rules) -> DataFrame:
+    is_call = f"rest_micros >= {micros(rules.min_call_rest)} AND NOT has_identity_conflict"
+    return (
+        flag_conflicted_visits(visits, conflicts)
+        .groupBy(choice, "port_code")
+        .agg(
+            *exprs(
+                "count(*) AS visit_count",
+                "count_if(position_count = 1) AS single_ping_visits",
+                f"count_if({is_call}) AS call_count",
+                f"sum({in_hours('rest_micros')}) AS at_rest_hours",
+            )
+        )
+    )
+
+
 def _array(values: Sequence[object]) -> str:
     return f"array({', '.join(map(str, values))})"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from moorline.functions.scalars import exprs
 from moorline.operators.boxes import PortAreas, filter_near_ports
+from moorline.operators.calls import pings_of_calls
 from moorline.plans.model import TrafficModel
 from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.scratch import materialize
@@ -15,10 +16,7 @@ def report_funnel(reports: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_R
     """How many of each file's reports survive each stage, from the source to a port call."""
     landed = materialize(filter_near_ports(reports, PortAreas.around(ports, rules)), "landed")
     model = TrafficModel(landed, ports, rules, carry=["source_date"])
-    call_periods = model.calls.selectExpr("mmsi", "port_code", "entered_at", "exited_at")
-    in_call = model.timeline.join_periods(
-        model.port_positions, call_periods, "entered_at", "exited_at", "port_code"
-    )
+    in_call = pings_of_calls(model.calls, model.port_positions, model.timeline)
     ping = ["mmsi", "observed_at", "source_date"]
     stages = {
         "source_rows": reports.selectExpr("file_date AS source_date"),

@@ -10,7 +10,7 @@ from moorline import schemas
 from moorline.operators import calls, cleaning, tracks, vessels, visits
 from moorline.operators.boxes import PortAreas
 from moorline.operators.timeline import Timeline
-from moorline.plans.checks import CheckReport, run_checks
+from moorline.plans.checks import REPORT_TABLES, CheckReport, run_checks
 from moorline.plans.landing import land_date_range, landed_table
 from moorline.plans.refresh import CallTable
 from moorline.rules import DEFAULT_RULES, Rules
@@ -122,16 +122,16 @@ class Warehouse:
         """Rebuild the derived tables from all landed days."""
         return build_tables(self.landed.read(), self.store.read("ports"), self.store, self.rules)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The port list and those derived tables that exist, as stored."""
+    def tables(self, *others: str) -> dict[str, DataFrame]:
+        """The port list, the derived tables and any ``others``, as far as they exist."""
         present = Location(self.spark, self.root).children()
-        return {
-            name: self.store.read(name) for name in ("ports", *DERIVED_TABLES) if name in present
-        }
+        wanted = ("ports", *DERIVED_TABLES, *others)
+        return {name: self.store.read(name) for name in wanted if name in present}
 
     def register_views(self) -> None:
         """Make the stored tables available to ``spark.sql`` under their names."""
-        for name, table in {"landed_reports": self.landed.read(), **self.tables()}.items():
+        by_day = {"landed_reports": self.landed.read(), "live_calls": self.live_calls().read()}
+        for name, table in {**by_day, **self.tables(*REPORT_TABLES)}.items():
             table.createOrReplaceTempView(name)
 
     def check(self) -> CheckReport:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moorline.learning import anomalies, behaviour, durations, next_port, sea_lanes, vessel_groups
+from moorline.operators.tracks import steady_positions
 from moorline.operators.vessels import PROFILE_COLUMNS
 from moorline.operators.visits import index_ports
 from moorline.plans.model import TrafficModel
@@ -53,5 +54,5 @@ def score_track_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def learn_sea_lanes(spark: SparkSession, folder: str) -> DataFrame:
     """The usual route between each pair of ports, as a centre line with widths."""
     model = TrafficModel.of_archive(spark, folder)
-    waypoints = sea_lanes.voyage_waypoints(model.legs, model.trusted, model.timeline)
-    return sea_lanes.sea_lanes(waypoints)
+    pings = steady_positions(model.tracks)
+    return sea_lanes.sea_lanes(sea_lanes.voyage_waypoints(model.legs, pings, model.timeline))

@@ -66,6 +66,14 @@ def visit_gap_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return visit_studies.visit_gap_sweep(model.port_positions, model.conflicts, model.timeline)
 
 
+def port_radius_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How each port's visits and calls change with the size of its circle."""
+    model = TrafficModel.of_archive(spark, folder)
+    return visit_studies.port_radius_sweep(
+        model.trusted, model.ports, model.conflicts, model.timeline
+    )
+
+
 def call_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the number of calls changes with the at-rest speed and the rest required."""
     model = TrafficModel.of_archive(spark, folder)
@@ -85,6 +93,12 @@ def status_lag(spark: SparkSession, folder: str) -> DataFrame:
     return visit_studies.status_lag(model.calls, model.port_positions, model.timeline)
 
 
+def call_draft_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each call loaded or discharged, going by the vessel's reported draft."""
+    model = TrafficModel.of_archive(spark, folder, "draft_m")
+    return visit_studies.call_draft_changes(model.calls, model.port_positions, model.timeline)
+
+
 def rest_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each visit's unbroken spells at rest."""
     model = TrafficModel.of_archive(spark, folder)

@@ -158,6 +158,7 @@ def _voyage(dice: random.Random, mmsi: int, sea: list[tuple[float, float]]) -> I
     lat, lon = dice.choice(sea)
     for _ in range(dice.randrange(2, 12)):
         goal = dice.choice(sea)
+        identity["draft"] = 8 + time.hour / 10
         sailing, resting = dice.randrange(3, 7), dice.choice([0, 1, 2, 3, 8, 25])
         for left in range(sailing, -resting, -1):
             if left > 0:

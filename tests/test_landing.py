@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -71,6 +72,19 @@ def test_a_rerun_replaces_its_day_and_no_other(landed, feed, areas):
     assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_narrower_source_types_and_extra_columns_are_accepted(landed, areas, tmp_path):
+    columns = {
+        "mmsi": pa.array([7], pa.int32()),
+        "geometry": [point(HOME["lat"], HOME["lon"])],
+        "sog": pa.array([1.5], pa.float32()),
+        "length": pa.array([200], pa.int16()),
+        "cargo": [71],
+    }
+    pq.write_table(pa.table(columns), tmp_path / "narrow.parquet")
+    landing.land_day(landed, str(tmp_path / "narrow.parquet"), MONDAY, areas)
+    assert values(landed.read(), "mmsi", "sog", "length", "imo") == [(7, 1.5, 200.0, None)]
+
+
 def test_a_day_that_lands_nothing_becomes_empty(landed, feed, areas):
     publish(feed, MONDAY, 1)
     landing.land_day(landed, feed, MONDAY, areas)
