@@ -8,7 +8,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from moorline.plans import landing
 from moorline.plans.checks import CheckReport
 from moorline.plans.warehouse import Warehouse, table_sizes
 from moorline.queries.catalog import all_queries
@@ -47,13 +46,9 @@ def _load_ports(spark: SparkSession, args: argparse.Namespace) -> None:
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a day or a range of days."""
     warehouse = _warehouse(spark, args)
-    if args.end is None and "{date}" not in args.source:
-        landing.land_day(warehouse.landed, args.source, args.start, warehouse.areas())
-        return
-    feed = DailyFeed(spark, args.source)
-    warehouse.land(feed, args.start, args.end)
+    warehouse.land(_source(spark, args), args.start, args.end)
     days = calendar(args.start, args.end or args.start)
-    landing.landing_summary(warehouse.landed, feed, days).orderBy("file_date").show(len(days))
+    warehouse.landed.read(days).groupBy("file_date").count().orderBy("file_date").show(len(days))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,13 +63,13 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the ports, land the days, rebuild the tables and check them."""
-    feed = DailyFeed(spark, args.source)
-    return _verdict(_warehouse(spark, args).run(feed, args.ports, args.start, args.end))
+    source = _source(spark, args)
+    return _verdict(_warehouse(spark, args).run(source, args.ports, args.start, args.end))
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land new or reissued days, and bring the live call table up to date."""
-    changes = _warehouse(spark, args).update(DailyFeed(spark, args.source), args.start, args.end)
+    changes = _warehouse(spark, args).update(_source(spark, args), args.start, args.end)
     if args.save:
         changes.write.parquet(args.save)
     changes.groupBy("change_type").count().show()
@@ -117,6 +112,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, rules)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> DailyFeed | str:
+    return DailyFeed(spark, args.source) if "{date}" in args.source else args.source
+
+
 def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 

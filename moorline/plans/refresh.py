@@ -21,7 +21,7 @@ from moorline.operators.spatial import CircleIndex
 from moorline.operators.timeline import Timeline
 from moorline.operators.visits import flag_window_edges, index_ports
 from moorline.rules import DEFAULT_RULES, Rules
-from moorline.sources.files import Location
+from moorline.sources.files import DayNote
 from moorline.sources.scratch import materialize
 from moorline.sources.tables import DayTable, distinct_days
 
@@ -50,19 +50,25 @@ class CallTable:
         self._calls = DayTable(spark, f"{root}/calls", _STORED_CALLS, "entry_date")
         self._digests = DayTable(spark, f"{root}/digests", DIGESTS, "day")
         self._ledger = DayTable(spark, f"{root}/ledger", _LEDGER, "source_date")
-        self._note = Location(spark, f"{root}/days_in_work")
+        self._announced = DayNote(spark, f"{root}/announced_files")
+        self._in_work = DayNote(spark, f"{root}/days_in_work")
 
     def read(self) -> DataFrame:
         """The published calls."""
         return self._calls.read().drop("entry_date")
 
+    def announce(self, days: Collection[date]) -> None:
+        """Note that days are about to be landed, so that the next refresh takes them in."""
+        self._announced.write(self._announced.read().union(days))
+
     def refresh(self, landed: DayTable, days: Collection[date] = ()) -> DataFrame:
         """Catch up with the landed table, and return the inserts, updates and deletes.
 
-        ``days`` are those that were replaced or added to. Days never seen are found without help.
+        ``days`` were replaced or added to. Announced days and new ones needn't be named.
         """
-        files = {*days, *set(landed.days()).difference(self._ledger.days())}
-        unfinished = [date.fromisoformat(day) for day in self._note.read_text().split()]
+        new_days = set(landed.days()).difference(self._ledger.days())
+        files = new_days.union(days, self._announced.read())
+        unfinished = self._in_work.read()
         entries = materialize(
             _dated_reports(landed.read(files)).selectExpr(*_LEDGER.names).distinct(), "entries"
         )
@@ -76,7 +82,7 @@ class CallTable:
         stale_days = {*unfinished, *distinct_days(stale, "day")}
         sharing = set(distinct_days(ledger.join(stale, _VESSEL_DAY, "left_semi"), "source_date"))
 
-        self._note.write_text(" ".join(map(str, stale_days)))
+        self._in_work.write(stale_days)
         fresh = self._digest(landed.read(files), landed.read(sharing - files), stale)
         kept = self._digests.read(stale_days).join(stale, _VESSEL_DAY, "left_anti")
         self._digests.replace_days(kept.unionByName(fresh).hint("rebalance", "day"), stale_days)
@@ -86,7 +92,8 @@ class CallTable:
         changes = materialize(call_changes(old, new), "call-changes")
         self.merge(changes)
         self._ledger.replace_days(entries.hint("rebalance", "source_date"), files)
-        self._note.write_text("")
+        self._in_work.write([])
+        self._announced.write([])
         return changes
 
     def merge(self, changes: DataFrame) -> None:

@@ -11,10 +11,10 @@ from moorline.operators import calls, cleaning, tracks, vessels, visits
 from moorline.operators.boxes import PortAreas
 from moorline.operators.timeline import Timeline
 from moorline.plans.checks import REPORT_TABLES, CheckReport, run_checks
-from moorline.plans.landing import land_date_range, landed_table
+from moorline.plans.landing import land_date_range, land_day, landed_table
 from moorline.plans.refresh import CallTable
 from moorline.rules import DEFAULT_RULES, Rules
-from moorline.sources.feed import DailyFeed
+from moorline.sources.feed import DailyFeed, calendar
 from moorline.sources.files import Location
 from moorline.sources.ports import read_ports
 from moorline.sources.scratch import materialize
@@ -104,23 +104,35 @@ class Warehouse:
 
     def live_calls(self) -> CallTable:
         """The call table that daily runs keep current between rebuilds."""
-        return CallTable(self.live_calls_root, self.store.read("ports"), self.rules)
+        return CallTable(self.live_calls_root, self.ports(), self.rules)
 
     def load_ports(self, csv_path: str) -> DataFrame:
         """Replace the stored port list with a CSV file, which is parsed in full beforehand."""
         return self.store.write("ports", materialize(read_ports(self.spark, csv_path), "ports"))
 
+    def ports(self) -> DataFrame:
+        """The stored port list."""
+        if not Location(self.spark, self.store.path("ports")).exists():
+            raise FileNotFoundError(f"no port list has been loaded into {self.root}")
+        return self.store.read("ports", schemas.PORTS)
+
     def areas(self) -> PortAreas:
         """The areas around the stored ports from which reports are landed."""
-        return PortAreas.around(self.store.read("ports"), self.rules)
-
-    def land(self, feed: DailyFeed, start: date, end: date | None = None) -> list[date]:
-        """Land a range of days, and return those that had a file."""
-        return land_date_range(self.landed, feed, self.areas(), start, end)
+        return PortAreas.around(self.ports(), self.rules)
+
+    def land(self, source: DailyFeed | str, start: date, end: date | None = None) -> None:
+        """Land a range of days from a feed, or the day ``start`` from an explicit path."""
+        self.live_calls().announce(calendar(start, end or start))
+        if isinstance(source, DailyFeed):
+            land_date_range(self.landed, source, self.areas(), start, end)
+        elif end in (None, start):
+            land_day(self.landed, source, start, self.areas())
+        else:
+            raise ValueError(f"a range of days needs a path template with {{date}}: {source}")
 
     def build(self) -> dict[str, DataFrame]:
         """Rebuild the derived tables from all landed days."""
-        return build_tables(self.landed.read(), self.store.read("ports"), self.store, self.rules)
+        return build_tables(self.landed.read(), self.ports(), self.store, self.rules)
 
     def tables(self, *others: str) -> dict[str, DataFrame]:
         """The port list, the derived tables and any ``others``, as far as they exist."""
@@ -139,16 +151,17 @@ class Warehouse:
         return run_checks(self.tables(), self.store)
 
     def run(
-        self, feed: DailyFeed, ports_csv: str, start: date, end: date | None = None
+        self, source: DailyFeed | str, ports_csv: str, start: date, end: date | None = None
     ) -> CheckReport:
         """The whole job: load the ports, land the days, rebuild the tables and check them.
 
         Failed checks are reported, and withhold no rows.
         """
         ports = self.load_ports(ports_csv)
-        self.land(feed, start, end)
+        self.land(source, start, end)
         return run_checks({"ports": ports, **self.build()}, self.store)
 
-    def update(self, feed: DailyFeed, start: date, end: date | None = None) -> DataFrame:
+    def update(self, source: DailyFeed | str, start: date, end: date | None = None) -> DataFrame:
         """The daily job: land new or reissued days, refresh the live calls, return the changes."""
-        return self.live_calls().refresh(self.landed, self.land(feed, start, end))
+        self.land(source, start, end)
+        return self.live_calls().refresh(self.landed)

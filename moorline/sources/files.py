@@ -1,6 +1,8 @@
 """The few file-system calls that the DataFrame API lacks."""
 
+from collections.abc import Iterable
 from contextlib import closing
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -34,17 +36,21 @@ class Location:
         visible = (path for path in paths if not path.getName().startswith(("_", ".")))
         return next((path.toString() for path in visible), None)
 
-    def read_text(self) -> str:
-        """The content of a small file; empty if it is missing."""
+
+class DayNote(Location):
+    """A small file that lists days, by which one run leaves word for the next."""
+
+    def read(self) -> set[date]:
+        """The listed days; none if there is no file."""
         if not self.exists():
-            return ""
+            return set()
         with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return set(map(date.fromisoformat, bytes(stream.readAllBytes()).decode().split()))
 
-    def write_text(self, text: str) -> None:
-        """Set the content of a small file."""
+    def write(self, days: Iterable[date]) -> None:
+        """Replace the list."""
         with closing(self._files.create(self._path)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray("".join(f"{day}\n" for day in sorted(days)).encode()))
 
 
 class OwnFolder(Location):

@@ -54,11 +54,12 @@ class TableStore:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full, and return it as read back."""
         rows.write.parquet(self.path(name), mode="overwrite", compression=COMPRESSION)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.read(name, rows.schema)
 
-    def read(self, name: str) -> DataFrame:
-        """A stored table."""
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A stored table. Giving its schema saves the job that would infer it."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))
 
 
 @dataclass(frozen=True)

@@ -31,6 +31,11 @@ def test_run_query_check_and_update(spark, moorline, tmp_path, capsys):
     changes = spark.read.parquet(f"{tmp_path}/changes")
     assert values(changes, "at_rest_hours", "change_type") == [(3.0, "insert")]
 
+    pq.write_table(arrow_table([], schemas.DAILY_FILE), tmp_path / "withdrawn.parquet")
+    moorline("land", f"--source={tmp_path}/withdrawn.parquet", "--start=2024-01-15")
+    moorline("update", source, "--start=2024-01-16")
+    assert "delete" in capsys.readouterr().out
+
     (tmp_path / "ports.csv").write_text(PORTS_CSV + "XTWIN,Twin,47.5,-122,1\n")
     moorline("load-ports", ports)
     assert moorline("check") == 1
