@@ -56,8 +56,6 @@ _PARTS = {
 # A row fills only the columns of its part.
 DIGESTS = schemas.layout(*_PARTS.values(), part=StringType, mmsi=LongType, day=DateType)
 
-_IS_INNER = "(knots_from_prev IS NOT NULL AND knots_to_next IS NOT NULL)"
-
 
 def digest_vessel_days(
     candidates: DataFrame, ports: CircleIndex, timeline: Timeline, rules: Rules
@@ -68,16 +66,17 @@ def digest_vessel_days(
     """
     piece = timeline.keys("day")
     chosen = deduplicate_pings(timeline.sliced(candidates), timeline, PROFILE_COLUMNS)
-    speeds = tracks.implied_speeds(chosen, Timeline(), within=piece[1:])
+    speeds = tracks.speeds_within_pieces(chosen, piece)
     pings = materialize(speeds.selectExpr(*piece, *_PARTS["end"].names, *PROFILE_COLUMNS), "pings")
+    inner = f"NOT {tracks.ENDS_PIECE}"
     parts = {
-        "end": pings.where(f"NOT {_IS_INNER}").drop(*PROFILE_COLUMNS),
-        "stay": _trusted_stays(pings.where(_IS_INNER), piece, ports, rules),
+        "end": pings.where(tracks.ENDS_PIECE).drop(*PROFILE_COLUMNS),
+        "stay": _trusted_stays(pings.where(inner), piece, ports, rules),
         "tally": pings.groupBy("mmsi", "day", *VOTED_COLUMNS).agg(
             *exprs(
                 "max(length_m) AS length_m",
                 "count(*) AS ping_count",
-                f"count_if({_IS_INNER} AND {is_jump(rules)}) AS jumps",
+                f"count_if({inner} AND {is_jump(rules)}) AS jumps",
             )
         ),
     }
@@ -98,12 +97,7 @@ def assemble_calls(
     tallies = _part(digests, "tally")
     vessels = materialize(elect_attributes(tallies), "vessels")
 
-    known = {speed: f"inward_{speed}" for speed in tracks.SPEED_COLUMNS}
-    linked = tracks.implied_speeds(_part(digests, "end").withColumnsRenamed(known), Timeline())
-    ends = linked.selectExpr(
-        f"* EXCEPT ({', '.join(known)})",
-        *(f"coalesce({inward}, {speed}) AS {speed}" for speed, inward in known.items()),
-    )
+    ends = tracks.link_pieces(_part(digests, "end"))
     jumps = ends.selectExpr("mmsi", "day", f"bigint({is_jump(rules)}) AS jumps").unionByName(
         tallies.selectExpr("mmsi", "day", "jumps")
     )

@@ -77,6 +77,11 @@ class Timeline:
                 shares[cut.mmsi] = 2 ** math.ceil(math.log2(loads[cut.mmsi]))
         return cls(slice_bits, shares, repeaters)
 
+    @property
+    def is_sliced(self) -> str:
+        """Whether a row belongs to a heavy id."""
+        return _is_one_of(self.slice_bits)
+
     def keys(self, *within: str) -> list[str]:
         """The columns of :meth:`sliced` rows that name a group small enough for one task."""
         return ["mmsi", *within, *([SLICE] if self.slice_bits else [])]

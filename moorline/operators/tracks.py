@@ -10,9 +10,11 @@ from moorline.functions.scalars import exprs
 from moorline.functions.times import day_of, epoch_micros
 from moorline.operators.timeline import Timeline
 from moorline.rules import DEFAULT_RULES, Rules
+from moorline.sources.scratch import ScratchTable
 
 FIX = ("observed_at", "lat", "lon")
 SPEED_COLUMNS = ("knots_from_prev", "knots_to_next")
+ENDS_PIECE = "(knots_from_prev IS NULL OR knots_to_next IS NULL)"
 
 
 def in_scope_positions(
@@ -25,9 +27,7 @@ def in_scope_positions(
     return timeline.join(positions, tracked.selectExpr("mmsi", "vessel_type_code AS vessel_type"))
 
 
-def implied_speeds(
-    positions: DataFrame, timeline: Timeline, within: Sequence[str] = ()
-) -> DataFrame:
+def implied_speeds(positions: DataFrame, timeline: Timeline, *within: str) -> DataFrame:
     """Add the speeds needed to come from the previous ping and to reach the next one.
 
     Pings that differ in a column of ``within`` aren't neighbours.
@@ -41,6 +41,38 @@ def implied_speeds(
     )
 
 
+def speeds_within_pieces(positions: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """:func:`implied_speeds` in small pieces of track, without looking beyond their ends."""
+    return implied_speeds(positions, Timeline(), *(key for key in piece if key != "mmsi"))
+
+
+def link_pieces(ends: DataFrame) -> DataFrame:
+    """Fill in the missing speeds of the first and last pings of all of a vessel's pieces."""
+    known = {speed: f"inward_{speed}" for speed in SPEED_COLUMNS}
+    return implied_speeds(ends.withColumnsRenamed(known), Timeline()).selectExpr(
+        f"* EXCEPT ({', '.join([*known, *known.values()])})",
+        *(f"coalesce({inward}, {speed}) AS {speed}" for speed, inward in known.items()),
+    )
+
+
+def store_with_speeds(sliced: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
+    """Store some ``columns`` of costly pings with their :func:`implied_speeds`, in a single pass.
+
+    Each slice is stored by itself. The few pings at the cuts are then linked, and stored again.
+    """
+    table = ScratchTable(sliced.sparkSession, "pings")
+    stored = table.append(
+        speeds_within_pieces(sliced, timeline.keys()).selectExpr(
+            *columns, *SPEED_COLUMNS, f"{timeline.is_sliced} AND {ENDS_PIECE} AS superseded"
+        )
+    )
+    if not timeline.slice_bits:
+        return stored.drop("superseded")
+    linked = link_pieces(stored.where("superseded").drop("superseded"))
+    stored = table.append(linked.selectExpr("*", "false AS superseded"))
+    return stored.where("NOT superseded").drop("superseded")
+
+
 def flag_position_spikes(speeds: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``is_position_spike`` to pings with :func:`implied_speeds`.
 

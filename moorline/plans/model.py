@@ -63,8 +63,7 @@ class TrafficModel:
         candidates = self.timeline.sliced(self.candidates)
         pings = cleaning.deduplicate_pings(candidates, self.timeline, self._columns)
         pings = cleaning.flag_implausible_speed(pings, self.rules)
-        speeds = tracks.implied_speeds(pings, self.timeline)
-        return materialize(speeds.selectExpr(*self._columns, *tracks.SPEED_COLUMNS), "pings")
+        return tracks.store_with_speeds(pings, self.timeline, self._columns)
 
     @cached_property
     def vessels(self) -> DataFrame:

@@ -41,12 +41,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class ScratchTable:
+    """A new table at a :func:`scratch_path`."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._path = scratch_path(spark, label)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Compute and add ``rows`` now, and return a scan of all that the table holds so far."""
+        rows.write.parquet(self._path, mode="append")
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, and return them as a scan of a scratch table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows.sparkSession, label).append(rows)
 
 
 @contextmanager
