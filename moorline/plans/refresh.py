@@ -21,7 +21,7 @@ from moorline.operators.spatial import CircleIndex
 from moorline.operators.timeline import Timeline
 from moorline.operators.visits import flag_window_edges, index_ports
 from moorline.rules import DEFAULT_RULES, Rules
-from moorline.sources.files import DayNote
+from moorline.sources.files import Note
 from moorline.sources.scratch import materialize
 from moorline.sources.tables import DayTable, distinct_days
 
@@ -39,8 +39,6 @@ class CallTable:
     A refresh first notes down the days that it is about to rework. If it is stopped, the next one
     finds the note, digests those days for all vessels, and assembles all calls. So nothing is lost
     even when a stop falls between removing an old folder and moving the new one in.
-
-    After a change of ports or rules, refresh all days.
     """
 
     def __init__(self, root: str, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -50,8 +48,9 @@ class CallTable:
         self._calls = DayTable(spark, f"{root}/calls", _STORED_CALLS, "entry_date")
         self._digests = DayTable(spark, f"{root}/digests", DIGESTS, "day")
         self._ledger = DayTable(spark, f"{root}/ledger", _LEDGER, "source_date")
-        self._announced = DayNote(spark, f"{root}/announced_files")
-        self._in_work = DayNote(spark, f"{root}/days_in_work")
+        self._announced = Note(spark, f"{root}/announced_files")
+        self._in_work = Note(spark, f"{root}/days_in_work")
+        self._built_with = Note(spark, f"{root}/built_with")
 
     def read(self) -> DataFrame:
         """The published calls."""
@@ -59,16 +58,19 @@ class CallTable:
 
     def announce(self, days: Collection[date]) -> None:
         """Note that days are about to be landed, so that the next refresh takes them in."""
-        self._announced.write(self._announced.read().union(days))
+        self._announced.write_days(self._announced.read_days().union(days))
 
     def refresh(self, landed: DayTable, days: Collection[date] = ()) -> DataFrame:
         """Catch up with the landed table, and return the inserts, updates and deletes.
 
-        ``days`` were replaced or added to. Announced days and new ones needn't be named.
+        ``days`` were replaced or added to. Announced days and new ones needn't be named, and a
+        change of the ports or the rules makes every day count as changed.
         """
-        new_days = set(landed.days()).difference(self._ledger.days())
-        files = new_days.union(days, self._announced.read())
-        unfinished = self._in_work.read()
+        digested = self._ledger.days() if self._built_with.read() == self._basis else []
+        self.announce(set(landed.days()).difference(digested).union(days))
+        self._built_with.write(self._basis)
+        files = self._announced.read_days()
+        unfinished = self._in_work.read_days()
         entries = materialize(
             _dated_reports(landed.read(files)).selectExpr(*_LEDGER.names).distinct(), "entries"
         )
@@ -82,7 +84,7 @@ class CallTable:
         stale_days = {*unfinished, *distinct_days(stale, "day")}
         sharing = set(distinct_days(ledger.join(stale, _VESSEL_DAY, "left_semi"), "source_date"))
 
-        self._in_work.write(stale_days)
+        self._in_work.write_days(stale_days)
         fresh = self._digest(landed.read(files), landed.read(sharing - files), stale)
         kept = self._digests.read(stale_days).join(stale, _VESSEL_DAY, "left_anti")
         self._digests.replace_days(kept.unionByName(fresh).hint("rebalance", "day"), stale_days)
@@ -92,8 +94,8 @@ class CallTable:
         changes = materialize(call_changes(old, new), "call-changes")
         self.merge(changes)
         self._ledger.replace_days(entries.hint("rebalance", "source_date"), files)
-        self._in_work.write([])
-        self._announced.write([])
+        self._in_work.write_days([])
+        self._announced.write_days([])
         return changes
 
     def merge(self, changes: DataFrame) -> None:
@@ -104,6 +106,12 @@ class CallTable:
         dated = merged.selectExpr("*", f"{entry_date} AS entry_date")
         self._calls.replace_days(dated.hint("rebalance", "entry_date"), days)
 
+    @cached_property
+    def _basis(self) -> str:
+        """A description of everything besides the reports that the calls depend on."""
+        ports = self._ports.selectExpr("bit_xor(xxhash64(*))").first()[0]
+        return f"{self._rules}\nports: {ports}\n"
+
     @cached_property
     def _index(self) -> CircleIndex:
         return index_ports(self._ports)

@@ -37,20 +37,28 @@ class Location:
         return next((path.toString() for path in visible), None)
 
 
-class DayNote(Location):
-    """A small file that lists days, by which one run leaves word for the next."""
+class Note(Location):
+    """A small text file by which one run leaves word for the next."""
 
-    def read(self) -> set[date]:
-        """The listed days; none if there is no file."""
+    def read(self) -> str:
+        """The text; empty if there is no file."""
         if not self.exists():
-            return set()
+            return ""
         with closing(self._files.open(self._path)) as stream:
-            return set(map(date.fromisoformat, bytes(stream.readAllBytes()).decode().split()))
+            return bytes(stream.readAllBytes()).decode()
 
-    def write(self, days: Iterable[date]) -> None:
-        """Replace the list."""
+    def write(self, text: str) -> None:
+        """Replace the text."""
         with closing(self._files.create(self._path)) as stream:
-            stream.write(bytearray("".join(f"{day}\n" for day in sorted(days)).encode()))
+            stream.write(bytearray(text.encode()))
+
+    def read_days(self) -> set[date]:
+        """The days that the note lists."""
+        return set(map(date.fromisoformat, self.read().split()))
+
+    def write_days(self, days: Iterable[date]) -> None:
+        """Replace the text with a list of days."""
+        self.write("".join(f"{day}\n" for day in sorted(days)))
 
 
 class OwnFolder(Location):

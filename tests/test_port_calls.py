@@ -8,6 +8,7 @@ from moorline import Rules
 from moorline.operators import cleaning, profiling, vessels
 from moorline.operators.timeline import Timeline
 from moorline.plans.model import TrafficModel
+from tests.comparison import assert_same_table
 from tests.rows import AWAY, HOME, at, north_of, point, ports, report, reports, values
 
 
@@ -185,6 +186,12 @@ def test_thresholds(told, story, name, column, expected):
     assert told(story, name, column) == expected
 
 
+def test_row_order_partitioning_and_exact_repeats_change_no_visit(spark):
+    once = reports(spark, *ALL_REPORTS).coalesce(1)
+    jumbled = reports(spark, *reversed(ALL_REPORTS), *ALL_REPORTS[::3]).repartition(5)
+    assert_same_table(*(TrafficModel(rows, ports(spark)).visits for rows in (once, jumbled)))
+
+
 def test_other_rules_give_other_calls(spark):
     rules = Rules(min_vessel_type=60, rest_knots=1, min_call_rest=timedelta(minutes=59))
     calls = TrafficModel(reports(spark, *ALL_REPORTS), ports(spark), rules).calls

@@ -1,13 +1,18 @@
 """The live call table follows the landed days, even through failures."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
+from moorline import Rules
+from moorline.operators.vessels import PROFILE_COLUMNS
 from moorline.plans.landing import landed_table
+from moorline.plans.model import TrafficModel
 from moorline.plans.refresh import CallTable
+from moorline.sources.archive import Archive
 from moorline.sources.tables import DayTable
+from tests.comparison import assert_same_table
 from tests.rows import AWAY, at, ports, report, reports, values
 
 SATURDAY, SUNDAY, MONDAY = (date(2024, 1, day) for day in (13, 14, 15))
@@ -98,3 +103,16 @@ def test_untouched_days_are_never_read_again_even_when_a_vessel_changes_type(spa
     landed.replace_days(reports(spark, *as_cargo), [MONDAY])
     calls.refresh(landed)
     assert published(calls) == [(1, 2.0, False)]
+
+
+def test_new_rules_reach_all_days_and_match_a_full_build(spark, awkward, tmp_path):
+    archive = Archive(spark, awkward)
+    landed = landed_table(spark, str(tmp_path / "landed"))
+    landed.replace_all(archive.reports)
+    CallTable(str(tmp_path / "live"), archive.ports).refresh(landed)
+
+    rules = Rules(visit_gap=timedelta(hours=30), max_implied_knots=35, max_daily_jumps=8)
+    calls = CallTable(str(tmp_path / "live"), archive.ports, rules)
+    calls.refresh(landed)
+    rebuilt = TrafficModel(archive.reports, archive.ports, rules, carry=PROFILE_COLUMNS)
+    assert_same_table(calls.read(), rebuilt.call_facts)

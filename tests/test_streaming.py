@@ -1,14 +1,14 @@
 """Streams give the same tables whatever the batches, the order of files and the failures."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from moorline import schemas
+from moorline import Rules, schemas
 from moorline.queries.statements import statement
 from moorline.sources.archive import Archive
 from moorline.streaming.jobs import CallStream, LandingStream, read_report_stream
@@ -98,6 +98,14 @@ def test_a_late_ping_joins_two_sessions(spark, tmp_path):
     assert values(job.result(), "at_rest_hours", "is_open") == [(12, True)]
 
 
+def test_a_session_outlives_the_settling_of_its_days(spark, tmp_path):
+    rules = Rules(visit_gap=timedelta(hours=50), max_days_late=0)
+    job = SessionStream(str(tmp_path), ports(spark), rules)
+    job.absorb(reports(spark, report(at(23)), report(at(72), AWAY, mmsi=2)), 0)
+    job.absorb(reports(spark, report(at(73))), 1)
+    assert values(job.result(), "mmsi", "at_rest_hours") == [(1, 50), (2, 0)]
+
+
 def test_an_alert_opens_closes_and_is_withdrawn(spark, tmp_path):
     job = SilenceStream(str(tmp_path), ports(spark))
     job.absorb(reports(spark, report(at(0)), report(at(4), AWAY)), 0)
