@@ -166,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
     query = add(_query, shown, saved)
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "jobs:\n" + "\n".join(
+        f"  {name:<29}{job.__doc__.splitlines()[0]}" for name, job in all_queries().items()
+    )
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the jobs below")
     query.add_argument("--archive", required=True, help="folder of the input tables")
     return parser

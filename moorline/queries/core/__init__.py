@@ -11,13 +11,20 @@ from moorline.queries.support import output_store, raw_reports, unstored_pings
 
 
 def clean_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """One clean, typed row per vessel and time."""
+    """One clean, typed row per vessel and time.
+
+    Reports without an id, a time or a point on the globe are dropped, and blank text becomes null.
+    Of reports that share a vessel and time, a fixed order picks one, so reruns agree.
+    """
     pings = unstored_pings(spark, folder)
     return publish_checked(output_store(spark, output), "clean_positions", pings)
 
 
 def quarantine_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every report that cleaning drops, and why. The stored table has all raw columns."""
+    """Every report that cleaning drops, and why. The stored table has all raw columns.
+
+    A row appears as often as it was dropped, so these rows and the clean pings add up to the feed.
+    """
     rejected = cleaning.rejected_reports(*raw_reports(spark, folder))
     stored = output_store(spark, output).write("quarantine_reports", rejected)
     return stored.selectExpr(
@@ -26,40 +33,61 @@ def quarantine_reports(spark: SparkSession, folder: str, output: str | None = No
 
 
 def vessel_profiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each vessel's best-known type, name, hull number and length."""
+    """Each vessel's best-known type, name, hull number and length.
+
+    Single reports miss or garble them, so the pings vote. The length is the greatest reported.
+    """
     pings = unstored_pings(spark, folder, "mmsi", *vessels.PROFILE_COLUMNS)
     profiles = vessels.vessel_profiles(pings)
     return publish_checked(output_store(spark, output), "vessel_profiles", profiles)
 
 
 def flag_position_spikes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Cargo and tanker tracks with implied speeds, and a flag on pings that can't be true."""
+    """Cargo and tanker tracks with implied speeds, and a flag on pings that can't be true.
+
+    One row per ping of a vessel whose profile has such a type, whatever the ping itself says.
+    Spikes stay in the table, so that they can be inspected.
+    """
     model = TrafficModel.of_archive(spark, folder, *schemas.POSITIONS.names)
     tracks = model.tracks.selectExpr(*TRACK_COLUMNS)
     return publish_checked(output_store(spark, output), "flag_position_spikes", tracks)
 
 
 def identity_conflicts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Vessel-days on which one radio id was sent from several places at once."""
+    """Vessel-days on which one radio id was sent from several places at once.
+
+    A single bad fix makes two impossible jumps, out and back. Five in a day suggest a second ship.
+    """
     conflicts = TrafficModel.of_archive(spark, folder).conflicts
     return publish_checked(output_store(spark, output), "identity_conflicts", conflicts)
 
 
 def port_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Trusted cargo and tanker pings, once for each port that holds them."""
+    """Trusted cargo and tanker pings, once for each port that holds them.
+
+    ``vessel_type`` is the profile's type, and ``vessel_type_code`` the ping's own.
+    """
     model = TrafficModel.of_archive(spark, folder, *schemas.POSITIONS.names)
     pings = model.port_positions.selectExpr(*PORT_POSITION_COLUMNS)
     return publish_checked(output_store(spark, output), "port_positions", pings, ports=model.ports)
 
 
 def port_visits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Runs of pings inside a port, with their time at rest and flags on the doubtful ones."""
+    """Runs of pings inside a port, with their time at rest and flags on the doubtful ones.
+
+    Only a gap of over six hours splits a visit; changes of speed and midnight don't. A ping at rest
+    earns the time until the visit's next ping.
+    """
     visits = TrafficModel.of_archive(spark, folder).visits
     return publish_checked(output_store(spark, output), "port_visits", visits)
 
 
 def port_call_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Which cargo ships and tankers stopped at which port, and for how long."""
+    """Which cargo ships and tankers stopped at which port, and for how long.
+
+    One row per visit with an hour at rest and no identity conflict. Calls near either end of the
+    data stay, but aren't ``is_complete``; leave those out when comparing durations.
+    """
     model = TrafficModel.of_archive(spark, folder, *vessels.PROFILE_COLUMNS)
     store = output_store(spark, output)
     return publish_checked(store, "port_call_facts", model.call_facts, ports=model.ports)

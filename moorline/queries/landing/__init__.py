@@ -25,7 +25,10 @@ def load_port_seed(spark: SparkSession, folder: str, output: str | None = None)
 def land_day(
     spark: SparkSession, folder: str, output: str | None = None, day: date = date(2024, 1, 15)
 ) -> DataFrame:
-    """One day's near-port reports, landed from its daily file and read back."""
+    """One day's near-port reports, landed from its daily file and read back.
+
+    Nothing is cleaned: repeats and rows without an id or time land as they came.
+    """
     archive = Archive(spark, folder)
     feed = DailyFeed(spark, scratch_path(spark, "feed") + "/{year}/reports-{date}.parquet")
     feed.publish(archive.reports, day)
@@ -35,7 +38,10 @@ def land_day(
 
 
 def land_date_range(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Backfill all days of the archive, and tell for each what came and what landed."""
+    """Backfill all days of the archive, and tell for each what came and what landed.
+
+    One row per calendar day, with zeros where there was no file.
+    """
     archive = Archive(spark, folder)
     feed, days = DailyFeed.unpack(archive.reports, scratch_path(spark, "feed"))
     landed = Warehouse(spark, output_root(spark, output)).landed
@@ -45,7 +51,11 @@ def land_date_range(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def reland_reissued_days(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Land the first editions, replace the reissued days, and account for every changed row."""
+    """Land the first editions, replace the reissued days, and account for every changed row.
+
+    One row per day, with the revision in force and its rows before, after, added and removed. A
+    reissue replaces its whole day, even with nothing.
+    """
     archive = Archive(spark, folder)
     areas = PortAreas.around(archive.ports)
     landed = Warehouse(spark, output_root(spark, output)).landed

@@ -11,36 +11,57 @@ from moorline.sources.archive import Archive
 
 
 def geofence_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clean ping, once for each geofence that holds it."""
+    """Every clean ping, once for each geofence that holds it.
+
+    Vessels of all types count. Zones may nest, repeat, cross longitude 180 or cover a pole.
+    """
     pings = unstored_pings(spark, folder, "mmsi", *FIX)
     return places.geofence_matches(pings, Archive(spark, folder).geofences)
 
 
 def berth_stays(spark: SparkSession, folder: str) -> DataFrame:
-    """Which cargo ship or tanker lay at which berth, and for how long."""
+    """Which cargo ship or tanker lay at which berth, and for how long.
+
+    One row per run of consecutive pings at one berth with at least an hour at rest.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return places.berth_stays(model.trusted, Archive(spark, folder).geofences, model.timeline)
 
 
 def nearest_zone_to_stops(spark: SparkSession, folder: str) -> DataFrame:
-    """The nearest geofence to each ping at rest outside all of them."""
+    """The nearest geofence to each ping at rest outside all of them.
+
+    A distance just over the radius means a circle that is too small, and a long one a missing
+    circle.
+    """
     pings = unstored_pings(spark, folder, "mmsi", *FIX, "sog_knots")
     return places.nearest_zone_to_stops(pings, Archive(spark, folder).geofences)
 
 
 def vessel_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of vessels that lay close together at sea, by day."""
+    """Pairs of vessels that lay close together at sea, by day.
+
+    A contact is two pings below 2 knots, within 500 metres and ten minutes, away from all ports.
+    That is where cargo can change ships without a port call.
+    """
     approaches = visits.index_ports(Archive(spark, folder).ports, DEFAULT_RULES.port_margin_km)
     pings = unstored_pings(spark, folder, "mmsi", *FIX, "sog_knots")
     return places.vessel_encounters(pings, approaches)
 
 
 def traffic_density_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Where cargo ships and tankers sail and rest, on grids of three resolutions."""
+    """Where cargo ships and tankers sail and rest, on grids of three resolutions.
+
+    One row per cell that has pings, at 1, 8 and 64 cells per degree.
+    """
     return places.traffic_density_grid(TrafficModel.of_archive(spark, folder).trusted)
 
 
 def discover_stop_areas(spark: SparkSession, folder: str) -> DataFrame:
-    """Quays and anchorages, found from where ships rest."""
+    """Quays and anchorages, found from where ships rest.
+
+    One row per cell of about 400 metres with at least five resting pings. Cells that touch form an
+    area, which is named after its first cell from the south-west.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return places.discover_stop_areas(model.trusted, model.port_index)

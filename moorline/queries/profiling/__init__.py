@@ -9,39 +9,61 @@ from moorline.sources.archive import Archive
 
 
 def profile_raw_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each daily file's repeats, suspicious speeds, blank hull numbers and impossible points."""
+    """Each daily file's repeats, suspicious speeds, blank hull numbers and impossible points.
+
+    One row per file, over uncleaned rows. A file that stands out deserves a look before landing.
+    """
     return profiling.profile_files(Archive(spark, folder).reports)
 
 
 def duplicate_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether repeated reports are plain copies or contradict each other."""
+    """Whether repeated reports are plain copies or contradict each other.
+
+    Counts the repeated keys by their number of versions of place and speed; one version is
+    harmless.
+    """
     return profiling.duplicate_versions(Archive(spark, folder).reports)
 
 
 def late_report_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How late reports arrive, which tells how far back a daily run has to look."""
+    """How late reports arrive, which tells how far back a daily run has to look.
+
+    One row per file and delay in days; the delay is negative for reports dated ahead of their file.
+    """
     return profiling.late_report_profile(Archive(spark, folder).reports)
 
 
 def speeding_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight ship types that report the most implausible speeds."""
+    """The eight ship types that report the most implausible speeds.
+
+    Fast craft may really exceed 50 knots. A tanker that claims to has a faulty sensor.
+    """
     return profiling.speeding_by_type(Archive(spark, folder).reports)
 
 
 def approx_heavy_transmitters(spark: SparkSession, folder: str) -> DataFrame:
-    """The radio ids that hold about 1% or more of a daily file."""
+    """The radio ids that hold about 1% or more of a daily file.
+
+    One row per file and id, with an estimate of its rows. Such an id is usually a factory setting.
+    """
     return profiling.heavy_transmitters(Archive(spark, folder).reports)
 
 
 def area_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One harbour's raw cargo reports."""
+    """One harbour's raw cargo reports.
+
+    The harbour is the default :class:`moorline.operators.profiling.Area`. Nothing is cleaned.
+    """
     return profiling.filter_area(Archive(spark, folder).reports).selectExpr(
         "mmsi", "base_date_time", "lat", "lon", "sog", "status", "vessel_type", "vessel_name"
     )
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """The harbour's cargo reports and ships by navigational status."""
+    """The harbour's cargo reports and ships by navigational status.
+
+    Shows how far that hand-set field can be trusted. A ship counts under every status it sent.
+    """
     return profiling.status_distribution(area_reports(spark, folder))
 
 
@@ -51,27 +73,43 @@ def busiest_vessels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vessels_that_moved(spark: SparkSession, folder: str) -> DataFrame:
-    """The five busiest cargo ships that both sailed and stopped in the harbour."""
+    """The five busiest cargo ships that both sailed and stopped in the harbour.
+
+    Those that only lay still all along would teach nothing about arrivals and departures.
+    """
     return profiling.vessels_that_moved(area_reports(spark, folder))
 
 
 def state_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw track, reduced to its stops, departures and changes of status."""
+    """Every raw track, reduced to its stops, departures and changes of status.
+
+    One row per vessel's first report, and per report whose state or status differs from the last.
+    """
     return profiling.state_changes(*raw_reports(spark, folder))
 
 
 def ping_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vessel's median, 95th percentile and longest gap between reports."""
+    """Each vessel's median, 95th percentile and longest gap between reports.
+
+    Gaps are in seconds, between raw reports, so a repeated time is a gap of zero.
+    """
     return gaps.ping_gap_stats(*raw_reports(spark, folder))
 
 
 def fleet_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact fleet-wide distribution of gaps between pings."""
+    """The exact fleet-wide distribution of gaps between pings.
+
+    One row for each of ``cargo``, ``tanker``, ``other`` and ``all``, in seconds.
+    ``gaps_over_limit`` counts those that would split a visit.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return gaps.fleet_gap_stats(model.pings, model.vessels, model.timeline)
 
 
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each port's estimated distribution of gaps, a measure of its receiver coverage."""
+    """Each port's estimated distribution of gaps, a measure of its receiver coverage.
+
+    Gaps are the seconds between one vessel's pings at the port. Their count and maximum are exact.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return gaps.port_gap_estimates(model.port_positions, model.timeline)

@@ -10,52 +10,80 @@ from moorline.sources.scratch import materialize
 
 
 def check_missing_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls and disguised blanks in every column of every daily file."""
+    """Nulls and disguised blanks in every column of every daily file.
+
+    One row per file and column. It has ``failed`` if the id, the time or the point is ever null.
+    """
     return quality.missing_values(Archive(spark, folder).reports)
 
 
 def check_accepted_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Values of the feed's coded fields that the AIS standard doesn't allow."""
+    """Values of the feed's coded fields that the AIS standard doesn't allow.
+
+    One row per field and bad value, with how many reports and vessels sent it. Nulls pass.
+    """
     return quality.illegal_codes(Archive(spark, folder).reports)
 
 
 def check_repeated_pings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every vessel and time that the feed reports more than once."""
+    """Every vessel and time that the feed reports more than once.
+
+    Only valid reports count. The file dates tell repeats within a file from those across files.
+    """
     return quality.repeated_reports(Archive(spark, folder).reports)
 
 
 def check_unique_imo(spark: SparkSession, folder: str) -> DataFrame:
-    """Hull numbers that several radio ids claim."""
+    """Hull numbers that several radio ids claim.
+
+    One row per number, going by the vessel profiles. It points to reflagging or to garbled ids.
+    """
     pings = unstored_pings(spark, folder, "mmsi", *vessels.PROFILE_COLUMNS)
     return quality.shared_hull_numbers(vessels.vessel_profiles(pings))
 
 
 def check_zone_ports(spark: SparkSession, folder: str) -> DataFrame:
-    """Geofences that name a port which isn't listed."""
+    """Geofences that name a port which isn't listed.
+
+    Codes are compared exactly, so wrong case or padding shows up too. A null code passes.
+    """
     archive = Archive(spark, folder)
     zones = archive.geofences.selectExpr("zone_id", "zone_name", "zone_kind", "port_code")
     return quality.check_relationship(zones, "port_code", archive.ports)
 
 
 def check_geofences_disjoint(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of geofences that overlap, and would count a ping twice."""
+    """Pairs of geofences that overlap, and would count a ping twice.
+
+    Each pair comes once. Zones without a proper centre and radius are ignored.
+    """
     return spatial.overlapping_circles(Archive(spark, folder).geofences, "zone_id")
 
 
 def check_overlapping_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of visits that put a trusted vessel in two places at once."""
+    """Pairs of visits that put a trusted vessel in two places at once.
+
+    No rows means a pass. The usual cause of a failure is two port circles that overlap.
+    """
     visits = materialize(TrafficModel.of_archive(spark, folder).visits, "visits")
     return quality.check_no_overlapping_visits(visits)
 
 
 def overlap_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All pairs of overlapping visits, with every name that their radio id reported."""
+    """All pairs of overlapping visits, with every name that their radio id reported.
+
+    Visits with an identity conflict are included. Several names suggest several ships.
+    """
     model = TrafficModel.of_archive(spark, folder, "vessel_name")
     return overlaps.overlap_report(_overlaps(model), model.pings)
 
 
 def overlap_pings(spark: SparkSession, folder: str) -> DataFrame:
-    """The first 80 pings around each overlap, with their port, implied speeds and spike flag."""
+    """The first 80 pings around each overlap, with their port, implied speeds and spike flag.
+
+    They start an hour before the earlier visit. Pings that lie only in some third port are left
+    out.
+    """
     model = TrafficModel.of_archive(spark, folder)
     pairs = materialize(_overlaps(model), "overlaps")
     return overlaps.overlap_pings(pairs, model.tracks, model.port_index, model.timeline)

@@ -25,42 +25,67 @@ def stream_land_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_clean_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean pings, kept current through late, repeated and conflicting reports."""
+    """Clean pings, kept current through late, repeated and conflicting reports.
+
+    The result equals the batch job's, apart from reports that came over two days late. Those go to
+    a side table.
+    """
     return _replay(PositionStream, spark, folder)
 
 
 def stream_vessel_register(spark: SparkSession, folder: str) -> DataFrame:
-    """A live register of each vessel's attributes and last position."""
+    """A live register of each vessel's attributes and last position.
+
+    A repeated report votes once, and an old one that comes late doesn't move the vessel back.
+    """
     return _replay(RegisterStream, spark, folder)
 
 
 def stream_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts on radio ids that keep jumping between places."""
+    """Alerts on radio ids that keep jumping between places.
+
+    One row per vessel, of any type, and day. ``alert_at`` is the time of the day's fifth jump.
+    """
     return _replay(ConflictStream, spark, folder)
 
 
 def stream_port_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Live counts of pings and vessels in each port and hour."""
+    """Live counts of pings and vessels in each port and hour.
+
+    Hours go by the time of the ping, so late reports correct hours that are already stored.
+    """
     return _replay(HourlyCountStream, spark, folder)
 
 
 def stream_port_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Port stays of all vessels, showing which are still open."""
+    """Port stays of all vessels, showing which are still open.
+
+    A late ping can extend a stay or join two. A stay is open until the feed is six hours past it.
+    """
     return _replay(SessionStream, spark, folder)
 
 
 def stream_port_crossings(spark: SparkSession, folder: str) -> DataFrame:
-    """An event whenever a vessel enters or leaves a port."""
+    """An event whenever a vessel enters or leaves a port.
+
+    Events follow the order of the pings, not of their arrival. Silence alone causes none.
+    """
     return _replay(CrossingStream, spark, folder)
 
 
 def stream_feed_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts on silent ports, closed when they are heard again."""
+    """Alerts on silent ports, closed when they are heard again.
+
+    One row per silence of over three hours. ``silent_to`` is null while the alert is open.
+    """
     return _replay(SilenceStream, spark, folder)
 
 
 def stream_call_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The published calls, corrected after every batch."""
+    """The published calls, corrected after every batch.
+
+    No report is too late here: after each batch the table equals a rebuild from all received.
+    """
     return _replay(CallStream, spark, folder)
 
 

@@ -8,25 +8,37 @@ from moorline.queries.support import raw_reports, unstored_pings
 
 
 def vessel_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cargo ship's and tanker's day: distance, stillness and faults."""
+    """Each cargo ship's and tanker's day: distance, stillness and faults.
+
+    One row per vessel and day. Impossible jumps are counted, and add nothing to the distance.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return trajectories.vessel_daily_activity(model.tracks, model.timeline)
 
 
 def resample_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """The tracks on a half-hourly clock, so that the fleet can be seen at one instant."""
+    """The tracks on a half-hourly clock, so that the fleet can be seen at one instant.
+
+    Positions are interpolated only between pings that are at most six hours and 60 knots apart.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return trajectories.resample_tracks(model.trusted, model.timeline)
 
 
 def simplify_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """The tracks, shrunk so that every dropped ping stays within 200 metres of them."""
+    """The tracks, shrunk so that every dropped ping stays within 200 metres of them.
+
+    Returns the kept pings unchanged. The error is measured at each dropped ping's own time.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return trajectories.simplify_tracks(model.trusted, model.timeline)
 
 
 def vessel_name_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The periods for which each vessel's name, hull number and call sign held."""
+    """The periods for which each vessel's name, hull number and call sign held.
+
+    One row per vessel, attribute and run of one value. The current value has no ``valid_to``.
+    """
     reports, timeline = raw_reports(spark, folder)
     candidates = timeline.sliced(cleaning.valid_reports(reports))
     pings = cleaning.deduplicate_pings(candidates, timeline, cleaning.TEXT_COLUMNS)
@@ -34,12 +46,18 @@ def vessel_name_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vessel_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Radio ids that shared hull numbers or call signs join into groups."""
+    """Radio ids that shared hull numbers or call signs join into groups.
+
+    One row per id. Links chain, and a group is named after its smallest id.
+    """
     pings = unstored_pings(spark, folder, "mmsi", "imo", "call_sign")
     return identities.vessel_identity_groups(pings)
 
 
 def split_shared_identities(spark: SparkSession, folder: str) -> DataFrame:
-    """The pings of each conflict day, untangled into one strand per transmitter."""
+    """The pings of each conflict day, untangled into one strand per transmitter.
+
+    One row per ping. Strands are numbered from 1 each day, and none holds an impossible jump.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return identities.split_shared_identities(model.tracks, model.conflicts, model.timeline)

@@ -10,24 +10,36 @@ from moorline.sources.archive import Archive
 
 
 def port_dwell_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """How long cargo ships and tankers stay at each port, from the complete calls."""
+    """How long cargo ships and tankers stay at each port, from the complete calls.
+
+    One row per port and vessel group, and one for the group ``all``. The quantiles are exact.
+    """
     return port_traffic.port_dwell_stats(TrafficModel.of_archive(spark, folder).calls)
 
 
 def daily_port_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Each port's daily arrivals, departures and vessel-hours."""
+    """Each port's daily arrivals, departures and vessel-hours.
+
+    One row per port and day that a call touches, with the arrivals of the trailing week.
+    """
     return port_traffic.daily_port_traffic(TrafficModel.of_archive(spark, folder).calls)
 
 
 def hourly_port_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    """How many calling vessels are in each port in each hour, on average and at the peak."""
+    """How many calling vessels are in each port in each hour, on average and at the peak.
+
+    A call occupies its port from its entry up to, but not at, its exit. Empty hours have no rows.
+    """
     return port_traffic.hourly_port_occupancy(TrafficModel.of_archive(spark, folder).calls)
 
 
 def approx_distinct_vessels(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Distinct vessels per port by day, week and all time, from stored daily sketches."""
+    """Distinct vessels per port by day, week and all time, from stored daily sketches.
+
+    One row per port and day, for vessels of any type. Sketches combine without rereading pings.
+    """
     ports = visits.index_ports(Archive(spark, folder).ports)
     pings = ports.match(unstored_pings(spark, folder, "mmsi", *FIX))
     sketches = port_traffic.daily_vessel_sketches(pings)
@@ -36,22 +48,35 @@ def approx_distinct_vessels(
 
 
 def voyage_legs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each call linked to the vessel's next one, with the time and distance between."""
+    """Each call linked to the vessel's next one, with the time and distance between.
+
+    The next call may be at the same port. ``sailed_km`` follows the track, ``direct_km`` doesn't.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return voyages.voyage_legs(model.calls, model.trusted, model.ports, model.timeline)
 
 
 def port_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Traffic between ports, by origin and destination."""
+    """Traffic between ports, by origin and destination.
+
+    One row per pair that has legs. ``origin_share`` is its part of all that leave the origin.
+    """
     return voyages.port_flow_matrix(TrafficModel.of_archive(spark, folder).legs)
 
 
 def port_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """How central each port is in the network of voyages."""
+    """How central each port is in the network of voyages.
+
+    The score is PageRank, weighted by the legs between different ports. Scores add up to 1.
+    """
     model = TrafficModel.of_archive(spark, folder)
     return voyages.port_rank(model.legs, model.ports)
 
 
 def earliest_port_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """How soon something that ships carry could have spread from each port to each other."""
+    """How soon something that ships carry could have spread from each port to each other.
+
+    Cargo or a pest can change ships in port, but only onto one that leaves later. The fewest legs
+    and the earliest arrival may belong to different journeys.
+    """
     return voyages.earliest_port_reach(TrafficModel.of_archive(spark, folder).legs)

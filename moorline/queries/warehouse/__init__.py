@@ -17,19 +17,29 @@ from moorline.sources.tables import distinct_days
 
 
 def build_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rebuild the seven derived tables from the landed days, and give their sizes."""
+    """Rebuild the seven derived tables from the landed days, and give their sizes.
+
+    Unlike in :mod:`moorline.queries.core`, only reports near a port count here: as neighbours of a
+    ping, for profiles, and for the data's time span.
+    """
     return table_sizes(_landed_warehouse(spark, folder, output).build())
 
 
 def run_quality_checks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The outcome of each of the twenty data checks on a freshly built warehouse."""
+    """The outcome of each of the twenty data checks on a freshly built warehouse.
+
+    A failed check stops nothing. Its offending rows are stored as ``check_violations``.
+    """
     warehouse = _landed_warehouse(spark, folder, output)
     warehouse.build()
     return warehouse.check().results
 
 
 def feed_to_call_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The whole job, from daily files and a port list in CSV to the stored, checked calls."""
+    """The whole job, from daily files and a port list in CSV to the stored, checked calls.
+
+    Returns the call table. Failed checks are logged and stored, and withhold no rows.
+    """
     archive = Archive(spark, folder)
     feed, days = DailyFeed.unpack(archive.reports, scratch_path(spark, "feed"))
     ports_csv = scratch_path(spark, "ports-csv")
@@ -40,7 +50,11 @@ def feed_to_call_facts(spark: SparkSession, folder: str, output: str | None = No
 
 
 def daily_call_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The calls after the daily run for the archive's last day, each with how it changed."""
+    """The calls after the daily run for the archive's last day, each with how it changed.
+
+    The table is first stored as of the day before. ``change_type`` is ``insert``, ``update`` or
+    ``unchanged``; calls that late reports did away with are gone.
+    """
     archive = Archive(spark, folder)
     warehouse = Warehouse(spark, output_root(spark, output))
     landed, areas = warehouse.landed, PortAreas.around(archive.ports)
@@ -59,7 +73,10 @@ def daily_call_upsert(spark: SparkSession, folder: str, output: str | None = Non
 def refresh_calls_after_reissue(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The inserts, updates and deletes that corrected and withdrawn files cause in the calls."""
+    """The inserts, updates and deletes that corrected and withdrawn files cause in the calls.
+
+    A call's id depends on its entry time, so a call whose entry moves is a delete and an insert.
+    """
     archive = Archive(spark, folder)
     warehouse = _landed_warehouse(spark, folder, output)
     calls = warehouse.live_calls()
@@ -72,7 +89,10 @@ def refresh_calls_after_reissue(
 
 
 def report_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each daily file's reports survive each stage on the way to a port call."""
+    """How many of each daily file's reports survive each stage on the way to a port call.
+
+    One row per file. From left to right the counts never grow, which shows where data is lost.
+    """
     archive = Archive(spark, folder)
     return funnel.report_funnel(archive.reports, archive.ports)
 
