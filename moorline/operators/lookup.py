@@ -36,15 +36,23 @@ class Lookup:
         """A lookup on a table that is computed now, once."""
         return cls.measure(materialize(table, label))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        settings = self.table.sparkSession.conf
+        limit = settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
+
+    def hinted(self) -> DataFrame:
+        """The table, marked so that Spark goes by the measured size and not by its own guess."""
+        return self.table.hint("broadcast" if self.is_small else "merge")
+
     def join(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", where: str = "true"
     ) -> DataFrame:
         """An inner, left, semi or anti join of ``rows``, on equal keys and a further condition."""
-        limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if self.size_bytes <= int(limit):
-            table = self.table.hint("broadcast")
-        elif rows.isStreaming:
-            table = self.table.hint("merge")
+        if self.is_small or rows.isStreaming:
+            table = self.hinted()
         else:
             rows, table = _salt_hot_keys(rows, self.table, list(on))
             on = [*on, "_salt"]

@@ -83,7 +83,7 @@ def feed_outages(spells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return (
         port_silences(spells, rules)
         .selectExpr("*", f"explode({periods}) AS spell")
-        .join(spells.withColumnRenamed("port_code", "other_port"), "spell")
+        .join(spells.withColumnRenamed("port_code", "other_port").hint("merge"), "spell")
         .where(inside)
         .groupBy("port_code", "silent_from", "silent_to")
         .agg(

@@ -1,4 +1,8 @@
-"""Finding and explaining visits that put one vessel in two places at once."""
+"""Finding and explaining visits that put one vessel in two places at once.
+
+The joins here are hinted as merge joins, because Spark would judge an exploded side by its size
+before the explosion, and might broadcast it.
+"""
 
 from datetime import timedelta
 
@@ -33,7 +37,7 @@ def overlapping_visits(visits: DataFrame) -> DataFrame:
     )
     starting = visits.selectExpr("mmsi", f"{day_of('entered_at')} AS day", f"{visit} AS later")
     return (
-        running.join(starting, ["mmsi", "day"])
+        running.join(starting.hint("merge"), ["mmsi", "day"])
         .where(
             "(earlier.entered_at, earlier.visit_id) < (later.entered_at, later.visit_id) "
             "AND later.entered_at < earlier.exited_at AND earlier.entered_at < later.exited_at"
@@ -115,7 +119,7 @@ def overlap_pings(
     )
     order = "PARTITION BY a_visit_id, b_visit_id ORDER BY observed_at, ping.port_code"
     return (
-        wanted.join(numbered.where("pair IS NULL"), ["mmsi", "lane", "number"])
+        wanted.join(numbered.where("pair IS NULL").hint("merge"), ["mmsi", "lane", "number"])
         .where("observed_at <= ends_at")
         .selectExpr("*", f"row_number() OVER ({order}) AS row_seq")
         .where(f"row_seq <= {limit}")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from moorline.functions.scalars import exprs
 from moorline.functions.times import day_of, days_touched, epoch_micros
+from moorline.operators.lookup import ROW_BYTES, Lookup
 from moorline.sources.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.moorline.heavyVesselRows"
@@ -256,10 +257,12 @@ class Timeline:
         """Pair each row with the periods of its vessel that hold its time, both ends included.
 
         A period is listed under every day it touches, so a row meets only that day's periods.
+        Spark's size estimate misses that growth, so the listing is measured.
         """
         daily_rows = rows.selectExpr("*", f"{day_of('observed_at')} AS _day")
         daily_periods = periods.selectExpr("*", f"explode({days_touched(start, end)}) AS _day")
-        paired = self.join(daily_rows, daily_periods, *also_on, "_day")
+        size = periods.selectExpr(f"sum({ROW_BYTES} * (date_diff({end}, {start}) + 1))").first()[0]
+        paired = self.join(daily_rows, Lookup(daily_periods, size or 0).hinted(), *also_on, "_day")
         return paired.where(f"observed_at BETWEEN {start} AND {end}").drop("_day")
 
     def _per_slice(self, sliced: DataFrame, within: Sequence[str], values: list[str]) -> DataFrame:

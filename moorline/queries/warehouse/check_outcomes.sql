@@ -1,4 +1,6 @@
-WITH counted (check_name, table_name, column_name, violations) AS (
+WITH usable_ports AS (
+    FROM ports WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND isfinite(radius_km) AND radius_km > 0
+), counted (check_name, table_name, column_name, violations) AS (
     SELECT 'not_null', 'clean_positions', * FROM (UNPIVOT (
         SELECT count(*) - count(COLUMNS(['mmsi', 'observed_at', 'lat', 'lon'])) AS '\0'
         FROM clean_positions) ON COLUMNS(*))
@@ -43,7 +45,7 @@ WITH counted (check_name, table_name, column_name, violations) AS (
     SELECT 'no_overlap', 'port_visits', '*', count(*) FROM check_overlapping_visits
     UNION ALL
     SELECT 'disjoint', 'ports', '*', count(*) // 2
-    FROM ports one, ports other
+    FROM usable_ports one, usable_ports other
     WHERE one != other
       AND km(one.lat, one.lon, other.lat, other.lon) < one.radius_km + other.radius_km
 )

@@ -10,6 +10,7 @@ from moorline.operators.boxes import PortAreas, filter_near_ports
 from moorline.operators.timeline import Timeline
 from moorline.sources.archive import Archive
 from moorline.sources.scratch import materialize, scratch_scope, shared_root
+from tests.rows import at, table
 
 
 @pytest.fixture
@@ -68,6 +69,18 @@ def test_ports_are_matched_by_a_hash_join(plan, archive):
     assert "BroadcastHashJoin [cell]" in matching and "NestedLoop" not in matching
 
 
+@pytest.mark.parametrize(("days", "join"), [(3, "BroadcastHashJoin"), (2_000_000, "SortMergeJoin")])
+def test_periods_are_broadcast_only_if_their_days_are_few(plan, spark, archive, days, join):
+    periods = table(
+        spark,
+        [{"mmsi": 1, "opens": at(), "closes": at(24 * days)}],
+        "mmsi long, opens timestamp_ntz, closes timestamp_ntz",
+    )
+    pings = cleaning.valid_reports(archive.reports)
+    paired = Timeline(shares={1: 4}).join_periods(pings, periods, "opens", "closes")
+    assert re.findall(r"\w+Join", plan(paired)) == [join]
+
+
 def test_only_the_columns_that_can_matter_are_read(plan, archive):
     fixes = cleaning.clean_positions(archive.reports, Timeline(), columns=["mmsi", *tracks.FIX])
     [schema] = re.findall(r"ReadSchema: struct<(.*)>", plan(fixes, "formatted"))
