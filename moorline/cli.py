@@ -94,7 +94,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made job on an archive folder."""
+    """Run a ready-made job on an archive or a warehouse."""
     result = all_queries()[args.name](spark, args.archive)
     if args.save:
         result.write.parquet(args.save)

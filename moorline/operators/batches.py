@@ -4,12 +4,10 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 import moorline
-from moorline.functions.geo import EARTH_RADIUS_KM
 
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -54,11 +52,3 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
         held.append(batch.slice(last_start))
     if held:
         yield pa.Table.from_batches(held)
-
-
-def arc_km(lat1: ArrayLike, lon1: ArrayLike, lat2: ArrayLike, lon2: ArrayLike) -> np.ndarray:
-    """Great-circle distances between arrays of points."""
-    north = np.sin(np.radians(lat2 - lat1) / 2) ** 2
-    east = np.sin(np.radians(lon2 - lon1) / 2) ** 2
-    spread = north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * east
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(spread, 1)))

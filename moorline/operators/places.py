@@ -26,6 +26,8 @@ from moorline.operators.tracks import FIX
 from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.scratch import materialize
 
+LOITERING_KNOTS = 2.0
+
 # In a crowded spot, each task compares the pings there with at most this many vessels.
 _VESSELS_PER_BLOCK = 64
 
@@ -172,7 +174,7 @@ def discover_stop_areas(
 def vessel_encounters(
     positions: DataFrame,
     approaches: CircleIndex,
-    max_knots: float = 2,
+    max_knots: float = LOITERING_KNOTS,
     max_km: float = 0.5,
     max_delay: timedelta = timedelta(minutes=10),
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from moorline.functions.ais import at_rest, is_jump
-from moorline.functions.geo import km_from, knots, wrap_degrees
+from moorline.functions.geo import EARTH_RADIUS_KM, km_from, knots, wrap_degrees
 from moorline.functions.scalars import exprs
 from moorline.functions.times import (
     day_of,
@@ -19,7 +19,7 @@ from moorline.functions.times import (
     period_number,
     period_start,
 )
-from moorline.operators.batches import arc_km, group_starts, map_groups_in_order, whole_groups
+from moorline.operators.batches import group_starts, map_groups_in_order, whole_groups
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
 from moorline.rules import DEFAULT_RULES, Rules
@@ -118,7 +118,7 @@ def _refine(
         progress = (time[undecided] - time[before]) / (time[after] - time[before])
         east = lon[after] - lon[before]
         east -= 360 * np.sign(east) * (np.abs(east) > 180)
-        error = arc_km(
+        error = _arc_km(
             lat[before] + (lat[after] - lat[before]) * progress,
             lon[before] + east * progress,
             lat[undecided],
@@ -131,3 +131,11 @@ def _refine(
         kept[undecided[culprits[group_starts(span[culprits])]]] = True
         undecided = undecided[failing & ~kept[undecided]]
     return kept
+
+
+def _arc_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Great-circle distances between arrays of points."""
+    north = np.sin(np.radians(lat2 - lat1) / 2) ** 2
+    east = np.sin(np.radians(lon2 - lon1) / 2) ** 2
+    spread = north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * east
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(spread, 1)))

@@ -14,6 +14,7 @@ from moorline.plans.checks import REPORT_TABLES, CheckReport, run_checks
 from moorline.plans.landing import land_date_range, land_day, landed_table
 from moorline.plans.refresh import CallTable
 from moorline.rules import DEFAULT_RULES, Rules
+from moorline.sources.archive import LANDED_REPORTS
 from moorline.sources.feed import DailyFeed, calendar
 from moorline.sources.files import Location
 from moorline.sources.ports import read_ports
@@ -95,7 +96,7 @@ class Warehouse:
     @property
     def landed(self) -> DayTable:
         """The near-port reports, by day."""
-        return landed_table(self.spark, f"{self.root}/landed_reports")
+        return landed_table(self.spark, f"{self.root}/{LANDED_REPORTS}")
 
     @property
     def live_calls_root(self) -> str:
@@ -142,7 +143,7 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make the stored tables available to ``spark.sql`` under their names."""
-        by_day = {"landed_reports": self.landed.read(), "live_calls": self.live_calls().read()}
+        by_day = {LANDED_REPORTS: self.landed.read(), "live_calls": self.live_calls().read()}
         for name, table in {**by_day, **self.tables(*REPORT_TABLES)}.items():
             table.createOrReplaceTempView(name)
 

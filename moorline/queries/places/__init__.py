@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moorline.operators import places, visits
 from moorline.operators.tracks import FIX
 from moorline.plans.model import TrafficModel
-from moorline.queries.support import unstored_pings
+from moorline.queries.support import slow_pings, unstored_pings
 from moorline.rules import DEFAULT_RULES
 from moorline.sources.archive import Archive
 
@@ -34,7 +34,7 @@ def nearest_zone_to_stops(spark: SparkSession, folder: str) -> DataFrame:
     A distance just over the radius means a circle that is too small, and a long one a missing
     circle.
     """
-    pings = unstored_pings(spark, folder, "mmsi", *FIX, "sog_knots")
+    pings = slow_pings(spark, folder, DEFAULT_RULES.rest_knots)
     return places.nearest_zone_to_stops(pings, Archive(spark, folder).geofences)
 
 
@@ -45,8 +45,7 @@ def vessel_encounters(spark: SparkSession, folder: str) -> DataFrame:
     That is where cargo can change ships without a port call.
     """
     approaches = visits.index_ports(Archive(spark, folder).ports, DEFAULT_RULES.port_margin_km)
-    pings = unstored_pings(spark, folder, "mmsi", *FIX, "sog_knots")
-    return places.vessel_encounters(pings, approaches)
+    return places.vessel_encounters(slow_pings(spark, folder, places.LOITERING_KNOTS), approaches)
 
 
 def traffic_density_grid(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ def stream_land_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Land reports exactly once from a stream, and describe the table by day and vessel."""
     archive = Archive(spark, folder)
     job = LandingStream(scratch_path(spark, "stream"), archive.ports)
-    landed = job.catch_up(read_report_stream(spark, archive.glob("ais_reports")))
+    landed = job.catch_up(read_report_stream(spark, archive.stream_path("ais_reports")))
     return landed.groupBy("file_date", "mmsi").agg(
         *exprs(
             "count(*) AS landed_rows",

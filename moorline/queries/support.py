@@ -29,3 +29,13 @@ def raw_reports(spark: SparkSession, folder: str) -> tuple[DataFrame, Timeline]:
 def unstored_pings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """An archive's clean pings, for jobs that read them only once; all columns by default."""
     return clean_positions(*raw_reports(spark, folder), columns=columns or schemas.POSITIONS.names)
+
+
+def slow_pings(spark: SparkSession, folder: str, knots: float) -> DataFrame:
+    """Vessel, time, place and speed of an archive's pings below a speed.
+
+    The slowest of conflicting reports wins, so faster ones can already be left out at the scan.
+    """
+    reports = Archive(spark, folder).reports.where(f"sog < {knots}")
+    columns = ["mmsi", "observed_at", "lat", "lon", "sog_knots"]
+    return clean_positions(reports, Timeline.measure(reports, "base_date_time"), columns=columns)

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moorline import schemas
+from moorline.sources.files import Location
+
+LANDED_REPORTS = "landed_reports"
+
+_IN_A_WAREHOUSE = {"ais_reports": LANDED_REPORTS, "ports": "ports"}
 
 
 @dataclass(frozen=True)
 class Archive:
-    """The five input tables, each a Parquet file or folder named ``<table>.parquet``."""
+    """The five input tables, each a Parquet file or folder named ``<table>.parquet``.
+
+    The root of a warehouse serves too, with its landed reports and its port list.
+    """
 
     spark: SparkSession
     folder: str
@@ -40,9 +48,17 @@ class Archive:
         """A long list of circles: berths, terminals, anchorages and sea areas."""
         return self._read("geofences", schemas.GEOFENCES)
 
-    def glob(self, table: str) -> str:
-        """A pattern that matches just one table. Streams accept it even for a single file."""
-        return f"{self.folder}/{{{table}}}.parquet"
+    def stream_path(self, table: str) -> str:
+        """Where a stream finds a table. Streams accept a single file only as a glob pattern."""
+        name = self._name(table)
+        is_file = Location(self.spark, f"{self.folder}/{name}").is_file()
+        return f"{self.folder}/{{{name}}}" if is_file else f"{self.folder}/{name}"
+
+    def _name(self, table: str) -> str:
+        name = _IN_A_WAREHOUSE.get(table)
+        if name and Location(self.spark, f"{self.folder}/{LANDED_REPORTS}").exists():
+            return name
+        return f"{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{self._name(table)}")

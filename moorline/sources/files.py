@@ -18,6 +18,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file is there, rather than a folder or nothing."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
@@ -28,6 +32,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def parents_of_matches(self) -> list[str]:
+        """Taking the path as a glob pattern, the names of the folders in which it finds a match."""
+        matches = self._files.globStatus(self._path) or []
+        return [match.getPath().getParent().getName() for match in matches]
+
     def any_data_file(self) -> str | None:
         """Path of one of the folder's visible files, if it has any."""
         if not self.exists():

@@ -82,13 +82,7 @@ class DayTable:
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
-        prefix = f"{self.day_column}="
-        names = Location(self.spark, self.path).children()
-        return sorted(
-            date.fromisoformat(name.removeprefix(prefix))
-            for name in names
-            if name.startswith(prefix)
-        )
+        return self._days_among(Location(self.spark, self.path).children())
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``days``, and leave every other day alone.
@@ -113,13 +107,20 @@ class DayTable:
         writer = rows.selectExpr(*self.schema.names).write.options(partitionOverwriteMode="static")
         writer.parquet(self.path, "overwrite", self.day_column, COMPRESSION)
 
-    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream batch's rows to their days. Adding the same batch again changes nothing."""
+    def add_batch(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Add a stream batch's rows to their days, and return those. A repeat changes nothing."""
         self._overwrite_partitions(rows.selectExpr("*", f"{batch_id} AS batch"), "batch")
+        written = Location(self.spark, f"{self.path}/*/batch={batch_id}")
+        return self._days_among(written.parents_of_matches())
 
     def _overwrite_partitions(self, rows: DataFrame, *subfolders: str) -> None:
         laid_out = rows.selectExpr(*self.schema.names, *subfolders)
         overwrite_partitions(laid_out, self.path, self.day_column, *subfolders)
 
+    def _days_among(self, names: list[str]) -> list[date]:
+        prefix = f"{self.day_column}="
+        values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return sorted(map(date.fromisoformat, values))
+
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day}"

@@ -12,6 +12,7 @@ from moorline.operators.boxes import PortAreas, filter_near_ports
 from moorline.plans.landing import landed_table
 from moorline.plans.refresh import CallTable
 from moorline.rules import DEFAULT_RULES, Rules
+from moorline.sources.archive import LANDED_REPORTS
 from moorline.sources.scratch import scratch_scope
 from moorline.sources.tables import COMPRESSION, distinct_days
 
@@ -78,12 +79,12 @@ class LandingStream(StreamJob):
     """
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(schemas.REPORTS).parquet(f"{self.root}/landed_reports")
+        return self.spark.read.schema(schemas.REPORTS).parquet(f"{self.root}/{LANDED_REPORTS}")
 
     def _writer(self, reports: DataFrame) -> DataStreamWriter:
         near = filter_near_ports(reports, PortAreas.around(self.ports, self.rules))
         writer = near.writeStream.format("parquet").partitionBy("file_date")
-        return writer.options(path=f"{self.root}/landed_reports", compression=COMPRESSION)
+        return writer.options(path=f"{self.root}/{LANDED_REPORTS}", compression=COMPRESSION)
 
 
 class UpsertJob(StreamJob):
@@ -107,12 +108,12 @@ class CallStream(UpsertJob):
     def __init__(self, root: str, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(root, ports, rules)
         self._areas = PortAreas.around(ports, rules)
-        self._landed = landed_table(self.spark, f"{root}/landed_reports")
+        self._landed = landed_table(self.spark, f"{root}/{LANDED_REPORTS}")
         self._calls = CallTable(root, ports, rules)
 
     def result(self) -> DataFrame:
         return self._calls.read()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._landed.add_batch(filter_near_ports(batch, self._areas), batch_id)
-        self._calls.refresh(self._landed, distinct_days(batch, "file_date"))
+        days = self._landed.add_batch(filter_near_ports(batch, self._areas), batch_id)
+        self._calls.refresh(self._landed, days)

@@ -51,18 +51,16 @@ class PingView(UpsertJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         timely = batch.where(f"NOT {self.too_late}").selectExpr("*", f"{_REPORT_DAY} AS day")
-        days, newest_file = timely.selectExpr("collect_set(day)", "max(file_date)").first()
-        self.journal.add_batch(timely, batch_id)
-        self._update(days, newest_file, batch_id)
+        self._update(self.journal.add_batch(timely, batch_id), batch_id)
 
     @abstractmethod
-    def _update(self, days: list[date], newest_file: date | None, batch_id: int) -> None:
+    def _update(self, days: list[date], batch_id: int) -> None:
         """Recompute what depends on ``days``, to which the batch has added reports."""
 
-    def _pings(self, days: Collection[date]) -> tuple[DataFrame, Timeline]:
+    def _pings(self, days: Collection[date], *also: str) -> tuple[DataFrame, Timeline]:
         reports = self.journal.read(days)
         timeline = Timeline.measure(reports, "base_date_time")
-        return clean_positions(reports, timeline, self.rules, self.ping_columns), timeline
+        return clean_positions(reports, timeline, self.rules, [*self.ping_columns, *also]), timeline
 
     def _day_table(self, name: str, schema: StructType) -> DayTable:
         layout = schemas.layout(schema, day=DateType)
@@ -76,7 +74,7 @@ class DailyView(PingView):
     def derive(self, pings: DataFrame) -> DataFrame:
         """The rows, with their ``day``, for all pings of some days."""
 
-    def _update(self, days: list[date], newest_file: date | None, batch_id: int) -> None:
+    def _update(self, days: list[date], batch_id: int) -> None:
         pings, _ = self._pings(days)
         self.table.replace_days(self.derive(pings), days)
 
@@ -106,7 +104,7 @@ class RunningView(PingView):
         """Replace the part of the table that could still change."""
         self.table.replace_days(rows, open_days)
 
-    def _update(self, days: list[date], newest_file: date | None, batch_id: int) -> None:
+    def _update(self, days: list[date], batch_id: int) -> None:
         before, after = (
             self._day_table(f"memory/{slot % 2}", self.memory_schema)
             for slot in (batch_id - 1, batch_id)
@@ -116,13 +114,15 @@ class RunningView(PingView):
         memory = before.read(usable).drop("day")
 
         open_days = [day for day in self.journal.days() if day >= first_open]
-        pings, timeline = self._pings(open_days)
-        pings = materialize(pings, "open-pings")
+        pings, timeline = self._pings(open_days, "source_date")
+        stored = materialize(pings, "open-pings")
+        pings = stored.drop("source_date")
         self.publish(self.derive(pings, memory, timeline), open_days, first_open)
 
         # The day of the latest ping stays open, so the open days always tell the stream's time.
-        latest = pings.selectExpr(f"max({day_of('observed_at')})").first()[0]
-        if latest and newest_file:
+        newest = stored.selectExpr(f"max({day_of('observed_at')})", "max(source_date)")
+        latest, newest_file = newest.first()
+        if latest:
             horizon = newest_file - timedelta(days=self.rules.max_days_late)
             first_open = max(first_open, min(horizon, latest))
         settled = pings.where(f"{day_of('observed_at')} < DATE '{first_open}'")

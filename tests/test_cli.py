@@ -27,6 +27,9 @@ def test_run_query_check_and_update(spark, moorline, tmp_path, capsys):
     moorline("sql", "SELECT port_name || ' ' || at_rest_hours FROM port_call_facts")
     assert "Home 0.75" in capsys.readouterr().out
 
+    main(["query", "rest_episodes", f"--archive={tmp_path}/warehouse"])
+    assert "0.75" in capsys.readouterr().out
+
     moorline("update", source, "--start=2024-01-15", f"--save={tmp_path}/changes")
     changes = spark.read.parquet(f"{tmp_path}/changes")
     assert values(changes, "at_rest_hours", "change_type") == [(3.0, "insert")]
