@@ -107,10 +107,10 @@ def deduplicate_pings(
     """Keep the preferred report for each vessel and time.
 
     Ties are broken only as far as the last of the ``needed`` columns. Later columns can't change
-    those, so they needn't be read or shuffled; the caller must not use them.
+    those, so they are dropped, and never read or shuffled.
     """
     depth = max((PREFERENCE.index(name) + 1 for name in needed if name in PREFERENCE), default=1)
-    return timeline.first_per_instant(rows, PREFERENCE[:depth])
+    return timeline.first_per_instant(rows.drop(*PREFERENCE[depth:]), PREFERENCE[:depth])
 
 
 def clean_positions(

@@ -100,10 +100,13 @@ def contradictory_visits(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
 
 def repeated_reports(reports: DataFrame) -> DataFrame:
-    """Every vessel and time that has several valid raw reports, and the files that hold them."""
+    """Every vessel and time that has several valid raw reports, and the files that hold them.
+
+    A key's set of files has at most one entry per day, and saves a distinct count's extra shuffle.
+    """
     return check_one_ping_per_timestamp(
         valid_reports(reports),
-        "count(DISTINCT source_date) AS file_count",
+        "bigint(size(collect_set(source_date))) AS file_count",
         "min(source_date) AS first_file_date",
         "max(source_date) AS last_file_date",
     )

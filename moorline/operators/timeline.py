@@ -270,7 +270,7 @@ class Timeline:
 
         The hint lets the join back reuse the partitioning and order of the window before it.
         """
-        heavy = sliced.where(_is_one_of(self.slice_bits))
+        heavy = sliced.where(self.is_sliced)
         return heavy.groupBy(*self.keys(*within)).agg(*exprs(*values)).hint("merge")
 
     def _added_keys(self, rows: DataFrame) -> list[str]:

@@ -16,7 +16,8 @@ log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
-REPORT_TABLES = _RESULTS, _VIOLATIONS = "check_results", "check_violations"
+RESULTS_TABLE = "check_results"
+VIOLATIONS_TABLE = "check_violations"
 
 _IDENTITY = ["check_name", "table_name", "column_name"]
 
@@ -125,9 +126,9 @@ def run_checks(
             ran = False
         roster.append(f"struct({', '.join(check.labels())}, {ran} AS ran)")
 
-    violations = store.write(_VIOLATIONS, reduce(DataFrame.union, found).hint("rebalance"))
+    violations = store.write(VIOLATIONS_TABLE, reduce(DataFrame.union, found).hint("rebalance"))
     results = store.write(
-        _RESULTS,
+        RESULTS_TABLE,
         spark.sql(f"SELECT inline(array({', '.join(roster)}))")
         .join(violations.groupBy(*_IDENTITY).count(), _IDENTITY, "left")
         .selectExpr(

@@ -10,7 +10,7 @@ from moorline import schemas
 from moorline.operators import calls, cleaning, tracks, vessels, visits
 from moorline.operators.boxes import PortAreas
 from moorline.operators.timeline import Timeline
-from moorline.plans.checks import REPORT_TABLES, CheckReport, run_checks
+from moorline.plans.checks import RESULTS_TABLE, VIOLATIONS_TABLE, CheckReport, run_checks
 from moorline.plans.landing import land_date_range, land_day, landed_table
 from moorline.plans.refresh import CallTable
 from moorline.rules import DEFAULT_RULES, Rules
@@ -144,7 +144,7 @@ class Warehouse:
     def register_views(self) -> None:
         """Make the stored tables available to ``spark.sql`` under their names."""
         by_day = {LANDED_REPORTS: self.landed.read(), "live_calls": self.live_calls().read()}
-        for name, table in {**by_day, **self.tables(*REPORT_TABLES)}.items():
+        for name, table in {**by_day, **self.tables(RESULTS_TABLE, VIOLATIONS_TABLE)}.items():
             table.createOrReplaceTempView(name)
 
     def check(self) -> CheckReport:
