@@ -27,6 +27,9 @@ SYMPTOMS = {
     "offshore_rest_share": 0.15,
 }
 
+# Every day is credited with this many, so that one turn or bad fix can't mark a day of few pings.
+_SOUND_STEPS = 4
+
 # A normal distribution's 90th percentile lies this many standard deviations above its median.
 _NORMAL_P90 = 1.2816
 
@@ -65,11 +68,10 @@ def daily_symptoms(
                 "count(*) AS ping_count",
                 f"avg(abs(knots_from_prev - {reported})) FILTER (WHERE {telling}) "
                 "AS speed_mismatch_knots",
-                # Two imagined steps on course keep a single turn from marking a quiet day.
                 f"sum({off_course}) FILTER (WHERE {sailing} AND cog_deg >= 0 AND cog_deg < 360) "
-                f"/ (count_if({sailing}) + 2) AS course_mismatch_deg",
+                f"/ (count_if({sailing}) + {_SOUND_STEPS}) AS course_mismatch_deg",
                 f"avg(knots_from_prev) FILTER (WHERE {sailing}) AS cruising_knots",
-                f"count_if({is_jump(rules)}) / count(*) AS jump_share",
+                f"count_if({is_jump(rules)}) / (count(*) + {_SOUND_STEPS}) AS jump_share",
                 f"max(IF({gap} > 24, 24, {gap})) AS longest_gap_hours",
             )
         )
