@@ -24,11 +24,7 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
 
     ``edges`` has two columns, each holding values of the column ``node``.
     """
-    links = _merge_within_tasks(
-        edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    )
-    while not _are_stars(links):
-        links = _merge_within_tasks(_small_star(materialize(_large_star(links), "links")))
+    links = star_links(edges)
     leaves = Lookup.store(links.groupBy("low").count().toDF("component", "_leaves"), "star-sizes")
     labelled = nodes.join(links, F.expr(f"{node} = high"), "left").selectExpr(
         "* EXCEPT (high, low)", f"coalesce(low, {node}) AS component"
@@ -38,6 +34,19 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     )
 
 
+def star_links(edges: DataFrame) -> DataFrame:
+    """A stored link from each node (``high``) to the smallest other one it reaches (``low``).
+
+    The smallest node of a component has no link of its own.
+    """
+    links = _merge_within_tasks(
+        edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    )
+    while not _are_stars(links):
+        links = _merge_within_tasks(_small_star(materialize(_large_star(links), "links")))
+    return links
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
     around = _smallest_neighbours(links, "low").join(links, ["low"], "left")
