@@ -1,8 +1,9 @@
 """Severity of toxic text, by cumulative-link ordinal regression on sparse word features.
 
 The model is that of McCullagh, "Regression Models for Ordinal Data" (1980). One set of weights
-gives each text a score, and ``P(grade > k) = sigmoid(score - thresholds[k])``. Features say only
-whether a word or a word's stem occurs, so a long text can't dilute an insult.
+gives each text a score, and ``P(grade > k) = sigmoid(score - thresholds[k])``. Features are the
+damped counts of words and of their stems. They aren't divided by the length of the text, so a long
+one can't dilute an insult.
 """
 
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from moorline.llm.frames import annotate, text_slices
 from moorline.llm.training import Sample, descend, sigmoid
 from moorline.llm.words import LETTERS, Words, owners_of, sorted_set, span_hashes
 
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 5, 7)
 _SIEVE_SIZE = np.uint64(2**20)
 
 
@@ -29,15 +30,18 @@ class SeverityModel:
     grades: np.ndarray
     thresholds: np.ndarray
 
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The weighted sum of each text's features, which all thresholds share."""
+        rows, columns, values = _occurrences(texts, self.features)
+        return np.bincount(rows, values * self.weights[columns], len(texts))
+
     def exceedances(self, texts: pa.Array) -> np.ndarray:
         """For each text and each grade but the highest, the probability of a higher grade."""
-        rows, columns = _occurrences(texts, self.features)
-        scores = np.bincount(rows, self.weights[columns], len(texts))
-        return sigmoid(scores[:, None] - self.thresholds)
+        return sigmoid(self.scores(texts)[:, None] - self.thresholds)
 
 
 def fit_severity_model(
-    sample: Sample, max_features: int = 2000, shrinkage: float = 0.02, steps: int = 400
+    sample: Sample, max_features: int = 2000, lasso: float = 0.2, ridge: float = 0.02
 ) -> SeverityModel:
     """Fit on a sample whose labels are integer grades, the lowest of which means harmless.
 
@@ -50,41 +54,39 @@ def fit_severity_model(
         nothing = np.array([])
         return SeverityModel(nothing.astype(np.uint64), nothing, np.append(grades, 0)[:1], nothing)
     features = _telling_features(sample.texts, classes > 0, max_features)
-    rows, columns = _occurrences(sample.texts, features)
+    rows, columns, values = _occurrences(sample.texts, features)
 
-    # The first threshold is free, and each further one lies an exponential above the last.
+    # Weights are squares and the steps between thresholds are exponentials, so both stay positive.
     roots, spacing = np.ones(len(features)), np.zeros(len(grades) - 1)
 
     def thresholds() -> np.ndarray:
         return np.cumsum(np.concatenate([spacing[:1], np.exp(spacing[1:])]))
 
     def gradients() -> list[np.ndarray]:
-        scores = np.bincount(rows, roots[columns] ** 2, len(classes))
+        scores = np.bincount(rows, values * roots[columns] ** 2, len(classes))
         edges = np.concatenate([[-np.inf], thresholds(), [np.inf]])
         below, upto = sigmoid(edges[classes] - scores), sigmoid(edges[classes + 1] - scores)
         likelihood = np.maximum(upto - below, 1e-12)
         by_edge = np.bincount(classes, below * (1 - below) / likelihood, len(edges))
         by_edge -= np.bincount(classes + 1, upto * (1 - upto) / likelihood, len(edges))
         by_spacing = np.cumsum(by_edge[-2:0:-1])[::-1] * np.concatenate([[1], np.exp(spacing[1:])])
-        by_weight = np.bincount(columns, (1 - upto - below)[rows], len(features))
-        return [2 * roots * (by_weight + shrinkage * roots**2), by_spacing]
+        by_weight = np.bincount(columns, values * (1 - upto - below)[rows], len(features))
+        return [2 * roots * (by_weight + lasso + ridge * roots**2), by_spacing]
 
-    descend([roots, spacing], gradients, steps, rate=0.1)
+    descend([roots, spacing], gradients, steps=400, rate=0.1)
     return SeverityModel(features, roots**2, grades, thresholds())
 
 
-def grade_flags(sample: Sample, levels: int = 3, max_features: int = 2000) -> Sample:
+def grade_flags(sample: Sample, levels: int = 3) -> Sample:
     """Turn yes-or-no labels into grades, for corpora whose raters gave no severity.
 
-    Unflagged texts get 0. Flagged ones get 1 to ``levels`` in about equal parts, by how many
-    different features they have that are typical of flagged texts.
+    Unflagged texts get 0. Flagged ones get 1 to ``levels`` in about equal parts, by their score
+    under a model of the flags alone.
     """
     flagged = sample.labels.astype(bool)
     if not flagged.any():
         return sample
-    features = _telling_features(sample.texts, flagged, max_features)
-    rows, _ = _occurrences(sample.texts.filter(flagged), features)
-    evidence = np.bincount(rows, minlength=flagged.sum())
+    evidence = fit_severity_model(sample).scores(sample.texts.filter(flagged))
     cuts = np.unique(np.quantile(evidence, np.arange(1, levels) / levels, method="lower"))
     grades = np.zeros(len(flagged), np.int32)
     grades[flagged] = 1 + np.searchsorted(cuts, evidence)
@@ -116,13 +118,13 @@ def grade_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words and of their stems, and each text's bounds among them."""
     words = Words.find(pc.utf8_lower(texts), LETTERS)
-    stem_ends = np.minimum(words.ends, words.starts + _STEM_BYTES)
-    stems = span_hashes(words.data, words.starts, stem_ends)
-    return np.column_stack([words.hashes(), stems]).ravel(), 2 * words.bounds
+    ends = [words.ends, *(np.minimum(words.ends, words.starts + size) for size in _STEM_BYTES)]
+    hashes = [span_hashes(words.data, words.starts, end) for end in ends]
+    return np.column_stack(hashes).ravel(), len(ends) * words.bounds
 
 
-def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the ones in the matrix of texts by ``features``."""
+def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows, columns and values of the sparse matrix of texts by ``features``."""
     sieve = np.zeros(_SIEVE_SIZE, bool)
     sieve[features & (_SIEVE_SIZE - 1)] = True
     cells = [np.array([], np.int64)]
@@ -132,7 +134,8 @@ def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.
         columns = np.searchsorted(features[:-1], hashes[places])
         rows = part.start + owners_of(bounds)[places]
         cells.append((rows << 32 | columns)[features[columns] == hashes[places]])
-    return np.divmod(sorted_set(np.concatenate(cells)), 2**32)
+    filled, counts = np.unique(np.concatenate(cells), return_counts=True)
+    return *np.divmod(filled, 2**32), 1 + np.log(counts)
 
 
 def _telling_features(texts: pa.Array, flagged: np.ndarray, most: int) -> np.ndarray:
@@ -145,12 +148,12 @@ def _telling_features(texts: pa.Array, flagged: np.ndarray, most: int) -> np.nda
         found += map(sorted_set, np.split(hashes, bounds[1:-1]))
     candidates, hits = np.unique(np.concatenate(found), return_counts=True)
     candidates, hits = candidates[hits > 1], hits[hits > 1]
-    _, columns = _occurrences(texts.filter(~flagged), candidates)
+    _, columns, _ = _occurrences(texts.filter(~flagged), candidates)
     misses = np.bincount(columns, minlength=len(candidates))
 
-    # The log-likelihood ratio against chance must beat what the luckiest candidate would reach.
+    # The more candidates there are, the higher the likelihood ratio that one reaches by luck.
     share, chance = hits / (hits + misses), flagged.mean()
     ratio = hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance) + 1e-300)
     is_typical = share * (1 - chance) >= 10 * chance * (1 - share)
-    telling = np.flatnonzero(is_typical & (ratio > np.log(max(len(candidates), 1))))
+    telling = np.flatnonzero(is_typical & (2 * ratio > np.log(max(len(candidates), 1))))
     return np.sort(candidates[telling[np.argsort(-ratio[telling], kind="stable")[:most]]])
