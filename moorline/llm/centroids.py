@@ -47,10 +47,11 @@ class CentroidGraph:
         nearest = nearest[rows[:, None], distances[rows[:, None], nearest].argsort(axis=1)]
         chosen, used = np.full((len(vectors), replicas), -1, np.int32), np.ones(len(vectors), int)
         chosen[:, 0] = nearest[:, 0]
+        farthest = _BOUNDARY_RATIO * distances[rows, nearest[:, 0]]
         for candidate in nearest.T[1:]:
             distance = distances[rows, candidate]
             between = 1 - np.einsum("nrd,nd->nr", self.centroids[chosen], self.centroids[candidate])
-            takes = (used < replicas) & (distance <= _BOUNDARY_RATIO * distances[rows, chosen[:, 0]])
+            takes = (used < replicas) & (distance <= farthest)
             takes &= ((between >= distance[:, None]) | (chosen < 0)).all(axis=1)
             chosen[takes, used[takes]] = candidate[takes]
             used += takes

@@ -77,7 +77,8 @@ def annotate(
     layout = to_arrow_schema(result)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(compute(texts[part]), schema=layout) for part in text_slices(texts)]
+        computed = (compute(texts[part]) for part in text_slices(texts))
+        parts = [pa.record_batch(columns, schema=layout) for columns in computed]
         return pa.concat_batches(parts).to_struct_array()
 
     return with_fields(documents, arrow_function(over_slices, result)(F.expr("string(text)")))

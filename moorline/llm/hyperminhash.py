@@ -47,13 +47,13 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def lending_order() -> np.ndarray:
+def _lending_order() -> np.ndarray:
     """For each attempt and bucket, the bucket that it tries to borrow from."""
     draws = scramble(np.arange(1, BUCKETS**2 + 1, dtype=np.uint64)).reshape(BUCKETS, BUCKETS)
     return draws.argsort(axis=0).astype(np.uint8)
 
 
-_LENDERS = lending_order()
+_LENDERS = _lending_order()
 
 
 @dataclass(frozen=True)

@@ -96,8 +96,8 @@ def drop_unidentified(
     documents: DataFrame, model: LanguageModel, min_confidence: float = 0.6
 ) -> DataFrame:
     """The rows that :func:`identify_language` doesn't reject, with their columns unchanged."""
-    judged = identify_language(documents.selectExpr("struct(*) AS row", "text"), model, min_confidence)
-    return judged.where("NOT rejected").select("row.*")
+    rows = documents.selectExpr("struct(*) AS row", "text")
+    return identify_language(rows, model, min_confidence).where("NOT rejected").select("row.*")
 
 
 def subword_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -118,7 +118,8 @@ def _draw_subwords(texts: pa.Array, random: np.random.Generator) -> tuple[np.nda
     """Random subwords of each text, and how many it has in all."""
     draws, sizes = [], []
     for part in text_slices(texts):
-        by_length = [np.split(found, bounds[1:-1]) for found, bounds in subword_buckets(texts[part])]
+        subwords = subword_buckets(texts[part])
+        by_length = [np.split(buckets, bounds[1:-1]) for buckets, bounds in subwords]
         for buckets in map(np.concatenate, zip(*by_length, strict=True)):
             draws.append(buckets[random.integers(len(buckets), size=_DRAWS)].astype(np.int32))
             sizes.append(len(buckets))

@@ -59,7 +59,8 @@ def share_targets(
     shares = {place: Fraction(weight) for place, weight in enumerate(weights) if weight > 0}
     targets, open_weight = [Fraction(0)] * len(sizes), sum(shares.values())
     for place in sorted(shares, key=lambda place: sizes[place] / shares[place]):
-        targets[place] = min(budget * shares[place] / open_weight, Fraction(max_copies * sizes[place]))
+        limit = Fraction(max_copies * sizes[place])
+        targets[place] = min(budget * shares[place] / open_weight, limit)
         budget, open_weight = budget - targets[place], open_weight - shares[place]
     return targets
 
@@ -137,7 +138,8 @@ def _fit_chances(units: DataFrame, quotas: dict[str | None, _Quota]) -> None:
     """
     unsettled = list(quotas.values())
     while unsettled:
-        sums = _with_quotas(units, unsettled).groupBy("source").agg(
+        by_source = _with_quotas(units, unsettled).groupBy("source")
+        sums = by_source.agg(
             F.expr(f"sum(IF({_CHANCE} = 1, size, 0))"),
             F.expr(f"sum(IF({_CHANCE} = 1, 0, CAST(size * preference AS DECIMAL(38, 12))))"),
         )

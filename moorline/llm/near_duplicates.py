@@ -91,7 +91,8 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = equal_sets.agg(F.min(F.struct(*KEY)).alias("first"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    labelled = _with_components(nodes.select("node", "content", "first"), _link(nodes, texts, similarity))
+    stars = _link(nodes, texts, similarity)
+    labelled = _with_components(nodes.select("node", "content", "first"), stars)
     firsts = materialize(labelled.groupBy("component").agg(F.min("first").alias("first")), "firsts")
     by_content = labelled.drop("first").join(firsts, "component")
     return sketches.join(by_content, "content", "left").selectExpr(
@@ -132,7 +133,9 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     described = homes.join(nodes, "node").selectExpr("* EXCEPT (content, first)", "first.*")
     candidates = materialize(texts.join(described.hint("shuffle_hash"), KEY), "candidates")
 
-    asking = candidates.selectExpr("block AS tile", "node", "node AS component", "pivots AS partners")
+    asking = candidates.selectExpr(
+        "block AS tile", "node", "node AS component", "pivots AS partners"
+    )
     asked = candidates.selectExpr("block", "explode(pivots) AS pivot").selectExpr(
         "block", "pivot", "pivot", "CAST(NULL AS array<bigint>)"
     )
@@ -148,10 +151,11 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _shared_buckets(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node's buckets that hold others too, with their size, least node, and its block there."""
+    """Each node's shared buckets, with their size and smallest node, and its block in each."""
     band = f"substring(registers, 1 + band * {2 * BAND_REGISTERS}, {2 * BAND_REGISTERS})"
-    bands = nodes.selectExpr("node", "n_shingles", "registers", f"explode(sequence(0, {BANDS - 1})) AS band")
-    bands = bands.selectExpr("node", "n_shingles", f"xxhash64({band}) & {~_BAND_MASK} | band AS bucket")
+    bands = nodes.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band").selectExpr(
+        "node", "n_shingles", f"(xxhash64({band}) & {~_BAND_MASK}) | band AS bucket"
+    )
     blocks = f"ceil(greatest(count(*) / {block_nodes}, sum(n_shingles) / {_BLOCK_SHINGLES}))"
     buckets = bands.groupBy("bucket").agg(
         *exprs("min(node) AS pivot", "count(*) AS size", f"{blocks} AS blocks")
@@ -204,7 +208,7 @@ def _propose(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _likely_pairs(tiles: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of different groups whose estimate is high enough, each pair in its first bucket only."""
+    """Rows of different groups with a high enough estimate, each pair in its first bucket."""
     tile, side, band, component, sizes = (
         tiles[name].to_numpy() for name in ("tile", "side", "band", "component", "n_shingles")
     )
@@ -219,7 +223,8 @@ def _likely_pairs(tiles: pa.Table, similarity: Similarity) -> tuple[np.ndarray,
     for rows in np.split(np.arange(len(tile)), chunks[1:]):
         bounds = bounds_of(counts[rows])
         owners = owners_of(bounds)
-        pairs = np.array([rows[owners], firsts[rows[owners]] + np.arange(len(owners)) - bounds[owners]])
+        steps = np.arange(len(owners)) - bounds[owners]
+        pairs = np.array([rows[owners], firsts[rows[owners]] + steps])
         pairs = pairs[:, np.not_equal(*component[pairs]) & similarity.sizes_allow(*sizes[pairs])]
         pairs = pairs[:, sketches.first_shared_band(*pairs) == band[pairs[0]]]
         found.append(pairs[:, sketches.may_reach(*pairs, similarity.percent / 100)])
@@ -280,7 +285,8 @@ def _confirmed_links(tiles: pa.Table, similarity: Similarity) -> pa.RecordBatch:
 
     for start in range(0, proposed.shape[1], _PAIRS_AT_ONCE):
         pairs = proposed[:, start : start + _PAIRS_AT_ONCE]
-        for left, right in pairs[:, sketches.may_reach(*pairs, similarity.percent / 100)].T.tolist():
+        likely = pairs[:, sketches.may_reach(*pairs, similarity.percent / 100)]
+        for left, right in likely.T.tolist():
             low, high = sorted((root(components[left]), root(components[right])))
             if low != high and similarity.links(sets[left], sets[right]):
                 parents[high] = low

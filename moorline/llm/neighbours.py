@@ -155,7 +155,8 @@ class VectorIndex:
                 near, distances = graph.search(vectors, probe.lists)
                 rows_before = residents[near].cumsum(axis=1) - residents[near]
                 reads = (distances / distances[:, :1] <= probe.ratio) | (rows_before <= k)
-                yield rows.take(np.nonzero(reads)[0]).append_column("list_id", pa.array(near[reads]))
+                row, _ = np.nonzero(reads)
+                yield rows.take(row).append_column("list_id", pa.array(near[reads]))
 
         return map_batches(_marked(queries), route, _columns(queries))
 
@@ -206,7 +207,9 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _nearest(queries: pa.Table, stored: pa.Table | pa.RecordBatch, dimensions: int, k: int) -> pa.Table:
+def _nearest(
+    queries: pa.Table, stored: pa.Table | pa.RecordBatch, dimensions: int, k: int
+) -> pa.Table:
     """The ``k`` best of ``stored`` for each query.
 
     A matrix product makes the shortlist. Its last bits depend on a row's place in the matrix, so
@@ -230,7 +233,9 @@ def _nearest(queries: pa.Table, stored: pa.Table | pa.RecordBatch, dimensions: i
     return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 
 
-def _cosines(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _cosines(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     scores = np.empty(len(rows))
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
         part = slice(start, start + _PAIRS_AT_ONCE)

@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType
 
 from moorline.llm.frames import map_groups, text_slices
 from moorline.llm.tokenization import ENCODER_SLICE_BYTES, TokenizerFile
 from moorline.llm.words import bounds_of, owners_of
 from moorline.operators.batches import map_batches
+from moorline.schemas import layout
 from moorline.sources.scratch import materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -66,8 +67,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 10_000) ->
         return ordered.append_column("sequence_id", [ids]).append_column("offset", [offsets])
 
     dealt = stored.selectExpr(f"pmod(xxhash64(position), {shards}) AS shard", "row")
-    placed = StructType(list(stored.schema["row"].dataType))
-    return map_groups(dealt, ["shard"], pack, placed.add("sequence_id", "long").add("offset", "long"))
+    placed = layout(stored.schema["row"].dataType, sequence_id=LongType, offset=LongType)
+    return map_groups(dealt, ["shard"], pack, placed)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ class QualityModel:
         return (hidden * weights).sum(axis=1) + bias
 
 
-def fit_word_vectors(documents: DataFrame, buckets: int = 2**15, dimensions: int = 64) -> np.ndarray:
+def fit_word_vectors(
+    documents: DataFrame, buckets: int = 2**15, dimensions: int = 64
+) -> np.ndarray:
     """A unit vector for each hash bucket of tokens, from the neighbours in all texts.
 
     Each task adds up a table of fixed size in integers, so the result doesn't depend on how the

@@ -65,12 +65,13 @@ def _repeated_words(words: str) -> str:
 
 _SYMBOLS = _count("[#*$%&|<>]+")
 _LINES = rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')"
+_REPEATED_WORDS = _repeated_words("words")
 _REPEATED_LINES = "size(lines) - size(array_distinct(lines))"
 
 # Too short, or made of repeated phrases.
 BASE_RULES = (
     Rule("few_words", f"size({_WORDS}) < 10"),
-    Rule("repeated_phrases", _let("words", _WORDS, f"5 * {_repeated_words('words')} > size(words)")),
+    Rule("repeated_phrases", _let("words", _WORDS, f"{_REPEATED_WORDS} > 0.2 * size(words)")),
 )
 
 # Markup, shouting, tables of figures, unbroken strings, and lines that come again and again.
@@ -95,7 +96,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "word_chars": "length(array_join(words, ''))",
         "n_symbols": _SYMBOLS,
         "n_dup_lines": _let("lines", _LINES, _REPEATED_LINES),
-        "n_repeat_words": _repeated_words("words"),
+        "n_repeat_words": _REPEATED_WORDS,
     }
     fields = ", ".join(f"bigint({count}) AS {name}" for name, count in counts.items())
     zeros = ", ".join(f"0L AS {name}" for name in counts)
@@ -106,7 +107,9 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     return with_fields(documents, F.expr(once))
 
 
-def plan_cascade(documents: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000) -> list[Step]:
+def plan_cascade(
+    documents: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000
+) -> list[Step]:
     """Order ``rules`` by timing each of them on a sample of about ``sample_rows`` documents.
 
     Each place goes to the rule that rejects the most per nanosecond among the sampled rows that the

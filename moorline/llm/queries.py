@@ -15,7 +15,13 @@ from moorline.llm.near_duplicates import Similarity, group_near_duplicates
 from moorline.llm.neighbours import VectorIndex
 from moorline.llm.packing import cut_pieces, pack_pieces
 from moorline.llm.quality_model import fit_quality_model, fit_word_vectors, score_quality
-from moorline.llm.quality_rules import STYLE_RULES, Rule, apply_cascade, plan_cascade, text_statistics
+from moorline.llm.quality_rules import (
+    STYLE_RULES,
+    Rule,
+    apply_cascade,
+    plan_cascade,
+    text_statistics,
+)
 from moorline.llm.repeats import remove_repeats
 from moorline.llm.token_counts import count_tokens
 from moorline.llm.tokenization import TokenizerFile

@@ -74,7 +74,8 @@ class Units:
         margin = np.zeros(choices - 1, np.uint64)
         least = _slide(np.minimum, np.concatenate([margin, digests, margin]), choices)
         firsts = np.flatnonzero(fits & (_slide(np.maximum, least, choices) == digests))
-        return [digests[firsts], owners[firsts], words.starts[firsts], words.ends[firsts + width - 1]]
+        lasts = firsts + width - 1
+        return [digests[firsts], owners[firsts], words.starts[firsts], words.ends[lasts]]
 
 
 def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
@@ -93,8 +94,10 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     layout = to_arrow_type(result)
 
     def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.cast(pa.large_binary()), spans, strict=True)
-        cuts = (_cut(text.as_py(), found.values) if found.is_valid else None for text, found in pairs)
+        cuts = (
+            _cut(text.as_py(), found.values) if found.is_valid else None
+            for text, found in zip(texts.cast(pa.large_binary()), spans, strict=True)
+        )
         return pa.array(cuts, layout, size=len(texts))
 
     touched = F.expr("IF(spans IS NULL, NULL, row.text)")
@@ -157,9 +160,9 @@ def _cut(text: bytes, spans: pa.Array) -> tuple[bytes, list[tuple[int, int, int]
     starts, ends = np.divmod(np.sort(spans.to_numpy()), 2**32)
     reach = np.maximum.accumulate(ends)
     is_apart = starts[1:] > reach[:-1]
-    stretches = zip(starts[np.append(True, is_apart)], reach[np.append(is_apart, True)], strict=True)
+    starts, ends = starts[np.append(True, is_apart)], reach[np.append(is_apart, True)]
     kept, removed, done, characters = [], [], 0, 0
-    for start, end in stretches:
+    for start, end in zip(starts, ends, strict=True):
         kept.append(text[done:start])
         first = characters + len(kept[-1].decode(errors="replace"))
         done, characters = end, first + len(text[start:end].decode(errors="replace"))

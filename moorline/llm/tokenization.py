@@ -127,7 +127,8 @@ class _WordByWord:
         return pa.LargeListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
     def _encode(self, words: pa.Array) -> pa.LargeListArray:
-        found = self._model.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        parts = words.to_pylist()
+        found = self._model.encode(parts, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
         return pa.LargeListArray.from_arrays(bounds_of(counts), np.array(found.ids, np.uint32))
 
