@@ -2,11 +2,13 @@
 
 This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a
-chain's length, and the edges never multiply. Between passes, each task also merges the edges that
-it happens to hold, which settles most components early.
+chain's length, and the edges never multiply. Between passes, each task also merges a bounded number
+of edges in memory, which settles most components early.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ from moorline.operators.batches import map_batches
 from moorline.operators.lookup import Lookup
 from moorline.sources.scratch import materialize
 
+TASK_EDGES_SETTING = "spark.moorline.edgesPerTask"
+DEFAULT_TASK_EDGES = 1_000_000
+
 
 def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, its smallest member, and ``component_size`` to distinct ``nodes``.
@@ -43,7 +48,8 @@ def star_links(edges: DataFrame) -> DataFrame:
         edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     )
     while not _are_stars(links):
-        links = _merge_within_tasks(_small_star(materialize(_large_star(links), "links")))
+        shortened = _small_star(materialize(_large_star(links), "links"))
+        links = _merge_within_tasks(shortened.distinct())
     return links
 
 
@@ -72,20 +78,34 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
-    distinct = links.where("high != low").distinct()
-    return materialize(map_batches(distinct, _merge_batches, "high bigint, low bigint"), "links")
+    """The fuller the tasks, the more they settle, so their number follows that of the edges."""
+    room = int(links.sparkSession.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES)))
+    stored = materialize(links.where("high != low"), "edges")
+    filled = stored.coalesce(max(math.ceil(stored.count() / room), 1))
+    merged = map_batches(filled, partial(_merge_batches, room=room), "high bigint, low bigint")
+    return materialize(merged, "links")
 
 
-def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars that connect the same nodes."""
+def _merge_batches(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        ends = np.concatenate([batch["high"].to_numpy(), batch["low"].to_numpy()])
-        nodes, numbered = np.unique(ends, return_inverse=True)
-        a, b = np.split(numbered, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"high": nodes[leaves], "low": nodes[root[leaves]]})
+        held.append(batch)
+        if sum(map(len, held)) >= room:
+            yield _as_stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _as_stars(pa.concat_batches(held))
+
+
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Stars that connect the same nodes as the edges do."""
+    ends = np.concatenate([edges["high"].to_numpy(), edges["low"].to_numpy()])
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    a, b = np.split(numbered, 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"high": nodes[leaves], "low": nodes[root[leaves]]})

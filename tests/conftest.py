@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from moorline.operators.components import TASK_EDGES_SETTING
 from moorline.operators.lookup import BROADCAST_BYTES_SETTING
 from moorline.operators.timeline import HEAVY_ROWS_SETTING
 from tests.awkward import write_awkward_archive
@@ -38,6 +39,7 @@ def strained(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(HEAVY_ROWS_SETTING, 60)
     session.conf.set(BROADCAST_BYTES_SETTING, -1)
+    session.conf.set(TASK_EDGES_SETTING, 25)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
     return session
