@@ -3,6 +3,8 @@
 import hashlib
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -21,18 +23,29 @@ ENCODER_SLICE_BYTES = 2**22
 
 _ID_LISTS = pa.large_list(pa.uint32())
 _REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 512
 
 # Steps of a tokenizer file that never reach across the cuts that `_cut_after_words` makes.
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _LOCAL_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}, _COLLAPSE_SPACE]
-_SPLIT_BEFORE_SPACE = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-_SPLIT_AND_DROP_SPACE = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_SPLIT_BEFORE_SPACE = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+_SPLIT_AND_DROP_SPACE = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+
+# Both of those splits leave a run of Latin, Greek or Cyrillic letters in one piece.
+_PLAIN_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x500))))}]+")
+
+_IS_MARK = bytes(byte in b".,:;!?#$%&*" for byte in range(256))
+
+# Byte-level vocabularies spell the invisible bytes with the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -76,27 +89,32 @@ class TokenizerFile:
         model.no_truncation()
         model.no_padding()
         if self._splits_by(_SPLIT_BEFORE_SPACE, _SPLIT_AND_DROP_SPACE):
-            return _WordByWord(model)
+            return _WordByWord(model, self.drops_white_space)
         return _text_by_text(lambda text: model.encode(text, add_special_tokens=False).ids)
 
-    def _splits_by(self, *known_splits: dict) -> bool:
-        """Whether one of these splits comes first, with nothing before it that spans words."""
+    def _splits_by(self, *known_splits: list[dict]) -> bool:
+        """Whether texts are split in one of these ways, with no earlier step that spans words."""
         if not self.is_json:
             return False
         config = json.loads(self.content)
         normalizer, splitter = config["normalizer"], config["pre_tokenizer"] or {}
         normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-        first_split = (splitter.get("pretokenizers") or [splitter])[0]
+        splits = splitter.get("pretokenizers", [splitter])
+        for step in splits:
+            step.pop("trim_offsets", None)
         return (
             all(step in _LOCAL_NORMALIZERS for step in normalizers)
-            and any(known.items() <= first_split.items() for known in known_splits)
-            and all(_stays_inside_a_word(token) for token in config["added_tokens"])
+            and splits in known_splits
+            and all(_is_self_contained(token) for token in config["added_tokens"])
         )
 
 
-def _stays_inside_a_word(token: dict) -> bool:
+def _is_self_contained(token: dict) -> bool:
+    """Whether an added token is never cut, ignores its context, and fits in no plain word."""
     parts, _ = _cut_after_words(pa.array([token["content"]]))
-    return len(parts) == 1 and not any(token[flag] for flag in ("rstrip", "single_word"))
+    needs_context = token["rstrip"] or token["single_word"]
+    is_plain = _PLAIN_WORD.fullmatch(token["content"] + "a")
+    return len(parts) == 1 and not needs_context and not is_plain
 
 
 def _text_by_text(encode: Callable[[str], list[int]]) -> Encoder:
@@ -109,8 +127,12 @@ class _WordByWord:
     It remembers the words it met first, among which are nearly all frequent ones.
     """
 
-    def __init__(self, model: tokenizers.Tokenizer) -> None:
-        self._model = model
+    def __init__(self, tokenizer: tokenizers.Tokenizer, drops_white_space: bool) -> None:
+        self._tokenizer = tokenizer
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._merge = tokenizer.model.tokenize
+        self._spelling = [_BYTE_SPELLING.get(byte, byte) for byte in range(256)]
+        self._dropped = " " if drops_white_space else ""
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], _ID_LISTS)
 
@@ -119,34 +141,42 @@ class _WordByWord:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         distinct = numbered.dictionary
-        calls = range(known, len(distinct), _WORDS_PER_CALL)
-        new_ids = [self._encode(distinct[first : first + _WORDS_PER_CALL]) for first in calls]
-        ids = pa.concat_arrays([self._ids, *new_ids])
+        ids = pa.concat_arrays([self._ids, self._encode(distinct[known:])])
         self._words, self._ids = distinct[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         by_word = ids.take(numbered.indices[known:])
         return pa.LargeListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
     def _encode(self, words: pa.Array) -> pa.LargeListArray:
-        parts = words.to_pylist()
-        found = self._model.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(bounds_of(counts), np.array(found.ids, np.uint32))
+        """A plain word needs no splitting, so it goes straight to the library's merge step."""
+        ids, bounds = array("I"), array("q", [0])
+        for word in words.to_numpy(zero_copy_only=False):
+            if _PLAIN_WORD.fullmatch(piece := self._normalize(word).lstrip(self._dropped)):
+                spelled = piece.encode().decode("latin-1").translate(self._spelling)
+                ids.fromlist([token.id for token in self._merge(spelled)])
+            else:
+                ids.fromlist(self._tokenizer.encode(word, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts in parts that no token spans, and the bounds of each text's parts.
 
-    Cuts lie between ASCII characters only: before the space or line break that follows a visible
-    one, and before the full stop or comma that follows a small letter.
+    Cuts lie before a space or line break that follows a visible character, after such a line break
+    if a letter comes next, and between a letter and a punctuation mark. Only characters whose kind
+    is plain from their bytes are considered.
     """
     data, text_bounds = text_bytes(texts)
     codes = np.frombuffer(data, np.uint8)
-    before, after = codes[:-1], codes[1:]
-    is_visible = (before > SPACE) & (before < 127)
-    is_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_letter = (codes | 32) - ord("a") < 26
+    is_mark = np.frombuffer(data.translate(_IS_MARK), bool)
+    ends_visible = (codes > SPACE) & (codes < 127)
+    ends_visible[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF)
+    ends_line = ends_visible[:-1] & (codes[1:] == ord("\n"))
     is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[1:-1] = is_visible & ((after == SPACE) | (after == ord("\n")))
-    is_cut[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
+    is_cut[1:-1] = ends_line | (ends_visible[:-1] & (codes[1:] == SPACE))
+    is_cut[1:-1] |= is_letter[:-1] & is_mark[1:]
+    is_cut[2:-1] |= ends_line[:-1] & is_letter[2:]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -22,7 +22,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 WORD_BPE, BYTE_BPE, PIECES = map(
     TokenizerFile.load, ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model")
 )
-FRAGMENTS = [*" \n\t.,'aZs1é́  Σ中", "  ", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'aZs1é́  Σ中", "  ", "'ll", "word", "$!", "<|endoftext|>"]
 
 
 def library_encoder(file: TokenizerFile):
