@@ -26,7 +26,7 @@ from moorline.llm.hyperminhash import BAND_REGISTERS, BANDS, BUCKETS, Sketches,
 from moorline.llm.words import GOLDEN, bounds_of, owners_of, scramble
 from moorline.operators.batches import group_starts, map_batches, map_groups_in_order, whole_groups
 from moorline.operators.components import star_links
-from moorline.sources.scratch import materialize
+from moorline.sources.scratch import ScratchTable, materialize, scratch_scope
 
 _SKETCHES = (
     "doc_id bigint, key_id bigint, key_text bigint, "
@@ -79,9 +79,11 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of the first document of each group, with its columns unchanged."""
-    later = _grouped(documents, similarity).where("NOT is_first").select(*KEY).distinct()
+    table = ScratchTable(documents.sparkSession, "later-copies")
+    with scratch_scope(documents.sparkSession):
+        later = table.append(_grouped(documents, similarity).where("NOT is_first").select(*KEY))
     rows = documents.selectExpr(*KEY_COLUMNS, "struct(*) AS row").dropDuplicates(KEY)
-    return rows.join(materialize(later, "later-copies"), KEY, "anti").select("row.*")
+    return rows.join(later.distinct(), KEY, "anti").select("row.*")
 
 
 def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
