@@ -14,7 +14,7 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from moorline.llm.words import SPACE, bounds_of, text_bytes
+from moorline.llm.words import SPACE, text_bytes
 
 # Turns texts into one list of ids each. A null text has no ids.
 Encoder = Callable[[pa.Array], pa.LargeListArray]
