@@ -27,6 +27,12 @@ SYMPTOMS = {
     "offshore_rest_share": 0.15,
 }
 
+# What is scored of each. A gap counts nearly in full for some hours and then by its logarithm, or
+# one return from lay-up would outweigh every other symptom.
+_SCORED = {name: name for name in SYMPTOMS} | {
+    "longest_gap_hours": "8 * asinh(longest_gap_hours / 8)"
+}
+
 # Every day is credited with this many, so that one turn or bad fix can't mark a day of few pings.
 _SOUND_STEPS = 4
 
@@ -41,10 +47,7 @@ def daily_symptoms(
     timeline: Timeline,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The :data:`SYMPTOMS` of each vessel-day, from pings with a course and implied speeds.
-
-    A gap counts for a day at most, or one return from lay-up would outweigh every other symptom.
-    """
+    """The :data:`SYMPTOMS` of each vessel-day, from pings with a course and implied speeds."""
     dated = speeds.selectExpr("*", f"{day_of('observed_at')} AS activity_date")
     day = ["mmsi", "activity_date"]
     offshore = (
@@ -72,7 +75,7 @@ def daily_symptoms(
                 f"/ (count_if({sailing}) + {_SOUND_STEPS}) AS course_mismatch_deg",
                 f"avg(knots_from_prev) FILTER (WHERE {sailing}) AS cruising_knots",
                 f"count_if({is_jump(rules)}) / (count(*) + {_SOUND_STEPS}) AS jump_share",
-                f"max(IF({gap} > 24, 24, {gap})) AS longest_gap_hours",
+                f"max({gap}) AS longest_gap_hours",
             )
         )
         .join(offshore, day, "left")
@@ -89,11 +92,10 @@ def score_symptoms(symptoms: DataFrame) -> DataFrame:
     peer group, and the score is the length of that vector. Anomalies hardly move such yardsticks.
     """
     symptoms = materialize(symptoms, "symptoms")
-    yardsticks = symptoms.groupBy("peer_group").agg(
-        *exprs(*(f"percentile_approx({name}, array(0.5, 0.9)) AS _{name}" for name in SYMPTOMS))
-    )
+    spreads = (f"percentile_approx({_SCORED[it]}, array(0.5, 0.9)) AS _{it}" for it in SYMPTOMS)
+    yardsticks = symptoms.groupBy("peer_group").agg(*exprs(*spreads))
     excesses = ", ".join(
-        f"struct(greatest(({name} - _{name}[0]) "
+        f"struct(greatest(({_SCORED[name]} - _{name}[0]) "
         f"/ greatest((_{name}[1] - _{name}[0]) / {_NORMAL_P90}, {unit}), 0) AS points, "
         f"'{name}' AS symptom)"
         for name, unit in SYMPTOMS.items()

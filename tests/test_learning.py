@@ -164,6 +164,11 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark, tmp_path):
     assert values(alarming, "main_symptom", by="mmsi") == list(faults)
 
 
+def test_a_long_silence_is_published_in_full(spark, tmp_path):
+    folder = write_archive(tmp_path, ais_reports=[report(at(0)), report(at(120))], ports=[HOME])
+    assert values(models.score_track_anomalies(spark, folder), "longest_gap_hours") == [None, 120]
+
+
 def test_a_lane_over_the_date_line_is_recovered_despite_a_detour(spark):
     dice = random.Random(0)
     offsets = [*np.linspace(-0.05, 0.05, 40), 2.0]
