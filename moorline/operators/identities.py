@@ -1,6 +1,5 @@
 """Who is behind a radio id: its changing names, its aliases, and the ships that share it."""
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -9,24 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from moorline.functions.ais import PLACEHOLDER_IMO
-from moorline.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE
 from moorline.functions.scalars import exprs
-from moorline.functions.times import DAY, HOUR, day_of, epoch_micros
+from moorline.functions.times import DAY, day_of, epoch_micros
 from moorline.operators.batches import map_groups_in_order
 from moorline.operators.cleaning import TEXT_COLUMNS
 from moorline.operators.components import label_components
 from moorline.operators.lookup import Lookup
+from moorline.operators.strands import Strands
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
 from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.scratch import materialize
 
-# Strands whose distances differ by no more than a millimetre are equally near.
-_TIE_RADIANS = 1e-6 / EARTH_RADIUS_KM
-
-# More than the rounding error of a product of unit vectors.
-_ROUNDING = 1e-14
-
 
 def vessel_name_history(positions: DataFrame, timeline: Timeline) -> DataFrame:
     """The periods for which each vessel's reported name, hull number and call sign held.
@@ -93,7 +86,7 @@ def split_shared_identities(
 
     A ping joins the nearest strand that can reach it, or opens a new one. Every choice depends on
     all earlier ones, so one vessel-day is inherently sequential. It is streamed through its task
-    in time order, and only the tip of each strand is held in memory.
+    in time order, and only the tip of each strand is held in memory, in a spatial index.
     """
     dated = tracks.selectExpr(
         "mmsi",
@@ -110,42 +103,6 @@ def split_shared_identities(
     )
 
 
-class _Strands:
-    """The latest ping of each strand of one vessel-day. Places are unit vectors."""
-
-    def __init__(self, max_knots: float) -> None:
-        self._radians_per_micro = max_knots * KM_PER_NAUTICAL_MILE / EARTH_RADIUS_KM / HOUR
-        self._times = np.empty(0)
-        self._places = np.empty((3, 0))
-
-    def take(self, time: int, place: np.ndarray) -> int:
-        """Add a later ping, and return the number of its strand."""
-        strand = self._nearest_in_reach(time, place)
-        if strand is None:
-            self._times = np.append(self._times, time)
-            self._places = np.column_stack([self._places, place])
-            return len(self._times)
-        self._times[strand], self._places[:, strand] = time, place
-        return strand + 1
-
-    def _nearest_in_reach(self, time: int, place: np.ndarray) -> int | None:
-        # A chord is shorter than its arc, so one product rules out most strands without any
-        # trigonometry. The rest are measured exactly, nearest first.
-        reach = (time - self._times) * self._radians_per_micro
-        chord_squared = 2 - (2 * place) @ self._places
-        chord_squared[chord_squared > reach * reach + _ROUNDING] = np.inf
-        in_reach, limit = {}, math.pi
-        while chord_squared.size:
-            strand = int(chord_squared.argmin())
-            if chord_squared[strand] > limit * limit + _ROUNDING:
-                break
-            chord_squared[strand] = np.inf
-            arc = 2 * math.asin(min(math.dist(place, self._places[:, strand]) / 2, 1))
-            if arc <= reach[strand]:
-                in_reach[strand], limit = arc, min(limit, arc + _TIE_RADIANS)
-        return min((strand for strand, arc in in_reach.items() if arc <= limit), default=None)
-
-
 def _deal_batches(batches: Iterator[pa.RecordBatch], max_knots: float) -> Iterator[pa.RecordBatch]:
     current, strands = None, None
     for batch in batches:
@@ -153,9 +110,9 @@ def _deal_batches(batches: Iterator[pa.RecordBatch], max_knots: float) -> Iterat
         places = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], 1)
         vessels, instants = (batch[name].to_numpy().tolist() for name in ("mmsi", "instant"))
         numbers = []
-        for mmsi, instant, place in zip(vessels, instants, places):
+        for mmsi, instant, place in zip(vessels, instants, places.tolist()):
             day, time_of_day = divmod(instant, DAY)
             if (mmsi, day) != current:
-                current, strands = (mmsi, day), _Strands(max_knots)
+                current, strands = (mmsi, day), Strands(max_knots)
             numbers.append(strands.take(time_of_day, place))
         yield batch.select(["mmsi", *FIX]).append_column("strand", pa.array(numbers, pa.int32()))

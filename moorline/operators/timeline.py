@@ -5,7 +5,7 @@ id is shared by thousands of transponders and can hold a third of all rows. A :c
 finds such heavy ids first and cuts only their tracks into slices of time. Windows then run per
 slice, and one summary row per slice carries neighbours and running totals across the cuts.
 
-Slicing changes where work happens, never a result: any timeline is correct for any rows.
+Slicing changes where work happens, not what these methods return: any timeline suits any rows.
 """
 
 import math

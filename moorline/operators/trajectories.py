@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from moorline.functions.ais import at_rest, is_jump
-from moorline.functions.geo import EARTH_RADIUS_KM, km_from, knots, wrap_degrees
+from moorline.functions.geo import EARTH_RADIUS_KM, haversine_km, km_from, knots, wrap_degrees
 from moorline.functions.scalars import exprs
 from moorline.functions.times import (
     day_of,
@@ -20,9 +20,19 @@ from moorline.functions.times import (
     period_start,
 )
 from moorline.operators.batches import group_starts, map_groups_in_order, whole_groups
-from moorline.operators.timeline import Timeline
+from moorline.operators.timeline import SLICE, Timeline
 from moorline.operators.tracks import FIX
 from moorline.rules import DEFAULT_RULES, Rules
+from moorline.sources.scratch import materialize
+
+# How far a ping lies from where the pings ``before`` and ``after`` put it at its time.
+_PROGRESS = "((instant - before.instant) / (after.instant - before.instant))"
+_ERROR_KM = haversine_km(
+    f"(before.lat + (after.lat - before.lat) * {_PROGRESS})",
+    f"(before.lon + {wrap_degrees('after.lon - before.lon')} * {_PROGRESS})",
+    "lat",
+    "lon",
+)
 
 
 def vessel_daily_activity(
@@ -81,18 +91,71 @@ def simplify_tracks(
     """The few pings from which all others can be interpolated, by time, to within the tolerance.
 
     This is Douglas-Peucker with the synchronised distance of Meratnia and de By (2004). A silence
-    longer than the visit gap is never bridged. Nor is the cut between two slices of a heavy id,
-    which costs two kept pings per slice and bounds what a task holds.
+    longer than the visit gap is never bridged. A heavy id is simplified slice by slice, and the
+    ends of its slices are then dropped again wherever the original pings allow it.
     """
-    keys = timeline.keys()
+    keys, max_gap = timeline.keys(), micros(rules.visit_gap)
     fixes = timeline.sliced(trusted).selectExpr(
         *keys, *FIX, f"{epoch_micros('observed_at')} AS instant"
     )
-    step = partial(
-        _simplify_batches, keys=keys, max_gap=micros(rules.visit_gap), tolerance_km=tolerance_km
+    step = partial(_simplify_batches, keys=keys, max_gap=max_gap, tolerance_km=tolerance_km)
+    schema = ", ".join([*map(" ".join, fixes.dtypes), "at_cut boolean"])
+    kept = timeline.settle(map_groups_in_order(fixes, keys, "instant", step, schema), "kept")
+    if timeline.slice_bits:
+        heavy = materialize(fixes.where(timeline.is_sliced), "heavy-fixes")
+        needed = _needed_at_cuts(kept.where(timeline.is_sliced), heavy, max_gap, tolerance_km)
+        kept = kept.where(f"NOT (at_cut AND {timeline.is_sliced})").unionByName(needed)
+    return kept.selectExpr("mmsi", *FIX)
+
+
+def _needed_at_cuts(
+    kept: DataFrame, fixes: DataFrame, max_gap: int, tolerance_km: float
+) -> DataFrame:
+    """Those of the pings kept only for ending a slice that the track can't do without.
+
+    All but the obviously needed ones are dropped at first. Each span that results is measured
+    against its original pings, slice by slice. If it fails, it gets back the dropped ping nearest
+    to its worst one, as Douglas-Peucker would. The windows here see four rows per slice at most.
+    """
+    in_slice = f"OVER (PARTITION BY mmsi, {SLICE}, at_cut)"
+    outermost = f"instant IN (min(instant) {in_slice}, max(instant) {in_slice}) AS outermost"
+    fix = f"struct(instant, lat, lon, {SLICE} AS slice)"
+    track = "PARTITION BY mmsi ORDER BY instant"
+    ends_segment = " OR ".join(
+        f"({side}.slice != {SLICE} AND abs({side}.instant - instant) > {max_gap}) IS NOT FALSE"
+        for side in ("before", "after")
     )
-    schema = "mmsi bigint, observed_at timestamp_ntz, lat double, lon double"
-    return map_groups_in_order(fixes, keys, "instant", step, schema)
+    anchors = (
+        kept.selectExpr("*", outermost)
+        .where("outermost")
+        .selectExpr("*", f"lag({fix}) OVER ({track}) before", f"lead({fix}) OVER ({track}) after")
+        .selectExpr(
+            *kept.columns, f"NOT at_cut OR {ends_segment} OR {_ERROR_KM} > {2 * tolerance_km} firm"
+        )
+    )
+    while True:
+        anchors = materialize(anchors, "anchors")
+        dropped = anchors.selectExpr(
+            "*",
+            f"lag(IF(firm, {fix}, NULL)) IGNORE NULLS OVER ({track}) AS before",
+            f"lead(IF(firm, {fix}, NULL)) IGNORE NULLS OVER ({track}) AS after",
+        ).where("NOT firm")
+        spans = dropped.select("mmsi", SLICE, "before", "after").distinct()
+        failing = (
+            fixes.join(spans, ["mmsi", SLICE])
+            .where("instant BETWEEN before.instant AND after.instant")
+            .where(f"{_ERROR_KM} > {tolerance_km}")
+            .groupBy("mmsi", "before")
+            .agg(*exprs(f"max(struct({_ERROR_KM}, instant)).instant AS worst"))
+        )
+        nearest = "min(struct(abs(instant - worst), instant)).instant AS instant"
+        restored = dropped.join(failing, ["mmsi", "before"]).groupBy("mmsi", "before")
+        restored = materialize(restored.agg(*exprs(nearest, "true AS restored")), "restored")
+        if restored.isEmpty():
+            return anchors.where("at_cut AND firm").drop("firm")
+        anchors = anchors.join(restored, ["mmsi", "instant"], "left").selectExpr(
+            *kept.columns, "firm OR restored IS TRUE AS firm"
+        )
 
 
 def _simplify_batches(
@@ -101,9 +164,10 @@ def _simplify_batches(
     for tracks in whole_groups(batches, keys):
         time, lat, lon = (tracks[name].to_numpy() for name in ("instant", "lat", "lon"))
         starts = group_starts(*(tracks[key].to_numpy() for key in keys))
-        starts[1:] |= np.diff(time) > max_gap
-        kept = _refine(starts | np.roll(starts, -1), time, lat, lon, tolerance_km)
-        yield from tracks.filter(kept).select(["mmsi", *FIX]).to_batches()
+        resumes = ~starts & (np.diff(time, prepend=time[:1]) > max_gap)
+        at_end, at_gap = starts | np.roll(starts, -1), resumes | np.roll(resumes, -1)
+        kept = _refine(at_end | at_gap, time, lat, lon, tolerance_km)
+        yield from tracks.append_column("at_cut", [at_end & ~at_gap]).filter(kept).to_batches()
 
 
 def _refine(

@@ -2,19 +2,21 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorline.functions.geo import haversine_km, km_from
 from moorline.functions.scalars import exprs
 from moorline.functions.times import HOUR, hours_between, period_number
+from moorline.operators.lookup import Lookup
 from moorline.operators.quantiles import exact_quantiles
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
 from moorline.sources.scratch import materialize
 
+# A multiple of 2, 3 and 4, so that ships which go round short loops cause no oscillation.
+_ROUNDS_PER_RUN = 12
+
 
 def link_calls(calls: DataFrame) -> DataFrame:
     """One leg per call that has a successor: the vessel's first call to begin after it ends.
@@ -90,18 +92,15 @@ def port_flow_matrix(legs: DataFrame) -> DataFrame:
 
 
 def port_rank(
-    legs: DataFrame,
-    ports: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_matrix_ports: int = 1000,
+    legs: DataFrame, ports: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """Each port's legs in and out, and its PageRank weighted by legs between different ports.
 
-    Legs are first counted per pair of ports. Up to ``max_matrix_ports``, those counts are a small
-    matrix whatever the traffic, and one linear solve replaces a hundred jobs. A longer port list
-    is ranked by distributed power iteration, to within ``tolerance``.
+    Legs are first counted per pair of ports, so the power iteration costs the same whatever the
+    traffic. It stops once the scores are settled to within ``tolerance``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
     routes = materialize(
         legs.where("from_port != to_port").groupBy("from_port", "to_port").count(), "routes"
     )
@@ -116,12 +115,7 @@ def port_rank(
     shares = routes.selectExpr(
         "from_port", "to_port", "count / sum(count) OVER (PARTITION BY from_port) AS share"
     )
-    port_count = ports.count()
-    if port_count <= max_matrix_ports:
-        scores = _solve_ranks(ports, shares, damping)
-    else:
-        scores = _iterate_ranks(ports, shares, damping, tolerance)
-    return nodes.join(scores, "port_code")
+    return nodes.join(_iterate_ranks(ports, shares, damping, tolerance), "port_code")
 
 
 def earliest_port_reach(legs: DataFrame) -> DataFrame:
@@ -181,31 +175,29 @@ def _drop_overtaken(legs: DataFrame) -> DataFrame:
     return rows
 
 
-# Ports without departures spread their score evenly, as the damping does. Both solvers therefore
-# find weight = 1 + damping * inflow, and scale the weights to a sum of 1.
-
-
-def _solve_ranks(ports: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    codes = ports.select("port_code").toArrow()["port_code"]
-    number = {code: index for index, code in enumerate(codes.to_pylist())}
-    system = np.eye(len(number))
-    for from_port, to_port, share in shares.collect():
-        system[number[to_port], number[from_port]] -= damping * share
-    weights = np.linalg.solve(system, np.ones(len(number)))
-    scores = pa.table({"port_code": codes, "score": weights / weights.sum()})
-    return ports.sparkSession.createDataFrame(scores)
-
-
 def _iterate_ranks(
     ports: DataFrame, shares: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
-    shares = materialize(shares, "route-shares")
-    weights = base = ports.selectExpr("port_code", "1D AS weight")
-    for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping))):
-        inflow = weights.join(shares, F.expr("port_code = from_port")).selectExpr(
-            "to_port AS port_code", f"{damping}D * share * weight AS weight"
-        )
-        totals = base.unionByName(inflow).groupBy("port_code").agg(F.expr("sum(weight) AS weight"))
-        weights = materialize(totals, "rank-weights")
-    total = weights.selectExpr("sum(weight)").scalar()
-    return weights.select("port_code", (F.col("weight") / total).alias("score"))
+    """Solve ``weight = 1 + damping * inflow``, and scale the weights to a sum of 1.
+
+    The scaling accounts for ports without departures, which spread their score evenly. Weights are
+    stored once per run of rounds. Their gains from run to run soon shrink by a common ratio, and
+    all further gains are then added up as a geometric series.
+    """
+    routes = Lookup.store(shares.withColumnRenamed("from_port", "port_code"), "route-shares")
+    base = materialize(ports.selectExpr("port_code", "1D AS weight"), "rank-base")
+    state, ratio, error = base.selectExpr("*", "weight AS gain"), 0.0, math.inf
+    while error > tolerance:
+        weights = state
+        for _ in range(_ROUNDS_PER_RUN):
+            inflow = routes.hinted().join(weights, "port_code")
+            inflow = inflow.selectExpr("to_port", f"{damping}D * share * weight")
+            weights = base.union(inflow).groupBy("port_code").agg(F.expr("sum(weight) AS weight"))
+        gains = weights.join(state.selectExpr("port_code", "struct(*) AS old"), "port_code")
+        gains = gains.selectExpr("* EXCEPT (old)", "weight - old.weight AS gain", "old.gain AS was")
+        state = materialize(gains, "rank-weights")
+        ratio = min(state.selectExpr("try_divide(sum(gain), sum(was))").first()[0] or 0, damping)
+        error = state.selectExpr(f"sum(abs(gain - {ratio}D * was)) / sum(weight)").first()[0] or 0
+    final = state.selectExpr("port_code", f"weight + gain * {ratio / (1 - ratio)}D AS weight")
+    total = final.selectExpr("sum(weight)").scalar()
+    return final.select("port_code", (F.col("weight") / total).alias("score"))

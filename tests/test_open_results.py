@@ -4,11 +4,14 @@ import itertools
 import math
 from collections import Counter
 from operator import itemgetter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from moorline.operators import voyages
+from moorline.operators import trajectories, voyages
+from moorline.operators.strands import Strands
+from moorline.operators.timeline import Timeline
 from moorline.queries import profiling, tracks, traffic
 from tests.comparison import expected_rows
 from tests.rows import km, table, values
@@ -148,12 +151,43 @@ def test_port_ranks_solve_their_equation(archive):
         assert port.score == pytest.approx(0.15 / len(ports) + 0.85 * inflow, rel=1e-9)
 
 
-def test_long_port_lists_get_the_same_ranks_by_iteration(spark):
-    ports = table(spark, ({"port_code": code} for code in "ABCDE"), "port_code string")
-    trips = ({"from_port": start, "to_port": end} for start, end in "AB AB AC BC CA CD DD".split())
-    legs = table(spark, trips, "from_port string, to_port string")
-    solved = voyages.port_rank(legs, ports, damping=0.3)
-    iterated = voyages.port_rank(legs, ports, damping=0.3, tolerance=1e-5, max_matrix_ports=0)
-    assert values(iterated, "score", by="port_code") == pytest.approx(
-        values(solved, "score", by="port_code"), abs=1e-5
+def test_ranks_of_loops_and_dead_ends_match_a_linear_solve(spark):
+    codes, routes = "ABCDEFGHIJ", "AB AB AC BC CA CD DD CF FG GH HI IJ JF".split()
+    ports = table(spark, ({"port_code": code} for code in codes), "port_code string")
+    trips = ({"from_port": start, "to_port": end} for start, end in routes)
+    ranks = voyages.port_rank(table(spark, trips, "from_port string, to_port string"), ports)
+    flows = np.array([[routes.count(start + end) for start in codes] for end in codes])
+    np.fill_diagonal(flows, 0)
+    flows[:, ~flows.any(axis=0)] = 1
+    solved = np.linalg.solve(np.eye(10) - 0.85 * flows / flows.sum(axis=0), np.full(10, 0.015))
+    assert values(ranks, "score", by="port_code") == pytest.approx(solved, abs=1e-11)
+
+
+def test_huge_tracks_keep_no_ping_for_having_been_sliced(spark):
+    paths = {"still": "10D", "straight": "step / 1e5", "bent": "abs(step - 70000) / 1e5"}
+    paths["barely bent"] = "abs(step - 50000) / 3e7"
+    steps = spark.range(120_000).toDF("step")
+    pings = steps.selectExpr(
+        f"posexplode(array({', '.join(paths.values())})) AS (mmsi, lat)",
+        "TIMESTAMP_NTZ '2024-01-14' + step * INTERVAL 10 SECONDS AS observed_at",
+        "5D AS lon",
     )
+    timeline = Timeline.measure(pings)
+    assert len(timeline.slice_bits) == len(paths)
+    kept = trajectories.simplify_tracks(pings, timeline).groupBy("mmsi").count()
+    assert values(kept, "count", by="mmsi") == [2, 2, 3, 3]
+
+
+def test_the_tips_looked_at_per_ping_hardly_grow_with_the_strands(monkeypatch):
+    def tips_per_ping(count: int) -> float:
+        dice = np.random.default_rng(count)
+        places = dice.normal(size=(count, 3))
+        places = (places / np.linalg.norm(places, axis=1, keepdims=True)).tolist()
+        strands, order = Strands(max_knots=60), [*range(count), *dice.integers(count, size=2000)]
+        with monkeypatch.context() as patch:
+            patch.setattr(math, "dist", measure := Mock(wraps=math.dist))
+            numbers = [strands.take(time, places[ship]) for time, ship in enumerate(order)]
+        assert numbers == [ship + 1 for ship in order]
+        return measure.call_count / len(order)
+
+    assert tips_per_ping(10_000) < 2 * tips_per_ping(100)
