@@ -16,15 +16,25 @@ from moorline.sources.archive import LANDED_REPORTS
 from moorline.sources.scratch import scratch_scope
 from moorline.sources.tables import COMPRESSION, distinct_days
 
+_FILE_DATE = r"""coalesce(
+    file_date,
+    try_cast(regexp_extract(_metadata.file_path, r'.*(\d{4}-\d{2}-\d{2})') AS DATE),
+    raise_error('no file_date column and no YYYY-MM-DD in the path: ' || _metadata.file_path)
+)"""
+
 
 def read_report_stream(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The report files in a folder or matching a glob, as a stream, oldest file first."""
+    """The report files in a folder or matching a glob, as a stream, oldest file first.
+
+    A row without a ``file_date``, as in the publisher's own files, gets the last date in its file's
+    path. If there is none either, the stream fails and names the file.
+    """
     reader = spark.readStream.schema(schemas.REPORTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).selectExpr(*schemas.DAILY_FILE.names, f"{_FILE_DATE} AS file_date")
 
 
 class StreamJob(ABC):

@@ -125,3 +125,19 @@ def test_settled_days_are_never_read_again(spark, tmp_path):
     job.absorb(reports(spark, report(at(24 * 6), AWAY)), 2)
     exits = job.result().where("crossing = 'exit'")
     assert exits.collect() == [(1, at(24 * 6), "XHOME", "exit", at(0))]
+
+
+def test_daily_files_get_their_day_from_their_path_or_fail_clearly(spark, tmp_path):
+    inbox = tmp_path / "since-2020-02-02"
+    inbox.mkdir()
+    daily_file = arrow_table([report(at(-72)), report(at())], schemas.DAILY_FILE)
+    pq.write_table(daily_file, inbox / "ais-2024-01-14.parquet")
+    job = PositionStream(str(tmp_path / "dated"), ports(spark))
+    stored = job.catch_up(read_report_stream(spark, str(inbox)))
+    assert values(stored, "observed_at", "source_date") == [(at(), date(2024, 1, 14))]
+    assert values(job.late_reports.read(), "base_date_time") == [at(-72)]
+
+    pq.write_table(daily_file, tmp_path / "monday.parquet")
+    undated = read_report_stream(spark, f"{tmp_path}/*.parquet")
+    with pytest.raises(StreamingQueryException, match=r"no file_date .*monday\.parquet"):
+        PositionStream(str(tmp_path / "undated"), ports(spark)).catch_up(undated)
