@@ -11,14 +11,16 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "nullValue": r"\N",
 }
 
 
 def read_ports(spark: SparkSession, path: str) -> DataFrame:
-    """Read a port list with declared types. A wrong header or a malformed line fails the job."""
+    """Read a port list with declared types. A wrong header or a malformed line fails the job.
+
+    No text stands for null, not even the empty one.
+    """
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.schema(schemas.PORTS).csv(path)
+    return reader.schema(schemas.PORTS).csv(path).fillna("")
 
 
 def write_ports(ports: DataFrame, path: str) -> None:

@@ -5,13 +5,17 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moorline.functions.times import on_days
+from moorline.functions.times import day_of, on_days
 from moorline.sources.files import Location
 
 COMPRESSION = "zstd"
 
+# Names the subfolders of a stored table, which can be swapped in whole: a day, or "all".
+_PART = "stored_part"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
@@ -40,6 +44,24 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer.partitionBy(*columns).parquet(path, mode="overwrite")
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str, folders: Iterable[str]) -> None:
+    """:func:`overwrite_partitions`, and then empty those of ``folders`` that got no rows.
+
+    Such a folder is recognised by an old file that is still there afterwards.
+    """
+    spark = rows.sparkSession
+    old_files = {folder: Location(spark, folder).any_data_file() for folder in folders}
+    overwrite_partitions(rows, path, column)
+    for folder, old_file in old_files.items():
+        if old_file and Location(spark, old_file).exists():
+            _write_nothing(rows.drop(column), folder)
+
+
+def _write_nothing(like: DataFrame, folder: str) -> None:
+    nothing = empty_table(like.sparkSession, like.schema)
+    nothing.write.parquet(folder, mode="overwrite", compression=COMPRESSION)
+
+
 @dataclass(frozen=True)
 class TableStore:
     """A folder of tables, each readable by its name."""
@@ -51,15 +73,33 @@ class TableStore:
         """The folder of a table."""
         return f"{self.root}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table in full, and return it as read back."""
-        rows.write.parquet(self.path(name), mode="overwrite", compression=COMPRESSION)
+    def has(self, name: str) -> bool:
+        """Whether a write of the table has ever succeeded."""
+        return bool(self._folders(name))
+
+    def write(self, name: str, rows: DataFrame, by_day_of: str | None = None) -> DataFrame:
+        """Replace a table in full, and return it as read back. A failed write changes nothing.
+
+        With ``by_day_of``, each day of that time column gets a folder of its own.
+        """
+        part = F.expr(f"string({day_of(by_day_of)})") if by_day_of else F.lit("all")
+        parted = rows.withColumn(_PART, part)
+        replace_partitions(parted, self.path(name), _PART, self._folders(name))
+        if not self.has(name):
+            _write_nothing(rows, f"{self.path(name)}/{_PART}=all")
         return self.read(name, rows.schema)
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A stored table. Giving its schema saves the job that would infer it."""
+    def read(
+        self, name: str, schema: StructType | None = None, day: date | None = None
+    ) -> DataFrame:
+        """A stored table, or one ``day`` of it. Giving its schema saves the job that infers it."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        rows = reader.parquet(self.path(name))
+        return (rows.where(f"string({_PART}) = '{day}'") if day else rows).drop(_PART)
+
+    def _folders(self, name: str) -> list[str]:
+        children = Location(self.spark, self.path(name)).children()
+        return [f"{self.path(name)}/{child}" for child in children if child.startswith(_PART)]
 
 
 @dataclass(frozen=True)
@@ -85,22 +125,12 @@ class DayTable:
         return self._days_among(Location(self.spark, self.path).children())
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows`` the whole content of ``days``, and leave every other day alone.
-
-        Dynamic overwrite passes over a day that gets no rows. Such a day is recognised by an old
-        file that is still there afterwards, and is overwritten with an empty one.
-        """
+        """Make ``rows`` the whole content of ``days``, and leave every other day alone."""
         if not days:
             return
-        old_files = {
-            day: Location(self.spark, self._folder(day)).any_data_file()
-            for day in set(days).intersection(self.days())
-        }
-        self._overwrite_partitions(rows.where(on_days(self.day_column, days)))
-        for day, old_file in old_files.items():
-            if old_file and Location(self.spark, old_file).exists():
-                nothing = empty_table(self.spark, self.schema).drop(self.day_column)
-                nothing.write.parquet(self._folder(day), mode="overwrite", compression=COMPRESSION)
+        laid_out = rows.where(on_days(self.day_column, days)).selectExpr(*self.schema.names)
+        present = map(self._folder, set(days).intersection(self.days()))
+        replace_partitions(laid_out, self.path, self.day_column, present)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old days are gone even if the write then fails."""
@@ -109,14 +139,11 @@ class DayTable:
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Add a stream batch's rows to their days, and return those. A repeat changes nothing."""
-        self._overwrite_partitions(rows.selectExpr("*", f"{batch_id} AS batch"), "batch")
+        laid_out = rows.selectExpr(*self.schema.names, f"{batch_id} AS batch")
+        overwrite_partitions(laid_out, self.path, self.day_column, "batch")
         written = Location(self.spark, f"{self.path}/*/batch={batch_id}")
         return self._days_among(written.parents_of_matches())
 
-    def _overwrite_partitions(self, rows: DataFrame, *subfolders: str) -> None:
-        laid_out = rows.selectExpr(*self.schema.names, *subfolders)
-        overwrite_partitions(laid_out, self.path, self.day_column, *subfolders)
-
     def _days_among(self, names: list[str]) -> list[date]:
         prefix = f"{self.day_column}="
         values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
