@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 from moorline import schemas
 from moorline.functions.ais import is_jump
 from moorline.functions.scalars import exprs
-from moorline.functions.times import micros
+from moorline.functions.times import day_of, interval, micros
 from moorline.operators import tracks, visits
 from moorline.operators.calls import port_calls
 from moorline.operators.cleaning import deduplicate_pings
@@ -32,6 +32,7 @@ from moorline.operators.timeline import Timeline
 from moorline.operators.vessels import PROFILE_COLUMNS, VOTED_COLUMNS, elect_attributes
 from moorline.rules import Rules
 from moorline.sources.scratch import materialize
+from moorline.sources.tables import empty_table
 
 _PARTS = {
     "end": schemas.layout(
@@ -51,6 +52,7 @@ _PARTS = {
         ping_count=LongType,
         jumps=LongType,
     ),
+    "source": schemas.layout(source_date=DateType),
 }
 
 # A row fills only the columns of its part.
@@ -79,35 +81,90 @@ def digest_vessel_days(
                 f"count_if({inner} AND {is_jump(rules)}) AS jumps",
             )
         ),
+        "source": candidates.selectExpr("mmsi", "day", "source_date").distinct(),
     }
-    labelled = (rows.selectExpr("*", f"'{name}' AS part") for name, rows in parts.items())
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(stack, labelled).selectExpr(*DIGESTS.names)
+    return _stack(*parts.items())
 
 
 def digest_bounds(digests: DataFrame) -> DataFrame:
     """The time span of the digested pings."""
-    return visits.data_bounds(_part(digests, "end"))
+    return visits.data_bounds(digests)
+
+
+def digest_profiles(digests: DataFrame) -> DataFrame:
+    """The profiles of the vessels whose digests, of all their days, are given."""
+    return elect_attributes(_part(digests, "tally"))
+
+
+def digest_sources(digests: DataFrame) -> DataFrame:
+    """The files that hold reports of each digested vessel-day."""
+    return _part(digests, "source")
 
 
 def assemble_calls(
     digests: DataFrame, bounds: DataFrame, ports: DataFrame, index: CircleIndex, rules: Rules
 ) -> DataFrame:
     """The calls of the vessels whose digests, of all their days, are given."""
-    tallies = _part(digests, "tally")
-    vessels = materialize(elect_attributes(tallies), "vessels")
+    vessels = materialize(digest_profiles(digests), "vessels")
+    joined, jumps = _stitch(digests, tracks.link_pieces(_part(digests, "end")), index, rules)
+    in_scope = tracks.in_scope_positions(joined, vessels, Timeline(), rules)
+    flagged = visits.flag_visits(in_scope, bounds, tracks.conflict_days(jumps, rules), rules)
+    return port_calls(flagged, vessels, ports, rules)
 
-    ends = tracks.link_pieces(_part(digests, "end"))
-    jumps = ends.selectExpr("mmsi", "day", f"bigint({is_jump(rules)}) AS jumps").unionByName(
-        tallies.selectExpr("mmsi", "day", "jumps")
+
+def summarize_history(digests: DataFrame, index: CircleIndex, rules: Rules) -> DataFrame:
+    """Fold each vessel's digests up to some day into the few rows that later days need.
+
+    Those are its votes, its first time, its last ping, the stays that this ping or a later one can
+    extend, and the jumps during those. A summary is itself a digest, and can be folded again.
+    Assembling it with the later digests gives exactly the :func:`open_calls`.
+    """
+    ends = materialize(tracks.link_pieces(_part(digests, "end")), "ends")
+    last = ends.where("knots_to_next IS NULL")
+    joined, jumps = _stitch(digests, ends.where("knots_to_next IS NOT NULL"), index, rules)
+    stays = _still_open(joined, last, rules).selectExpr("*", f"{day_of('entered_at')} AS day")
+    stays = materialize(stays, "open-stays")
+    open_days = stays.select("mmsi", "day").union(last.select("mmsi", "day"))
+    since = open_days.groupBy("mmsi").agg(*exprs("min(day) AS since"))
+    votes = exprs("min(day) AS day", "max(length_m) AS length_m", "sum(ping_count) AS ping_count")
+    first_time = exprs("min(day) AS day", "min(observed_at) AS observed_at")
+    return _stack(
+        ("end", last),
+        ("stay", stays),
+        ("tally", _part(digests, "tally").groupBy("mmsi", *VOTED_COLUMNS).agg(*votes)),
+        ("tally", jumps.where("jumps > 0").join(since, "mmsi").where("day >= since")),
+        ("start", digests.groupBy("mmsi").agg(*first_time)),
     )
 
+
+def open_calls(calls: DataFrame, summary: DataFrame, rules: Rules) -> DataFrame:
+    """The calls that pings after the summarised days can still change, short of a new profile."""
+    return _still_open(calls, _part(summary, "end"), rules)
+
+
+def _still_open(stays: DataFrame, last_pings: DataFrame, rules: Rules) -> DataFrame:
+    limits = last_pings.selectExpr("mmsi", f"observed_at - {interval(rules.visit_gap)} AS _limit")
+    limited = stays.join(limits, "mmsi", "left")
+    return limited.where("(exited_at < _limit) IS NOT TRUE").select(*stays.columns)
+
+
+def _stitch(
+    digests: DataFrame, ends: DataFrame, index: CircleIndex, rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    """The visits and the counts of jumps that the digests make up with their linked ``ends``."""
+    jumps = ends.selectExpr("mmsi", "day", f"bigint({is_jump(rules)}) AS jumps").unionByName(
+        _part(digests, "tally").selectExpr("mmsi", "day", "jumps")
+    )
     at_ends = _trusted_stays(ends, ["mmsi", "day", "observed_at"], index, rules)
     stays = _part(digests, "stay").unionByName(at_ends.drop("observed_at"))
-    joined = visits.join_stays(stays, ["mmsi", "port_code"], micros(rules.visit_gap))
-    in_scope = tracks.in_scope_positions(joined, vessels, Timeline(), rules)
-    flagged = visits.flag_visits(in_scope, bounds, tracks.conflict_days(jumps, rules), rules)
-    return port_calls(flagged, vessels, ports, rules)
+    return visits.join_stays(stays, ["mmsi", "port_code"], micros(rules.visit_gap)), jumps
+
+
+def _stack(*parts: tuple[str, DataFrame]) -> DataFrame:
+    labelled = (rows.selectExpr("*", f"'{name}' AS part") for name, rows in parts)
+    nothing = empty_table(parts[0][1].sparkSession, DIGESTS)
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(stack, labelled, nothing).selectExpr(*DIGESTS.names)
 
 
 def _part(digests: DataFrame, name: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Keeping the published call table equal to a full rebuild, without rebuilding it.
 
-When days are landed or replaced, only the vessel-days in those files are digested again. Those
-vessels' calls are assembled anew from their digests, and all other calls just have their
-completeness judged against the new time span. The history's reports are never read again.
+When days are landed or replaced, only the vessel-days in those files are digested again. All days
+before a *horizon* are also kept folded into a summary of a few rows per vessel. A changed vessel's
+calls are assembled from that summary and the digests since, and compared with the calls that were
+still open. So a refresh reads no old report, digest or call, however long the history is.
+
+A vessel's older digests and calls are read only if it has a change before the horizon, or its
+profile has changed. Those of all vessels are read if the start of the data has moved.
 """
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,16 +18,16 @@ from pyspark.sql.types import DateType, LongType
 
 from moorline import schemas
 from moorline.functions.times import day_of, on_days
+from moorline.operators import digests
 from moorline.operators.calls import IS_COMPLETE, apply_call_changes, call_changes
 from moorline.operators.cleaning import valid_reports
-from moorline.operators.digests import DIGESTS, assemble_calls, digest_bounds, digest_vessel_days
 from moorline.operators.spatial import CircleIndex
 from moorline.operators.timeline import Timeline
 from moorline.operators.visits import flag_window_edges, index_ports
 from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.files import Note
-from moorline.sources.scratch import materialize
-from moorline.sources.tables import DayTable, distinct_days
+from moorline.sources.scratch import ScratchTable, materialize, scratch_scope
+from moorline.sources.tables import DayTable, TableStore, distinct_days
 
 _STORED_CALLS = schemas.layout(schemas.PORT_CALLS, entry_date=DateType)
 _LEDGER = schemas.layout(mmsi=LongType, day=DateType, source_date=DateType)
@@ -33,29 +37,41 @@ _VESSEL_DAY = ["mmsi", "day"]
 class CallTable:
     """The port calls under ``root``, by day of entry, and what is needed to keep them current.
 
-    That is the digests, and a ledger of the vessel-days in each landed file. The ledger remembers
-    what a withdrawn file used to hold, and tells which other files share a vessel-day with it.
+    That is the digests, their summary up to ``open_days`` before the newest file, the open calls,
+    and a ledger that remembers which vessel-days a replaced file used to hold.
 
-    A refresh first notes down the days that it is about to rework. If it is stopped, the next one
-    finds the note, digests those days for all vessels, and assembles all calls. So nothing is lost
-    even when a stop falls between removing an old folder and moving the new one in.
+    A refresh notes down the days that it is about to rework, and saves the calls that it is about
+    to replace. If it is stopped, the next one puts those back, digests those days again and
+    assembles all calls. So it returns the same changes, and nothing is lost even when a stop falls
+    between removing an old folder and moving the new one in.
     """
 
-    def __init__(self, root: str, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, root: str, ports: DataFrame, rules: Rules = DEFAULT_RULES, open_days: int = 7
+    ) -> None:
         spark = ports.sparkSession
+        self._spark = spark
         self._ports = ports
         self._rules = rules
+        self._open_span = timedelta(days=open_days)
+        self._store = TableStore(spark, root)
         self._calls = DayTable(spark, f"{root}/calls", _STORED_CALLS, "entry_date")
-        self._digests = DayTable(spark, f"{root}/digests", DIGESTS, "day")
+        self._digests = DayTable(spark, f"{root}/digests", digests.DIGESTS, "day")
         self._ledger = DayTable(spark, f"{root}/ledger", _LEDGER, "source_date")
         self._announced = Note(spark, f"{root}/announced_files")
         self._in_work = Note(spark, f"{root}/days_in_work")
+        self._to_undo = Note(spark, f"{root}/days_to_undo")
+        self._horizon = Note(spark, f"{root}/horizon")
         self._built_with = Note(spark, f"{root}/built_with")
 
     def read(self) -> DataFrame:
         """The published calls."""
         return self._calls.read().drop("entry_date")
 
+    def last_changes(self) -> DataFrame:
+        """What the latest refresh returned, for a consumer that failed before it had used them."""
+        return self._store.read("last_changes")
+
     def announce(self, days: Collection[date]) -> None:
         """Note that days are about to be landed, so that the next refresh takes them in."""
         self._announced.write_days(self._announced.read_days().union(days))
@@ -66,75 +82,151 @@ class CallTable:
         ``days`` were replaced or added to. Announced days and new ones needn't be named, and a
         change of the ports or the rules makes every day count as changed.
         """
-        digested = self._ledger.days() if self._built_with.read() == self._basis else []
-        self.announce(set(landed.days()).difference(digested).union(days))
-        self._built_with.write(self._basis)
+        horizon = self._begin(landed, days)
         files = self._announced.read_days()
-        unfinished = self._in_work.read_days()
-        entries = materialize(
-            _dated_reports(landed.read(files)).selectExpr(*_LEDGER.names).distinct(), "entries"
-        )
-        ledger = self._ledger.read()
-        stale = (
-            ledger.where(f"{on_days('source_date', files)} OR {on_days('day', unfinished)}")
-            .unionByName(entries)
-            .select(_VESSEL_DAY)
-            .union(self._digests.read(unfinished).select(_VESSEL_DAY))
-        )
-        stale_days = {*unfinished, *distinct_days(stale, "day")}
-        sharing = set(distinct_days(ledger.join(stale, _VESSEL_DAY, "left_semi"), "source_date"))
-
-        self._in_work.write_days(stale_days)
-        fresh = self._digest(landed.read(files), landed.read(sharing - files), stale)
-        kept = self._digests.read(stale_days).join(stale, _VESSEL_DAY, "left_anti")
-        self._digests.replace_days(kept.unionByName(fresh).hint("rebalance", "day"), stale_days)
-
-        old = self.read()
-        new = self._revise(old, affected=None if unfinished else stale.select("mmsi"))
-        changes = materialize(call_changes(old, new), "call-changes")
-        self.merge(changes)
-        self._ledger.replace_days(entries.hint("rebalance", "source_date"), files)
+        result = ScratchTable(self._spark, "call-changes")
+        with scratch_scope(self._spark):
+            entries = _dated_reports(landed.read(files)).selectExpr(*_LEDGER.names).distinct()
+            entries = materialize(entries, "entries")
+            stale = self._stale_vessel_days(files, entries)
+            before = self._basics(horizon, stale) if horizon else None
+            self._digest_again(landed, files, stale)
+            narrowed = self._narrow(horizon, stale, *before) if before else None
+            known, old = narrowed or (self._digests.read(), self.read())
+
+            new = materialize(self._revise(known, old, stale if narrowed else None), "calls")
+            changes = result.append(call_changes(old, new))
+            self._store.write("last_changes", changes)
+            self._merge(changes, undoable=True)
+            self._ledger.replace_days(entries.hint("rebalance", "source_date"), files)
+            if newest := max(landed.days(), default=None):
+                horizon = max(newest - self._open_span, horizon or date.min)
+                self._summarize(known.where(f"day < DATE '{horizon}'"), new)
+
         self._in_work.write_days([])
         self._announced.write_days([])
+        self._horizon.write_days([horizon] if newest else [])
+        self._to_undo.write_days([])
         return changes
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes to the days that they touch. Merging the same ones again alters nothing."""
-        entry_date = day_of("entered_at")
-        days = distinct_days(changes, entry_date)
-        merged = apply_call_changes(self._calls.read(days).drop("entry_date"), changes)
-        dated = merged.selectExpr("*", f"{entry_date} AS entry_date")
-        self._calls.replace_days(dated.hint("rebalance", "entry_date"), days)
+        self._merge(changes, undoable=False)
 
     @cached_property
     def _basis(self) -> str:
-        """A description of everything besides the reports that the calls depend on."""
+        """A description of everything besides the reports that the stored state depends on."""
         ports = self._ports.selectExpr("bit_xor(xxhash64(*))").first()[0]
-        return f"{self._rules}\nports: {ports}\n"
+        return f"{self._rules}\nports: {ports}\ndigests: {digests.DIGESTS.names}\n"
 
     @cached_property
     def _index(self) -> CircleIndex:
         return index_ports(self._ports)
 
-    def _digest(self, changed: DataFrame, sharing: DataFrame, stale: DataFrame) -> DataFrame:
-        """Digests of the ``stale`` vessel-days: all in the changed files, and parts of others."""
-        timeline = Timeline.measure(changed.union(sharing), "base_date_time")
-        rest = timeline.join(_dated_reports(sharing), stale, "day", how="left_semi")
-        candidates = _dated_reports(changed).unionByName(rest)
-        return digest_vessel_days(candidates, self._index, timeline, self._rules)
+    def _begin(self, landed: DayTable, days: Collection[date]) -> date | None:
+        """Announce the files to take in, and undo a stopped merge.
 
-    def _revise(self, old: DataFrame, affected: DataFrame | None) -> DataFrame:
-        """All calls as they should be, if the digests changed for these vessels, or for any."""
-        digests = self._digests.read()
-        bounds = digest_bounds(digests)
+        Returns the horizon, if the summary can be trusted. It can't again until the refresh ends.
+        """
+        horizon = min(self._horizon.read_days(), default=None)
+        self._horizon.write_days([])
+        same_basis = self._built_with.read() == self._basis
+        digested = self._ledger.days() if same_basis else []
+        self.announce(set(landed.days()).difference(digested).union(days))
+        self._built_with.write(self._basis)
+        if half_merged := self._to_undo.read_days():
+            self._calls.replace_days(self._store.read("replaced_calls", _STORED_CALLS), half_merged)
+            self._to_undo.write_days([])
+        return horizon if same_basis and not half_merged else None
+
+    def _stale_vessel_days(self, files: set[date], entries: DataFrame) -> DataFrame:
+        """Those that the files held or hold, and all of the days that a stopped run was at."""
+        stale = self._ledger.read(files).unionByName(entries).select(_VESSEL_DAY)
+        if unfinished := self._in_work.read_days():
+            listed = self._ledger.read().where(on_days("day", unfinished)).select(_VESSEL_DAY)
+            stale = stale.union(listed).union(self._digests.read(unfinished).select(_VESSEL_DAY))
+        return materialize(stale, "stale")
+
+    def _digest_again(self, landed: DayTable, files: set[date], stale: DataFrame) -> None:
+        """Replace the digests of the ``stale`` vessel-days, from all files that hold them."""
+        unfinished = self._in_work.read_days()
+        days = {*unfinished, *distinct_days(stale, "day")}
+        stored = self._digests.read(days)
+        sources = self._ledger.read() if unfinished else digests.digest_sources(stored)
+        sharing = set(distinct_days(sources.join(stale, _VESSEL_DAY, "left_semi"), "source_date"))
+        self._in_work.write_days(days)
+
+        changed, others = landed.read(files), landed.read(sharing - files)
+        timeline = Timeline.measure(changed.union(others), "base_date_time")
+        rest = timeline.join(_dated_reports(others), stale, "day", how="left_semi")
+        candidates = _dated_reports(changed).unionByName(rest)
+        fresh = digests.digest_vessel_days(candidates, self._index, timeline, self._rules)
+        kept = stored.join(stale, _VESSEL_DAY, "left_anti")
+        self._digests.replace_days(kept.unionByName(fresh).hint("rebalance", "day"), days)
+
+    def _recent(self, horizon: date) -> DataFrame:
+        """The summary, and the digests from the horizon on."""
+        since = self._digests.read([day for day in self._digests.days() if day >= horizon])
+        return self._store.read("summary", digests.DIGESTS).unionByName(since)
+
+    def _basics(self, horizon: date, stale: DataFrame) -> tuple[DataFrame, datetime | None]:
+        """What closed calls depend on: the changed vessels' profiles, and the start of the data."""
+        recent = self._recent(horizon)
+        return materialize(_profiles(recent, stale), "profiles"), _data_start(recent)
+
+    def _narrow(
+        self, horizon: date, stale: DataFrame, old_profiles: DataFrame, old_start: datetime | None
+    ) -> tuple[DataFrame, DataFrame] | None:
+        """The digests and the old calls that matter for this change; nothing if all of them do."""
+        known, old = self._recent(horizon), self._store.read("open_calls", schemas.PORT_CALLS)
+        is_history = f"day < DATE '{horizon}'"
+        renamed = old_profiles.subtract(_profiles(known, stale)).select("mmsi")
+        renamed = renamed.join(known.where(is_history), "mmsi", "left_semi")
+        reopened = materialize(stale.where(is_history).select("mmsi").union(renamed), "reopened")
+        if not reopened.isEmpty():
+            known, old = (
+                recent.join(reopened, "mmsi", "left_anti").unionByName(
+                    whole.join(reopened, "mmsi", "left_semi")
+                )
+                for recent, whole in ((known, self._digests.read()), (old, self.read()))
+            )
+        return (known, old) if _data_start(known) == old_start else None
+
+    def _revise(self, known: DataFrame, old: DataFrame, affected: DataFrame | None) -> DataFrame:
+        """The calls as they should be, if the digests changed for these vessels, or for any."""
+        bounds = digests.digest_bounds(known)
         if affected is None:
-            return assemble_calls(digests, bounds, self._ports, self._index, self._rules)
-        theirs = digests.join(affected, "mmsi", "left_semi")
-        assembled = assemble_calls(theirs, bounds, self._ports, self._index, self._rules)
+            return digests.assemble_calls(known, bounds, self._ports, self._index, self._rules)
+        theirs = known.join(affected, "mmsi", "left_semi")
+        assembled = digests.assemble_calls(theirs, bounds, self._ports, self._index, self._rules)
         others = flag_window_edges(old.join(affected, "mmsi", "left_anti"), bounds, self._rules)
         rejudged = others.selectExpr("* EXCEPT (is_complete)", f"{IS_COMPLETE} AS is_complete")
         return assembled.unionByName(rejudged.selectExpr(*schemas.PORT_CALLS.names))
 
+    def _merge(self, changes: DataFrame, undoable: bool) -> None:
+        entry_date = day_of("entered_at")
+        days = distinct_days(changes, entry_date)
+        replaced = self._calls.read(days)
+        if undoable and days:
+            self._store.write("replaced_calls", replaced)
+            self._to_undo.write_days(days)
+        merged = apply_call_changes(replaced.drop("entry_date"), changes)
+        dated = merged.selectExpr("*", f"{entry_date} AS entry_date")
+        self._calls.replace_days(dated.hint("rebalance", "entry_date"), days)
+
+    def _summarize(self, history: DataFrame, calls: DataFrame) -> None:
+        summary = digests.summarize_history(history, self._index, self._rules)
+        summary = self._store.write("summary", summary)
+        self._store.write("open_calls", digests.open_calls(calls, summary, self._rules))
+
 
 def _dated_reports(reports: DataFrame) -> DataFrame:
     return valid_reports(reports).selectExpr("*", f"{day_of('observed_at')} AS day")
+
+
+def _profiles(known: DataFrame, vessels: DataFrame) -> DataFrame:
+    return digests.digest_profiles(known.join(vessels, "mmsi", "left_semi")).drop("ping_count")
+
+
+def _data_start(known: DataFrame) -> datetime | None:
+    return digests.digest_bounds(known).first().data_start

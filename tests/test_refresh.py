@@ -11,7 +11,7 @@ from moorline.plans.landing import landed_table
 from moorline.plans.model import TrafficModel
 from moorline.plans.refresh import CallTable
 from moorline.sources.archive import Archive
-from moorline.sources.tables import DayTable
+from moorline.sources.tables import DayTable, distinct_days
 from tests.comparison import assert_same_table
 from tests.rows import AWAY, at, ports, report, reports, values
 
@@ -29,6 +29,7 @@ MONDAYS_FILE = [
     report(at(4), mmsi=4, file_date=MONDAY),
     *(report(at(hours), AWAY, mmsi=5) for hours in (40, 42)),
 ]
+MONDAYS_CHANGES = [(2, "update"), (3, "update"), (4, "delete"), (4, "insert"), (5, "insert")]
 AFTER_MONDAY = [(1, 2.0, True), (2, 2.0, True), (3, 5.0, True), (4, 3.0, True), (5, 2.0, False)]
 
 
@@ -55,13 +56,7 @@ def published(calls: CallTable) -> list[tuple]:
 def test_a_new_day_extends_completes_and_renames_calls_and_can_be_withdrawn(spark, landed, calls):
     as_of_sunday = published(calls)
     changes = calls.refresh(landed, [MONDAY])
-    assert values(changes, "mmsi", "change_type") == [
-        (2, "update"),
-        (3, "update"),
-        (4, "delete"),
-        (4, "insert"),
-        (5, "insert"),
-    ]
+    assert values(changes, "mmsi", "change_type") == MONDAYS_CHANGES
     calls.merge(changes)
     assert calls.refresh(landed, [MONDAY]).isEmpty()
     assert published(calls) == AFTER_MONDAY
@@ -86,13 +81,17 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_calls(monkeypatch, landed, call
         calls.refresh(landed, [MONDAY])
     assert (published(calls) == []) == (victim == "calls")
 
-    calls.refresh(landed)
+    assert values(calls.refresh(landed), "mmsi", "change_type") == MONDAYS_CHANGES
+    assert values(calls.last_changes(), "mmsi", "change_type") == MONDAYS_CHANGES
     assert published(calls) == AFTER_MONDAY
 
 
-def test_untouched_days_are_never_read_again_even_when_a_vessel_changes_type(spark, tmp_path):
+@pytest.mark.parametrize("open_days", [7, -1], ids=["recent", "summarised"])
+def test_untouched_days_are_never_read_again_even_when_a_vessel_changes_type(
+    spark, tmp_path, open_days
+):
     landed = landed_table(spark, str(tmp_path / "landed"))
-    calls = CallTable(str(tmp_path / "live"), ports(spark))
+    calls = CallTable(str(tmp_path / "live"), ports(spark), open_days=open_days)
     as_a_yacht = (report(at(hours), vessel_type=37) for hours in (-20, -19, -18))
     landed.replace_days(reports(spark, *as_a_yacht), [SATURDAY])
     assert calls.refresh(landed).isEmpty()
@@ -105,6 +104,32 @@ def test_untouched_days_are_never_read_again_even_when_a_vessel_changes_type(spa
     assert published(calls) == [(1, 2.0, False)]
 
 
+def test_a_new_day_reads_no_old_digest_call_or_ledger_day(spark, tmp_path):
+    landed = landed_table(spark, str(tmp_path / "landed"))
+    calls = CallTable(str(tmp_path / "live"), ports(spark))
+    landed.replace_all(reports(spark, *WEEKEND, report(at(480), mmsi=9, vessel_type=37)))
+    calls.refresh(landed)
+
+    old_files = list(tmp_path.glob("**/*=2024-01-1?/*.parquet"))
+    assert {file.parents[1].name for file in old_files} == {"landed", "digests", "calls", "ledger"}
+    for file in old_files:
+        file.write_bytes(b"made-up damage that would fail any read")
+    landed.replace_days(reports(spark, report(at(504)), report(at(506))), [at(504).date()])
+    assert values(calls.refresh(landed), "entered_at", "change_type") == [(at(504), "insert")]
+
+
+def test_summarised_days_give_the_calls_of_a_full_build(spark, sample, tmp_path):
+    archive = Archive(spark, sample)
+    landed = landed_table(spark, str(tmp_path / "landed"))
+    calls = CallTable(str(tmp_path / "live"), archive.ports, open_days=2)
+    days = distinct_days(archive.reports, "file_date")
+    for delivery in (days[:6], days[6:10], days[10:]):
+        landed.replace_days(archive.reports, delivery)
+        calls.refresh(landed)
+    rebuilt = TrafficModel(archive.reports, archive.ports, carry=PROFILE_COLUMNS)
+    assert_same_table(calls.read(), rebuilt.call_facts)
+
+
 def test_new_rules_reach_all_days_and_match_a_full_build(spark, awkward, tmp_path):
     archive = Archive(spark, awkward)
     landed = landed_table(spark, str(tmp_path / "landed"))
