@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from moorline.rules import DEFAULT_RULES, Rules
 
 REQUIRED_FIELDS = ("mmsi", "base_date_time", "geometry")
 
+MILESTONES_OUT_OF_ORDER = " OR ".join(map(" > ".join, pairwise(MILESTONES)))
+
+_REST_SLACK = timedelta(hours=0.01)
+
 # The values that the AIS standard allows in each coded field. Heading 511 means "unknown".
 ACCEPTED_CODES = {
     "status": "status BETWEEN 0 AND 15",
@@ -61,17 +66,21 @@ def check_one_ping_per_timestamp(positions: DataFrame, *details: str) -> DataFra
     return keys.agg(*exprs("count(*) AS report_count", *details)).where("report_count > 1")
 
 
-def check_visit_times(visits: DataFrame, slack: timedelta = timedelta(hours=0.01)) -> DataFrame:
-    """Visits that end before they start, or whose rest outlasts them by more than ``slack``."""
+def times_contradict(slack: timedelta = _REST_SLACK) -> str:
+    """Whether a visit ends before it starts, or its rest outlasts it by more than ``slack``."""
     duration = micros_between("entered_at", "exited_at")
     excess_rest = f"{hours_as_micros('at_rest_hours')} - {duration}"
-    return visits.where(f"{duration} < 0 OR {excess_rest} > {micros(slack)}")
+    return f"{duration} < 0 OR {excess_rest} > {micros(slack)}"
+
+
+def check_visit_times(visits: DataFrame, slack: timedelta = _REST_SLACK) -> DataFrame:
+    """Visits whose :func:`times_contradict` each other."""
+    return visits.where(times_contradict(slack))
 
 
 def check_milestones_ordered(calls: DataFrame) -> DataFrame:
     """Calls with a milestone later than the one that should follow. Missing ones pass."""
-    steps = zip(MILESTONES, MILESTONES[1:])
-    return calls.where(" OR ".join(f"{first} > {second}" for first, second in steps))
+    return calls.where(MILESTONES_OUT_OF_ORDER)
 
 
 def check_no_overlapping_visits(visits: DataFrame) -> DataFrame:

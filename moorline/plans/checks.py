@@ -1,15 +1,19 @@
 """The checks that the stored tables must pass, and two ways of running them."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from moorline.functions.ais import VESSEL_GROUPS
 from moorline.operators import quality
+from moorline.sources.scratch import materialize, scratch_scope
 from moorline.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -20,6 +24,7 @@ RESULTS_TABLE = "check_results"
 VIOLATIONS_TABLE = "check_violations"
 
 _IDENTITY = ["check_name", "table_name", "column_name"]
+_AS_JSON = "to_json(struct(*)) AS row"
 
 
 class DataQualityError(Exception):
@@ -28,12 +33,16 @@ class DataQualityError(Exception):
 
 @dataclass(frozen=True)
 class Check:
-    """A named test of one table or column; ``find`` returns its violations."""
+    """A named test of one table or column; ``find`` returns its violations.
+
+    A test that looks at single rows also gives its ``condition``, so that it can share a scan.
+    """
 
     name: str
     table: str
     column: str
     find: Callable[[Tables], DataFrame]
+    condition: str | None = None
 
     def labels(self) -> list[str]:
         """Expressions for the three columns that identify the check in a report."""
@@ -49,8 +58,12 @@ def _on_table(name: str, test: Callable[[DataFrame], DataFrame], table: str) ->
     return Check(name, table, "*", lambda tables: test(tables[table]))
 
 
+def _on_rows(name: str, condition: str, table: str, column: str = "*") -> Check:
+    return Check(name, table, column, lambda tables: tables[table].where(condition), condition)
+
+
 def _filled(table: str, *columns: str) -> list[Check]:
-    return [_on_column("not_null", quality.check_not_null, table, column) for column in columns]
+    return [_on_rows("not_null", f"{column} IS NULL", table, column) for column in columns]
 
 
 def _names_a_port(table: str) -> Check:
@@ -68,7 +81,7 @@ INVARIANTS = (
     _on_column("unique", quality.check_unique, "vessel_profiles", "mmsi"),
     *_filled("port_positions", "port_code"),
     _names_a_port("port_positions"),
-    _on_table("times_ordered", quality.check_visit_times, "port_visits"),
+    _on_rows("times_ordered", quality.times_contradict(), "port_visits"),
     *_filled("port_call_facts", "port_call_id", "port_code", "vessel_group", "is_complete"),
     _on_column("unique", quality.check_unique, "port_call_facts", "port_call_id"),
     _names_a_port("port_call_facts"),
@@ -79,7 +92,7 @@ INVARIANTS = (
         "vessel_group",
         list(VESSEL_GROUPS),
     ),
-    _on_table("milestones_ordered", quality.check_milestones_ordered, "port_call_facts"),
+    _on_rows("milestones_ordered", quality.MILESTONES_OUT_OF_ORDER, "port_call_facts"),
 )
 
 # The last two depend on the port list and on the feed, and call for a person when they fail.
@@ -105,28 +118,44 @@ class CheckReport:
     passed: bool
 
 
+@contextmanager
+def logged_failure(what: str) -> Iterator[None]:
+    """Go on after a missing or unreadable table, and log what it kept from running."""
+    try:
+        yield
+    except (KeyError, PySparkException, Py4JJavaError) as error:
+        log.error("%s failed: %s", what, str(error).partition("\n")[0])
+
+
 def run_checks(
     tables: Tables, store: TableStore, checks: Sequence[Check] = ALL_CHECKS
 ) -> CheckReport:
-    """Run all checks in one job, and store ``check_results`` and ``check_violations``.
+    """Run all checks, and store ``check_results`` and ``check_violations``.
 
-    A failure stops nothing. A check that can't even be planned, say for a missing column, fails
-    with a null count.
+    A failure stops nothing. A check that can't run, say for a missing column or a corrupt file,
+    fails with a null count. All checks share one job, and are run separately only if that fails.
     """
-    spark = store.spark
-    found = [spark.sql(f"SELECT {', '.join(checks[0].labels())}, '' AS row WHERE false")]
-    roster = []
+    spark, planned = store.spark, []
     for check in checks:
-        try:
-            offenders = check.find(tables)
-            found.append(offenders.selectExpr(*check.labels(), "to_json(struct(*)) AS row"))
-            ran = True
-        except (AnalysisException, KeyError):
-            log.exception("check %s of %s could not run", check.name, check.table)
-            ran = False
-        roster.append(f"struct({', '.join(check.labels())}, {ran} AS ran)")
-
-    violations = store.write(VIOLATIONS_TABLE, reduce(DataFrame.union, found).hint("rebalance"))
+        with logged_failure(f"planning the check {check.name} of {check.table}"):
+            check.find(tables)
+            planned.append(check)
+
+    def save(found: Mapping[tuple[Check, ...], DataFrame]) -> DataFrame:
+        nothing = spark.sql(f"SELECT {', '.join(checks[0].labels())}, '' AS row WHERE false")
+        everything = reduce(DataFrame.union, found.values(), nothing)
+        return store.write(VIOLATIONS_TABLE, everything.hint("rebalance"))
+
+    scans, violations = _scans(tables, planned), None
+    with logged_failure("running the checks together"):
+        violations = save(scans)
+    if violations is None:
+        with scratch_scope(spark):
+            scans = _those_that_run(scans)
+            violations = save(scans)
+
+    ran = {check for group in scans for check in group}
+    roster = [f"struct({', '.join(check.labels())}, {check in ran} AS ran)" for check in checks]
     results = store.write(
         RESULTS_TABLE,
         spark.sql(f"SELECT inline(array({', '.join(roster)}))")
@@ -144,16 +173,46 @@ def run_checks(
     return CheckReport(results, violations, passed=not failures)
 
 
+def require_invariants(name: str, rows: DataFrame, **parents: DataFrame) -> DataFrame:
+    """Return the rows of a table; raises :class:`DataQualityError` if they break an invariant."""
+    scans = _scans({name: rows, **parents}, [check for check in INVARIANTS if check.table == name])
+    if scans:
+        found = reduce(DataFrame.union, scans.values())
+        named = found.selectExpr("check_name || '(' || column_name || ')' AS check")
+        if failures := named.groupBy("check").count().collect():
+            raise DataQualityError(f"{name} has violations: {dict(failures)}")
+    return rows
+
+
 def publish_checked(
     store: TableStore, name: str, rows: DataFrame, **parents: DataFrame
 ) -> DataFrame:
-    """Store and return one table; raises :class:`DataQualityError` if it breaks an invariant."""
-    tables = {name: store.write(name, rows), **parents}
-    found = [
-        check.find(tables).selectExpr(f"'{check.name}({check.column})' AS check")
-        for check in INVARIANTS
-        if check.table == name
-    ]
-    if found and (failures := reduce(DataFrame.union, found).groupBy("check").count().collect()):
-        raise DataQualityError(f"{name} has violations: {dict(failures)}")
-    return tables[name]
+    """Store and return one table, but only once :func:`require_invariants` has passed it."""
+    with scratch_scope(store.spark):
+        return store.write(name, require_invariants(name, materialize(rows, name), **parents))
+
+
+def _scans(tables: Tables, checks: Sequence[Check]) -> dict[tuple[Check, ...], DataFrame]:
+    """The labelled violations of each group of checks. A table's tests of single rows are one."""
+    scans, by_table = {}, defaultdict(list)
+    for check in checks:
+        if check.condition:
+            by_table[check.table].append(check)
+        else:
+            scans[(check,)] = check.find(tables).selectExpr(*check.labels(), _AS_JSON)
+    for table, group in by_table.items():
+        verdicts = (f"IF({it.condition}, struct({', '.join(it.labels())}), NULL)" for it in group)
+        offenders = tables[table].where(" OR ".join(f"({it.condition})" for it in group))
+        labels = f"inline(array_compact(array({', '.join(verdicts)})))"
+        scans[tuple(group)] = offenders.selectExpr(labels, _AS_JSON)
+    return scans
+
+
+def _those_that_run(
+    scans: Mapping[tuple[Check, ...], DataFrame],
+) -> dict[tuple[Check, ...], DataFrame]:
+    finished = {}
+    for group, found in scans.items():
+        with logged_failure(f"checking {group[0].table}"):
+            finished[group] = materialize(found, "violations")
+    return finished
