@@ -2,19 +2,25 @@
 
 import argparse
 import dataclasses
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
+from moorline.operators.profiling import Area
 from moorline.plans.checks import CheckReport
+from moorline.plans.port_changes import change_ports
 from moorline.plans.warehouse import Warehouse, table_sizes
 from moorline.queries.catalog import all_queries
-from moorline.rules import Rules
+from moorline.rules import DEFAULT_RULES, Rules
+from moorline.sources.archive import PartialFeedError
 from moorline.sources.feed import DailyFeed, calendar
 from moorline.streaming import jobs, ports, vessels
 
+log = logging.getLogger("moorline")
+
 STREAMS = {
     "landing": jobs.LandingStream,
     "calls": jobs.CallStream,
@@ -31,11 +37,15 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a data check failed."""
+    """Run one command. The exit status is 1 if a data check failed, and 2 if an input is wrong."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("moorline").setLevel(logging.INFO)
-    return args.command(SparkSession.builder.getOrCreate(), args) or 0
+    log.setLevel(logging.INFO)
+    try:
+        return args.command(SparkSession.builder.getOrCreate(), args) or 0
+    except (FileNotFoundError, PartialFeedError, argparse.ArgumentError) as error:
+        log.error("%s", error)
+        return 2
 
 
 def _load_ports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -46,7 +56,7 @@ def _load_ports(spark: SparkSession, args: argparse.Namespace) -> None:
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a day or a range of days."""
     warehouse = _warehouse(spark, args)
-    warehouse.land(_source(spark, args), args.start, args.end)
+    warehouse.land(_source(spark, args), args.start, args.end, args.allow_missing_days)
     days = calendar(args.start, args.end or args.start)
     warehouse.landed.read(days).groupBy("file_date").count().orderBy("file_date").show(len(days))
 
@@ -63,13 +73,20 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the ports, land the days, rebuild the tables and check them."""
-    source = _source(spark, args)
-    return _verdict(_warehouse(spark, args).run(source, args.ports, args.start, args.end))
+    days = args.start, args.end, args.allow_missing_days
+    return _verdict(_warehouse(spark, args).run(_source(spark, args), args.ports, *days))
+
+
+def _change_ports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply an edited port list to all landed days, and rebuild the tables."""
+    account = change_ports(_warehouse(spark, args), DailyFeed(spark, args.source), args.ports)
+    account.orderBy("port_code").show(args.rows, truncate=False)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land new or reissued days, and bring the live call table up to date."""
-    changes = _warehouse(spark, args).update(_source(spark, args), args.start, args.end)
+    days = args.start, args.end, args.allow_missing_days
+    changes = _warehouse(spark, args).update(_source(spark, args), *days)
     if args.save:
         changes.write.parquet(args.save)
     changes.groupBy("change_type").count().show()
@@ -95,7 +112,17 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on an archive or a warehouse."""
-    result = all_queries()[args.name](spark, args.archive)
+    job, rules = all_queries()[args.name], _rules(args)
+    limits = {name: tuple(given) for name in vars(Area()) if (given := getattr(args, name))}
+    chosen = {
+        "rules": None if rules == DEFAULT_RULES else rules,
+        "area": Area(**limits) if limits else None,
+        **{name: getattr(args, name) for name in ("day", "mmsi", "port", "output")},
+    }
+    options = {name: value for name, value in chosen.items() if value is not None}
+    if unfit := options.keys() - inspect.signature(job).parameters:
+        raise argparse.ArgumentError(None, f"{args.name} takes no {' or '.join(sorted(unfit))}")
+    result = job(spark, args.folder, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -108,8 +135,11 @@ def _verdict(report: CheckReport) -> int:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    rules = Rules(**{rule.name: getattr(args, rule.name) for rule in dataclasses.fields(Rules)})
-    return Warehouse(spark, args.warehouse, rules)
+    return Warehouse(spark, args.warehouse, _rules(args))
+
+
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules(**{rule.name: getattr(args, rule.name) for rule in dataclasses.fields(Rules)})
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> DailyFeed | str:
@@ -121,11 +151,10 @@ def _hours(text: str) -> timedelta:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, port_list, days, shown, saved = (
+    thresholds, port_list, days, shown, saved = (
         argparse.ArgumentParser(add_help=False) for _ in range(5)
     )
-    warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    rules = warehouse.add_argument_group("rules (durations in hours)")
+    rules = thresholds.add_argument_group("rules (durations in hours)")
     for rule in dataclasses.fields(Rules):
         rules.add_argument(
             f"--{rule.name.replace('_', '-')}",
@@ -134,10 +163,13 @@ def _parser() -> argparse.ArgumentParser:
             metavar="N",
             help="default: %(default)s",
         )
+    warehouse = argparse.ArgumentParser(add_help=False, parents=[thresholds])
+    warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     port_list.add_argument("--ports", required=True, help="CSV file of the port circles")
     days.add_argument("--source", required=True, help="path of a day's file, using {year}, {date}")
     days.add_argument("--start", required=True, type=date.fromisoformat, help="first day")
     days.add_argument("--end", type=date.fromisoformat, help="last day, if there are several")
+    days.add_argument("--allow-missing-days", action="store_true", help="skip days without a file")
     shown.add_argument("--rows", type=int, default=20, help="rows to show")
     saved.add_argument("--save", help="new folder to write the result to, as Parquet")
 
@@ -154,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_run, warehouse, port_list, days)
     add(_update, warehouse, days, saved)
     add(_load_ports, warehouse, port_list)
+    add(_change_ports, warehouse, port_list, shown).add_argument("--source", required=True)
     add(_land, warehouse, days)
     add(_build, warehouse)
     add(_check, warehouse)
@@ -165,11 +198,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
-    query = add(_query, shown, saved)
+    query = add(_query, thresholds, shown, saved)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "jobs:\n" + "\n".join(
         f"  {name:<29}{job.__doc__.splitlines()[0]}" for name, job in all_queries().items()
     )
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the jobs below")
-    query.add_argument("--archive", required=True, help="folder of the input tables")
+    query.add_argument("--archive", "--warehouse", dest="folder", required=True, help="the input")
+    query.add_argument("--output", help="folder for the tables that the job stores")
+    choices = query.add_argument_group("choices, for the jobs that take them")
+    choices.add_argument("--day", type=date.fromisoformat)
+    choices.add_argument("--mmsi", type=int, help="one radio id")
+    choices.add_argument("--port", help="one port code")
+    for name, (low, _) in vars(Area()).items():
+        option = f"--{name.replace('_', '-')}"
+        choices.add_argument(option, type=type(low), nargs=2, metavar=("MIN", "MAX"), help="area")
     return parser

@@ -37,7 +37,8 @@ class PortAreas:
     @classmethod
     def around(cls, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> "PortAreas":
         """The areas of a port list."""
-        squares = port_boxes(ports, rules).selectExpr("min_lat", "max_lat", "min_lon", "max_lon")
+        limits = ["min_lat", "max_lat", "min_lon", "max_lon"]
+        squares = port_boxes(ports, rules).selectExpr("port_code", *limits)
         for axis in ("lat", "lon"):
             degrees = f"sequence({_degree(f'min_{axis}')}, {_degree(f'max_{axis}')})"
             squares = squares.selectExpr("*", f"explode({degrees}) AS square_{axis}")
@@ -46,12 +47,21 @@ class PortAreas:
 
 def filter_near_ports(reports: DataFrame, areas: PortAreas) -> DataFrame:
     """The reports whose point lies in any box, unchanged and once each. Works on streams too."""
+    return _join_boxes(reports, areas, "left_semi")
+
+
+def reports_by_port(reports: DataFrame, areas: PortAreas) -> DataFrame:
+    """The ``count`` of reports in each port's box; one that lies in two boxes counts for both."""
+    return _join_boxes(reports, areas, "inner").groupBy("port_code").count()
+
+
+def _join_boxes(reports: DataFrame, areas: PortAreas, how: str) -> DataFrame:
     square = {f"square_{axis}": _degree(axis) for axis in ("lat", "lon")}
     located = extract_coordinates(reports).selectExpr(
         "*", *(f"{degree} AS {name}" for name, degree in square.items())
     )
     inside = "lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon"
-    near = areas.squares.join(located, list(square), "left_semi", where=inside)
+    near = areas.squares.join(located, list(square), how, where=inside)
     return near.drop("lat", "lon", *square)
 
 

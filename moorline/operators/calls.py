@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from moorline import schemas
-from moorline.functions.ais import vessel_group
-from moorline.functions.scalars import round_scaled
+from moorline.functions.ais import at_rest, vessel_group
+from moorline.functions.scalars import exprs, round_scaled
 from moorline.functions.times import (
     hours_as_micros,
     hours_between,
@@ -14,6 +14,7 @@ from moorline.functions.times import (
 )
 from moorline.operators.timeline import Timeline
 from moorline.rules import DEFAULT_RULES, Rules
+from moorline.sources.scratch import ScratchTable, materialize
 
 MILESTONES = ("entered_at", "first_at_rest_at", "last_at_rest_at", "exited_at")
 IS_COMPLETE = "NOT (starts_at_window_edge OR ends_at_window_edge)"
@@ -70,6 +71,45 @@ def pings_of_calls(calls: DataFrame, port_positions: DataFrame, timeline: Timeli
     return timeline.join_periods(port_positions, spans, "entered_at", "exited_at", "port_code")
 
 
+def primary_calls(
+    calls: DataFrame, port_positions: DataFrame, timeline: Timeline, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """One call for each stop, where overlapping circles turn a stop into several calls.
+
+    Calls are rivals if they share a ping at rest. They rank by ``rest_distance_m``, the mean
+    distance of such pings from the port, and then by port code. A call stays unless a rival that
+    stays ranks before it. That is settled in passes over the rivalries alone, one pass for every
+    two links of the longest chain.
+    """
+    resting = pings_of_calls(calls, port_positions.where(at_rest(rules)), timeline)
+    resting = resting.select("port_call_id", "mmsi", "observed_at", "distance_to_port_km")
+    resting = materialize(resting, "resting")
+    metres = "floor(avg(distance_to_port_km) * 1000 + 0.5) AS rest_distance_m"
+    measured = calls.join(resting.groupBy("port_call_id").agg(*exprs(metres)), "port_call_id")
+    measured = materialize(measured, "calls")
+
+    ranks = measured.selectExpr("port_call_id", "struct(rest_distance_m, port_code) AS rank")
+    ranked = resting.join(ranks, "port_call_id")
+    better, worse = (
+        ranked.selectExpr("mmsi", "observed_at", f"port_call_id AS {side}", f"rank AS {side}_rank")
+        for side in ("better", "worse")
+    )
+    rivals = better.join(worse, ["mmsi", "observed_at"]).where("better_rank < worse_rank")
+    rivals = materialize(rivals.select("better", "worse").distinct(), "rivals")
+
+    undecided, beaten, losers = rivals, ScratchTable(calls.sparkSession, "beaten"), None
+    while losers is None or not undecided.isEmpty():
+        unbeaten = undecided.join(undecided.selectExpr("worse AS better"), "better", "left_anti")
+        losers = beaten.append(unbeaten.selectExpr("worse AS port_call_id"))
+        undecided = rivals.join(losers.toDF("better"), "better", "left_anti")
+        undecided = undecided.join(losers.toDF("worse"), "worse", "left_anti")
+
+    counts = rivals.selectExpr("explode(array(better, worse)) AS port_call_id")
+    counts = counts.groupBy("port_call_id").agg(*exprs("count(*) AS rival_count"))
+    kept = measured.join(losers, "port_call_id", "left_anti")
+    return kept.join(counts, "port_call_id", "left").fillna(0, "rival_count")
+
+
 def call_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one call table into another.
 

@@ -4,16 +4,20 @@ The joins here are hinted as merge joins, because Spark would judge an exploded
 before the explosion, and might broadcast it.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moorline.functions.scalars import round_scaled
+from moorline.functions.ais import is_jump
+from moorline.functions.scalars import exprs, round_scaled
 from moorline.functions.times import day_of, days_touched, interval
+from moorline.operators.lookup import Lookup
 from moorline.operators.spatial import CircleIndex
 from moorline.operators.timeline import Timeline
-from moorline.operators.tracks import trusted_positions
+from moorline.operators.tracks import SPEED_COLUMNS, trusted_positions
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.scratch import materialize
 
 PAIR_COLUMNS = {
@@ -25,13 +29,13 @@ PAIR_COLUMNS = {
 }
 
 
-def overlapping_visits(visits: DataFrame) -> DataFrame:
+def overlapping_visits(visits: DataFrame, columns: Mapping[str, str] = PAIR_COLUMNS) -> DataFrame:
     """Each pair of a vessel's visits that strictly overlap; ``a`` has the smaller id.
 
     Of two such visits, the later one begins on a day that the earlier one touches. Joining on
     that day finds each pair once, and keeps visits that are weeks apart from ever meeting.
     """
-    visit = f"struct({', '.join(PAIR_COLUMNS)})"
+    visit = f"struct({', '.join(columns)})"
     running = visits.selectExpr(
         "mmsi", f"explode({days_touched('entered_at', 'exited_at')}) AS day", f"{visit} AS earlier"
     )
@@ -48,14 +52,18 @@ def overlapping_visits(visits: DataFrame) -> DataFrame:
             *(
                 f"{side}.{field} AS {side}_{name}"
                 for side in "ab"
-                for field, name in PAIR_COLUMNS.items()
+                for field, name in columns.items()
             ),
         )
     )
 
 
 def overlap_report(overlaps: DataFrame, positions: DataFrame) -> DataFrame:
-    """Overlaps with every name that their radio id reported; several hint at several ships."""
+    """Overlaps with every name that their radio id reported; several hint at several ships.
+
+    A shared id has both the most pairs and the longest list of names. So the narrow pairs are dealt
+    into ranges first, and get their names afterwards, unless those are too large to broadcast.
+    """
     names = (
         positions.where("vessel_name IS NOT NULL")
         .selectExpr("mmsi", "vessel_name")
@@ -68,7 +76,61 @@ def overlap_report(overlaps: DataFrame, positions: DataFrame) -> DataFrame:
             )
         )
     )
-    return overlaps.join(names, "mmsi", "left").orderBy("mmsi", "a_in", "a_visit_id", "b_visit_id")
+    lookup, order = Lookup.store(names, "names"), ["mmsi", "a_in", "a_visit_id", "b_visit_id"]
+    if not lookup.is_small:
+        return lookup.join(overlaps, ["mmsi"], "left").orderBy(*order)
+    ranges = overlaps.repartitionByRange(*order)
+    return lookup.join(ranges, ["mmsi"], "left").sortWithinPartitions(*order)
+
+
+def diagnose_overlaps(
+    visits: DataFrame,
+    tracks: DataFrame,
+    port_positions: DataFrame,
+    timeline: Timeline,
+    rules: Rules = DEFAULT_RULES,
+    port: str | None = None,
+) -> DataFrame:
+    """The likely ``cause`` of each overlap, or of each at one ``port``, and the pings that show it.
+
+    Those are pings listed at both ports, and pings next to an impossible jump. They are counted
+    along the track, and two markers read off the count where an overlap starts and ends. So a
+    shared id's many overlaps are never joined to its many pings.
+    """
+    pairs = overlapping_visits(visits, {**PAIR_COLUMNS, "has_identity_conflict": "conflicted"})
+    if port is not None:
+        pairs = pairs.where(F.lit(port).isin(F.col("a_port"), F.col("b_port")))
+    span = "greatest(a_in, b_in) AS overlap_from", "least(a_out, b_out) AS overlap_to"
+    pairs = materialize(pairs.selectExpr("*", *span), "overlaps")
+    suspects, ids = pairs.select("mmsi").distinct(), ["a_visit_id", "b_visit_id"]
+
+    both_ports = "to_json(sort_array(array(a_port, b_port)))"
+    listed = timeline.join(port_positions, suspects, how="left_semi")
+    one, other = (listed.selectExpr("mmsi", "observed_at", f"port_code {it}_port") for it in "ab")
+    shared = one.join(other, ["mmsi", "observed_at"]).where("a_port < b_port")
+    jumps = tracks.where(" OR ".join(is_jump(rules, speed) for speed in SPEED_COLUMNS))
+    pings = shared.selectExpr("mmsi", "observed_at", f"{both_ports} AS lane", "0 AS edge").union(
+        jumps.selectExpr("mmsi", "observed_at", "'jumps'", "0")
+    )
+    markers = pairs.selectExpr("*", f"explode(array({both_ports}, 'jumps')) AS lane").selectExpr(
+        "mmsi", "lane", *ids, "stack(2, overlap_from, -1, overlap_to, 1) AS (observed_at, edge)"
+    )
+    lanes = timeline.settle(markers.unionByName(pings, allowMissingColumns=True), "lanes")
+    counted = timeline.with_running_counts(
+        lanes, {"so_far": "edge = 0"}, within=["lane"], then_by=["edge"]
+    )
+    counts = exprs(
+        "sum(IF(lane = 'jumps', 0, edge * so_far)) AS shared_pings",
+        "sum(IF(lane = 'jumps', edge * so_far, 0)) AS jump_pings",
+    )
+    return pairs.join(counted.where("edge != 0").groupBy(*ids).agg(*counts), ids).selectExpr(
+        *ids,
+        *("mmsi", "a_port", "b_port", "overlap_from", "overlap_to", "shared_pings", "jump_pings"),
+        """CASE WHEN a_conflicted OR b_conflicted THEN 'identity_conflict'
+                WHEN shared_pings > 0 THEN 'overlapping_circles'
+                WHEN jump_pings > 0 THEN 'bad_fix'
+                ELSE 'round_trip' END AS cause""",
+    )
 
 
 def overlap_pings(

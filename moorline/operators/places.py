@@ -1,7 +1,7 @@
 """Where vessels are: in which zone or berth, how densely, and next to whom."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from moorline.functions.ais import at_rest, plausible_speed
 from moorline.functions.geo import km_from
 from moorline.functions.scalars import exprs
 from moorline.functions.times import (
+    DAY,
     day_of,
+    days_touched,
     in_hours,
     interval,
     micros,
@@ -73,6 +75,41 @@ def berth_stays(
     )
 
 
+def berth_utilisation(stays: DataFrame, zones: DataFrame, days: Sequence[date]) -> DataFrame:
+    """For each usable berth and each of ``days``, the time in which any stay occupied it.
+
+    Stays are cut at midnight. In order of arrival, each adds what reaches beyond all earlier ones.
+    """
+    day = ["zone_id", "utilisation_date"]
+    midnight = "CAST(utilisation_date AS TIMESTAMP_NTZ)"
+    earlier = (
+        f"PARTITION BY {', '.join(day)} ORDER BY since "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
+    used = (
+        stays.selectExpr("*", f"explode({days_touched('arrived_at', 'left_at')}) utilisation_date")
+        .selectExpr(
+            *(*day, "mmsi"),
+            f"greatest({micros_between(midnight, 'arrived_at')}, 0) AS since",
+            f"least({micros_between(midnight, 'left_at')}, {DAY}) AS until",
+        )
+        .where("since < until")
+        .selectExpr("*", f"until - greatest(since, max(until) OVER ({earlier})) AS beyond")
+        .groupBy(*day)
+        .agg(
+            *exprs(
+                "count(*) AS stay_count",
+                "count(DISTINCT mmsi) AS vessel_count",
+                f"{in_hours('sum(greatest(beyond, 0))')} AS occupied_hours",
+            )
+        )
+    )
+    calendar = F.explode(F.lit(list(days)).cast("array<date>")).alias("utilisation_date")
+    berths = usable_circles(zones).where("zone_kind = 'berth'")
+    every_day = berths.select("zone_id", calendar, "port_code").join(used, day, "left")
+    return every_day.fillna(0).selectExpr("*", "occupied_hours / 24 AS utilisation")
+
+
 def nearest_zone_to_stops(
     positions: DataFrame, zones: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tracks of cargo ships and tankers, with the faults that implied speeds reveal."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -41,6 +42,23 @@ def implied_speeds(positions: DataFrame, timeline: Timeline, *within: str) -> Da
     )
 
 
+def day_with_neighbours(positions: DataFrame, day: date) -> DataFrame:
+    """The fixes of one day, with ``side`` 0, and each vessel's nearest ones before and after it.
+
+    Those are found however far away they lie. There is one for each type that the vessel reported
+    on that side, with the ``ping_count`` that it stands for, so the vote on its type stays whole.
+    """
+    side = f"int(sign(date_diff({day_of('observed_at')}, DATE '{day}'))) AS side"
+    remoteness = f"side * {epoch_micros('observed_at')}"
+    nearest = (f"min_by({name}, {remoteness}) AS {name}" for name in FIX)
+    return (
+        positions.selectExpr("*", side, "IF(side = 0, observed_at, NULL) AS _at")
+        .groupBy("mmsi", "vessel_type_code", "side", "_at")
+        .agg(*exprs(*nearest, "count(*) AS ping_count"))
+        .drop("_at")
+    )
+
+
 def speeds_within_pieces(positions: DataFrame, piece: Sequence[str]) -> DataFrame:
     """:func:`implied_speeds` in small pieces of track, without looking beyond their ends."""
     return implied_speeds(positions, Timeline(), *(key for key in piece if key != "mmsi"))

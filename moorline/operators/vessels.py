@@ -36,10 +36,9 @@ def vessel_profiles(positions: DataFrame) -> DataFrame:
     return elect_attributes(positions.selectExpr("mmsi", *PROFILE_COLUMNS, "1L AS ping_count"))
 
 
-def vessel_types(positions: DataFrame) -> DataFrame:
+def vessel_types(positions: DataFrame, votes: str = "1") -> DataFrame:
     """Just the ``vessel_type_code`` of :func:`vessel_profiles`, for vessels that report one."""
-    votes = (
-        positions.where("vessel_type_code IS NOT NULL").groupBy("mmsi", "vessel_type_code").count()
-    )
-    winner = "min(struct(-count, vessel_type_code)).vessel_type_code AS vessel_type_code"
-    return votes.groupBy("mmsi").agg(*exprs(winner))
+    typed = positions.where("vessel_type_code IS NOT NULL")
+    counted = typed.groupBy("mmsi", "vessel_type_code").agg(*exprs(f"sum({votes}) AS votes"))
+    winner = "min(struct(-votes, vessel_type_code)).vessel_type_code AS vessel_type_code"
+    return counted.groupBy("mmsi").agg(*exprs(winner))

@@ -5,7 +5,7 @@ whole, so a run that was stopped is repaired by running it again.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +59,22 @@ def land_date_range(
     days = feed.published(wanted)
     for day in sorted(set(wanted).difference(days)):
         log.warning("%s: no file at %s", day, feed.path(day))
+    land_days(landed, feed, areas, days, days_per_commit)
+    return days
+
+
+def land_days(
+    landed: DayTable,
+    feed: DailyFeed,
+    areas: PortAreas,
+    days: Sequence[date],
+    days_per_commit: int = 31,
+) -> None:
+    """Land days that all have a file, committing them in groups."""
     for offset in range(0, len(days), days_per_commit):
         group = days[offset : offset + days_per_commit]
         land_reports(landed, feed.read(group), group, areas)
         log.info("landed %s to %s", group[0], group[-1])
-    return days
 
 
 def landing_summary(landed: DayTable, feed: DailyFeed, days: Collection[date]) -> DataFrame:

@@ -1,16 +1,19 @@
 """The chain of tables from raw reports to port calls, for analyses that need only part of it."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moorline import schemas
 from moorline.operators import calls, cleaning, tracks, vessels, visits, voyages
 from moorline.operators.spatial import CircleIndex
 from moorline.operators.timeline import Timeline
 from moorline.rules import DEFAULT_RULES, Rules
-from moorline.sources.archive import Archive
+from moorline.sources.archive import Archive, of_vessel
 from moorline.sources.scratch import materialize
+from moorline.sources.tables import TableStore
 
 _BASE_COLUMNS = ("mmsi", "observed_at", "lat", "lon", "sog_knots", "vessel_type_code")
 
@@ -42,10 +45,17 @@ class TrafficModel:
         self._columns = list(dict.fromkeys([*carry, *_BASE_COLUMNS]))
 
     @classmethod
-    def of_archive(cls, spark: SparkSession, folder: str, *carry: str) -> "TrafficModel":
-        """The model of all first-edition reports in an archive, by the default rules."""
+    def of_archive(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        *carry: str,
+        rules: Rules = DEFAULT_RULES,
+        mmsi: int | None = None,
+    ) -> "TrafficModel":
+        """The model of an archive's first-edition reports, or of those of one radio id."""
         archive = Archive(spark, folder)
-        return cls(archive.reports, archive.ports, carry=carry)
+        return cls(of_vessel(archive.reports, mmsi), archive.ports, rules, carry)
 
     @cached_property
     def timeline(self) -> Timeline:
@@ -103,6 +113,16 @@ class TrafficModel:
         """Trusted pings inside a port, once for each such port."""
         return visits.match_ports(self.trusted, self.port_index)
 
+    def port_positions_on(self, day: date) -> DataFrame:
+        """One day of :attr:`port_positions`. Of other days, only votes and neighbours are kept."""
+        pings = cleaning.deduplicate_pings(self.candidates, self.timeline, _BASE_COLUMNS)
+        near = materialize(tracks.day_with_neighbours(pings, day), "day-pings")
+        speeds = tracks.implied_speeds(near, self.timeline).where("side = 0")
+        trusted = tracks.trusted_positions(tracks.flag_position_spikes(speeds, self.rules))
+        types = vessels.vessel_types(near, votes="ping_count")
+        in_scope = tracks.in_scope_positions(trusted, types, self.timeline, self.rules)
+        return visits.match_ports(in_scope, self.port_index)
+
     @cached_property
     def visits(self) -> DataFrame:
         """All visits, with their flags."""
@@ -124,3 +144,63 @@ class TrafficModel:
     def legs(self) -> DataFrame:
         """Each call linked to its vessel's next one."""
         return voyages.link_calls(self.calls)
+
+
+class StoredModel(TrafficModel):
+    """The same tables as a warehouse has stored them, so that no report is read again.
+
+    Args:
+        store: The warehouse's tables.
+        rules: The thresholds for whatever is derived from them.
+        mmsi: The only radio id to read, if any.
+    """
+
+    def __init__(
+        self, store: TableStore, rules: Rules = DEFAULT_RULES, mmsi: int | None = None
+    ) -> None:
+        self.ports = store.read("ports", schemas.PORTS)
+        self.rules = rules
+        self._store = store
+        self._mmsi = mmsi
+
+    @cached_property
+    def timeline(self) -> Timeline:
+        return Timeline.measure(self.pings)
+
+    @cached_property
+    def pings(self) -> DataFrame:
+        """Clean pings of all vessels, without implied speeds."""
+        return self._table("clean_positions")
+
+    @cached_property
+    def vessels(self) -> DataFrame:
+        return self._table("vessel_profiles")
+
+    @cached_property
+    def tracks(self) -> DataFrame:
+        """Pings of the vessels in scope, with their implied speeds and the spike flag."""
+        return self._table("flag_position_spikes")
+
+    @cached_property
+    def conflicts(self) -> DataFrame:
+        return self._table("identity_conflicts")
+
+    @cached_property
+    def port_positions(self) -> DataFrame:
+        return self._table("port_positions")
+
+    def port_positions_on(self, day: date) -> DataFrame:
+        return self._table("port_positions", day)
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        return self._table("port_visits")
+
+    @cached_property
+    def call_facts(self) -> DataFrame:
+        return self._table("port_call_facts")
+
+    def _table(self, name: str, day: date | None = None) -> DataFrame:
+        if not self._store.has(name):
+            raise FileNotFoundError(f"{name} has not been built in {self._store.root}")
+        return of_vessel(self._store.read(name, day=day), self._mmsi)

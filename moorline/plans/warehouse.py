@@ -1,5 +1,6 @@
 """The warehouse: landed days, the port list and the seven derived tables under one root."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -7,18 +8,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from moorline import schemas
-from moorline.operators import calls, cleaning, tracks, vessels, visits
+from moorline.operators import calls, tracks
 from moorline.operators.boxes import PortAreas
-from moorline.operators.timeline import Timeline
-from moorline.plans.checks import RESULTS_TABLE, VIOLATIONS_TABLE, CheckReport, run_checks
+from moorline.plans.checks import (
+    RESULTS_TABLE,
+    VIOLATIONS_TABLE,
+    CheckReport,
+    logged_failure,
+    run_checks,
+)
+from moorline.plans.dictionary import DICTIONARY_TABLE, describe_tables
 from moorline.plans.landing import land_date_range, land_day, landed_table
+from moorline.plans.model import StoredModel, TrafficModel
 from moorline.plans.refresh import CallTable
 from moorline.rules import DEFAULT_RULES, Rules
-from moorline.sources.archive import LANDED_REPORTS
+from moorline.sources.archive import LANDED_REPORTS, of_vessel
 from moorline.sources.feed import DailyFeed, calendar
-from moorline.sources.files import Location
+from moorline.sources.files import Note
 from moorline.sources.ports import read_ports
-from moorline.sources.scratch import materialize
+from moorline.sources.scratch import scratch_scope
 from moorline.sources.tables import DayTable, TableStore
 
 DERIVED_TABLES = (
@@ -38,33 +46,29 @@ PORT_POSITION_COLUMNS = (*TRACK_COLUMNS, "vessel_type", "port_code", "distance_t
 def build_tables(
     reports: DataFrame, ports: DataFrame, store: TableStore, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """Rebuild the seven derived tables in full, each from the stored ones before it."""
-    timeline = Timeline.measure(reports, "base_date_time")
-    built: dict[str, DataFrame] = {}
-
-    def keep(name: str, rows: DataFrame) -> DataFrame:
-        built[name] = store.write(name, rows)
-        return built[name]
-
-    def in_scope(rows: DataFrame) -> DataFrame:
-        return tracks.in_scope_positions(rows, profiles, timeline, rules)
-
-    positions = keep("clean_positions", cleaning.clean_positions(reports, timeline, rules))
-    profiles = keep("vessel_profiles", vessels.vessel_profiles(positions))
+    """Rebuild the seven derived tables in full. A table whose write fails keeps its old rows.
 
-    speeds = tracks.implied_speeds(in_scope(positions), timeline)
-    spikes = tracks.flag_position_spikes(speeds, rules)
-    flagged = keep("flag_position_spikes", spikes.selectExpr(*TRACK_COLUMNS))
-    conflicts = keep("identity_conflicts", tracks.identity_conflicts(flagged, rules))
+    Whole pings are shuffled and sorted once, for cleaning and speeds together. All tables derive
+    from that result, so they are written side by side. Those of pings get a folder for each day.
+    """
 
-    trusted = in_scope(tracks.trusted_positions(flagged))
-    matched = visits.match_ports(trusted, visits.index_ports(ports))
-    in_port = keep("port_positions", matched.selectExpr(*PORT_POSITION_COLUMNS))
-
-    bounds = visits.data_bounds(positions)
-    stays = keep("port_visits", visits.port_visits(in_port, bounds, conflicts, timeline, rules))
-    keep("port_call_facts", calls.port_calls(stays, profiles, ports, rules))
-    return built
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return store.write(name, rows, "observed_at" if "observed_at" in rows.columns else None)
+
+    with scratch_scope(store.spark), ThreadPoolExecutor(len(DERIVED_TABLES)) as pool:
+        model = TrafficModel(reports, ports, rules, carry=schemas.POSITIONS.names)
+        derived = {
+            "port_visits": model.visits,
+            "clean_positions": model.pings.selectExpr(*schemas.POSITIONS.names),
+            "vessel_profiles": model.vessels,
+            "flag_position_spikes": model.tracks.selectExpr(*TRACK_COLUMNS),
+            "identity_conflicts": model.conflicts,
+            "port_positions": model.port_positions.selectExpr(*PORT_POSITION_COLUMNS),
+        }
+        writes = {name: pool.submit(keep, name, rows) for name, rows in derived.items()}
+        facts = calls.port_calls(writes["port_visits"].result(), model.vessels, ports, rules)
+        writes["port_call_facts"] = pool.submit(keep, "port_call_facts", facts)
+        return {name: writes[name].result() for name in DERIVED_TABLES}
 
 
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -108,12 +112,12 @@ class Warehouse:
         return CallTable(self.live_calls_root, self.ports(), self.rules)
 
     def load_ports(self, csv_path: str) -> DataFrame:
-        """Replace the stored port list with a CSV file, which is parsed in full beforehand."""
-        return self.store.write("ports", materialize(read_ports(self.spark, csv_path), "ports"))
+        """Replace the stored port list with a CSV file. A malformed file changes nothing."""
+        return self.store.write("ports", read_ports(self.spark, csv_path))
 
     def ports(self) -> DataFrame:
         """The stored port list."""
-        if not Location(self.spark, self.store.path("ports")).exists():
+        if not self.store.has("ports"):
             raise FileNotFoundError(f"no port list has been loaded into {self.root}")
         return self.store.read("ports", schemas.PORTS)
 
@@ -121,30 +125,74 @@ class Warehouse:
         """The areas around the stored ports from which reports are landed."""
         return PortAreas.around(self.ports(), self.rules)
 
-    def land(self, source: DailyFeed | str, start: date, end: date | None = None) -> None:
-        """Land a range of days from a feed, or the day ``start`` from an explicit path."""
-        self.live_calls().announce(calendar(start, end or start))
+    def land(
+        self,
+        source: DailyFeed | str,
+        start: date,
+        end: date | None = None,
+        allow_missing: bool = False,
+    ) -> None:
+        """Land a range of days from a feed, or the day ``start`` from an explicit path.
+
+        If the feed lacks a day's file, nothing is landed, since the template may be mistyped. With
+        ``allow_missing``, such a day keeps what it had and the others are landed.
+        """
+        days = calendar(start, end or start)
+        if isinstance(source, DailyFeed):
+            days = source.published(days) if allow_missing else source.require(days)
+        elif end not in (None, start):
+            raise ValueError(f"a range of days needs a path template with {{date}}: {source}")
+        self.live_calls().announce(days)
         if isinstance(source, DailyFeed):
             land_date_range(self.landed, source, self.areas(), start, end)
-        elif end in (None, start):
-            land_day(self.landed, source, start, self.areas())
         else:
-            raise ValueError(f"a range of days needs a path template with {{date}}: {source}")
+            land_day(self.landed, source, start, self.areas())
+        self.note("days_landed").write_days(self.days_landed().union(days))
+
+    def days_landed(self) -> set[date]:
+        """The days whose file was landed, including those on which nothing lay near a port."""
+        return self.note("days_landed").read_days().union(self.landed.days())
+
+    def note(self, name: str) -> Note:
+        """One of the small files in which runs leave word for later ones."""
+        return Note(self.spark, f"{self.root}/{name}")
 
     def build(self) -> dict[str, DataFrame]:
         """Rebuild the derived tables from all landed days."""
-        return build_tables(self.landed.read(), self.ports(), self.store, self.rules)
+        ports = self.ports()
+        self.note("built_with").write("")
+        tables = build_tables(self.landed.read(), ports, self.store, self.rules)
+        self.note("built_with").write(repr(self.rules))
+        return tables
+
+    def model(self, *carry: str, mmsi: int | None = None) -> TrafficModel:
+        """The stored tables, for analyses of all radio ids or of one.
+
+        Unless the last build finished and used the same rules, the tables wouldn't fit. They are
+        then derived anew from the landed reports, with the ping columns in ``carry``.
+        """
+        if self.note("built_with").read() == repr(self.rules):
+            return StoredModel(self.store, self.rules, mmsi)
+        return TrafficModel(of_vessel(self.landed.read(), mmsi), self.ports(), self.rules, carry)
 
     def tables(self, *others: str) -> dict[str, DataFrame]:
-        """The port list, the derived tables and any ``others``, as far as they exist."""
-        present = Location(self.spark, self.root).children()
-        wanted = ("ports", *DERIVED_TABLES, *others)
-        return {name: self.store.read(name) for name in wanted if name in present}
+        """The port list, the derived tables and any ``others``, as far as they can be opened."""
+        opened = {}
+        for name in filter(self.store.has, ("ports", *DERIVED_TABLES, *others)):
+            with logged_failure(f"opening {name}"):
+                opened[name] = self.store.read(name)
+        return opened
+
+    def describe(self) -> DataFrame:
+        """Store and return the data dictionary of the derived tables."""
+        tables = {name: self.store.read(name) for name in DERIVED_TABLES}
+        return self.store.write(DICTIONARY_TABLE, describe_tables(tables))
 
     def register_views(self) -> None:
         """Make the stored tables available to ``spark.sql`` under their names."""
         by_day = {LANDED_REPORTS: self.landed.read(), "live_calls": self.live_calls().read()}
-        for name, table in {**by_day, **self.tables(RESULTS_TABLE, VIOLATIONS_TABLE)}.items():
+        whole = self.tables(RESULTS_TABLE, VIOLATIONS_TABLE, DICTIONARY_TABLE)
+        for name, table in {**by_day, **whole}.items():
             table.createOrReplaceTempView(name)
 
     def check(self) -> CheckReport:
@@ -152,17 +200,28 @@ class Warehouse:
         return run_checks(self.tables(), self.store)
 
     def run(
-        self, source: DailyFeed | str, ports_csv: str, start: date, end: date | None = None
+        self,
+        source: DailyFeed | str,
+        ports_csv: str,
+        start: date,
+        end: date | None = None,
+        allow_missing: bool = False,
     ) -> CheckReport:
         """The whole job: load the ports, land the days, rebuild the tables and check them.
 
         Failed checks are reported, and withhold no rows.
         """
         ports = self.load_ports(ports_csv)
-        self.land(source, start, end)
+        self.land(source, start, end, allow_missing)
         return run_checks({"ports": ports, **self.build()}, self.store)
 
-    def update(self, source: DailyFeed | str, start: date, end: date | None = None) -> DataFrame:
+    def update(
+        self,
+        source: DailyFeed | str,
+        start: date,
+        end: date | None = None,
+        allow_missing: bool = False,
+    ) -> DataFrame:
         """The daily job: land new or reissued days, refresh the live calls, return the changes."""
-        self.land(source, start, end)
+        self.land(source, start, end, allow_missing)
         return self.live_calls().refresh(self.landed)

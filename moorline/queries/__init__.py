@@ -1,8 +1,12 @@
-"""Ready-made jobs over an archive folder, by the default rules.
+"""Ready-made jobs over an archive folder.
 
 Each is a function of ``(spark, folder)`` that returns a DataFrame; see
-:class:`moorline.sources.archive.Archive` for the folder. Jobs that store tables take ``output``,
-the folder to keep them in. Without it, they last until the application ends.
+:class:`moorline.sources.archive.Archive` for the folder. Jobs about ports, visits and calls also
+accept the root of a warehouse, and then read its stored tables. All others refuse one.
+
+Where they apply, jobs take ``rules``, a ``day``, an ``area``, an ``mmsi`` or a ``port``. Those that
+store tables take ``output``, the folder to keep them in. Without it, the tables last until the
+application ends.
 
 Beside most jobs lies a ``.sql`` file of the same name that states the result in plain DuckDB SQL.
 """

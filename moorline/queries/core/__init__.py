@@ -1,23 +1,28 @@
 """The chain from raw reports to port calls, one stored and checked table at a time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moorline import schemas
 from moorline.operators import cleaning, vessels
-from moorline.plans.checks import publish_checked
 from moorline.plans.model import TrafficModel
 from moorline.plans.warehouse import PORT_POSITION_COLUMNS, TRACK_COLUMNS
-from moorline.queries.support import output_store, raw_reports, unstored_pings
+from moorline.queries.support import output_store, publish, raw_reports, unstored_pings
+from moorline.rules import DEFAULT_RULES, Rules
 
 
-def clean_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def clean_positions(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One clean, typed row per vessel and time.
 
     Reports without an id, a time or a point on the globe are dropped, and blank text becomes null.
     Of reports that share a vessel and time, a fixed order picks one, so reruns agree.
     """
-    pings = unstored_pings(spark, folder)
-    return publish_checked(output_store(spark, output), "clean_positions", pings)
+    reports, timeline = raw_reports(spark, folder)
+    clean = partial(cleaning.clean_positions, reports, timeline, rules)
+    return publish(spark, output, "clean_positions", clean)
 
 
 def quarantine_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -38,56 +43,68 @@ def vessel_profiles(spark: SparkSession, folder: str, output: str | None = None)
     Single reports miss or garble them, so the pings vote. The length is the greatest reported.
     """
     pings = unstored_pings(spark, folder, "mmsi", *vessels.PROFILE_COLUMNS)
-    profiles = vessels.vessel_profiles(pings)
-    return publish_checked(output_store(spark, output), "vessel_profiles", profiles)
+    return publish(spark, output, "vessel_profiles", lambda: vessels.vessel_profiles(pings))
 
 
-def flag_position_spikes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def flag_position_spikes(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Cargo and tanker tracks with implied speeds, and a flag on pings that can't be true.
 
     One row per ping of a vessel whose profile has such a type, whatever the ping itself says.
     Spikes stay in the table, so that they can be inspected.
     """
-    model = TrafficModel.of_archive(spark, folder, *schemas.POSITIONS.names)
-    tracks = model.tracks.selectExpr(*TRACK_COLUMNS)
-    return publish_checked(output_store(spark, output), "flag_position_spikes", tracks)
+    model = TrafficModel.of_archive(spark, folder, *schemas.POSITIONS.names, rules=rules)
+    return publish(
+        spark, output, "flag_position_spikes", lambda: model.tracks.selectExpr(*TRACK_COLUMNS)
+    )
 
 
-def identity_conflicts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def identity_conflicts(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Vessel-days on which one radio id was sent from several places at once.
 
     A single bad fix makes two impossible jumps, out and back. Five in a day suggest a second ship.
     """
-    conflicts = TrafficModel.of_archive(spark, folder).conflicts
-    return publish_checked(output_store(spark, output), "identity_conflicts", conflicts)
+    model = TrafficModel.of_archive(spark, folder, rules=rules)
+    return publish(spark, output, "identity_conflicts", lambda: model.conflicts)
 
 
-def port_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def port_positions(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Trusted cargo and tanker pings, once for each port that holds them.
 
     ``vessel_type`` is the profile's type, and ``vessel_type_code`` the ping's own.
     """
-    model = TrafficModel.of_archive(spark, folder, *schemas.POSITIONS.names)
-    pings = model.port_positions.selectExpr(*PORT_POSITION_COLUMNS)
-    return publish_checked(output_store(spark, output), "port_positions", pings, ports=model.ports)
+    model = TrafficModel.of_archive(spark, folder, *schemas.POSITIONS.names, rules=rules)
+
+    def pings() -> DataFrame:
+        return model.port_positions.selectExpr(*PORT_POSITION_COLUMNS)
+
+    return publish(spark, output, "port_positions", pings, ports=model.ports)
 
 
-def port_visits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def port_visits(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Runs of pings inside a port, with their time at rest and flags on the doubtful ones.
 
     Only a gap of over six hours splits a visit; changes of speed and midnight don't. A ping at rest
     earns the time until the visit's next ping.
     """
-    visits = TrafficModel.of_archive(spark, folder).visits
-    return publish_checked(output_store(spark, output), "port_visits", visits)
+    model = TrafficModel.of_archive(spark, folder, rules=rules)
+    return publish(spark, output, "port_visits", lambda: model.visits)
 
 
-def port_call_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def port_call_facts(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Which cargo ships and tankers stopped at which port, and for how long.
 
     One row per visit with an hour at rest and no identity conflict. Calls near either end of the
     data stay, but aren't ``is_complete``; leave those out when comparing durations.
     """
-    model = TrafficModel.of_archive(spark, folder, *vessels.PROFILE_COLUMNS)
-    store = output_store(spark, output)
-    return publish_checked(store, "port_call_facts", model.call_facts, ports=model.ports)
+    model = TrafficModel.of_archive(spark, folder, *vessels.PROFILE_COLUMNS, rules=rules)
+    return publish(spark, output, "port_call_facts", lambda: model.call_facts, ports=model.ports)

@@ -8,6 +8,7 @@ from moorline.operators.boxes import PortAreas, port_boxes
 from moorline.plans import landing
 from moorline.plans.warehouse import Warehouse
 from moorline.queries.support import output_root
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.archive import Archive
 from moorline.sources.feed import DailyFeed, calendar
 from moorline.sources.ports import write_ports
@@ -15,15 +16,23 @@ from moorline.sources.scratch import scratch_path
 from moorline.sources.tables import distinct_days
 
 
-def load_port_seed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def load_port_seed(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The port list, loaded from CSV and stored, with the box that landing uses for each port."""
     csv_path = scratch_path(spark, "ports-csv")
     write_ports(Archive(spark, folder).ports, csv_path)
-    return port_boxes(Warehouse(spark, output_root(spark, output)).load_ports(csv_path))
+    return port_boxes(
+        Warehouse(spark, output_root(spark, output), rules).load_ports(csv_path), rules
+    )
 
 
 def land_day(
-    spark: SparkSession, folder: str, output: str | None = None, day: date = date(2024, 1, 15)
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    day: date = date(2024, 1, 15),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One day's near-port reports, landed from its daily file and read back.
 
@@ -32,33 +41,37 @@ def land_day(
     archive = Archive(spark, folder)
     feed = DailyFeed(spark, scratch_path(spark, "feed") + "/{year}/reports-{date}.parquet")
     feed.publish(archive.reports, day)
-    landed = Warehouse(spark, output_root(spark, output)).landed
-    landing.land_day(landed, feed, day, PortAreas.around(archive.ports))
+    landed = Warehouse(spark, output_root(spark, output), rules).landed
+    landing.land_day(landed, feed, day, PortAreas.around(archive.ports, rules))
     return landed.read([day])
 
 
-def land_date_range(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def land_date_range(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Backfill all days of the archive, and tell for each what came and what landed.
 
     One row per calendar day, with zeros where there was no file.
     """
     archive = Archive(spark, folder)
     feed, days = DailyFeed.unpack(archive.reports, scratch_path(spark, "feed"))
-    landed = Warehouse(spark, output_root(spark, output)).landed
+    landed = Warehouse(spark, output_root(spark, output), rules).landed
     start, end = min(days, default=date.max), max(days, default=date.min)
-    landing.land_date_range(landed, feed, PortAreas.around(archive.ports), start, end)
+    landing.land_date_range(landed, feed, PortAreas.around(archive.ports, rules), start, end)
     return landing.landing_summary(landed, feed, calendar(start, end))
 
 
-def reland_reissued_days(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def reland_reissued_days(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Land the first editions, replace the reissued days, and account for every changed row.
 
     One row per day, with the revision in force and its rows before, after, added and removed. A
     reissue replaces its whole day, even with nothing.
     """
     archive = Archive(spark, folder)
-    areas = PortAreas.around(archive.ports)
-    landed = Warehouse(spark, output_root(spark, output)).landed
+    areas = PortAreas.around(archive.ports, rules)
+    landed = Warehouse(spark, output_root(spark, output), rules).landed
     days = distinct_days(archive.reports, "file_date")
     landing.land_reports(landed, archive.reports, days, areas)
     return landing.reland_reissued_days(landed, archive.reissues, archive.feed_files, areas, days)

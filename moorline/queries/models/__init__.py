@@ -7,73 +7,82 @@ from moorline.operators.tracks import steady_positions
 from moorline.operators.vessels import PROFILE_COLUMNS
 from moorline.operators.visits import index_ports
 from moorline.plans.model import TrafficModel
-from moorline.queries.support import unstored_pings
+from moorline.queries.support import port_model, unstored_pings
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.scratch import materialize
 
 
-def learn_vessel_group(spark: SparkSession, folder: str) -> DataFrame:
+def learn_vessel_group(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cargo ship, tanker or other, from size and movement; also for vessels that send no type.
 
     One row per held-out or untyped vessel, with the model's confidence.
     """
-    model = TrafficModel.of_archive(spark, folder, *vessel_groups.TRAIT_COLUMNS)
-    traits = vessel_groups.vessel_traits(model.pings)
+    model = TrafficModel.of_archive(spark, folder, *vessel_groups.TRAIT_COLUMNS, rules=rules)
+    traits = vessel_groups.vessel_traits(model.pings, rules)
     return vessel_groups.predict_vessel_groups(traits, model.vessels)
 
 
-def learn_call_duration(spark: SparkSession, folder: str) -> DataFrame:
+def learn_call_duration(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How long a vessel will stay in port, as predicted on its arrival.
 
     One row per complete call of a held-out vessel, beside the actual duration.
     """
-    model = TrafficModel.of_archive(spark, folder, *PROFILE_COLUMNS)
+    model = port_model(spark, folder, *PROFILE_COLUMNS, rules=rules)
     return durations.predict_call_durations(materialize(model.call_facts, "calls"))
 
 
-def learn_next_port(spark: SparkSession, folder: str) -> DataFrame:
+def learn_next_port(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Where a vessel will call next, as predicted on its departure.
 
     One row per leg of a held-out vessel, beside the actual destination.
     """
-    return next_port.predict_next_ports(TrafficModel.of_archive(spark, folder).legs)
+    return next_port.predict_next_ports(port_model(spark, folder, rules=rules).legs)
 
 
-def learn_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
+def learn_arrival_time(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The hours left to a known destination, as predicted from each ping under way.
 
     One row per leg of a held-out vessel and ping on that leg, beside the actual hours.
     """
-    model = TrafficModel.of_archive(spark, folder, "cog_deg", *PROFILE_COLUMNS)
+    model = TrafficModel.of_archive(spark, folder, "cog_deg", *PROFILE_COLUMNS, rules=rules)
     return durations.predict_arrival_times(
-        model.legs, model.trusted, model.vessels, model.ports, model.timeline
+        model.legs, model.trusted, model.vessels, model.ports, model.timeline, rules
     )
 
 
-def cluster_vessel_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_vessel_behaviour(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Five segments of the fleet, by how vessels move and rest.
 
     One row per vessel with a plausible speed. The type that it claims plays no part.
     """
     pings = unstored_pings(spark, folder, "mmsi", "sog_knots")
-    return behaviour.cluster_habits(behaviour.vessel_habits(pings))
+    return behaviour.cluster_habits(behaviour.vessel_habits(pings, rules))
 
 
-def score_track_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def score_track_anomalies(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every vessel-day, scored by how far its movement departs from that of similar ships.
 
     The score is in robust standard deviations; most days stay below 3. ``main_symptom`` tells why.
     """
-    model = TrafficModel.of_archive(spark, folder, "cog_deg")
+    model = TrafficModel.of_archive(spark, folder, "cog_deg", rules=rules)
     approaches = index_ports(model.ports, model.rules.port_margin_km)
-    symptoms = anomalies.daily_symptoms(model.pings, model.vessels, approaches, model.timeline)
+    symptoms = anomalies.daily_symptoms(
+        model.pings, model.vessels, approaches, model.timeline, rules
+    )
     return anomalies.score_symptoms(symptoms)
 
 
-def learn_sea_lanes(spark: SparkSession, folder: str) -> DataFrame:
+def learn_sea_lanes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The usual route between each pair of ports, as a centre line with widths.
 
     One row per route and waypoint, 0 to 20, wherever at least three voyages were observed.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    pings = steady_positions(model.tracks)
-    return sea_lanes.sea_lanes(sea_lanes.voyage_waypoints(model.legs, pings, model.timeline))
+    model = TrafficModel.of_archive(spark, folder, rules=rules)
+    pings = steady_positions(model.tracks, rules)
+    return sea_lanes.sea_lanes(sea_lanes.voyage_waypoints(model.legs, pings, model.timeline, rules))

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moorline.functions.times import day_of
 from moorline.operators import places, visits
 from moorline.operators.tracks import FIX
 from moorline.plans.model import TrafficModel
 from moorline.queries.support import slow_pings, unstored_pings
-from moorline.rules import DEFAULT_RULES
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.archive import Archive
+from moorline.sources.tables import distinct_days
 
 
 def geofence_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,48 +21,71 @@ def geofence_matches(spark: SparkSession, folder: str) -> DataFrame:
     return places.geofence_matches(pings, Archive(spark, folder).geofences)
 
 
-def berth_stays(spark: SparkSession, folder: str) -> DataFrame:
+def berth_stays(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Which cargo ship or tanker lay at which berth, and for how long.
 
     One row per run of consecutive pings at one berth with at least an hour at rest.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return places.berth_stays(model.trusted, Archive(spark, folder).geofences, model.timeline)
+    model = TrafficModel.of_archive(spark, folder, mmsi=mmsi, rules=rules)
+    return places.berth_stays(
+        model.trusted, Archive(spark, folder).geofences, model.timeline, rules
+    )
 
 
-def nearest_zone_to_stops(spark: SparkSession, folder: str) -> DataFrame:
+def berth_utilisation(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The share of each day for which each berth is occupied by cargo ships or tankers.
+
+    One row per berth and day with any ping, idle ones included. Time shared by ships counts once.
+    """
+    model = TrafficModel.of_archive(spark, folder, rules=rules)
+    zones = Archive(spark, folder).geofences
+    stays = places.berth_stays(model.trusted, zones, model.timeline, rules)
+    return places.berth_utilisation(stays, zones, distinct_days(model.pings, day_of("observed_at")))
+
+
+def nearest_zone_to_stops(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The nearest geofence to each ping at rest outside all of them.
 
     A distance just over the radius means a circle that is too small, and a long one a missing
     circle.
     """
-    pings = slow_pings(spark, folder, DEFAULT_RULES.rest_knots)
-    return places.nearest_zone_to_stops(pings, Archive(spark, folder).geofences)
+    pings = slow_pings(spark, folder, rules.rest_knots)
+    return places.nearest_zone_to_stops(pings, Archive(spark, folder).geofences, rules)
 
 
-def vessel_encounters(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_encounters(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pairs of vessels that lay close together at sea, by day.
 
     A contact is two pings below 2 knots, within 500 metres and ten minutes, away from all ports.
     That is where cargo can change ships without a port call.
     """
-    approaches = visits.index_ports(Archive(spark, folder).ports, DEFAULT_RULES.port_margin_km)
+    approaches = visits.index_ports(Archive(spark, folder).ports, rules.port_margin_km)
     return places.vessel_encounters(slow_pings(spark, folder, places.LOITERING_KNOTS), approaches)
 
 
-def traffic_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+def traffic_density_grid(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Where cargo ships and tankers sail and rest, on grids of three resolutions.
 
     One row per cell that has pings, at 1, 8 and 64 cells per degree.
     """
-    return places.traffic_density_grid(TrafficModel.of_archive(spark, folder).trusted)
+    return places.traffic_density_grid(
+        TrafficModel.of_archive(spark, folder, rules=rules).trusted, rules
+    )
 
 
-def discover_stop_areas(spark: SparkSession, folder: str) -> DataFrame:
+def discover_stop_areas(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Quays and anchorages, found from where ships rest.
 
     One row per cell of about 400 metres with at least five resting pings. Cells that touch form an
     area, which is named after its first cell from the south-west.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return places.discover_stop_areas(model.trusted, model.port_index)
+    model = TrafficModel.of_archive(spark, folder, rules=rules)
+    return places.discover_stop_areas(model.trusted, model.port_index, rules)

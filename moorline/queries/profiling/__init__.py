@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moorline.operators import gaps, profiling
+from moorline.operators.profiling import Area
 from moorline.plans.model import TrafficModel
-from moorline.queries.support import raw_reports
+from moorline.queries.support import port_model, raw_reports
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.archive import Archive
 
 
-def profile_raw_feed(spark: SparkSession, folder: str) -> DataFrame:
+def profile_raw_feed(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each daily file's repeats, suspicious speeds, blank hull numbers and impossible points.
 
     One row per file, over uncleaned rows. A file that stands out deserves a look before landing.
     """
-    return profiling.profile_files(Archive(spark, folder).reports)
+    return profiling.profile_files(Archive(spark, folder).reports, rules)
 
 
 def duplicate_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +35,12 @@ def late_report_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.late_report_profile(Archive(spark, folder).reports)
 
 
-def speeding_by_type(spark: SparkSession, folder: str) -> DataFrame:
+def speeding_by_type(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The eight ship types that report the most implausible speeds.
 
     Fast craft may really exceed 50 knots. A tanker that claims to has a faulty sensor.
     """
-    return profiling.speeding_by_type(Archive(spark, folder).reports)
+    return profiling.speeding_by_type(Archive(spark, folder).reports, rules)
 
 
 def approx_heavy_transmitters(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,67 +51,73 @@ def approx_heavy_transmitters(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.heavy_transmitters(Archive(spark, folder).reports)
 
 
-def area_reports(spark: SparkSession, folder: str) -> DataFrame:
+def area_reports(spark: SparkSession, folder: str, area: Area = Area()) -> DataFrame:
     """One harbour's raw cargo reports.
 
-    The harbour is the default :class:`moorline.operators.profiling.Area`. Nothing is cleaned.
+    ``area`` gives the harbour and the ship types. Nothing is cleaned.
     """
-    return profiling.filter_area(Archive(spark, folder).reports).selectExpr(
+    return profiling.filter_area(Archive(spark, folder).reports, area).selectExpr(
         "mmsi", "base_date_time", "lat", "lon", "sog", "status", "vessel_type", "vessel_name"
     )
 
 
-def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def status_distribution(spark: SparkSession, folder: str, area: Area = Area()) -> DataFrame:
     """The harbour's cargo reports and ships by navigational status.
 
     Shows how far that hand-set field can be trusted. A ship counts under every status it sent.
     """
-    return profiling.status_distribution(area_reports(spark, folder))
+    return profiling.status_distribution(area_reports(spark, folder, area))
 
 
-def busiest_vessels(spark: SparkSession, folder: str) -> DataFrame:
+def busiest_vessels(spark: SparkSession, folder: str, area: Area = Area()) -> DataFrame:
     """The five cargo ships that sent the most reports in the harbour."""
-    return profiling.busiest_vessels(area_reports(spark, folder))
+    return profiling.busiest_vessels(area_reports(spark, folder, area))
 
 
-def vessels_that_moved(spark: SparkSession, folder: str) -> DataFrame:
+def vessels_that_moved(
+    spark: SparkSession, folder: str, area: Area = Area(), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The five busiest cargo ships that both sailed and stopped in the harbour.
 
     Those that only lay still all along would teach nothing about arrivals and departures.
     """
-    return profiling.vessels_that_moved(area_reports(spark, folder))
+    return profiling.vessels_that_moved(area_reports(spark, folder, area), rules)
 
 
-def state_changes(spark: SparkSession, folder: str) -> DataFrame:
+def state_changes(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every raw track, reduced to its stops, departures and changes of status.
 
     One row per vessel's first report, and per report whose state or status differs from the last.
     """
-    return profiling.state_changes(*raw_reports(spark, folder))
+    return profiling.state_changes(*raw_reports(spark, folder, mmsi=mmsi), rules=rules)
 
 
-def ping_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+def ping_gap_stats(spark: SparkSession, folder: str, mmsi: int | None = None) -> DataFrame:
     """Each vessel's median, 95th percentile and longest gap between reports.
 
     Gaps are in seconds, between raw reports, so a repeated time is a gap of zero.
     """
-    return gaps.ping_gap_stats(*raw_reports(spark, folder))
+    return gaps.ping_gap_stats(*raw_reports(spark, folder, mmsi=mmsi))
 
 
-def fleet_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_gap_stats(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The exact fleet-wide distribution of gaps between pings.
 
     One row for each of ``cargo``, ``tanker``, ``other`` and ``all``, in seconds.
     ``gaps_over_limit`` counts those that would split a visit.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return gaps.fleet_gap_stats(model.pings, model.vessels, model.timeline)
+    model = TrafficModel.of_archive(spark, folder, rules=rules)
+    return gaps.fleet_gap_stats(model.pings, model.vessels, model.timeline, rules)
 
 
-def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_gap_quantiles(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each port's estimated distribution of gaps, a measure of its receiver coverage.
 
     Gaps are the seconds between one vessel's pings at the port. Their count and maximum are exact.
     """
-    model = TrafficModel.of_archive(spark, folder)
+    model = port_model(spark, folder, rules=rules)
     return gaps.port_gap_estimates(model.port_positions, model.timeline)

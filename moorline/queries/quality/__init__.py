@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moorline.operators import overlaps, quality, spatial, vessels
-from moorline.plans.model import TrafficModel
-from moorline.queries.support import unstored_pings
+from moorline.plans.model import StoredModel, TrafficModel
+from moorline.queries.support import built_warehouse, port_model, unstored_pings
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.archive import Archive
 from moorline.sources.scratch import materialize
 
@@ -60,35 +61,57 @@ def check_geofences_disjoint(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.overlapping_circles(Archive(spark, folder).geofences, "zone_id")
 
 
-def check_overlapping_visits(spark: SparkSession, folder: str) -> DataFrame:
+def check_overlapping_visits(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Pairs of visits that put a trusted vessel in two places at once.
 
     No rows means a pass. The usual cause of a failure is two port circles that overlap.
     """
-    visits = materialize(TrafficModel.of_archive(spark, folder).visits, "visits")
+    visits = materialize(port_model(spark, folder, mmsi=mmsi, rules=rules).visits, "visits")
     return quality.check_no_overlapping_visits(visits)
 
 
-def overlap_report(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_report(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """All pairs of overlapping visits, with every name that their radio id reported.
 
     Visits with an identity conflict are included. Several names suggest several ships.
     """
-    model = TrafficModel.of_archive(spark, folder, "vessel_name")
+    model = port_model(spark, folder, "vessel_name", mmsi=mmsi, rules=rules)
     return overlaps.overlap_report(_overlaps(model), model.pings)
 
 
-def overlap_pings(spark: SparkSession, folder: str) -> DataFrame:
+def overlap_pings(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The first 80 pings around each overlap, with their port, implied speeds and spike flag.
 
     They start an hour before the earlier visit. Pings that lie only in some third port are left
     out.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    pairs = materialize(_overlaps(model), "overlaps")
-    return overlaps.overlap_pings(pairs, model.tracks, model.port_index, model.timeline)
+    model = port_model(spark, folder, mmsi=mmsi, rules=rules)
+    return overlaps.overlap_pings(_overlaps(model), model.tracks, model.port_index, model.timeline)
+
+
+def diagnose_visit_overlaps(
+    spark: SparkSession,
+    folder: str,
+    mmsi: int | None = None,
+    port: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Why visits of a warehouse overlap: a shared id, circles that meet, a bad fix or a round trip.
+
+    One row per pair, from the stored tables alone. All but the shared ids fail the overlap check.
+    """
+    model = StoredModel(built_warehouse(spark, folder, rules).store, rules, mmsi)
+    return overlaps.diagnose_overlaps(
+        model.visits, model.tracks, model.port_positions, model.timeline, rules, port
+    )
 
 
 def _overlaps(model: TrafficModel) -> DataFrame:
     spans = model.visits.selectExpr("mmsi", *overlaps.PAIR_COLUMNS)
-    return overlaps.overlapping_visits(materialize(spans, "visits"))
+    return materialize(overlaps.overlapping_visits(materialize(spans, "visits")), "overlaps")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moorline.functions.scalars import exprs
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.archive import Archive
 from moorline.sources.scratch import scratch_path
 from moorline.streaming.jobs import CallStream, LandingStream, StreamJob, read_report_stream
@@ -10,10 +11,12 @@ from moorline.streaming.ports import CrossingStream, HourlyCountStream, SessionS
 from moorline.streaming.vessels import ConflictStream, PositionStream, RegisterStream
 
 
-def stream_land_reports(spark: SparkSession, folder: str) -> DataFrame:
+def stream_land_reports(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Land reports exactly once from a stream, and describe the table by day and vessel."""
     archive = Archive(spark, folder)
-    job = LandingStream(scratch_path(spark, "stream"), archive.ports)
+    job = LandingStream(scratch_path(spark, "stream"), archive.ports, rules)
     landed = job.catch_up(read_report_stream(spark, archive.stream_path("ais_reports")))
     return landed.groupBy("file_date", "mmsi").agg(
         *exprs(
@@ -24,71 +27,87 @@ def stream_land_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_clean_positions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_positions(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Clean pings, kept current through late, repeated and conflicting reports.
 
     The result equals the batch job's, apart from reports that came over two days late. Those go to
     a side table.
     """
-    return _replay(PositionStream, spark, folder)
+    return _replay(PositionStream, spark, folder, rules)
 
 
-def stream_vessel_register(spark: SparkSession, folder: str) -> DataFrame:
+def stream_vessel_register(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """A live register of each vessel's attributes and last position.
 
     A repeated report votes once, and an old one that comes late doesn't move the vessel back.
     """
-    return _replay(RegisterStream, spark, folder)
+    return _replay(RegisterStream, spark, folder, rules)
 
 
-def stream_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_identity_conflicts(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Alerts on radio ids that keep jumping between places.
 
     One row per vessel, of any type, and day. ``alert_at`` is the time of the day's fifth jump.
     """
-    return _replay(ConflictStream, spark, folder)
+    return _replay(ConflictStream, spark, folder, rules)
 
 
-def stream_port_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_port_hourly_counts(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Live counts of pings and vessels in each port and hour.
 
     Hours go by the time of the ping, so late reports correct hours that are already stored.
     """
-    return _replay(HourlyCountStream, spark, folder)
+    return _replay(HourlyCountStream, spark, folder, rules)
 
 
-def stream_port_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_port_sessions(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Port stays of all vessels, showing which are still open.
 
     A late ping can extend a stay or join two. A stay is open until the feed is six hours past it.
     """
-    return _replay(SessionStream, spark, folder)
+    return _replay(SessionStream, spark, folder, rules)
 
 
-def stream_port_crossings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_port_crossings(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """An event whenever a vessel enters or leaves a port.
 
     Events follow the order of the pings, not of their arrival. Silence alone causes none.
     """
-    return _replay(CrossingStream, spark, folder)
+    return _replay(CrossingStream, spark, folder, rules)
 
 
-def stream_feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_outages(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Alerts on silent ports, closed when they are heard again.
 
     One row per silence of over three hours. ``silent_to`` is null while the alert is open.
     """
-    return _replay(SilenceStream, spark, folder)
+    return _replay(SilenceStream, spark, folder, rules)
 
 
-def stream_call_facts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_call_facts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The published calls, corrected after every batch.
 
     No report is too late here: after each batch the table equals a rebuild from all received.
     """
-    return _replay(CallStream, spark, folder)
+    return _replay(CallStream, spark, folder, rules)
 
 
-def _replay(job: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
+def _replay(
+    job: type[StreamJob], spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     archive = Archive(spark, folder)
-    return job(scratch_path(spark, "stream"), archive.ports).replay(archive.reports)
+    return job(scratch_path(spark, "stream"), archive.ports, rules).replay(archive.reports)

@@ -1,13 +1,20 @@
 """Steps that several ready-made jobs share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from moorline import schemas
+from moorline.operators.boxes import PortAreas
 from moorline.operators.cleaning import clean_positions
 from moorline.operators.timeline import Timeline
-from moorline.sources.archive import Archive
-from moorline.sources.scratch import scratch_path
-from moorline.sources.tables import TableStore
+from moorline.plans.checks import publish_checked, require_invariants
+from moorline.plans.landing import land_reports
+from moorline.plans.model import TrafficModel
+from moorline.plans.warehouse import Warehouse
+from moorline.rules import DEFAULT_RULES, Rules
+from moorline.sources.archive import Archive, is_warehouse, of_vessel
+from moorline.sources.scratch import ScratchTable, scratch_path, scratch_scope
+from moorline.sources.tables import TableStore, distinct_days
 
 
 def output_root(spark: SparkSession, output: str | None) -> str:
@@ -20,15 +27,66 @@ def output_store(spark: SparkSession, output: str | None) -> TableStore:
     return TableStore(spark, output_root(spark, output))
 
 
-def raw_reports(spark: SparkSession, folder: str) -> tuple[DataFrame, Timeline]:
-    """An archive's reports with their timeline."""
-    reports = Archive(spark, folder).reports
+def raw_reports(
+    spark: SparkSession, folder: str, mmsi: int | None = None
+) -> tuple[DataFrame, Timeline]:
+    """An archive's reports, or those of one radio id, with their timeline."""
+    reports = of_vessel(Archive(spark, folder).reports, mmsi)
     return reports, Timeline.measure(reports, "base_date_time")
 
 
+def port_model(
+    spark: SparkSession,
+    folder: str,
+    *carry: str,
+    rules: Rules = DEFAULT_RULES,
+    mmsi: int | None = None,
+) -> TrafficModel:
+    """The tables of an archive or of a warehouse, for jobs that look no further than the ports."""
+    if is_warehouse(spark, folder):
+        return Warehouse(spark, folder, rules).model(*carry, mmsi=mmsi)
+    return TrafficModel.of_archive(spark, folder, *carry, rules=rules, mmsi=mmsi)
+
+
+def landed_warehouse(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> Warehouse:
+    """A warehouse with the archive's ports, and the first edition of every day landed."""
+    archive = Archive(spark, folder)
+    warehouse = Warehouse(spark, output_root(spark, output), rules)
+    areas = PortAreas.around(warehouse.store.write("ports", archive.ports), rules)
+    days = distinct_days(archive.reports, "file_date")
+    land_reports(warehouse.landed, archive.reports, days, areas)
+    return warehouse
+
+
+def built_warehouse(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Warehouse:
+    """The warehouse in ``folder``, or if that is an archive, a temporary one built from it."""
+    if is_warehouse(spark, folder):
+        return Warehouse(spark, folder, rules)
+    warehouse = landed_warehouse(spark, folder, rules=rules)
+    warehouse.build()
+    return warehouse
+
+
+def publish(
+    spark: SparkSession,
+    output: str | None,
+    name: str,
+    derive: Callable[[], DataFrame],
+    **parents: DataFrame,
+) -> DataFrame:
+    """Derive, check and store a table, and free the scratch space that deriving it took."""
+    result = ScratchTable(spark, name)
+    with scratch_scope(spark):
+        if output:
+            return publish_checked(TableStore(spark, output), name, derive(), **parents)
+        return require_invariants(name, result.append(derive()), **parents)
+
+
 def unstored_pings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """An archive's clean pings, for jobs that read them only once; all columns by default."""
-    return clean_positions(*raw_reports(spark, folder), columns=columns or schemas.POSITIONS.names)
+    """Some columns of an archive's clean pings, for jobs that read them only once."""
+    return clean_positions(*raw_reports(spark, folder), columns=columns)
 
 
 def slow_pings(spark: SparkSession, folder: str, knots: float) -> DataFrame:

@@ -1,45 +1,55 @@
 """Single vessels over time: their tracks and their identities."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from moorline.operators import cleaning, identities, trajectories
-from moorline.plans.model import TrafficModel
-from moorline.queries.support import raw_reports, unstored_pings
+from moorline.functions.times import day_of
+from moorline.operators import cleaning, identities, logbook, trajectories
+from moorline.plans.model import StoredModel, TrafficModel
+from moorline.queries.support import built_warehouse, raw_reports, unstored_pings
+from moorline.rules import DEFAULT_RULES, Rules
 
 
-def vessel_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_daily_activity(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each cargo ship's and tanker's day: distance, stillness and faults.
 
     One row per vessel and day. Impossible jumps are counted, and add nothing to the distance.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return trajectories.vessel_daily_activity(model.tracks, model.timeline)
+    model = TrafficModel.of_archive(spark, folder, mmsi=mmsi, rules=rules)
+    return trajectories.vessel_daily_activity(model.tracks, model.timeline, rules)
 
 
-def resample_tracks(spark: SparkSession, folder: str) -> DataFrame:
+def resample_tracks(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The tracks on a half-hourly clock, so that the fleet can be seen at one instant.
 
     Positions are interpolated only between pings that are at most six hours and 60 knots apart.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return trajectories.resample_tracks(model.trusted, model.timeline)
+    model = TrafficModel.of_archive(spark, folder, mmsi=mmsi, rules=rules)
+    return trajectories.resample_tracks(model.trusted, model.timeline, rules)
 
 
-def simplify_tracks(spark: SparkSession, folder: str) -> DataFrame:
+def simplify_tracks(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The tracks, shrunk so that every dropped ping stays within 200 metres of them.
 
     Returns the kept pings unchanged. The error is measured at each dropped ping's own time.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return trajectories.simplify_tracks(model.trusted, model.timeline)
+    model = TrafficModel.of_archive(spark, folder, mmsi=mmsi, rules=rules)
+    return trajectories.simplify_tracks(model.trusted, model.timeline, rules)
 
 
-def vessel_name_history(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_name_history(spark: SparkSession, folder: str, mmsi: int | None = None) -> DataFrame:
     """The periods for which each vessel's name, hull number and call sign held.
 
     One row per vessel, attribute and run of one value. The current value has no ``valid_to``.
     """
-    reports, timeline = raw_reports(spark, folder)
+    reports, timeline = raw_reports(spark, folder, mmsi=mmsi)
     candidates = timeline.sliced(cleaning.valid_reports(reports))
     pings = cleaning.deduplicate_pings(candidates, timeline, cleaning.TEXT_COLUMNS)
     return identities.vessel_name_history(pings, timeline)
@@ -54,10 +64,35 @@ def vessel_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identities.vessel_identity_groups(pings)
 
 
-def split_shared_identities(spark: SparkSession, folder: str) -> DataFrame:
+def split_shared_identities(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The pings of each conflict day, untangled into one strand per transmitter.
 
     One row per ping. Strands are numbered from 1 each day, and none holds an impossible jump.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return identities.split_shared_identities(model.tracks, model.conflicts, model.timeline)
+    model = TrafficModel.of_archive(spark, folder, mmsi=mmsi, rules=rules)
+    return identities.split_shared_identities(model.tracks, model.conflicts, model.timeline, rules)
+
+
+def vessel_logbook(
+    spark: SparkSession,
+    folder: str,
+    mmsi: int | None = None,
+    day: date | None = None,
+    port: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """How each ship in a warehouse spent its time: at rest, moving, unseen or quarantined.
+
+    Each row starts where the vessel's previous one ends. Only the stored tables are read. A ``day``
+    or a ``port`` selects the whole rows that touch it.
+    """
+    model = StoredModel(built_warehouse(spark, folder, rules).store, rules, mmsi)
+    entries = logbook.vessel_logbook(
+        model.trusted, model.port_positions, model.conflicts, model.timeline, rules
+    )
+    if day is not None:
+        touches = f"DATE '{day}' BETWEEN {day_of('started_at')} AND {day_of('ended_at')}"
+        entries = entries.where(touches)
+    return entries if port is None else entries.where(entries["port_code"] == port)

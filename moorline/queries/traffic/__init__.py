@@ -2,35 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moorline.operators import port_traffic, visits, voyages
+from moorline.operators import calls, port_traffic, visits, voyages
 from moorline.operators.tracks import FIX
+from moorline.operators.vessels import PROFILE_COLUMNS
 from moorline.plans.model import TrafficModel
-from moorline.queries.support import output_store, unstored_pings
+from moorline.queries.support import output_store, port_model, unstored_pings
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.archive import Archive
 
 
-def port_dwell_stats(spark: SparkSession, folder: str) -> DataFrame:
+def port_dwell_stats(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How long cargo ships and tankers stay at each port, from the complete calls.
 
     One row per port and vessel group, and one for the group ``all``. The quantiles are exact.
     """
-    return port_traffic.port_dwell_stats(TrafficModel.of_archive(spark, folder).calls)
+    return port_traffic.port_dwell_stats(port_model(spark, folder, rules=rules).calls)
 
 
-def daily_port_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def primary_port_calls(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The calls with each stop counted once, at the nearer port where circles overlap.
+
+    ``rival_count`` tells how many other calls share a ping at rest with this one.
+    """
+    model = port_model(spark, folder, *PROFILE_COLUMNS, rules=rules)
+    facts = materialize(model.call_facts, "calls")
+    return calls.primary_calls(facts, model.port_positions, model.timeline, rules)
+
+
+def daily_port_traffic(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each port's daily arrivals, departures and vessel-hours.
 
     One row per port and day that a call touches, with the arrivals of the trailing week.
     """
-    return port_traffic.daily_port_traffic(TrafficModel.of_archive(spark, folder).calls)
+    return port_traffic.daily_port_traffic(port_model(spark, folder, rules=rules).calls)
 
 
-def hourly_port_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_port_occupancy(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many calling vessels are in each port in each hour, on average and at the peak.
 
     A call occupies its port from its entry up to, but not at, its exit. Empty hours have no rows.
     """
-    return port_traffic.hourly_port_occupancy(TrafficModel.of_archive(spark, folder).calls)
+    return port_traffic.hourly_port_occupancy(port_model(spark, folder, rules=rules).calls)
 
 
 def approx_distinct_vessels(
@@ -47,36 +61,40 @@ def approx_distinct_vessels(
     return port_traffic.distinct_vessel_estimates(stored)
 
 
-def voyage_legs(spark: SparkSession, folder: str) -> DataFrame:
+def voyage_legs(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each call linked to the vessel's next one, with the time and distance between.
 
     The next call may be at the same port. ``sailed_km`` follows the track, ``direct_km`` doesn't.
     """
-    model = TrafficModel.of_archive(spark, folder)
+    model = TrafficModel.of_archive(spark, folder, mmsi=mmsi, rules=rules)
     return voyages.voyage_legs(model.calls, model.trusted, model.ports, model.timeline)
 
 
-def port_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def port_flow_matrix(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Traffic between ports, by origin and destination.
 
     One row per pair that has legs. ``origin_share`` is its part of all that leave the origin.
     """
-    return voyages.port_flow_matrix(TrafficModel.of_archive(spark, folder).legs)
+    return voyages.port_flow_matrix(port_model(spark, folder, rules=rules).legs)
 
 
-def port_rank(spark: SparkSession, folder: str) -> DataFrame:
+def port_rank(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How central each port is in the network of voyages.
 
     The score is PageRank, weighted by the legs between different ports. Scores add up to 1.
     """
-    model = TrafficModel.of_archive(spark, folder)
+    model = port_model(spark, folder, rules=rules)
     return voyages.port_rank(model.legs, model.ports)
 
 
-def earliest_port_reach(spark: SparkSession, folder: str) -> DataFrame:
+def earliest_port_reach(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How soon something that ships carry could have spread from each port to each other.
 
     Cargo or a pest can change ships in port, but only onto one that leaves later. The fewest legs
     and the earliest arrival may belong to different journeys.
     """
-    return voyages.earliest_port_reach(TrafficModel.of_archive(spark, folder).legs)
+    return voyages.earliest_port_reach(port_model(spark, folder, rules=rules).legs)

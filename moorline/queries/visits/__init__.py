@@ -8,62 +8,74 @@ from moorline.functions.times import in_seconds
 from moorline.operators import outages, visit_studies, visits
 from moorline.operators.tracks import FIX
 from moorline.plans.model import TrafficModel
-from moorline.queries.support import output_store, unstored_pings
+from moorline.queries.support import output_store, port_model, unstored_pings
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.archive import Archive
 from moorline.sources.scratch import materialize
 
 
 def hourly_port_activity(
-    spark: SparkSession, folder: str, output: str | None = None, day: date = date(2024, 1, 14)
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    day: date = date(2024, 1, 14),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One day's in-port pings by hour and port. Also stored wide, with a column per port.
 
     A run of zeros at one port while others are busy is an outage. Hours silent everywhere have no
     rows.
     """
-    model = TrafficModel.of_archive(spark, folder)
+    model = port_model(spark, folder, rules=rules)
     store = output_store(spark, output)
-    counts = outages.hourly_port_activity(model.port_positions, model.ports, day)
+    counts = outages.hourly_port_activity(model.port_positions_on(day), model.ports, day)
     stored = store.write("hourly_port_activity", counts)
-    store.write("hourly_port_activity_wide", outages.pivot_ports(stored))
+    codes = sorted(port.port_code for port in model.ports.select("port_code").collect())
+    store.write("hourly_port_activity_wide", outages.pivot_ports(stored, codes))
     return stored
 
 
-def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+def feed_outages(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The times at which one port fell silent while others were still heard.
 
     One row per gap of over three hours between a port's pings, from vessels of any type.
     """
     ports = visits.index_ports(Archive(spark, folder).ports)
-    spells = outages.port_spells(ports.match(unstored_pings(spark, folder, *FIX)))
-    return outages.feed_outages(materialize(spells, "spells"))
+    spells = outages.port_spells(ports.match(unstored_pings(spark, folder, *FIX)), rules)
+    return outages.feed_outages(materialize(spells, "spells"), rules)
 
 
-def outage_aware_visits(spark: SparkSession, folder: str) -> DataFrame:
+def outage_aware_visits(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Visits that an outage doesn't split, and that aren't complete when next to one.
 
     Time lost to a port's outages counts neither as a gap nor as rest, but as ``outage_hours``.
     """
-    model = TrafficModel.of_archive(spark, folder)
+    model = port_model(spark, folder, rules=rules)
     return outages.outage_aware_visits(
-        model.port_positions, _outage_context(model), model.bounds, model.timeline
+        model.port_positions, _outage_context(model), model.bounds, model.timeline, rules
     )
 
 
-def vessel_silences(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_silences(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The times a cargo ship or tanker went unheard, and whether an outage may explain them.
 
     One row per gap of over six hours between trusted pings, with the port at either end, if any.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    silences = materialize(outages.vessel_silences(model.trusted, model.timeline), "silences")
-    return outages.explain_silences(silences, model.port_index, _outage_context(model))
+    model = TrafficModel.of_archive(spark, folder, rules=rules)
+    silences = materialize(
+        outages.vessel_silences(model.trusted, model.timeline, rules), "silences"
+    )
+    return outages.explain_silences(silences, model.port_index, _outage_context(model), rules)
 
 
-def number_visits(spark: SparkSession, folder: str) -> DataFrame:
+def number_visits(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every in-port ping with its visit, and the gaps to its neighbours in that visit."""
-    model = TrafficModel.of_archive(spark, folder)
-    return visits.number_visits(model.port_positions, model.timeline).selectExpr(
+    model = port_model(spark, folder, mmsi=mmsi, rules=rules)
+    return visits.number_visits(model.port_positions, model.timeline, rules).selectExpr(
         "mmsi",
         "port_code",
         "observed_at",
@@ -73,89 +85,97 @@ def number_visits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def visit_gap_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def visit_gap_sweep(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How each port's visits and calls change with the gap that splits a visit.
 
     One row per port and gap, from half an hour to a day. A sound gap lies where the counts level
     off.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return visit_studies.visit_gap_sweep(model.port_positions, model.conflicts, model.timeline)
+    model = port_model(spark, folder, rules=rules)
+    return visit_studies.visit_gap_sweep(
+        model.port_positions, model.conflicts, model.timeline, rules
+    )
 
 
-def port_radius_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def port_radius_sweep(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How each port's visits and calls change with the size of its circle.
 
     One row per port and radius, from a quarter to twice the listed one.
     """
-    model = TrafficModel.of_archive(spark, folder)
+    model = TrafficModel.of_archive(spark, folder, rules=rules)
     return visit_studies.port_radius_sweep(
-        model.trusted, model.ports, model.conflicts, model.timeline
+        model.trusted, model.ports, model.conflicts, model.timeline, rules
     )
 
 
-def call_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def call_threshold_sweep(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How the number of calls changes with the at-rest speed and the rest required.
 
     One row for each of four speeds and four durations, around the default half knot and hour.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    numbered = visits.number_visits(model.port_positions, model.timeline)
+    model = port_model(spark, folder, rules=rules)
+    numbered = visits.number_visits(model.port_positions, model.timeline, rules)
     return visit_studies.call_threshold_sweep(numbered, model.conflicts)
 
 
-def visit_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def visit_outcomes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each port, why its visits did or didn't become calls.
 
     Each visit counts once: as quarantined, passing through, too short, or an incomplete or complete
     call.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return visit_studies.visit_outcomes(model.visits, model.ports)
+    model = port_model(spark, folder, rules=rules)
+    return visit_studies.visit_outcomes(model.visits, model.ports, rules)
 
 
-def status_lag(spark: SparkSession, folder: str) -> DataFrame:
+def status_lag(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How far the crew's status lags behind the real stop, for each call.
 
     The lag runs from the first ping at rest to the first that says "moored" or "at anchor". It is
     the reason why rest is judged by speed.
     """
-    model = TrafficModel.of_archive(spark, folder, "nav_status_code")
-    return visit_studies.status_lag(model.calls, model.port_positions, model.timeline)
+    model = port_model(spark, folder, "nav_status_code", rules=rules)
+    return visit_studies.status_lag(model.calls, model.port_positions, model.timeline, rules)
 
 
-def call_draft_changes(spark: SparkSession, folder: str) -> DataFrame:
+def call_draft_changes(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each call loaded or discharged, going by the vessel's reported draft.
 
     One row per call. Crews enter the draft by hand, so many real moves show as ``unchanged``.
     """
-    model = TrafficModel.of_archive(spark, folder, "draft_m")
+    model = port_model(spark, folder, "draft_m", rules=rules)
     return visit_studies.call_draft_changes(model.calls, model.port_positions, model.timeline)
 
 
-def rest_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def rest_episodes(
+    spark: SparkSession, folder: str, mmsi: int | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each visit's unbroken spells at rest.
 
     Many short ones show speed flickering during berthing, and a few long ones a shift of berth. A
     visit's spells add up to its time at rest.
     """
-    model = TrafficModel.of_archive(spark, folder)
-    return visit_studies.rest_episodes(model.port_positions, model.timeline)
+    model = port_model(spark, folder, mmsi=mmsi, rules=rules)
+    return visit_studies.rest_episodes(model.port_positions, model.timeline, rules)
 
 
-def waiting_before_calls(spark: SparkSession, folder: str) -> DataFrame:
+def waiting_before_calls(
+    spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How long each vessel waited just outside a port before its call there.
 
     One row per call. Waiting is rest within 10 km of the port's circle, in the 48 hours before
     entry.
     """
-    model = TrafficModel.of_archive(spark, folder)
+    model = TrafficModel.of_archive(spark, folder, rules=rules)
     approaches = visits.index_ports(model.ports, model.rules.port_margin_km)
     return visit_studies.waiting_before_calls(
-        model.calls, model.trusted, model.port_index, approaches, model.timeline
+        model.calls, model.trusted, model.port_index, approaches, model.timeline, rules
     )
 
 
 def _outage_context(model: TrafficModel) -> DataFrame:
-    spells = outages.port_spells(model.port_index.match(model.pings))
-    return outages.outage_context(materialize(spells, "spells"))
+    spells = outages.port_spells(model.port_index.match(model.pings), model.rules)
+    return outages.outage_context(materialize(spells, "spells"), model.rules)

@@ -4,11 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moorline import schemas
 from moorline.operators.boxes import PortAreas
 from moorline.plans import funnel, landing
+from moorline.plans.port_changes import change_ports
 from moorline.plans.refresh import CallTable
 from moorline.plans.warehouse import Warehouse, table_sizes
-from moorline.queries.support import output_root
+from moorline.queries.support import built_warehouse, landed_warehouse, output_root
+from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.archive import Archive
 from moorline.sources.feed import DailyFeed
 from moorline.sources.ports import write_ports
@@ -16,49 +19,55 @@ from moorline.sources.scratch import scratch_path
 from moorline.sources.tables import distinct_days
 
 
-def build_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Rebuild the seven derived tables from the landed days, and give their sizes.
 
     Unlike in :mod:`moorline.queries.core`, only reports near a port count here: as neighbours of a
     ping, for profiles, and for the data's time span.
     """
-    return table_sizes(_landed_warehouse(spark, folder, output).build())
+    return table_sizes(landed_warehouse(spark, folder, output, rules).build())
 
 
-def run_quality_checks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def run_quality_checks(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The outcome of each of the twenty data checks on a freshly built warehouse.
 
     A failed check stops nothing. Its offending rows are stored as ``check_violations``.
     """
-    warehouse = _landed_warehouse(spark, folder, output)
+    warehouse = landed_warehouse(spark, folder, output, rules)
     warehouse.build()
     return warehouse.check().results
 
 
-def feed_to_call_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def feed_to_call_facts(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The whole job, from daily files and a port list in CSV to the stored, checked calls.
 
     Returns the call table. Failed checks are logged and stored, and withhold no rows.
     """
     archive = Archive(spark, folder)
     feed, days = DailyFeed.unpack(archive.reports, scratch_path(spark, "feed"))
-    ports_csv = scratch_path(spark, "ports-csv")
-    write_ports(archive.ports, ports_csv)
-    warehouse = Warehouse(spark, output_root(spark, output))
-    warehouse.run(feed, ports_csv, min(days, default=date.max), max(days, default=date.min))
-    return warehouse.store.read("port_call_facts")
+    warehouse = Warehouse(spark, output_root(spark, output), rules)
+    warehouse.run(feed, _as_csv(archive.ports), *_first_and_last(days), allow_missing=True)
+    return warehouse.store.read("port_call_facts", schemas.PORT_CALLS)
 
 
-def daily_call_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def daily_call_upsert(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The calls after the daily run for the archive's last day, each with how it changed.
 
     The table is first stored as of the day before. ``change_type`` is ``insert``, ``update`` or
     ``unchanged``; calls that late reports did away with are gone.
     """
     archive = Archive(spark, folder)
-    warehouse = Warehouse(spark, output_root(spark, output))
-    landed, areas = warehouse.landed, PortAreas.around(archive.ports)
-    calls = CallTable(warehouse.live_calls_root, archive.ports)
+    warehouse = Warehouse(spark, output_root(spark, output), rules)
+    landed, areas = warehouse.landed, PortAreas.around(archive.ports, rules)
+    calls = CallTable(warehouse.live_calls_root, archive.ports, rules)
     days = distinct_days(archive.reports, "file_date")
     history, newest = days[:-1], days[-1:]
 
@@ -71,14 +80,14 @@ def daily_call_upsert(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def refresh_calls_after_reissue(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The inserts, updates and deletes that corrected and withdrawn files cause in the calls.
 
     A call's id depends on its entry time, so a call whose entry moves is a delete and an insert.
     """
     archive = Archive(spark, folder)
-    warehouse = _landed_warehouse(spark, folder, output)
+    warehouse = landed_warehouse(spark, folder, output, rules)
     calls = warehouse.live_calls()
     calls.refresh(warehouse.landed, warehouse.landed.days())
 
@@ -88,20 +97,49 @@ def refresh_calls_after_reissue(
     return calls.refresh(warehouse.landed, days)
 
 
-def report_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def report_funnel(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many of each daily file's reports survive each stage on the way to a port call.
 
     One row per file. From left to right the counts never grow, which shows where data is lost.
     """
     archive = Archive(spark, folder)
-    return funnel.report_funnel(archive.reports, archive.ports)
+    return funnel.report_funnel(archive.reports, archive.ports, rules)
 
 
-def _landed_warehouse(spark: SparkSession, folder: str, output: str | None) -> Warehouse:
-    """A warehouse with the archive's ports, and the first edition of every day landed."""
+def backfill_new_ports(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    starter_ports: int = 5,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """What each port gains when a warehouse grows from a few ports to the whole list.
+
+    It starts with the ports whose codes sort first. Their calls can change too, because reports
+    near the new ports alter tracks and profiles.
+    """
     archive = Archive(spark, folder)
-    warehouse = Warehouse(spark, output_root(spark, output))
-    areas = PortAreas.around(warehouse.store.write("ports", archive.ports))
-    days = distinct_days(archive.reports, "file_date")
-    landing.land_reports(warehouse.landed, archive.reports, days, areas)
-    return warehouse
+    warehouse = Warehouse(spark, output_root(spark, output), rules)
+    feed, days = DailyFeed.unpack(archive.reports, scratch_path(spark, "feed"))
+    warehouse.load_ports(_as_csv(archive.ports.orderBy("port_code").limit(starter_ports)))
+    warehouse.land(feed, *_first_and_last(days), allow_missing=True)
+    warehouse.build()
+    return change_ports(warehouse, feed, _as_csv(archive.ports))
+
+
+def describe_warehouse(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The type, unit, meaning, nulls and range of every column of the seven derived tables.
+
+    Only those tables are read. The result is also stored beside them, as ``data_dictionary``.
+    """
+    return built_warehouse(spark, folder, rules).describe()
+
+
+def _as_csv(ports: DataFrame) -> str:
+    path = scratch_path(ports.sparkSession, "ports-csv")
+    write_ports(ports, path)
+    return path
+
+
+def _first_and_last(days: list[date]) -> tuple[date, date]:
+    return min(days, default=date.max), max(days, default=date.min)

@@ -10,19 +10,38 @@ from moorline.sources.files import Location
 
 LANDED_REPORTS = "landed_reports"
 
-_IN_A_WAREHOUSE = {"ais_reports": LANDED_REPORTS, "ports": "ports"}
+
+class PartialFeedError(ValueError):
+    """A job that needs the whole feed was given a warehouse."""
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether a port list was loaded into the folder, or reports were landed there."""
+    return not {"ports", LANDED_REPORTS}.isdisjoint(Location(spark, folder).children())
+
+
+def of_vessel(rows: DataFrame, mmsi: int | None) -> DataFrame:
+    """The rows of one radio id, or all rows if none is given."""
+    return rows if mmsi is None else rows.where(f"mmsi = {int(mmsi)}")
 
 
 @dataclass(frozen=True)
 class Archive:
     """The five input tables, each a Parquet file or folder named ``<table>.parquet``.
 
-    The root of a warehouse serves too, with its landed reports and its port list.
+    A warehouse can't stand in for one, since it holds only the reports that lie near a port.
     """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        if is_warehouse(self.spark, self.folder):
+            raise PartialFeedError(
+                f"{self.folder} is a warehouse, which holds only near-port reports; "
+                "this job needs an archive of the whole feed"
+            )
+
     @property
     def reports(self) -> DataFrame:
         """The first edition of every daily file, unfiltered."""
@@ -50,15 +69,9 @@ class Archive:
 
     def stream_path(self, table: str) -> str:
         """Where a stream finds a table. Streams accept a single file only as a glob pattern."""
-        name = self._name(table)
+        name = f"{table}.parquet"
         is_file = Location(self.spark, f"{self.folder}/{name}").is_file()
         return f"{self.folder}/{{{name}}}" if is_file else f"{self.folder}/{name}"
 
-    def _name(self, table: str) -> str:
-        name = _IN_A_WAREHOUSE.get(table)
-        if name and Location(self.spark, f"{self.folder}/{LANDED_REPORTS}").exists():
-            return name
-        return f"{table}.parquet"
-
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{self._name(table)}")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -56,6 +56,14 @@ class DailyFeed:
         """Those of ``days`` whose file exists."""
         return [day for day in days if Location(self.spark, self.path(day)).exists()]
 
+    def require(self, days: Sequence[date]) -> Sequence[date]:
+        """Return ``days``; raises :class:`FileNotFoundError` if one of them has no file."""
+        if missing := sorted(set(days).difference(self.published(days))):
+            raise FileNotFoundError(
+                f"{len(missing)} of {len(days)} days have no file, first {self.path(missing[0])}"
+            )
+        return days
+
     def read(self, days: Sequence[date]) -> DataFrame:
         """The files of several days in one scan; ``file_date`` comes from each file's path."""
         if not days:

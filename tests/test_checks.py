@@ -7,8 +7,10 @@ from moorline.operators import quality
 from moorline.operators.outages import hourly_port_activity, pivot_ports
 from moorline.plans.checks import ALL_CHECKS, DataQualityError, publish_checked, run_checks
 from moorline.plans.warehouse import build_tables
+from moorline.queries import visits
 from moorline.sources.tables import TableStore
-from tests.rows import HOME, MIDNIGHT, at, north_of, ports, report, reports, table, values
+from tests.awkward import write_archive
+from tests.rows import AWAY, HOME, MIDNIGHT, at, north_of, ports, report, reports, table, values
 
 VISITS = (
     "visit_id string, mmsi long, port_code string, entered_at timestamp_ntz, "
@@ -115,3 +117,16 @@ def test_the_wide_activity_table_shows_silent_ports(sound):
     wide = pivot_ports(activity)
     assert wide.columns == ["hour_utc", "XAWAY", "XHOME"]
     assert wide.collect() == [(0, 0, 1), (2, 0, 1)]
+
+
+def test_a_days_activity_sees_far_neighbours_and_always_has_every_port(spark, store, tmp_path):
+    """The ping at hour 0 is a spike, which only the one two days before can show."""
+    far_away = {"lat": -47.5, "lon": 58.0}
+    rows = [report(at(-48), far_away), report(at(0)), report(at(1), far_away)]
+    rows += [report(at(hour), mmsi=2) for hour in range(23, 2, -1)]
+    folder = write_archive(tmp_path, ais_reports=rows, ports=[HOME, AWAY])
+    for day, hours in ((at(0).date(), range(3, 24)), (at(24).date(), [])):
+        visits.hourly_port_activity(spark, folder, store.root, day)
+        wide = store.read("hourly_port_activity_wide")
+        assert wide.columns == ["hour_utc", "XAWAY", "XHOME"]
+        assert wide.collect() == [(hour, 0, 1) for hour in hours]

@@ -5,6 +5,7 @@ import pytest
 
 from moorline import schemas
 from moorline.cli import main
+from tests.awkward import write_archive
 from tests.rows import arrow_table, at, report, values
 
 PORTS_CSV = "port_code,port_name,lat,lon,radius_km\nXHOME,Home,47.5,-122,5\n"
@@ -36,7 +37,8 @@ def test_run_query_check_and_update(spark, moorline, tmp_path, capsys):
 
     pq.write_table(arrow_table([], schemas.DAILY_FILE), tmp_path / "withdrawn.parquet")
     moorline("land", f"--source={tmp_path}/withdrawn.parquet", "--start=2024-01-15")
-    moorline("update", source, "--start=2024-01-16")
+    assert moorline("update", source, "--start=2024-01-16") == 2
+    moorline("update", source, "--start=2024-01-16", "--allow-missing-days")
     assert "delete" in capsys.readouterr().out
 
     (tmp_path / "ports.csv").write_text(PORTS_CSV + "XTWIN,Twin,47.5,-122,1\n")
@@ -55,3 +57,17 @@ def test_a_stream_catches_up_with_its_inbox(moorline, tmp_path, capsys):
 def test_a_ready_made_job_can_be_saved(spark, sample, tmp_path):
     main(["query", "busiest_vessels", f"--archive={sample}", f"--save={tmp_path}/busiest"])
     assert spark.read.parquet(f"{tmp_path}/busiest").count() == 5
+
+
+def test_a_job_takes_rules_an_area_and_a_vessel_if_they_apply(spark, tmp_path):
+    write_archive(tmp_path, ais_reports=[report(at(), mmsi=mmsi, sog=0.7) for mmsi in (1, 2)])
+
+    def query(name: str, *options: str):
+        saved = f"{tmp_path}/{name}"
+        status = main(["query", name, f"--archive={tmp_path}", f"--save={saved}", *options])
+        return status or spark.read.parquet(saved)
+
+    states = query("state_changes", "--mmsi=2", "--rest-knots=1")
+    assert values(states, "mmsi", "state") == [(2, "at rest")]
+    assert query("area_reports", "--lat", "47", "48", "--lon", "-123", "-121").count() == 2
+    assert query("duplicate_versions", "--day=2024-01-14") == 2
