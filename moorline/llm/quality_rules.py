@@ -107,25 +107,27 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     return with_fields(documents, F.expr(once))
 
 
-def plan_cascade(
-    documents: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000
-) -> list[Step]:
-    """Order ``rules`` by timing each of them on a sample of about ``sample_rows`` documents.
+def sample_documents(documents: DataFrame, rows: int = 1000) -> DataFrame:
+    """About so many documents to plan on, drawn by a hash from all over the table."""
+    one_in = max(1, documents.count() // rows)
+    return documents.where(f"pmod(xxhash64(doc_id, text), {one_in}) = 0")
+
+
+def plan_cascade(sample: DataFrame, rules: Sequence[Rule]) -> list[Step]:
+    """Order ``rules`` by timing each of them on every row of a sample.
 
     Each place goes to the rule that rejects the most per nanosecond among the sampled rows that the
     earlier rules let through. So a rule that only repeats an earlier one goes to the back. Ties go
     to the cheaper rule, then to the given order.
     """
-    one_in = max(1, documents.count() // sample_rows)
-    sample = _with_text(documents.where(f"pmod(xxhash64(doc_id, text), {one_in}) = 0"))
+    if not rules:
+        return []
     trials = ", ".join(
         _let("began", _CLOCK, f"struct({_holds(rule)} AS rejects, {_CLOCK} - began AS cost)")
         for rule in rules
     )
-    if not trials:
-        return []
     costs = F.array(*(F.sum(F.col("trials")[index]["cost"]) for index in range(len(rules))))
-    tried = sample.selectExpr(f"array({trials}) AS trials").groupBy("trials.rejects")
+    tried = _with_text(sample).selectExpr(f"array({trials}) AS trials").groupBy("trials.rejects")
     outcomes = tried.agg(F.count("*").alias("rows"), costs.alias("costs")).collect()
 
     def step_for(index: int) -> Step:

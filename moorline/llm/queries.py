@@ -20,6 +20,7 @@ from moorline.llm.quality_rules import (
     Rule,
     apply_cascade,
     plan_cascade,
+    sample_documents,
     text_statistics,
 )
 from moorline.llm.repeats import remove_repeats
@@ -88,11 +89,15 @@ def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts about each document's words and lines, and whether the rules keep it."""
-    measured = text_statistics(read_table(spark, folder).select("doc_id", "text")).withColumn(
-        "base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
-    )
-    steps = plan_cascade(measured, [Rule("base", "base_failed"), *STYLE_RULES])
-    return apply_cascade(measured, steps).drop("text", "rejected_by")
+
+    def measure(rows: DataFrame) -> DataFrame:
+        failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
+        return text_statistics(rows).withColumn("base_failed", failed)
+
+    documents = read_table(spark, folder).select("doc_id", "text")
+    rules = [Rule("base", "base_failed"), *STYLE_RULES]
+    steps = plan_cascade(measure(sample_documents(documents)), rules)
+    return apply_cascade(measure(documents), steps).drop("text", "rejected_by")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
