@@ -133,7 +133,8 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         *exprs("max_by(block, struct(size, bucket)) AS block", "collect_set(pivot) AS pivots")
     )
     described = homes.join(nodes, "node").selectExpr("* EXCEPT (content, first)", "first.*")
-    candidates = materialize(texts.join(described.hint("shuffle_hash"), KEY), "candidates")
+    candidates = texts.dropDuplicates(KEY).join(described.hint("shuffle_hash"), KEY)
+    candidates = materialize(candidates, "candidates")
 
     asking = candidates.selectExpr(
         "block AS tile", "node", "node AS component", "pivots AS partners"

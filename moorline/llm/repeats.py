@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from moorline.llm.frames import KEY, KEY_COLUMNS, arrow_function, text_slices, unpack
 from moorline.llm.words import LOWER_CASE, Words, owners_of, run_hashes, scramble, window_hashes
 from moorline.operators.batches import group_starts, map_batches
+from moorline.sources.scratch import materialize
 
 _OCCURRENCES = "digest bigint, key_id bigint, key_text bigint, span bigint, is_repeat boolean"
 _CUT = "text string, removed array<struct<start: bigint, end: bigint, words: bigint>>"
@@ -89,7 +90,8 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     share an id are ranked by their hash, and rows that repeat both id and text are one document.
     """
     rows = documents.selectExpr(*KEY_COLUMNS, "struct(*) AS row")
-    marked = rows.join(_repeated_spans(documents, units).hint("shuffle_hash"), KEY, "left")
+    spans = materialize(_repeated_spans(documents, units), "repeated-spans")
+    marked = rows.join(spans.hint("shuffle_hash"), KEY, "left")
     result = StructType.fromDDL(_CUT)
     layout = to_arrow_type(result)
 

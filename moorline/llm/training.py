@@ -54,10 +54,10 @@ def sample_labelled(documents: DataFrame, labels: DataFrame | str, bound: Sample
 
     with scratch_scope(spark):
         candidates = materialize(candidates, "labelled")
-        ranked = candidates.join(candidates.groupBy("label").count(), "label").orderBy(
-            F.expr("double(shiftrightunsigned(draw, 11)) * count"), "draw", "label"
-        )
-        chosen = ranked.limit(bound.rows).toArrow()
+        place_in_class = F.expr(f"shiftrightunsigned(draw, 11) / {2**53}D * count")
+        counted = candidates.join(candidates.groupBy("label").count(), "label")
+        contenders = counted.where(place_in_class < 2 * bound.rows + 100)
+        chosen = contenders.orderBy(place_in_class, "draw", "label").limit(bound.rows).toArrow()
     chosen = chosen.filter(np.cumsum(chosen["size"].to_numpy()) <= bound.text_bytes)
     if not chosen.num_rows:
         return Sample(pa.array([], pa.string()), np.array([]), np.array([]))
