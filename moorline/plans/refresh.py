@@ -10,6 +10,7 @@ profile has changed. Those of all vessels are read if the start of the data has
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
@@ -34,6 +35,23 @@ _LEDGER = schemas.layout(mmsi=LongType, day=DateType, source_date=DateType)
 _VESSEL_DAY = ["mmsi", "day"]
 
 
+@dataclass(frozen=True)
+class _Scope:
+    """What a refresh has to look at.
+
+    Attributes:
+        known: Digests and summary rows that together cover every vessel's history.
+        old: The published calls that can change.
+        affected: The vessels to assemble anew, unless all are.
+        reads_history: Whether ``known`` has digests from before the horizon.
+    """
+
+    known: DataFrame
+    old: DataFrame
+    affected: DataFrame | None = None
+    reads_history: bool = True
+
+
 class CallTable:
     """The port calls under ``root``, by day of entry, and what is needed to keep them current.
 
@@ -92,20 +110,19 @@ class CallTable:
             before = self._basics(horizon, stale) if horizon else None
             self._digest_again(landed, files, stale)
             narrowed = self._narrow(horizon, stale, *before) if before else None
-            known, old = narrowed or (self._digests.read(), self.read())
+            scope = narrowed or _Scope(self._digests.read(), self.read())
 
-            new = materialize(self._revise(known, old, stale if narrowed else None), "calls")
-            changes = result.append(call_changes(old, new))
+            new = materialize(self._revise(scope.known, scope.old, scope.affected), "calls")
+            changes = result.append(call_changes(scope.old, new))
             self._store.write("last_changes", changes)
             self._merge(changes, undoable=True)
             self._ledger.replace_days(entries.hint("rebalance", "source_date"), files)
-            if newest := max(landed.days(), default=None):
-                horizon = max(newest - self._open_span, horizon or date.min)
-                self._summarize(known.where(f"day < DATE '{horizon}'"), new)
+            newest = max(landed.days(), default=None)
+            horizon = self._advance(horizon, newest, scope, new) if newest else None
 
         self._in_work.write_days([])
         self._announced.write_days([])
-        self._horizon.write_days([horizon] if newest else [])
+        self._horizon.write_days([horizon] if horizon else [])
         self._to_undo.write_days([])
         return changes
 
@@ -176,21 +193,21 @@ class CallTable:
 
     def _narrow(
         self, horizon: date, stale: DataFrame, old_profiles: DataFrame, old_start: datetime | None
-    ) -> tuple[DataFrame, DataFrame] | None:
+    ) -> _Scope | None:
         """The digests and the old calls that matter for this change; nothing if all of them do."""
         known, old = self._recent(horizon), self._store.read("open_calls", schemas.PORT_CALLS)
         is_history = f"day < DATE '{horizon}'"
         renamed = old_profiles.subtract(_profiles(known, stale)).select("mmsi")
         renamed = renamed.join(known.where(is_history), "mmsi", "left_semi")
         reopened = materialize(stale.where(is_history).select("mmsi").union(renamed), "reopened")
-        if not reopened.isEmpty():
+        if reads_history := not reopened.isEmpty():
             known, old = (
                 recent.join(reopened, "mmsi", "left_anti").unionByName(
                     whole.join(reopened, "mmsi", "left_semi")
                 )
                 for recent, whole in ((known, self._digests.read()), (old, self.read()))
             )
-        return (known, old) if _data_start(known) == old_start else None
+        return _Scope(known, old, stale, reads_history) if _data_start(known) == old_start else None
 
     def _revise(self, known: DataFrame, old: DataFrame, affected: DataFrame | None) -> DataFrame:
         """The calls as they should be, if the digests changed for these vessels, or for any."""
@@ -214,10 +231,15 @@ class CallTable:
         dated = merged.selectExpr("*", f"{entry_date} AS entry_date")
         self._calls.replace_days(dated.hint("rebalance", "entry_date"), days)
 
-    def _summarize(self, history: DataFrame, calls: DataFrame) -> None:
-        summary = digests.summarize_history(history, self._index, self._rules)
-        summary = self._store.write("summary", summary)
+    def _advance(self, horizon: date | None, newest: date, scope: _Scope, calls: DataFrame) -> date:
+        """Move the horizon on, store the summary and the open calls that go with it, return it."""
+        moved = max(newest - self._open_span, horizon or date.min)
+        if moved != horizon or scope.reads_history:
+            past = scope.known.where(f"day < DATE '{moved}'")
+            self._store.write("summary", digests.summarize_history(past, self._index, self._rules))
+        summary = self._store.read("summary", digests.DIGESTS)
         self._store.write("open_calls", digests.open_calls(calls, summary, self._rules))
+        return moved
 
 
 def _dated_reports(reports: DataFrame) -> DataFrame:
