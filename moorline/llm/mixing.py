@@ -10,10 +10,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moorline.llm.frames import WORD, local_table, unpack
+from moorline.llm.frames import annotate, local_table, unpack
+from moorline.llm.words import AS_WRITTEN, Words
 from moorline.sources.scratch import materialize, scratch_scope
 
 # The weight of each source, or a function that gives them for the sources in order, null last.
@@ -88,12 +91,15 @@ def plan_mix(
     depend on id and text, so reruns agree, null ids do no harm, and rows that repeat both are taken
     or left together. Other columns are kept, except those with one of the new names.
     """
-    sized = documents.selectExpr(
+    drawn = documents.selectExpr(
         "struct(*) AS row",
         "string(source) AS source",
-        f"bigint(coalesce(regexp_count(text, r'{WORD}'), 0)) AS size",
+        "text",
         f"(shiftrightunsigned(xxhash64({seed}, doc_id, text), 12) + 0.5D) / {2**52}D AS draw",
-    ).withColumn("preference", F.expr(f"greatest(nanvl(double({preference}), 0D), 1e-9)"))
+    )
+    sized = annotate(drawn, _count_words, "size bigint").selectExpr(
+        "* EXCEPT (text)", f"greatest(nanvl(double({preference}), 0D), 1e-9) AS preference"
+    )
 
     with scratch_scope(documents.sparkSession):
         units = materialize(sized.drop("row"), "mix-sizes")
@@ -114,6 +120,10 @@ def mix_sources(documents: DataFrame, weights: Weights, **options) -> DataFrame:
     return planned.selectExpr("original", "explode(array_repeat(0, copies))").select("original.*")
 
 
+def _count_words(texts: pa.Array) -> dict[str, np.ndarray]:
+    return {"size": np.diff(Words.find(texts, AS_WRITTEN).bounds)}
+
+
 def _allocate_copies(
     units: DataFrame, weights: Weights, share: float, max_copies: int, max_sources: int
 ) -> list[_Quota]:
