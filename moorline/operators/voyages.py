@@ -1,22 +1,16 @@
 """Voyages from call to call, and the network of ports that they form."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorline.functions.geo import haversine_km, km_from
 from moorline.functions.scalars import exprs
 from moorline.functions.times import HOUR, hours_between, period_number
-from moorline.operators.lookup import Lookup
 from moorline.operators.quantiles import exact_quantiles
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
 from moorline.sources.scratch import materialize
 
-# A multiple of 2, 3 and 4, so that ships which go round short loops cause no oscillation.
-_ROUNDS_PER_RUN = 12
-
 
 def link_calls(calls: DataFrame) -> DataFrame:
     """One leg per call that has a successor: the vessel's first call to begin after it ends.
@@ -180,24 +174,20 @@ def _iterate_ranks(
 ) -> DataFrame:
     """Solve ``weight = 1 + damping * inflow``, and scale the weights to a sum of 1.
 
-    The scaling accounts for ports without departures, which spread their score evenly. Weights are
-    stored once per run of rounds. Their gains from run to run soon shrink by a common ratio, and
-    all further gains are then added up as a geometric series.
+    The scaling accounts for ports without departures, which spread their score evenly. A source
+    without a code keeps its own weight and hands 1 to every port, so one step of the iteration is
+    one table of shares. Joining that table to itself doubles the steps that it stands for, and
+    eight passes do the work of 256. They end when next to nothing is left on its way between ports.
     """
-    routes = Lookup.store(shares.withColumnRenamed("from_port", "port_code"), "route-shares")
-    base = materialize(ports.selectExpr("port_code", "1D AS weight"), "rank-base")
-    state, ratio, error = base.selectExpr("*", "weight AS gain"), 0.0, math.inf
-    while error > tolerance:
-        weights = state
-        for _ in range(_ROUNDS_PER_RUN):
-            inflow = routes.hinted().join(weights, "port_code")
-            inflow = inflow.selectExpr("to_port", f"{damping}D * share * weight")
-            weights = base.union(inflow).groupBy("port_code").agg(F.expr("sum(weight) AS weight"))
-        gains = weights.join(state.selectExpr("port_code", "struct(*) AS old"), "port_code")
-        gains = gains.selectExpr("* EXCEPT (old)", "weight - old.weight AS gain", "old.gain AS was")
-        state = materialize(gains, "rank-weights")
-        ratio = min(state.selectExpr("try_divide(sum(gain), sum(was))").first()[0] or 0, damping)
-        error = state.selectExpr(f"sum(abs(gain - {ratio}D * was)) / sum(weight)").first()[0] or 0
-    final = state.selectExpr("port_code", f"weight + gain * {ratio / (1 - ratio)}D AS weight")
-    total = final.selectExpr("sum(weight)").scalar()
-    return final.select("port_code", (F.col("weight") / total).alias("score"))
+    source = ports.selectExpr(
+        "string(NULL) AS from_port", "explode(array(port_code, NULL)) AS to_port", "1D AS share"
+    )
+    damped = shares.withColumn("share", F.col("share") * damping)
+    steps = materialize(source.distinct().unionByName(damped), "rank-steps")
+    while (steps.where("from_port IS NOT NULL").agg(F.sum("share")).first()[0] or 0) > tolerance:
+        first, second = steps.toDF("from_port", "via", "a"), steps.toDF("onward", "to_port", "b")
+        routes = first.join(second, F.expr("via <=> onward")).groupBy("from_port", "to_port")
+        steps = materialize(routes.agg(F.expr("sum(a * b) AS share")), "rank-steps")
+    weights = steps.where("from_port IS NULL AND to_port IS NOT NULL")
+    total = weights.selectExpr("sum(share)").scalar()
+    return weights.select("to_port", F.col("share") / total).toDF("port_code", "score")
