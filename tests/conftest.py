@@ -22,7 +22,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Xmn512m")
+        .config("spark.driver.extraJavaOptions", "-Xmn512m -XX:+UseParallelGC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

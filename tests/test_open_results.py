@@ -138,6 +138,26 @@ def test_heavy_transmitters_are_neither_missed_nor_invented(archive):
         assert counts[key] >= 0.005 * row.file_rows >= abs(row.estimated_rows - counts[key])
 
 
+def test_primary_calls_are_those_kept_one_by_one(archive):
+    calls = expected_rows(
+        archive[1],
+        """SELECT port_call_id, list(mmsi || '|' || observed_at) AS resting,
+                  floor(avg(inside.distance_to_port_km) * 1000 + 0.5) AS metres
+           FROM port_call_facts JOIN port_positions inside USING (mmsi, port_code)
+           WHERE observed_at BETWEEN entered_at AND exited_at AND sog_knots < 0.5
+           GROUP BY port_call_id, port_code ORDER BY metres, port_code""",
+    )
+    taken, expected = set(), []
+    for call in calls:
+        resting = set(call["resting"])
+        if taken.isdisjoint(resting):
+            taken |= resting
+            rivals = sum(not resting.isdisjoint(other["resting"]) for other in calls) - 1
+            expected.append((call["port_call_id"], call["metres"], rivals))
+    found = traffic.primary_port_calls(*archive)
+    assert values(found, "port_call_id", "rest_distance_m", "rival_count") == sorted(expected)
+
+
 def test_port_ranks_solve_their_equation(archive):
     legs = expected_rows(archive[1], "SELECT * FROM voyage_legs WHERE from_port != to_port")
     ports = {row.port_code: row for row in traffic.port_rank(*archive).collect()}
