@@ -6,6 +6,7 @@ damped counts of words and of their stems. They aren't divided by the length of
 one can't dilute an insult.
 """
 
+from array import array
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -127,29 +128,39 @@ def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...
     """The rows, columns and values of the sparse matrix of texts by ``features``."""
     sieve = np.zeros(_SIEVE_SIZE, bool)
     sieve[features & (_SIEVE_SIZE - 1)] = True
-    cells = [np.array([], np.int64)]
+    found = [np.empty((2, 0), np.int64)]
     for part in text_slices(texts):
         hashes, bounds = _features(texts[part])
         places = np.flatnonzero(sieve[hashes & (_SIEVE_SIZE - 1)])
         columns = np.searchsorted(features[:-1], hashes[places])
-        rows = part.start + owners_of(bounds)[places]
-        cells.append((rows << 32 | columns)[features[columns] == hashes[places]])
-    filled, counts = np.unique(np.concatenate(cells), return_counts=True)
+        cells = (part.start + owners_of(bounds)[places]) << 32 | columns
+        found.append(np.unique(cells[features[columns] == hashes[places]], return_counts=True))
+    filled, counts = np.hstack(found)
     return *np.divmod(filled, 2**32), 1 + np.log(counts)
 
 
+def _recurring_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features that several of the texts have, and the number of those texts."""
+    held = array("Q")
+    for part in text_slices(texts):
+        hashes, bounds = _features(texts[part])
+        for of_one_text in np.split(hashes, bounds[1:-1]):
+            held.frombytes(sorted_set(of_one_text).tobytes())
+    features = np.asarray(held)
+    features.sort()
+    recurring, repeats = np.unique(features[1:][features[1:] == features[:-1]], return_counts=True)
+    return recurring, repeats + 1
+
+
 def _telling_features(texts: pa.Array, flagged: np.ndarray, most: int) -> np.ndarray:
     """The features that, with high confidence, occur mostly in flagged texts."""
     if flagged.all():
         return np.array([], np.uint64)
-    flagged_texts, found = texts.filter(flagged), []
-    for part in text_slices(flagged_texts):
-        hashes, bounds = _features(flagged_texts[part])
-        found += map(sorted_set, np.split(hashes, bounds[1:-1]))
-    candidates, hits = np.unique(np.concatenate(found), return_counts=True)
-    candidates, hits = candidates[hits > 1], hits[hits > 1]
-    _, columns, _ = _occurrences(texts.filter(~flagged), candidates)
-    misses = np.bincount(columns, minlength=len(candidates))
+    candidates, hits = _recurring_features(texts.filter(flagged))
+    misses = np.zeros(len(candidates), np.int64)
+    for part in text_slices(texts):
+        _, columns, _ = _occurrences(texts[part].filter(~flagged[part]), candidates)
+        misses += np.bincount(columns, minlength=len(candidates))
 
     # The more candidates there are, the higher the likelihood ratio that one reaches by luck.
     share, chance = hits / (hits + misses), flagged.mean()
