@@ -8,6 +8,8 @@ full sets confirm it. Groups are what the links connect, so only enough links ar
    a flood of near copies.
 2. In buckets that still span several groups, all nodes of different groups are compared, so that
    no link is lost. This runs in *tiles* of bounded size, and no row is made for a pair.
+
+Every join on a content, a bucket, a group or a much-compared node is salted where that is hot.
 """
 
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from moorline.functions.scalars import exprs
 from moorline.llm.frames import KEY, KEY_COLUMNS, NO_ID, text_slices
+from moorline.llm.hot_keys import HotKeys
 from moorline.llm.hyperminhash import BAND_REGISTERS, BANDS, BUCKETS, Sketches, shingle_sets
 from moorline.llm.words import GOLDEN, bounds_of, owners_of, scramble
 from moorline.operators.batches import group_starts, map_batches, map_groups_in_order, whole_groups
@@ -90,14 +93,17 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", *KEY_COLUMNS, "string(text) AS text")
     sketches = materialize(_sketch(texts, similarity.shingle_words), "sketches")
     equal_sets = sketches.where("n_shingles > 0").groupBy("content", "n_shingles", "registers")
-    nodes = equal_sets.agg(F.min(F.struct(*KEY)).alias("first"))
+    nodes = equal_sets.agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     stars = _link(nodes, texts, similarity)
     labelled = _with_components(nodes.select("node", "content", "first"), stars)
-    firsts = materialize(labelled.groupBy("component").agg(F.min("first").alias("first")), "firsts")
-    by_content = labelled.drop("first").join(firsts, "component")
-    return sketches.join(by_content, "content", "left").selectExpr(
+    groups = labelled.groupBy("component").agg(*exprs("min(first) AS first", "count(*) AS size"))
+    groups = materialize(groups, "groups")
+    large_groups = HotKeys.among(groups.select("component", "size"))
+    by_content = large_groups.join(labelled.drop("first"), groups.drop("size"))
+    floods = HotKeys.among(nodes.select("content", "copies"))
+    return floods.join(sketches, by_content, "left").selectExpr(
         *KEY,
         "doc_id",
         "n_shingles",
@@ -126,13 +132,13 @@ def _sketch(texts: DataFrame, width: int) -> DataFrame:
 
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A link from each node to the smallest of its group."""
-    members = _shared_buckets(nodes, similarity.block_nodes)
+    members, crowded = _shared_buckets(nodes, similarity.block_nodes)
 
     # Nodes of one block are few and alike, so a tile that verifies them needs few other texts.
     homes = members.groupBy("node").agg(
         *exprs("max_by(block, struct(size, bucket)) AS block", "collect_set(pivot) AS pivots")
     )
-    described = homes.join(nodes, "node").selectExpr("* EXCEPT (content, first)", "first.*")
+    described = homes.join(nodes, "node").selectExpr("* EXCEPT (content, first, copies)", "first.*")
     candidates = texts.dropDuplicates(KEY).join(described.hint("shuffle_hash"), KEY)
     candidates = materialize(candidates, "candidates")
 
@@ -149,12 +155,12 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     if unsettled.isEmpty():
         return stars
     sketches = candidates.select("node", "block", "n_shingles", "registers")
-    proposals = _propose(labelled.join(unsettled, "bucket").join(sketches, "node"), similarity)
+    proposals = _propose(crowded.join(labelled, unsettled).join(sketches, "node"), similarity)
     return star_links(stars.union(_verify(proposals, candidates, similarity)))
 
 
-def _shared_buckets(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node's shared buckets, with their size and smallest node, and its block in each."""
+def _shared_buckets(nodes: DataFrame, block_nodes: int) -> tuple[DataFrame, HotKeys]:
+    """Each node's shared buckets, with size, smallest node and its block; and the hot ones."""
     band = f"substring(registers, 1 + band * {2 * BAND_REGISTERS}, {2 * BAND_REGISTERS})"
     bands = nodes.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band").selectExpr(
         "node", "n_shingles", f"(xxhash64({band}) & {~_BAND_MASK}) | band AS bucket"
@@ -163,11 +169,12 @@ def _shared_buckets(nodes: DataFrame, block_nodes: int) -> DataFrame:
     buckets = bands.groupBy("bucket").agg(
         *exprs("min(node) AS pivot", "count(*) AS size", f"{blocks} AS blocks")
     )
-    shared = materialize(buckets.where("size > 1"), "buckets").hint("shuffle_hash")
-    members = bands.join(shared, "bucket").selectExpr(
+    shared = materialize(buckets.where("size > 1"), "buckets")
+    crowded = HotKeys.among(shared.select("bucket", "size"))
+    members = crowded.join(bands.drop("n_shingles"), shared, hint="shuffle_hash").selectExpr(
         "bucket", "node", "pivot", "size", "xxhash64(bucket, pmod(xxhash64(node), blocks)) AS block"
     )
-    return materialize(members, "members")
+    return materialize(members, "members"), crowded
 
 
 def _with_components(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -260,12 +267,14 @@ def _verify(proposals: DataFrame, candidates: DataFrame, similarity: Similarity)
     needed = proposals.groupBy("tile", "node", "component").agg(
         F.flatten(F.collect_list("partners")).alias("partners")
     )
+    needed = materialize(needed, "needed-texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in text_slices(batch["text"], 2**22))
         return (_confirmed_links(tiles, similarity) for tiles in whole_groups(parts, ["tile"]))
 
-    loaded = needed.join(candidates.select("node", "text"), "node")
+    in_demand = HotKeys.among(needed.groupBy("node").count())
+    loaded = in_demand.join(needed, candidates.select("node", "text"))
     return map_groups_in_order(loaded, ["tile"], "node", verify, "high bigint, low bigint")
 
 

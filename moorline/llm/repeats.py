@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from moorline.llm.frames import KEY, KEY_COLUMNS, arrow_function, text_slices, unpack
+from moorline.llm.hot_keys import HotKeys
 from moorline.llm.words import LOWER_CASE, Words, owners_of, run_hashes, scramble, window_hashes
 from moorline.operators.batches import group_starts, map_batches
 from moorline.sources.scratch import materialize
@@ -91,7 +92,7 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     """
     rows = documents.selectExpr(*KEY_COLUMNS, "struct(*) AS row")
     spans = materialize(_repeated_spans(documents, units), "repeated-spans")
-    marked = rows.join(spans.hint("shuffle_hash"), KEY, "left")
+    marked = HotKeys.among(rows.groupBy(*KEY).count()).join(rows, spans, "left", "shuffle_hash")
     result = StructType.fromDDL(_CUT)
     layout = to_arrow_type(result)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moorline.llm.frames import KEY, KEY_COLUMNS, text_slices
+from moorline.llm.hot_keys import HotKeys
 from moorline.llm.tokenization import ENCODER_SLICE_BYTES, TokenizerFile
 from moorline.operators.batches import map_batches
 from moorline.sources.files import Location
@@ -37,9 +38,12 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, cache: str) ->
     )
     digests = materialize(described.drop("text"), "content-digests")
 
-    contents = digests.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("example"))
+    contents = digests.groupBy("digest").agg(
+        F.min(F.struct(*KEY)).alias("example"), F.count("*").alias("copies")
+    )
     looked_up = contents.join(_stored_counts(spark, entries), "digest", "left")
-    looked_up = materialize(looked_up.select("digest", "example.*", "n_tokens"), "cache-lookups")
+    looked_up = looked_up.select("digest", "example.*", "copies", "n_tokens")
+    looked_up = materialize(looked_up, "cache-lookups")
     counts = looked_up.where("n_tokens IS NOT NULL").selectExpr(
         "digest", "n_tokens", "true AS was_cached"
     )
@@ -50,7 +54,8 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, cache: str) ->
         encoded = materialize(encoded.distinct(), "new-counts")
         encoded.write.parquet(entries, mode="append")
         counts = counts.union(encoded.withColumn("was_cached", F.lit(False)))
-    return digests.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", "was_cached")
+    floods = HotKeys.among(looked_up.select("digest", "copies"))
+    return floods.join(digests, counts).select("doc_id", "n_bytes", "n_tokens", "was_cached")
 
 
 def _content_digest(tokenizer: TokenizerFile) -> Column:

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moorline.operators.lookup import Lookup
 from moorline.sources.scratch import materialize, scratch_scope
 
 
@@ -45,17 +46,17 @@ def sample_labelled(documents: DataFrame, labels: DataFrame | str, bound: Sample
     """
     spark = documents.sparkSession
     described = ["xxhash64(text) AS draw", "octet_length(text) AS size"]
-    if isinstance(labels, str):
-        candidates = documents.selectExpr(*described, f"`{labels}` AS label")
-    else:
-        candidates = documents.selectExpr(*described, "doc_id")
-        candidates = candidates.join(labels.select("doc_id", "label"), "doc_id").drop("doc_id")
-    candidates = candidates.where(f"label IS NOT NULL AND size <= {bound.text_bytes}").distinct()
-
     with scratch_scope(spark):
-        candidates = materialize(candidates, "labelled")
+        if isinstance(labels, str):
+            candidates = documents.selectExpr(*described, f"`{labels}` AS label")
+        else:
+            by_id = Lookup.store(labels.select("doc_id", "label").distinct(), "labels")
+            candidates = by_id.join(documents.selectExpr(*described, "doc_id"), ["doc_id"])
+        candidates = candidates.where(f"label IS NOT NULL AND size <= {bound.text_bytes}")
+        candidates = materialize(candidates.drop("doc_id").distinct(), "labelled")
+        class_sizes = Lookup.store(candidates.groupBy("label").count(), "class-sizes")
         place_in_class = F.expr(f"shiftrightunsigned(draw, 11) / {2**53}D * count")
-        counted = candidates.join(candidates.groupBy("label").count(), "label")
+        counted = class_sizes.join(candidates, ["label"])
         contenders = counted.where(place_in_class < 2 * bound.rows + 100)
         chosen = contenders.orderBy(place_in_class, "draw", "label").limit(bound.rows).toArrow()
     chosen = chosen.filter(np.cumsum(chosen["size"].to_numpy()) <= bound.text_bytes)
