@@ -59,10 +59,11 @@ class Timeline:
         settings = rows.sparkSession.conf
         heavy_rows = int(settings.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
         quarters = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-        census = rows.where("mmsi IS NOT NULL").groupBy("mmsi").count()
-        largest = census.where(f"count > {heavy_rows}").orderBy(F.expr("-count")).take(quarters)
-        quarter_rows = rows.count() / quarters if largest else 0
-        loads = {mmsi: count / quarter_rows for mmsi, count in largest if count > quarter_rows}
+        census = rows.where("mmsi IS NOT NULL").rollup("mmsi").count()
+        largest = census.where(f"count > {heavy_rows}").orderBy(F.expr("-count"))
+        sizes = dict(largest.take(quarters + 1))
+        quarter_rows = sizes.pop(None, 0) / quarters
+        loads = {mmsi: size / quarter_rows for mmsi, size in sizes.items() if size > quarter_rows}
         if not loads:
             return cls()
 
