@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from moorline.functions.geo import haversine_km, km_from
 from moorline.functions.scalars import exprs
 from moorline.functions.times import HOUR, hours_between, period_number
+from moorline.operators.lookup import Lookup
 from moorline.operators.quantiles import exact_quantiles
 from moorline.operators.timeline import Timeline
 from moorline.operators.tracks import FIX
 from moorline.sources.scratch import materialize
 
+_STEPS_PER_STORE = 10
+
 
 def link_calls(calls: DataFrame) -> DataFrame:
     """One leg per call that has a successor: the vessel's first call to begin after it ends.
@@ -90,8 +93,9 @@ def port_rank(
 ) -> DataFrame:
     """Each port's legs in and out, and its PageRank weighted by legs between different ports.
 
-    Legs are first counted per pair of ports, so the power iteration costs the same whatever the
-    traffic. It stops once the scores are settled to within ``tolerance``.
+    Legs are first counted per route, so a step of the power iteration costs one row for each route
+    and two for each port, whatever the traffic. It stops once the scores, taken together, move by
+    no more than ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
@@ -105,11 +109,10 @@ def port_rank(
         .groupBy("port_code")
         .agg(*exprs("sum(came) AS legs_in", "sum(went) AS legs_out"))
     )
-    nodes = ports.select("port_code").join(degrees, "port_code", "left").fillna(0)
-    shares = routes.selectExpr(
-        "from_port", "to_port", "count / sum(count) OVER (PARTITION BY from_port) AS share"
-    )
-    return nodes.join(_iterate_ranks(ports, shares, damping, tolerance), "port_code")
+    nodes = ports.selectExpr("port_code", f"{1 / max(ports.count(), 1)}D AS even_share")
+    nodes = materialize(nodes.join(degrees, "port_code", "left").fillna(0), "ranked-ports")
+    moves = Lookup.store(_moves(nodes, routes, damping), "moves")
+    return nodes.drop("even_share").join(_iterate_ranks(nodes, moves, tolerance), "port_code")
 
 
 def earliest_port_reach(legs: DataFrame) -> DataFrame:
@@ -169,25 +172,41 @@ def _drop_overtaken(legs: DataFrame) -> DataFrame:
     return rows
 
 
-def _iterate_ranks(
-    ports: DataFrame, shares: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    """Solve ``weight = 1 + damping * inflow``, and scale the weights to a sum of 1.
+def _iterate_ranks(nodes: DataFrame, moves: Lookup, tolerance: float) -> DataFrame:
+    """Pass scores along ``moves`` until they are settled, and scale the ports' to a sum of 1.
 
-    The scaling accounts for ports without departures, which spread their score evenly. A source
-    without a code keeps its own weight and hands 1 to every port, so one step of the iteration is
-    one table of shares. Joining that table to itself doubles the steps that it stands for, and
-    eight passes do the work of 256. They end when next to nothing is left on its way between ports.
+    Several steps make up one plan. Only its result is stored, and compared with the one before.
     """
-    source = ports.selectExpr(
-        "string(NULL) AS from_port", "explode(array(port_code, NULL)) AS to_port", "1D AS share"
+    scores = nodes.selectExpr("port_code", "even_share AS score")
+    while True:
+        before = scores
+        for _ in range(_STEPS_PER_STORE):
+            passed = scores.join(moves.hinted(), F.expr("port_code <=> from_port"))
+            scores = passed.groupBy(F.expr("to_port AS port_code")).agg(
+                F.expr("sum(score * share) AS score")
+            )
+        scores = materialize(scores, "ranks")
+        both = scores.union(before.selectExpr("port_code", "-score"))
+        changes = both.groupBy("port_code").agg(F.expr("abs(sum(score)) AS change"))
+        if (changes.agg(F.sum("change")).first()[0] or 0) <= tolerance:
+            at_ports = scores.where("port_code IS NOT NULL")
+            total = at_ports.selectExpr("sum(score)").scalar()
+            return at_ports.withColumn("score", F.col("score") / total)
+
+
+def _moves(nodes: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each port passes to each other one in a step.
+
+    What is spread evenly goes through a hub without a code, so there is no row for each pair of
+    ports, and no step needs a total. The hub keeps half of what it holds, or scores would swing.
+    """
+    sailed = routes.selectExpr(
+        "from_port",
+        "to_port",
+        f"{damping}D * count / sum(count) OVER (PARTITION BY from_port) AS share",
+    )
+    spread = nodes.selectExpr(
+        f"stack(2, port_code, NULL, IF(legs_out = 0, 1, 1 - {damping}D), "
+        "NULL, port_code, even_share / 2)"
     )
-    damped = shares.withColumn("share", F.col("share") * damping)
-    steps = materialize(source.distinct().unionByName(damped), "rank-steps")
-    while (steps.where("from_port IS NOT NULL").agg(F.sum("share")).first()[0] or 0) > tolerance:
-        first, second = steps.toDF("from_port", "via", "a"), steps.toDF("onward", "to_port", "b")
-        routes = first.join(second, F.expr("via <=> onward")).groupBy("from_port", "to_port")
-        steps = materialize(routes.agg(F.expr("sum(a * b) AS share")), "rank-steps")
-    weights = steps.where("from_port IS NULL AND to_port IS NOT NULL")
-    total = weights.selectExpr("sum(share)").scalar()
-    return weights.select("to_port", F.col("share") / total).toDF("port_code", "score")
+    return sailed.union(spread).union(nodes.sparkSession.sql("SELECT NULL, NULL, 0.5D"))
