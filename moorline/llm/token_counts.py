@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,12 +74,15 @@ def _stored_counts(spark: SparkSession, entries: str) -> DataFrame:
 
 
 def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """The counts by digest. Rows that repeat both id and text are encoded once for each batch."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
         for batch in batches:
             encode = encode or tokenizer.encoder()
-            for part in text_slices(batch["text"], ENCODER_SLICE_BYTES):
-                n_tokens = encode(batch["text"][part]).value_lengths()
-                yield pa.record_batch({"digest": batch["digest"][part], "n_tokens": n_tokens})
+            rows = batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+            for part in text_slices(rows["text"], ENCODER_SLICE_BYTES):
+                n_tokens = encode(rows["text"][part]).value_lengths()
+                yield pa.record_batch({"digest": rows["digest"][part], "n_tokens": n_tokens})
 
     return map_batches(texts, count, _ENTRY)

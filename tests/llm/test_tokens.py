@@ -72,6 +72,12 @@ def test_only_distinct_misses_are_encoded_and_stored(spark, tmp_path, monkeypatc
     assert cached(WORD_BPE, "a b c", "a b") == [True, True]
 
 
+def test_a_flood_of_repeated_rows_is_encoded_once(spark):
+    texts = spark.range(3000, numPartitions=1).selectExpr("IF(id % 3 = 0, 'a', 'a b') AS text")
+    encoded = token_counts._encode(texts.selectExpr("binary(text) AS digest", "text"), WORD_BPE)
+    assert sorted(encoded.collect()) == [(b"a", 1), (b"a b", 2)]
+
+
 def test_each_piece_goes_where_the_squares_are_least():
     dice, capacity = random.Random(0), 20
     lengths = [dice.randint(1, capacity) for _ in range(300)]
