@@ -41,11 +41,14 @@ class Timeline:
         slice_bits: For each heavy id, the width of its slices, as a power of two in microseconds.
         shares: For each heavy id, the number of tasks over which a join spreads its rows.
         repeaters: The ids that send so many rows for single instants that slicing can't help.
+        period_bits: If set, all other tracks are sliced too, at this width. That lets a task hold
+            a few days of many vessels, as it should before it writes a folder for each day.
     """
 
     slice_bits: Mapping[int, int] = field(default_factory=dict)
     shares: Mapping[int, int] = field(default_factory=dict)
     repeaters: Collection[int] = ()
+    period_bits: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, time: str = "observed_at") -> "Timeline":
@@ -79,28 +82,31 @@ class Timeline:
                 shares[cut.mmsi] = 2 ** math.ceil(math.log2(loads[cut.mmsi]))
         return cls(slice_bits, shares, repeaters)
 
+    @property
+    def has_slices(self) -> bool:
+        """Whether any track is cut."""
+        return bool(self.slice_bits or self.period_bits)
+
     @property
     def is_sliced(self) -> str:
-        """Whether a row belongs to a heavy id."""
-        return _is_one_of(self.slice_bits)
+        """Whether a row belongs to a track that is cut."""
+        return "true" if self.period_bits else _is_one_of(self.slice_bits)
 
     def keys(self, *within: str) -> list[str]:
         """The columns of :meth:`sliced` rows that name a group small enough for one task."""
-        return ["mmsi", *within, *([SLICE] if self.slice_bits else [])]
+        return ["mmsi", *within, *([SLICE] if self.has_slices else [])]
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice column, if any id is heavy. Slices rise with time within each vessel.
+        """Add the slice column, if any track is cut. Slices rise with time within each vessel.
 
         The other methods do this by themselves. Calling it before several of them lets them share
         one shuffle and one sort.
         """
-        if not self.slice_bits or SLICE in rows.columns:
+        if not self.has_slices or SLICE in rows.columns:
             return rows
-        by_bits = {
-            mmsi: f"shiftright({epoch_micros('observed_at')}, {bits})"
-            for mmsi, bits in self.slice_bits.items()
-        }
-        return rows.selectExpr("*", f"{_per_vessel(by_bits, '0L')} AS {SLICE}")
+        heavy = {mmsi: _slice_number(bits) for mmsi, bits in self.slice_bits.items()}
+        others = _slice_number(self.period_bits) if self.period_bits else "0L"
+        return rows.selectExpr("*", f"{_per_vessel(heavy, others)} AS {SLICE}")
 
     def window(self, *within: str, then_by: Sequence[str] = ()) -> str:
         """Window clause over one slice in time order; ``then_by`` breaks ties, nulls last."""
@@ -121,10 +127,15 @@ class Timeline:
         return others.unionByName(self.settle(thinned, "thinned"))
 
     def first_per_instant(self, rows: DataFrame, preference: Sequence[str]) -> DataFrame:
-        """Keep one row per vessel and time: the first by ``preference``, ascending, nulls last."""
-        rows = self.thin_repeaters(rows, preference)
+        """Keep one row per vessel and time: the first by ``preference``, ascending, nulls last.
+
+        With ``period_bits``, the shuffle that this takes puts slices of the same time together.
+        """
+        sliced = self.sliced(self.thin_repeaters(rows, preference))
+        if self.period_bits:
+            sliced = sliced.repartitionByRange(SLICE, "mmsi")
         earlier = f"lag(observed_at) OVER ({self.window(then_by=preference)})"
-        marked = self.sliced(rows).selectExpr("*", f"{earlier} AS _earlier")
+        marked = sliced.selectExpr("*", f"{earlier} AS _earlier")
         kept = marked.where("_earlier IS DISTINCT FROM observed_at")
         return kept.drop("_earlier", *self._added_keys(rows))
 
@@ -159,7 +170,7 @@ class Timeline:
 
     def settle(self, rows: DataFrame, label: str) -> DataFrame:
         """Store costly ``rows`` if the other methods are going to read them more than once."""
-        return materialize(rows, label) if self.slice_bits else rows
+        return materialize(rows, label) if self.has_slices else rows
 
     def with_neighbours(
         self,
@@ -173,7 +184,7 @@ class Timeline:
         """Add the structs ``prev`` and ``next``, whose fields are null at the ends of a track.
 
         Args:
-            rows: Read a second time, for the heavy ids only.
+            rows: Read a second time, only for the tracks that are cut.
             previous: Columns to fetch from the row before, into ``prev``.
             following: Columns to fetch from the row after, into ``next``.
             within: Non-null columns that split a vessel's rows into separate sequences.
@@ -186,7 +197,7 @@ class Timeline:
         shifted = [f"{one.shift}({one.column}) OVER ({window}) AS {one.near}" for one in wanted]
         values = {one: one.near for one in wanted}
 
-        if self.slice_bits:
+        if self.has_slices:
             shifts = sorted({one.shift for one in wanted})
             in_slice = [f"{shift}(true) OVER ({window}) AS _has_{shift}" for shift in shifts]
             ties = "".join(f", {name} IS NULL, {name}" for name in then_by)
@@ -223,7 +234,7 @@ class Timeline:
         local = sliced.selectExpr(
             "*", *(f"{count} OVER ({so_far}) AS {name}" for name, count in counts.items())
         )
-        if not self.slice_bits:
+        if not self.has_slices:
             return local
 
         before = f"{_across_slices(within)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -267,7 +278,7 @@ class Timeline:
         return paired.where(f"observed_at BETWEEN {start} AND {end}").drop("_day")
 
     def _per_slice(self, sliced: DataFrame, within: Sequence[str], values: list[str]) -> DataFrame:
-        """One row per slice of a heavy id.
+        """One row per slice of a track that is cut.
 
         The hint lets the join back reuse the partitioning and order of the window before it.
         """
@@ -275,7 +286,7 @@ class Timeline:
         return heavy.groupBy(*self.keys(*within)).agg(*exprs(*values)).hint("merge")
 
     def _added_keys(self, rows: DataFrame) -> list[str]:
-        return [SLICE] if self.slice_bits and SLICE not in rows.columns else []
+        return [SLICE] if self.has_slices and SLICE not in rows.columns else []
 
 
 @dataclass(frozen=True)
@@ -350,6 +361,10 @@ def _split(rows: DataFrame, vessels: Collection[int]) -> tuple[DataFrame, DataFr
     return rows.where(_is_one_of(vessels)), rows.where(f"NOT {_is_one_of(vessels)}")
 
 
+def _slice_number(bits: int) -> str:
+    return f"shiftright({epoch_micros('observed_at')}, {bits})"
+
+
 def _across_slices(within: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(['mmsi', *within])} ORDER BY {SLICE}"
 
@@ -367,4 +382,4 @@ def _per_vessel(values: Mapping[int, object], default: object) -> str:
     branches = (
         f"WHEN {_is_one_of(vessels)} THEN {value}" for value, vessels in vessels_by_value.items()
     )
-    return f"(CASE {' '.join(branches)} ELSE {default} END)"
+    return f"(CASE {' '.join(branches)} ELSE {default} END)" if values else str(default)

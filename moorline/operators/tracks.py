@@ -84,9 +84,11 @@ def store_with_speeds(sliced: DataFrame, timeline: Timeline, columns: Sequence[s
             *columns, *SPEED_COLUMNS, f"{timeline.is_sliced} AND {ENDS_PIECE} AS superseded"
         )
     )
-    if not timeline.slice_bits:
+    if not timeline.has_slices:
         return stored.drop("superseded")
     linked = link_pieces(stored.where("superseded").drop("superseded"))
+    if timeline.period_bits:
+        linked = linked.repartitionByRange("observed_at", "mmsi")
     stored = table.append(linked.selectExpr("*", "false AS superseded"))
     return stored.where("NOT superseded").drop("superseded")
 

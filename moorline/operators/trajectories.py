@@ -101,7 +101,7 @@ def simplify_tracks(
     step = partial(_simplify_batches, keys=keys, max_gap=max_gap, tolerance_km=tolerance_km)
     schema = ", ".join([*map(" ".join, fixes.dtypes), "at_cut boolean"])
     kept = timeline.settle(map_groups_in_order(fixes, keys, "instant", step, schema), "kept")
-    if timeline.slice_bits:
+    if timeline.has_slices:
         heavy = materialize(fixes.where(timeline.is_sliced), "heavy-fixes")
         needed = _needed_at_cuts(kept.where(timeline.is_sliced), heavy, max_gap, tolerance_km)
         kept = kept.where(f"NOT (at_cut AND {timeline.is_sliced})").unionByName(needed)

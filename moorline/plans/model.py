@@ -1,6 +1,7 @@
 """The chain of tables from raw reports to port calls, for analyses that need only part of it."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -17,6 +18,9 @@ from moorline.sources.tables import TableStore
 
 _BASE_COLUMNS = ("mmsi", "observed_at", "lat", "lon", "sog_knots", "vessel_type_code")
 
+# About three days, as a power of two in microseconds.
+_PERIOD_BITS = 38
+
 
 class TrafficModel:
     """Derives each table on first use, and stores the two that everything else reads.
@@ -30,6 +34,7 @@ class TrafficModel:
         ports: The port list.
         rules: The thresholds.
         carry: Ping columns to keep besides vessel, time, place, speed and type.
+        by_period: Whether to keep pings together by time rather than by vessel. No result changes.
     """
 
     def __init__(
@@ -38,11 +43,13 @@ class TrafficModel:
         ports: DataFrame,
         rules: Rules = DEFAULT_RULES,
         carry: Sequence[str] = (),
+        by_period: bool = False,
     ) -> None:
         self.reports = reports
         self.ports = ports
         self.rules = rules
         self._columns = list(dict.fromkeys([*carry, *_BASE_COLUMNS]))
+        self._by_period = by_period
 
     @classmethod
     def of_archive(
@@ -60,7 +67,8 @@ class TrafficModel:
     @cached_property
     def timeline(self) -> Timeline:
         """How to spread the tracks over tasks."""
-        return Timeline.measure(self.reports, "base_date_time")
+        measured = Timeline.measure(self.reports, "base_date_time")
+        return replace(measured, period_bits=_PERIOD_BITS) if self._by_period else measured
 
     @cached_property
     def candidates(self) -> DataFrame:

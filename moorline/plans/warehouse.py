@@ -42,21 +42,31 @@ DERIVED_TABLES = (
 TRACK_COLUMNS = (*schemas.POSITIONS.names, *tracks.SPEED_COLUMNS, "is_position_spike")
 PORT_POSITION_COLUMNS = (*TRACK_COLUMNS, "vessel_type", "port_code", "distance_to_port_km")
 
+# The most days for which every task may write a file of its own.
+_DAYS_PER_TASK = 31
+
 
 def build_tables(
-    reports: DataFrame, ports: DataFrame, store: TableStore, rules: Rules = DEFAULT_RULES
+    reports: DataFrame,
+    ports: DataFrame,
+    store: TableStore,
+    rules: Rules = DEFAULT_RULES,
+    long_history: bool = False,
 ) -> dict[str, DataFrame]:
     """Rebuild the seven derived tables in full. A table whose write fails keeps its old rows.
 
     Whole pings are shuffled and sorted once, for cleaning and speeds together. All tables derive
     from that result, so they are written side by side. Those of pings get a folder for each day.
+
+    A task that holds whole tracks writes a file for every day. For a ``long_history``, the same
+    shuffle therefore gives each task only a few days. The rows are the same either way.
     """
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
         return store.write(name, rows, "observed_at" if "observed_at" in rows.columns else None)
 
     with scratch_scope(store.spark), ThreadPoolExecutor(len(DERIVED_TABLES)) as pool:
-        model = TrafficModel(reports, ports, rules, carry=schemas.POSITIONS.names)
+        model = TrafficModel(reports, ports, rules, schemas.POSITIONS.names, by_period=long_history)
         derived = {
             "port_visits": model.visits,
             "clean_positions": model.pings.selectExpr(*schemas.POSITIONS.names),
@@ -159,9 +169,9 @@ class Warehouse:
 
     def build(self) -> dict[str, DataFrame]:
         """Rebuild the derived tables from all landed days."""
-        ports = self.ports()
+        ports, is_long = self.ports(), len(self.landed.days()) > _DAYS_PER_TASK
         self.note("built_with").write("")
-        tables = build_tables(self.landed.read(), ports, self.store, self.rules)
+        tables = build_tables(self.landed.read(), ports, self.store, self.rules, is_long)
         self.note("built_with").write(repr(self.rules))
         return tables
 

@@ -58,6 +58,15 @@ def test_with_a_heavy_id_only_slice_summaries_are_gathered_by_vessel(plan, archi
     assert "Aggregate" in pings.split("hashpartitioning(mmsi, 8)")[1].splitlines()[1]
 
 
+def test_one_shuffle_also_puts_pings_of_the_same_time_together(plan, archive):
+    timeline = Timeline(slice_bits={1: 32}, period_bits=38)
+    candidates = timeline.sliced(cleaning.valid_reports(archive.reports))
+    unique = cleaning.deduplicate_pings(candidates, timeline)
+    pings = plan(tracks.speeds_within_pieces(unique, timeline.keys()))
+    assert re.findall(r"Exchange (\w+\(\w+)", pings) == ["rangepartitioning(_slice"]
+    assert pings.count("Sort [") == 1
+
+
 def test_a_repeaters_copies_are_dropped_before_the_shuffle(plan, archive):
     pings = plan(cleaning.clean_positions(archive.reports, Timeline(repeaters=[1])))
     assert re.search(r"WindowGroupLimit .* Partial", pings)

@@ -26,9 +26,13 @@ def rows(spark):
     return table(spark, drawn, "mmsi long, lane string, observed_at timestamp_ntz, value int")
 
 
-@pytest.fixture(params=[20, 31], ids=["one instant per slice", "many instants per slice"])
+@pytest.fixture(
+    params=[(20, None), (31, None), (31, 32)],
+    ids=["one instant per slice", "many instants per slice", "all tracks cut"],
+)
 def timeline(request):
-    return Timeline(slice_bits={1: request.param, -2: 33}, shares={1: 8, -2: 2}, repeaters=[1, 3])
+    bits, period_bits = request.param
+    return Timeline({1: bits, -2: 33}, {1: 8, -2: 2}, repeaters=[1, 3], period_bits=period_bits)
 
 
 def test_neighbours_reach_across_slices(rows, timeline):

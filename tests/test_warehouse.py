@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from moorline import Rules
 from moorline.plans.checks import DataQualityError, publish_checked
+from moorline.plans.model import TrafficModel
 from moorline.plans.port_changes import change_ports
 from moorline.plans.warehouse import DERIVED_TABLES, Warehouse
 from moorline.queries import places, profiling, quality, tracks, traffic, visits
@@ -18,6 +19,7 @@ from moorline.queries.warehouse import describe_warehouse
 from moorline.sources.archive import PartialFeedError
 from moorline.sources.feed import DailyFeed
 from moorline.sources.ports import read_ports, write_ports
+from tests.comparison import assert_same_table
 from tests.rows import AWAY, HOME, at, north_of, ports, report, reports, values
 
 TWIN = {**north_of(HOME, 0.05), "port_code": "XTWIN"}
@@ -27,6 +29,7 @@ REPORTS = [
     *(report(at(hour), mmsi=2) for hour in (0, 2)),
     *(report(at(hour), AWAY, mmsi=2) for hour in (-24, -22)),
 ]
+SPIKES = ["mmsi", "observed_at", "knots_from_prev", "knots_to_next", "is_position_spike"]
 
 
 def damage(files) -> None:
@@ -154,3 +157,22 @@ def test_no_port_name_is_read_as_null(spark, tmp_path):
 
 def test_the_example_port_list_loads(spark):
     assert len(read_ports(spark, f"{Path(__file__).parents[1]}/examples/ports.csv").collect()) == 5
+
+
+def test_a_long_history_gets_few_files_per_day_and_the_same_rows(spark, tmp_path):
+    session, days = spark.newSession(), 40
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [
+        report(at(hour), AWAY if (hour + mmsi) % 50 == 0 else HOME, mmsi=mmsi)
+        for mmsi in range(24)
+        for hour in range(0, 24 * days, 2)
+        if (hour + mmsi) % 200 > 10
+    ]
+    feed, warehouse = reports(session, *rows, *rows[::9]), Warehouse(session, str(tmp_path))
+    warehouse.store.write("ports", ports(session))
+    warehouse.landed.replace_all(feed.coalesce(1))
+    built, expected = warehouse.build(), TrafficModel(feed, ports(session))
+
+    assert len(built["clean_positions"].inputFiles()) < 3 * days
+    assert_same_table(built["flag_position_spikes"].select(SPIKES), expected.tracks.select(SPIKES))
+    assert_same_table(built["port_visits"], expected.visits)
