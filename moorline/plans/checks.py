@@ -135,11 +135,10 @@ def run_checks(
     A failure stops nothing. A check that can't run, say for a missing column or a corrupt file,
     fails with a null count. All checks share one job, and are run separately only if that fails.
     """
-    spark, planned = store.spark, []
+    spark, planned = store.spark, {}
     for check in checks:
         with logged_failure(f"planning the check {check.name} of {check.table}"):
-            check.find(tables)
-            planned.append(check)
+            planned[check] = check.find(tables)
 
     def save(found: Mapping[tuple[Check, ...], DataFrame]) -> DataFrame:
         nothing = spark.sql(f"SELECT {', '.join(checks[0].labels())}, '' AS row WHERE false")
@@ -175,8 +174,9 @@ def run_checks(
 
 def require_invariants(name: str, rows: DataFrame, **parents: DataFrame) -> DataFrame:
     """Return the rows of a table; raises :class:`DataQualityError` if they break an invariant."""
-    scans = _scans({name: rows, **parents}, [check for check in INVARIANTS if check.table == name])
-    if scans:
+    tables = {name: rows, **parents}
+    planned = {check: check.find(tables) for check in INVARIANTS if check.table == name}
+    if scans := _scans(tables, planned):
         found = reduce(DataFrame.union, scans.values())
         named = found.selectExpr("check_name || '(' || column_name || ')' AS check")
         if failures := named.groupBy("check").count().collect():
@@ -192,14 +192,14 @@ def publish_checked(
         return store.write(name, require_invariants(name, materialize(rows, name), **parents))
 
 
-def _scans(tables: Tables, checks: Sequence[Check]) -> dict[tuple[Check, ...], DataFrame]:
+def _scans(tables: Tables, found: Mapping[Check, DataFrame]) -> dict[tuple[Check, ...], DataFrame]:
     """The labelled violations of each group of checks. A table's tests of single rows are one."""
     scans, by_table = {}, defaultdict(list)
-    for check in checks:
+    for check, violations in found.items():
         if check.condition:
             by_table[check.table].append(check)
         else:
-            scans[(check,)] = check.find(tables).selectExpr(*check.labels(), _AS_JSON)
+            scans[(check,)] = violations.selectExpr(*check.labels(), _AS_JSON)
     for table, group in by_table.items():
         verdicts = (f"IF({it.condition}, struct({', '.join(it.labels())}), NULL)" for it in group)
         offenders = tables[table].where(" OR ".join(f"({it.condition})" for it in group))
