@@ -2,7 +2,7 @@
 
 Each *unit* of text is normalised (A-Z lowered, white space collapsed) and reduced to a 64-bit
 digest. Digests are grouped over the whole corpus. The earliest occurrence stays, ranked by document
-id and then by offset, and all others are cut out.
+id and then by offset, and all others are cut out, unless :class:`Units` puts them down to chance.
 
 A passage that was pasted into the middle of a line has no line of its own. To catch it too, runs of
 words are further units. They are chosen by their content alone, through winnowing (Schleimer et
@@ -25,7 +25,9 @@ from moorline.llm.words import LOWER_CASE, Words, owners_of, run_hashes, scrambl
 from moorline.operators.batches import group_starts, map_batches
 from moorline.sources.scratch import materialize
 
-_OCCURRENCES = "digest bigint, key_id bigint, key_text bigint, span bigint, is_repeat boolean"
+_OCCURRENCES = (
+    "digest bigint, key_id bigint, key_text bigint, span bigint, is_repeat boolean, is_rare boolean"
+)
 _CUT = "text string, removed array<struct<start: bigint, end: bigint, words: bigint>>"
 
 
@@ -33,26 +35,30 @@ _CUT = "text string, removed array<struct<start: bigint, end: bigint, words: big
 class Units:
     """What counts as a unit.
 
-    ``line_breaks`` between two words end one: 1 gives lines, and 2 paragraphs. A unit with fewer
-    than ``min_words`` is left alone, as it may repeat by chance. Every repeated passage of
-    ``passage_words`` or more is found as well, unless that is ``None``. Of such a passage, a fifth
-    of ``passage_words`` at most may remain at either end.
+    ``line_breaks`` between two words end one: 1 gives lines, and 2 paragraphs. Every repeated
+    passage of ``passage_words`` or more is found as well, unless that is ``None``. Of such a
+    passage, a fifth of ``passage_words`` at most may remain at either end.
+
+    Units of any length are compared. One is *rare* if it has fewer than ``min_words`` and stands at
+    most ``chance_count`` times in the whole corpus. Its repeat is put down to chance and stays,
+    unless it touches another repeat or is all of its text. A ``chance_count`` of 1 spares nothing.
     """
 
     line_breaks: int = 1
     min_words: int = 5
     passage_words: int | None = 50
+    chance_count: int = 2
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each unit's digest, its text's number, and its bytes there as ``start << 32 | end``."""
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each unit's digest, text number, bytes as ``start << 32 | end``, and if it is short."""
         words = Words.find(texts, LOWER_CASE)
         hashes, owners = words.hashes(), owners_of(words.bounds)
         kinds = [self._lines(words, hashes, owners)]
         if self.passage_words:
             kinds.append(self._passages(words, hashes, owners))
-        digests, rows, starts, ends = map(np.concatenate, zip(*kinds, strict=True))
+        digests, rows, starts, ends, is_short = map(np.concatenate, zip(*kinds, strict=True))
         origins = words.text_bounds[rows] + 1
-        return digests, rows, (starts - origins) << 32 | (ends - origins)
+        return digests, rows, (starts - origins) << 32 | (ends - origins), is_short
 
     def _lines(self, words: Words, hashes: np.ndarray, owners: np.ndarray) -> list[np.ndarray]:
         """A line's span runs from its indentation up to that of the next one, or the text's end."""
@@ -64,8 +70,7 @@ class Units:
         last_break = np.append(0, breaks)[np.searchsorted(breaks, words.starts[firsts])]
         starts = np.maximum(last_break, words.text_bounds[rows]) + 1
         ends = np.minimum(np.append(starts, len(words.data))[1:], words.text_bounds[rows + 1] - 1)
-        is_unit = np.diff(bounds) >= self.min_words
-        return [values[is_unit] for values in (run_hashes(hashes, bounds), rows, starts, ends)]
+        return [run_hashes(hashes, bounds), rows, starts, ends, np.diff(bounds) < self.min_words]
 
     def _passages(self, words: Words, hashes: np.ndarray, owners: np.ndarray) -> list[np.ndarray]:
         """Of all the runs inside any ``passage_words`` words, the one with the least digest."""
@@ -76,8 +81,8 @@ class Units:
         margin = np.zeros(choices - 1, np.uint64)
         least = _slide(np.minimum, np.concatenate([margin, digests, margin]), choices)
         firsts = np.flatnonzero(fits & (_slide(np.maximum, least, choices) == digests))
-        lasts = firsts + width - 1
-        return [digests[firsts], owners[firsts], words.starts[firsts], words.ends[lasts]]
+        starts, ends = words.starts[firsts], words.ends[firsts + width - 1]
+        return [digests[firsts], owners[firsts], starts, ends, np.zeros(len(firsts), bool)]
 
 
 def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
@@ -96,16 +101,17 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     result = StructType.fromDDL(_CUT)
     layout = to_arrow_type(result)
 
-    def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut_all(texts: pa.Array, spans: pa.Array, rare_spans: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.large_binary())
         cuts = (
-            _cut(text.as_py(), found.values) if found.is_valid else None
-            for text, found in zip(texts.cast(pa.large_binary()), spans, strict=True)
+            _cut(text.as_py(), found.values, set(rare.as_py())) if found.is_valid else None
+            for text, found, rare in zip(texts, spans, rare_spans, strict=True)
         )
         return pa.array(cuts, layout, size=len(texts))
 
     touched = F.expr("IF(spans IS NULL, NULL, row.text)")
-    cut = marked.select("row", arrow_function(cut_all, result)(touched, "spans").alias("cut"))
-    rewritten = cut.select(
+    cut = arrow_function(cut_all, result)(touched, "spans", "rare_spans")
+    rewritten = marked.select("row", cut.alias("cut")).select(
         F.col("row").withField("text", F.coalesce("cut.text", "row.text")).alias("row"),
         F.expr("coalesce(cut.removed, array()) AS removed"),
     )
@@ -113,40 +119,48 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
 
 
 def _repeated_spans(documents: DataFrame, units: Units) -> DataFrame:
-    """The ``spans`` of each document that has any, from one shuffle of the digests."""
+    """Each document's ``spans`` and the ``rare_spans`` among them, from one shuffle of digests."""
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_occurrences(batch, units) for batch in batches if batch.num_rows)
 
     texts = documents.selectExpr(*KEY_COLUMNS, "string(text) AS text")
-    earliest_first = Window.partitionBy("digest").orderBy(*KEY, "span")
+    same_unit = Window.partitionBy("digest")
     ranked = map_batches(texts, list_units, _OCCURRENCES).withColumn(
-        "rank", F.rank().over(earliest_first)
+        "rank", F.dense_rank().over(same_unit.orderBy(*KEY, "span"))
+    )
+    is_rare = F.every(F.expr(f"is_rare AND rank <= {units.chance_count}")).over(same_unit)
+    repeats = ranked.withColumn("is_rare", is_rare).where("is_repeat OR rank > 1").repartition(*KEY)
+    return repeats.groupBy(*KEY).agg(
+        F.collect_set("span").alias("spans"),
+        F.collect_set(F.expr("IF(is_rare, span, NULL)")).alias("rare_spans"),
     )
-    repeats = ranked.where("is_repeat OR rank > 1").repartition(*KEY)
-    return repeats.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
 
 
 def _occurrences(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     """The units of a batch, with those marked that the batch itself shows to be repeats.
 
     These need no comparison, so they get a random digest. Thus a line that stands in every document
-    sends one row per batch to its group.
+    sends one row per batch to its group. A unit that is rare within the batch sends all of its few
+    rows, since only its group can tell whether it is rare in the corpus.
     """
     keys = np.column_stack([batch[name].to_numpy() for name in KEY])
     keys, in_order = np.unique(keys, axis=0, return_index=True)
     texts, found = batch["text"].take(in_order), []
     for part in text_slices(texts):
-        digests, rows, spans = units.find(texts[part])
-        found.append((digests, rows + part.start, spans))
-    digests, rows, spans = map(np.concatenate, zip(*found, strict=True))
-
-    is_repeat = np.ones(len(digests), bool)
+        digests, rows, spans, is_short = units.find(texts[part])
+        found.append((digests, rows + part.start, spans, is_short))
+    digests, rows, spans, is_short = map(np.concatenate, zip(*found, strict=True))
+
+    _, groups, counts = np.unique(digests[is_short], return_inverse=True, return_counts=True)
+    is_rare = is_short.copy()
+    is_rare[is_short] = counts[groups] <= units.chance_count
+    is_repeat = ~is_rare
     is_repeat[np.unique(digests, return_index=True)[1]] = False
     for salt in (*keys[rows[is_repeat]].T, spans[is_repeat]):
         digests[is_repeat] = scramble(digests[is_repeat] + salt.astype(np.uint64))
-    columns = [digests.view(np.int64), keys[rows, 0], keys[rows, 1], spans, is_repeat]
-    return pa.record_batch(columns, names=["digest", *KEY, "span", "is_repeat"])
+    columns = [digests.view(np.int64), keys[rows, 0], keys[rows, 1], spans, is_repeat, is_rare]
+    return pa.record_batch(columns, names=["digest", *KEY, "span", "is_repeat", "is_rare"])
 
 
 def _slide(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -158,14 +172,20 @@ def _slide(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut(text: bytes, spans: pa.Array) -> tuple[bytes, list[tuple[int, int, int]]]:
-    """What remains of a text, and its removed stretches, with spans that touch joined up."""
+def _cut(text: bytes, spans: pa.Array, rare: set[int]) -> tuple[bytes, list[tuple[int, int, int]]]:
+    """What remains of a text, and its removed stretches, with spans that touch joined up.
+
+    A stretch that is just one ``rare`` span stays if the text has words outside it.
+    """
     starts, ends = np.divmod(np.sort(spans.to_numpy()), 2**32)
     reach = np.maximum.accumulate(ends)
     is_apart = starts[1:] > reach[:-1]
     starts, ends = starts[np.append(True, is_apart)], reach[np.append(is_apart, True)]
+    words_start, words_end = len(text) - len(text.lstrip()), len(text.rstrip())
     kept, removed, done, characters = [], [], 0, 0
     for start, end in zip(starts, ends, strict=True):
+        if (start << 32 | end) in rare and (words_start < start or end < words_end):
+            continue
         kept.append(text[done:start])
         first = characters + len(kept[-1].decode(errors="replace"))
         done, characters = end, first + len(text[start:end].decode(errors="replace"))

@@ -29,16 +29,46 @@ def test_lines_go_as_by_brute_force(request, session):
         "\n".join(dice.choice(disguises)(line) for line in dice.choices(pool, k=dice.randint(1, 5)))
         for _ in range(250)
     ]
+    counts = Counter(tuple(line.lower().split()) for text in texts for line in text.splitlines())
     seen, expected = set(), []
     for text in texts:
-        expected.append("")
-        for line in text.splitlines(keepends=True):
+        lines, repeats, rare = text.splitlines(keepends=True), set(), set()
+        for place, line in enumerate(lines):
             unit = tuple(line.lower().split())
-            expected[-1] += "" if len(unit) >= 5 and unit in seen else line
+            if unit in seen:
+                repeats.add(place)
+            if len(unit) < 5 and counts[unit] <= 2 and len(lines) > 1:
+                rare.add(place)
             seen.add(unit)
+        cut = repeats - {place for place in rare if repeats.isdisjoint([place - 1, place + 1])}
+        expected.append("".join(line for place, line in enumerate(lines) if place not in cut))
     assert [row.text for row in cleaned(request.getfixturevalue(session), texts)] == expected
 
 
+@pytest.mark.parametrize("partitions", [1, 2, 16])
+def test_short_lines_are_counted_over_the_whole_corpus(spark, partitions):
+    footers = ["All rights reserved."] * 5 + ["Share"] * 3 + ["Yes."] * 2
+    texts = [f"{prose(row, 8)}\n{footer}" for row, footer in enumerate(footers)]
+    rows = documents(spark, enumerate(texts)).repartition(partitions)
+    found = remove_repeats(rows.union(rows)).select("doc_id", "text").collect()
+    expected = [
+        (row, text if row in (0, 5, 8, 9) else f"{prose(row, 8)}\n")
+        for row, text in enumerate(texts)
+    ]
+    assert sorted(found) == sorted(expected * 2)
+
+
+def test_a_copy_goes_whole_however_short_its_lines(spark):
+    texts = ["ta ka", "mi\nna la", f"pa\n{prose(0, 8)}\nsa ra"]
+    assert [row.text for row in cleaned(spark, texts * 2)] == [*texts, "", "", ""]
+
+
+def test_nothing_is_put_down_to_chance_on_request(spark):
+    texts = [f"{prose(row, 8)}\nYes." for row in range(2)]
+    found = cleaned(spark, texts, Units(chance_count=1))
+    assert [row.text for row in found] == [texts[0], f"{prose(1, 8)}\n"]
+
+
 def test_a_passage_inside_a_line_goes_but_for_its_ends(strained):
     passages = [prose(("passage", number), 50) for number in range(40)]
     texts = [
