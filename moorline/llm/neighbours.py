@@ -207,16 +207,25 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
+def _distinct_rows(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors, with one of each set of rows that repeat both."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    bits = (vectors + 0.0).view(np.int64)  # Adding zero turns -0.0 into 0.0.
+    _, firsts = np.unique(np.column_stack([ids, bits]), axis=0, return_index=True)
+    return ids[firsts], vectors[firsts]
+
+
 def _nearest(
     queries: pa.Table, stored: pa.Table | pa.RecordBatch, dimensions: int, k: int
 ) -> pa.Table:
-    """The ``k`` best of ``stored`` for each query.
+    """The ``k`` best of ``stored`` for each query. Repeated rows take one place.
 
     A matrix product makes the shortlist. Its last bits depend on a row's place in the matrix, so
     the shortlist is scored again pair by pair, and equal vectors tie exactly.
     """
-    left, right = _matrix(queries, dimensions), _matrix(stored, dimensions)
-    left_ids, right_ids = queries["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
+    left_ids, left = queries["vec_id"].to_numpy(), _matrix(queries, dimensions)
+    right_ids, right = _distinct_rows(stored["vec_id"].to_numpy(), _matrix(stored, dimensions))
     directions = unit(right).T
     found = [(left_ids[:0], right_ids[:0], np.array([]))]
     for start in range(0, len(left) if len(right) else 0, _ROWS_AT_ONCE):

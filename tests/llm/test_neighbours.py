@@ -1,6 +1,7 @@
 """Vector search against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -71,6 +72,21 @@ def test_a_crowd_of_equal_vectors_answers_with_its_smallest_ids(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 4, 6]
 
 
+def test_rows_repeated_across_partitions_take_one_place(strained):
+    vectors = np.random.default_rng(2).normal(size=(60, 6))
+    once = embeddings(strained, enumerate(vectors.tolist())).repartition(2)
+    index = VectorIndex.build(once.union(once).union(once), replicas=1)
+    found = index.search(once, 5, Probe(len(index.sizes), math.inf)).collect()
+    assert recall(found, vectors, range(60)) == 1
+
+
+def test_repeated_rows_leave_the_tuned_probe_unchanged(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(200, 6)).tolist()))
+    index = VectorIndex.build(embeddings(spark, rows))
+    repeated = replace(index, vectors=embeddings(spark, rows * 3).coalesce(1))
+    assert repeated.tune(5) == index.tune(5)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_other_rows_there_are_no_answers(spark, rows):
     index = VectorIndex.build(embeddings(spark, rows))
