@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from moorline.functions.ais import PLACEHOLDER_IMO
+from moorline.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE
 from moorline.functions.scalars import exprs
 from moorline.functions.times import DAY, day_of, epoch_micros
-from moorline.operators.batches import map_groups_in_order
+from moorline.operators.batches import group_starts, map_groups_in_order, whole_groups
 from moorline.operators.cleaning import TEXT_COLUMNS
 from moorline.operators.components import label_components
 from moorline.operators.lookup import Lookup
@@ -20,6 +21,14 @@ from moorline.operators.tracks import FIX
 from moorline.rules import DEFAULT_RULES, Rules
 from moorline.sources.scratch import materialize
 
+# The grid of cubes around the globe. About 5,000 of them touch its surface.
+_CELLS_PER_RADIUS = 16
+_CELL_AXES = {
+    "cell_x": "cos(radians(lat)) * cos(radians(lon))",
+    "cell_y": "cos(radians(lat)) * sin(radians(lon))",
+    "cell_z": "sin(radians(lat))",
+}
+
 
 def vessel_name_history(positions: DataFrame, timeline: Timeline) -> DataFrame:
     """The periods for which each vessel's reported name, hull number and call sign held.
@@ -85,34 +94,84 @@ def split_shared_identities(
     """Deal the pings of each conflict day into strands, each of which one ship could have sailed.
 
     A ping joins the nearest strand that can reach it, or opens a new one. Every choice depends on
-    all earlier ones, so one vessel-day is inherently sequential. It is streamed through its task
-    in time order, and only the tip of each strand is held in memory, in a spatial index.
+    all earlier ones within reach, so a vessel-day is split into regions more than a day's sail
+    apart. Each is streamed through its task in time order, and only the tip of each strand is held
+    in memory, in a spatial index. The day's strands are then numbered by their first pings.
     """
     dated = tracks.selectExpr(
         "mmsi",
         *FIX,
         f"{day_of('observed_at')} AS conflict_date",
         f"{epoch_micros('observed_at')} AS instant",
+        *(f"floor({axis} * {_CELLS_PER_RADIUS}) AS {name}" for name, axis in _CELL_AXES.items()),
     )
     contested = timeline.join(dated, conflicts, "conflict_date", how="left_semi")
+    contested = materialize(contested.selectExpr("*", "unix_date(conflict_date) AS day"), "shared")
+    placed = _with_regions(contested, rules.max_implied_knots)
+
+    keys = ["mmsi", "day", "region"]
     step = partial(_deal_batches, max_knots=rules.max_implied_knots)
-    schema = "mmsi bigint, observed_at timestamp_ntz, lat double, lon double, strand int"
-    dealt = map_groups_in_order(contested, ["mmsi", "conflict_date"], "instant", step, schema)
-    return dealt.selectExpr(
+    schema = (
+        "mmsi bigint, day int, region bigint, observed_at timestamp_ntz, lat double, lon double, "
+        "local_strand int"
+    )
+    dealt = materialize(map_groups_in_order(placed, keys, "instant", step, schema), "dealt")
+
+    strand = [*keys, "local_strand"]
+    in_order = "PARTITION BY mmsi, day ORDER BY opened_at, region, local_strand"
+    openings = dealt.groupBy(*strand).agg(*exprs("min(observed_at) AS opened_at"))
+    numbers = openings.selectExpr(*strand, f"row_number() OVER ({in_order}) AS strand")
+    numbered = Lookup.store(numbers, "strand-numbers").join(dealt, strand)
+    return numbered.selectExpr(
         "mmsi", "observed_at", f"{day_of('observed_at')} AS conflict_date", "strand", "lat", "lon"
     )
 
 
+def _with_regions(pings: DataFrame, max_knots: float) -> DataFrame:
+    """Add ``region``, shared by the cells of a vessel-day that steps of a day's sail connect."""
+    reach = 24 * max_knots * KM_PER_NAUTICAL_MILE / EARTH_RADIUS_KM * _CELLS_PER_RADIUS
+    keys = ["mmsi", "day"]
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, keys):
+            firsts = np.flatnonzero(group_starts(*(rows[key].to_numpy() for key in keys)))
+            corners = np.column_stack([rows[name].to_numpy() for name in _CELL_AXES])
+            regions = [_connect(of_day, reach) for of_day in np.split(corners, firsts[1:])]
+            yield from rows.append_column("region", pa.array(np.concatenate(regions))).to_batches()
+
+    cells = pings.select(*keys, *_CELL_AXES).distinct()
+    schema = "mmsi bigint, day int, cell_x bigint, cell_y bigint, cell_z bigint, region bigint"
+    labelled = map_groups_in_order(cells, keys, "cell_x", label, schema)
+    return Lookup.store(labelled, "regions").join(pings, cells.columns)
+
+
+def _connect(corners: np.ndarray, reach: float) -> np.ndarray:
+    """A label for each unit cube, the same for any two whose nearest points are in ``reach``."""
+    labels = np.full(len(corners), -1, np.int64)
+    for first in range(len(corners)):
+        if labels[first] >= 0:
+            continue
+        labels[first], pending = first, [first]
+        while pending:
+            free = np.flatnonzero(labels < 0)
+            gaps = np.maximum(np.abs(corners[free] - corners[pending.pop()]) - 1, 0)
+            near = free[np.linalg.norm(gaps, axis=1) <= reach]
+            labels[near] = first
+            pending.extend(near)
+    return labels
+
+
 def _deal_batches(batches: Iterator[pa.RecordBatch], max_knots: float) -> Iterator[pa.RecordBatch]:
     current, strands = None, None
     for batch in batches:
         lat, lon = (np.radians(batch[name].to_numpy()) for name in ("lat", "lon"))
         places = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], 1)
-        vessels, instants = (batch[name].to_numpy().tolist() for name in ("mmsi", "instant"))
+        columns = (batch[name].to_numpy().tolist() for name in ("mmsi", "region", "instant"))
         numbers = []
-        for mmsi, instant, place in zip(vessels, instants, places.tolist()):
+        for mmsi, region, instant, place in zip(*columns, places.tolist()):
             day, time_of_day = divmod(instant, DAY)
-            if (mmsi, day) != current:
-                current, strands = (mmsi, day), Strands(max_knots)
+            if (mmsi, day, region) != current:
+                current, strands = (mmsi, day, region), Strands(max_knots)
             numbers.append(strands.take(time_of_day, place))
-        yield batch.select(["mmsi", *FIX]).append_column("strand", pa.array(numbers, pa.int32()))
+        dealt = batch.select(["mmsi", "day", "region", *FIX])
+        yield dealt.append_column("local_strand", pa.array(numbers, pa.int32()))

@@ -103,3 +103,20 @@ def test_a_ping_joins_the_nearest_strand_in_reach_and_the_lowest_of_equals(spark
     conflicts = table(spark, day, "mmsi long, conflict_date date")
     found = identities.split_shared_identities(track, conflicts, Timeline())
     assert values(found, "strand", by="observed_at") == [1, 2, 1, 2, 3]
+
+
+def test_far_apart_regions_are_dealt_separately_and_numbered_together(spark, monkeypatch):
+    deal, groups = identities.map_groups_in_order, []
+
+    def note_groups(rows, keys, *rest):
+        groups.append(rows.groupBy(*keys).count())
+        return deal(rows, keys, *rest)
+
+    monkeypatch.setattr(identities, "map_groups_in_order", note_groups)
+    hours_and_longitudes = [(0, 170), (0.1, 0), (0.2, 160), (0.3, 90), (1, 0.1), (23.9, -167)]
+    track = pings(spark, *((1, hour, 0, lon) for hour, lon in hours_and_longitudes))
+    day = [{"mmsi": 1, "conflict_date": MIDNIGHT.date()}]
+    conflicts = table(spark, day, "mmsi long, conflict_date date")
+    found = identities.split_shared_identities(track, conflicts, Timeline())
+    assert values(found, "strand", by="observed_at") == [1, 2, 3, 4, 2, 1]
+    assert sorted(row["count"] for row in groups[-1].collect()) == [1, 2, 3]
